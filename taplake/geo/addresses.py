@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.functions.text import clean_country, empty_to_null
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.storage.workspace import materialize
 
 ADDRESS_FIELDS = ("address_1", "address_2", "address_3", "street", "postal_code", "country")
@@ -62,8 +62,8 @@ def standardize_addresses(records: DataFrame) -> DataFrame:
     layouts = _majority(parts, ["country", "postal_shape"], "postal_layout")
     orders = _majority(parts, ["country"], "number_leads")
     styled = parts.drop("postal_layout", "number_leads")
-    styled = salted_join(styled, layouts, ["country", "postal_shape"], ["id"], "left")
-    styled = salted_join(styled, orders, ["country"], ["id"], "left")
+    styled = lookup_join(styled, layouts, ["country", "postal_shape"], ["id"], "left")
+    styled = lookup_join(styled, orders, ["country"], ["id"], "left")
 
     line = F.when(~F.col("number_leads"), F.concat_ws(" ", "road", "house_number")).otherwise(
         F.concat_ws(" ", "house_number", "road")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taplake.operators.density import density_clusters
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.operators.kmeans import spherical_kmeans
 from taplake.storage.workspace import materialize
 
@@ -38,7 +38,7 @@ def walkable_districts(located: DataFrame, walk_m: float = 500.0, least_neighbou
     clustered = density_clusters(located, walk_m, min_points=least_neighbours + 1)
     members = materialize(clustered.withColumnRenamed("cluster_id", "district_id"))
     sizes = members.dropna(subset="district_id").groupBy("district_id").agg(F.count("*").alias("district_size"))
-    return salted_join(members, sizes, ["district_id"], ["id"], "left")
+    return lookup_join(members, sizes, ["district_id"], ["id"], "left")
 
 
 def compact_regions(located: DataFrame, regions: int = 20) -> DataFrame:

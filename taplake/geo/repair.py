@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taplake.functions.coordinates import is_located, parse_coordinate
 from taplake.functions.sphere import distance_metres, position
 from taplake.functions.text import all_filled, empty_to_null
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.operators.ordering import lower_middle, values_at_ranks
 from taplake.operators.rows import stack
 from taplake.plans.conform import conform, latest_records
@@ -49,7 +49,7 @@ def find_swapped(bronze: DataFrame, reach_km: float = 500.0, least_support: int
         return _is_valid(north, east) & (distance_km(north, east) <= reach_km)
 
     return (
-        salted_join(listings, centres.where(F.col("support") >= least_support), _STATE, ["id"])
+        lookup_join(listings, centres.where(F.col("support") >= least_support), _STATE, ["id"])
         .where(is_plausible(longitude, latitude) & ~is_plausible(latitude, longitude))
         .select(
             "id",
@@ -79,7 +79,7 @@ def backfill_positions(listings: DataFrame) -> DataFrame:
     cities = medians.where(F.col("city").isNotNull()).select(*PLACE, estimate("city"))
     states = medians.where(F.col("city").isNull()).select(*_STATE, estimate("state"))
     unlocated = listings.where(~is_located()).select("id", *PLACE)
-    estimated = salted_join(salted_join(unlocated, cities, PLACE, ["id"], "left"), states, _STATE, ["id"], "left")
+    estimated = lookup_join(lookup_join(unlocated, cities, PLACE, ["id"], "left"), states, _STATE, ["id"], "left")
     return (
         estimated.withColumn("best", F.coalesce("by_city", "by_state"))
         .select("id", "best.*")

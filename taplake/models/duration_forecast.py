@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.monitoring.durations import ELAPSED
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.storage.workspace import materialize
 
 _SERIES = ["feed_id", "task_name"]
@@ -36,7 +36,7 @@ def forecast_durations(history: DataFrame, planned: DataFrame) -> DataFrame:
         observed.groupBy(*_SERIES).agg(_median("log_seconds").alias("level"), F.avg("day").alias("level_day"))
     )
     days_on = F.col("day") - F.col("level_day")
-    residuals = salted_join(observed, levels, _SERIES, ["entry_id"]).withColumn(
+    residuals = lookup_join(observed, levels, _SERIES, ["entry_id"]).withColumn(
         "residual", _clipped(F.col("log_seconds") - F.col("level"))
     )
     weekdays = materialize(
@@ -54,7 +54,7 @@ def forecast_durations(history: DataFrame, planned: DataFrame) -> DataFrame:
     drift = trend * (days_on - F.col("weekday_days_on"))
     calendar_effect = _clipped(F.coalesce("weekday_effect", F.lit(0.0)) + F.coalesce(drift, F.lit(0.0)))
     return (
-        salted_join(planned.select("*", *_calendar()), levels, _SERIES, planned.columns, "left")
+        lookup_join(planned.select("*", *_calendar()), levels, _SERIES, planned.columns, "left")
         .join(task_levels, "task_name", "left")
         .join(F.broadcast(weekdays), "weekday", "left")
         .select(*planned.columns, F.exp(level + calendar_effect).alias("predicted_seconds"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.coordinates import parse_coordinate
 from taplake.functions.text import clean_text, phone_number
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.operators.ordering import running_totals
 from taplake.operators.rows import stack
 from taplake.schemas import BREWERY_TYPES, PLACE, SOURCE_FIELDS
@@ -36,7 +36,7 @@ def score_records(bronze: DataFrame) -> DataFrame:
     traits = materialize(records.select("record_id", stack("trait", described)))
     most_telling_first = F.sort_array(F.collect_list(F.struct(-F.col("bits"), "trait")))
     scores = (
-        salted_join(traits, _rare_values(traits), ["context", "value"], ["record_id"])
+        lookup_join(traits, _rare_values(traits), ["context", "value"], ["record_id"])
         .groupBy("record_id")
         .agg(
             F.sum("bits").cast("double").alias("score"),
@@ -53,7 +53,7 @@ def _rare_values(traits: DataFrame) -> DataFrame:
     histogram = traits.groupBy("context", "value").count()
     peaks = histogram.groupBy("context").agg(F.max("count").alias("peak"))
     bits = F.log2(F.col("peak") / F.col("count")) - _ORDINARY_BITS
-    rated = salted_join(histogram, peaks, ["context"], ["value"])
+    rated = lookup_join(histogram, peaks, ["context"], ["value"])
     return rated.select("context", "value", bits.cast("decimal(9,4)").alias("bits")).where(F.col("bits") > 0)
 
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.storage.workspace import materialize
 
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, remnant_edges: int = 100_000) -> Data
 
     labels = edges.coalesce(1).mapInPandas(_union_find, edges.toDF("node", "component").schema)
     for leaders in reversed(merges):
-        labelled = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], ["node"], "left")
+        labelled = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], ["node"], "left")
         labels = materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
@@ -54,7 +54,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Move both ends of every edge to their leaders."""
     for end, other_end in (("source", "target"), ("target", "source")):
-        moved = salted_join(edges, leaders.withColumnRenamed("node", end), [end], [other_end])
+        moved = lookup_join(edges, leaders.withColumnRenamed("node", end), [end], [other_end])
         edges = moved.select(other_end, F.col("leader").alias(end)).distinct()
     return _simple_graph(edges)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.sphere import AXES, arc_metres, distance_metres, grid_cell, position
 from taplake.operators.components import connected_components
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.operators.proximity import COORDINATES, pairs_within
 from taplake.storage.workspace import materialize
 
@@ -52,13 +52,13 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int, sparse
 
     borders = core_contacts.where(~F.col("is_core")).select("spot_id", F.col("contact_cell_id").alias("cell_id"))
     memberships = (
-        salted_join(cores.select("spot_id", "cell_id").unionByName(borders), clusters, ["cell_id"], ["spot_id"])
+        lookup_join(cores.select("spot_id", "cell_id").unionByName(borders), clusters, ["cell_id"], ["spot_id"])
         .groupBy("spot_id")
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
     role = F.when(F.col("is_core"), "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("alone")
     labels = spots.join(memberships, "spot_id", "left").select(*COORDINATES, role.alias("role"), "cluster_id")
-    return salted_join(points, labels, COORDINATES, ["id"]).select("id", "role", "cluster_id")
+    return lookup_join(points, labels, COORDINATES, ["id"]).select("id", "role", "cluster_id")
 
 
 def _spots_in_cells(points: DataFrame, side_m: float, sparse_spots: int) -> DataFrame:
@@ -72,7 +72,7 @@ def _spots_in_cells(points: DataFrame, side_m: float, sparse_spots: int) -> Data
     cells = spots.groupBy("cell").agg(
         F.min("spot_id").alias("cell_id"), (F.count("*") > sparse_spots).alias("crowded")
     )
-    return materialize(salted_join(spots, cells, ["cell"], ["spot_id"]).drop("cell"))
+    return materialize(lookup_join(spots, cells, ["cell"], ["spot_id"]).drop("cell"))
 
 
 def _contacts_of_sparse_spots(spots: DataFrame, radius_m: float) -> DataFrame:
@@ -159,4 +159,4 @@ def _cluster_of_cells(cores: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "cell_id"))
     )
     names = cells.groupBy("component").agg(F.min("core_id").alias("cluster_id"))
-    return salted_join(cells, names, ["component"], ["cell_id"]).select("cell_id", "cluster_id")
+    return lookup_join(cells, names, ["component"], ["cell_id"]).select("cell_id", "cluster_id")

@@ -1,4 +1,4 @@
-"""Equi-joins in which null keys match, and in which a hot key is spread over many tasks."""
+"""Equi-joins in which null keys match, and in which a hot key never ends up in one task."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from taplake.functions.comparisons import divide_up
 
+ROWS_PER_TASK = 50_000
+
 # Only the heaviest keys are salted. Any other key holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 
@@ -14,17 +16,35 @@ _MOST_HOT_KEYS = 1000
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on columns of equal name, nulls equal. The keys appear once."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def lookup_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Give each row of `many` the row of `few` with its key, however unevenly the keys are spread.
+
+    `few` is broadcast if its size is within the session's broadcast threshold, so that `many` is
+    not shuffled at all. Beyond that size the join is a `salted_join`.
+    """
+    if _fits_broadcast(few):
+        return null_safe_join(many, F.broadcast(few), keys, how)
+    return salted_join(many, few, keys, spread_by, how, rows_per_task)
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_task: int = 50_000,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """`null_safe_join` for a left side in which one key may hold a large share of the rows.
 
@@ -44,3 +64,9 @@ def salted_join(
     dealt = null_safe_join(many, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
     copied = null_safe_join(few, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return null_safe_join(dealt.drop("_shares"), copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Spark's own size check. It takes no credit for filters or aggregation, so it errs on the large side."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.sphere import AXES, EARTH_RADIUS_M, distance_metres, grid_cell, position, z_order
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join, salted_join
 from taplake.storage.workspace import materialize
 
 COORDINATES = ("latitude", "longitude")
@@ -66,7 +66,7 @@ def nearest_neighbours(points: DataFrame, limit_m: int) -> DataFrame:
         .where((F.col("spot_id") != F.col("nearest_id")) & (F.col("distance_m") <= limit_m))
     )
     placed = materialize(
-        salted_join(points, spots.select(*COORDINATES, "spot_id"), COORDINATES, ["id"]).select("id", "spot_id")
+        lookup_join(points, spots.select(*COORDINATES, "spot_id"), COORDINATES, ["id"]).select("id", "spot_id")
     )
     is_first, no_distance = F.col("id") == F.col("spot_id"), F.lit(0).cast("bigint").alias("distance_m")
     same_spot = placed.where(~is_first).select("spot_id", no_distance, F.col("id").alias("nearest_id"))
@@ -79,7 +79,7 @@ def nearest_neighbours(points: DataFrame, limit_m: int) -> DataFrame:
     )
     first = F.when(~is_first, F.struct(no_distance, F.col("spot_id").alias("nearest_id")))
     return (
-        salted_join(placed, best, ["spot_id"], ["id"], "left")
+        lookup_join(placed, best, ["spot_id"], ["id"], "left")
         .withColumn("best", F.least("best", first))
         .select("id", "best.nearest_id", "best.distance_m")
     )

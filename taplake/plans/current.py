@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, StructType
 
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.operators.rows import latest_per_key
 from taplake.plans.conform import conform, current_listings
 from taplake.quality.quarantine import FileReader
@@ -78,7 +78,7 @@ def prune_delisted(bronze: DataFrame, current: Table, delisted: Table, recent_sn
     snapshots = bronze.select(*snapshot).distinct()
     snapshots = snapshots.withColumn("is_recent", F.row_number().over(newest_first) <= recent_snapshots)
     unserved = (
-        salted_join(bronze.select("id", *snapshot), snapshots, snapshot, ["id"])
+        lookup_join(bronze.select("id", *snapshot), snapshots, snapshot, ["id"])
         .groupBy("id")
         .agg(F.collect_set("ingest_date").alias("days"), F.bool_or("is_recent").alias("is_served"))
         .where(~F.col("is_served"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, StructType
 
 from taplake.functions.comparisons import differing_fields
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.plans.conform import conform, latest_records
 from taplake.schemas import CONFORMED_SCHEMA, LISTING_ATTRIBUTES, SILVER_FIELDS
 from taplake.storage.table import Table
@@ -77,7 +77,7 @@ def changes_between_snapshots(bronze: DataFrame) -> DataFrame:
     is_routine = (
         (differences == "") & previous_seen.eqNullSafe(F.date_sub(day, 1)) & next_seen.eqNullSafe(F.date_add(day, 1))
     )
-    notable = salted_join(materialize(sightings.where(~is_routine)), calendar, snapshot, ["id"])
+    notable = lookup_join(materialize(sightings.where(~is_routine)), calendar, snapshot, ["id"])
 
     previous, following = F.col("previous_snapshot"), F.col("next_snapshot")
     no_fields = F.lit(None).cast("string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from taplake.functions.json_values import string_value
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.quality.rules import FieldRule, breaches
 from taplake.quality.validation import VIOLATION_SCHEMA, check_files, judge_runs, list_violations
 from taplake.schedule import SILVER_TASK
@@ -62,7 +62,7 @@ def accepted_records_table(spark: SparkSession, path: str) -> Table:
 
 def files_in_table(files: DataFrame) -> FileReader:
     """A `FileReader` over files that are kept as rows of a table."""
-    return lambda runs: salted_join(
+    return lambda runs: lookup_join(
         files, runs.select("run_id"), ["run_id"], ["file_id"], "left_semi", _FILES_PER_TASK
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.json_values import element_ids
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.operators.rows import latest_per_key
 from taplake.sources.json_files import key_census
 from taplake.sources.paged_api import check_responses
@@ -27,7 +27,7 @@ def daily_key_types(files: DataFrame, rule_table: DataFrame) -> DataFrame:
         .otherwise("unexpected_type")
     )
     return (
-        salted_join(seen, days, ["ingest_date"], ["field_name"])
+        lookup_join(seen, days, ["ingest_date"], ["field_name"])
         .join(rule_table.withColumnRenamed("json_type", "rule_type"), "field_name", "left")
         .select(
             "ingest_date",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.quality.rules import FieldRule, breaches
 from taplake.sources.json_files import UNTYPED_RECORDS, parse_files
 from taplake.storage.workspace import materialize
@@ -87,7 +87,7 @@ def count_records(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its `status`, its `records` and those of its whole run."""
     counted = materialize(parse_files(files).select(*files.drop("content").columns, "status", "records"))
     run_totals = counted.groupBy("run_id").agg(F.sum("records").alias("run_records"))
-    return salted_join(counted, run_totals, ["run_id"], ["file_id"])
+    return lookup_join(counted, run_totals, ["run_id"], ["file_id"])
 
 
 def size_histogram(files: DataFrame) -> DataFrame:

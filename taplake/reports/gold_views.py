@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.text import all_filled
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.operators.ordering import running_totals
 from taplake.schemas import BREWERY_TYPES, COUNTS_SCHEMA, PLACE
 from taplake.storage.workspace import materialize
@@ -58,7 +58,7 @@ def location_rollup(gold: DataFrame) -> DataFrame:
     depth = F.col("depth")
     children = groups.withColumn("parent", F.when(depth > 0, path(depth - 1)))
     parents = groups.where(depth < len(PLACE)).select(path(depth).alias("parent"), F.col("breweries").alias("whole"))
-    return salted_join(children, parents, ["parent"], PLACE, "left").select(
+    return lookup_join(children, parents, ["parent"], PLACE, "left").select(
         F.lit(list(LEVELS))[depth].alias("level"),
         *PLACE,
         "breweries",
@@ -85,7 +85,7 @@ def leading_cities(gold: DataFrame, worst_rank: int = 5) -> DataFrame:
     """Each country's cities up to `worst_rank` by number of breweries, ties kept, with their share of it."""
     cities = gold.where(all_filled("country", "city")).groupBy(*PLACE).agg(F.sum(COUNT).alias("breweries"))
     ranks = _ranks_by_size(cities, ["country"], "breweries").where(F.col("rank") <= worst_rank)
-    return salted_join(cities, ranks, ["country", "breweries"], PLACE).select(
+    return lookup_join(cities, ranks, ["country", "breweries"], PLACE).select(
         *PLACE,
         "breweries",
         F.col("rank").cast("int").alias("city_rank"),

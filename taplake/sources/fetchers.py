@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.operators.ordering import running_totals
 from taplake.operators.rows import latest_per_key
 from taplake.sources.dataset import read_table
@@ -101,7 +101,7 @@ def live_source(
     )
 
     def fetch(requests: DataFrame) -> DataFrame:
-        addressed = salted_join(requests, feeds.select("feed_id", "url"), ["feed_id"], ["page"])
+        addressed = lookup_join(requests, feeds.select("feed_id", "url"), ["feed_id"], ["page"])
         url = F.format_string("%s?page=%d&per_page=%d", "url", "page", "page_size")
         responses = _get_all(addressed.withColumn("url", url), connections, get)
         return responses.withColumn("attempts", F.col("attempt").cast("bigint"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from taplake.functions.comparisons import divide_up
 from taplake.functions.json_values import element_outline, json_type, parse_document
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.operators.rows import with_costly_column
 from taplake.schemas import SOURCE_SCHEMA
 from taplake.storage.workspace import materialize
@@ -102,7 +102,7 @@ class Extraction:
 
     def pages_of(self, runs: DataFrame) -> DataFrame:
         """The good pages of `runs`, each with the columns of its run."""
-        return salted_join(self.pages, runs, ["run_id"], ["page"], rows_per_task=_PAGES_PER_BLOCK)
+        return lookup_join(self.pages, runs, ["run_id"], ["page"], rows_per_task=_PAGES_PER_BLOCK)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
-from taplake.operators.joins import salted_join
+from taplake.operators.joins import lookup_join
 from taplake.sources.paged_api import check_responses, is_ok, plan_pages
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
@@ -121,7 +121,7 @@ class RunTracker:
             .otherwise("late")
         )
         return (
-            salted_join(arrivals, plans, ["run_id"], ["page"])
+            lookup_join(arrivals, plans, ["run_id"], ["page"])
             .groupBy(*plans.columns)
             .agg(F.count(receipt).alias("pages_received"), F.max(receipt).alias("last_receipt"))
             .withColumn("completed_at", F.when(received == needed, F.coalesce("last_receipt", "requested_at")))

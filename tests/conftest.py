@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from taplake.plans.lakehouse import Lakehouse
 from taplake.session import create_session
 from tests.awkward import write_awkward_dataset
 
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
@@ -22,6 +25,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def lake(spark, tmp_path) -> Lakehouse:
+    return Lakehouse.at(spark, str(tmp_path))
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

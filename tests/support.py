@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Iterable
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -10,11 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from taplake.schemas import SOURCE_FIELDS
 from taplake.sources.dataset import TABLE_NAMES
+from taplake.sources.fetchers import latest_responses
+from taplake.sources.paged_api import PagedSource
 
 _LONG, _INT, _TEXT, _DAY, _TIME = pa.int64(), pa.int32(), pa.string(), pa.date32(), pa.timestamp("us")
 TABLE_COLUMNS = {
@@ -68,6 +71,38 @@ def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def table_frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows with the columns of one of a dataset's tables."""
+    schema = from_arrow_schema(pa.schema(TABLE_COLUMNS[name]), prefer_timestamp_ntz=True)
+    return frame(spark, schema, rows)
+
+
+def snapshots(*days: list[dict], feed_id: int = 1) -> list[dict]:
+    """Bronze rows for the given records of successive days, beginning on `day(1)`."""
+    return [
+        {**fields, "record_id": feed_id * 10_000 + number * 1000 + index, "feed_id": feed_id, "ingest_date": day(number)}
+        for number, records in enumerate(days, start=1)
+        for index, fields in enumerate(records)
+    ]
+
+
+def day(number: int) -> date:
+    return date(2025, 4, number)
+
+
+def recorded_api(spark: SparkSession, *runs: tuple, page_size: int = 2) -> PagedSource:
+    """A source that answers each run (run id, feed id, day, total, page bodies); None stands for a timeout."""
+    metadata, responses = [], []
+    for run_id, feed_id, ingest_date, total, bodies in runs:
+        body = json.dumps({"total": total})
+        metadata.append(dict(run_id=run_id, feed_id=feed_id, ingest_date=ingest_date, status_code=200, body=body))
+        for page, body in enumerate(bodies, start=1):
+            status = body and 200
+            responses.append(dict(response_id=len(responses), run_id=run_id, page=page, status_code=status, body=body))
+    log = table_frame(spark, "api_pages", responses)
+    return PagedSource(table_frame(spark, "api_meta", metadata), latest_responses(log), page_size)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     return _ordered(map(tuple, (rows.select(*columns) if columns else rows).collect()))
