@@ -19,14 +19,18 @@ from taplake.quality.quarantine import gate_runs
 from taplake.quality.rules import DEFAULT_RULES, FieldRule, load_rules
 from taplake.reports.gold_views import largest_groups
 from taplake.session import create_session
+from taplake.sources.extraction import Extraction
 from taplake.sources.fetchers import live_source, recorded_source
 from taplake.sources.json_files import read_folder, typed_records, watch_folder
 from taplake.sources.paged_api import DEFAULT_PAGE_SIZE, PagedSource
+from taplake.storage.workspace import discarding_steps
 from taplake.streaming.layers import start_silver_stream
 
 # The exit status of a command whose data failed validation.
 VALIDATION_FAILED = 3
 
+_FEED_COLUMNS = "feed_id long, url string"
+
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
@@ -35,20 +39,23 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("taplake").setLevel(logging.INFO)
-    return options.command(spark or create_session(master=options.master), options) or 0
+    spark = spark or create_session(master=options.master)
+    with discarding_steps(spark):
+        return options.command(spark, options) or 0
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Extract, land, validate, build silver and publish gold."""
-    execution = options.execution or new_execution()
-    job = DailyJob(_source(spark, options), _lake(spark, options), _rules(spark, options), execution, options.day)
+    source, lake, rules = _source(spark, options), _lake(spark, options), _rules(spark, options)
+    job = DailyJob(source, lake, rules, options.execution, options.day, options.attempts)
     return 0 if job.run() else VALIDATION_FAILED
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Pull the API into the landing folder."""
     lake = _lake(spark, options)
-    run_ingestion(_source(spark, options), lake.landing, TaskMonitor(lake.metrics))
+    extraction = Extraction(_source(spark, options), lake.execution_folder(options.execution))
+    run_ingestion(extraction, lake.landing, TaskMonitor(lake.metrics, options.execution), options.attempts)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -118,8 +125,10 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
 def _source(spark: SparkSession, options: argparse.Namespace) -> PagedSource:
     if options.recorded:
         return recorded_source(spark, options.recorded, page_size=options.page_size)
-    columns = "feed_id long, url string"
-    feeds = spark.read.csv(options.feeds, columns) if options.feeds else spark.createDataFrame([(1, options.url)], columns)
+    if options.feeds:
+        feeds = spark.read.csv(options.feeds, _FEED_COLUMNS, mode="FAILFAST")
+    else:
+        feeds = spark.createDataFrame([(1, options.url)], _FEED_COLUMNS)
     return live_source(feeds, options.page_size, options.connections)
 
 
@@ -145,6 +154,8 @@ def _source_options() -> argparse.ArgumentParser:
     source.add_argument("--recorded", metavar="DATASET", help="folder with the tables api_meta and api_pages")
     parser.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE, help="records per page")
     parser.add_argument("--connections", type=int, default=8, help="most live requests at a time")
+    parser.add_argument("--attempts", type=int, default=1, help="most requests for a page that keeps failing")
+    parser.add_argument("--execution", default=new_execution(), help="label; give it again to resume after a stop")
     return parser
 
 
@@ -166,9 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     lake, source, validation = _lake_options(), _source_options(), _validation_options()
-    add("daily", _daily, lake, source, validation).add_argument(
-        "--execution", help="label of this execution; give it again to resume after a stop"
-    )
+    add("daily", _daily, lake, source, validation)
     add("ingest", _ingest, lake, source)
     add("validate", _validate, lake, validation)
     add("silver", _silver, lake)

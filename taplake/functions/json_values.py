@@ -1,12 +1,13 @@
-"""Strict, untyped access to JSON text through Spark's VARIANT type."""
+"""Strict parsing of JSON text, and untyped access to its values through Spark's VARIANT type."""
 
 import json
 import re
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
 
 # JSON type names by the first three letters of the SQL type that VARIANT reports.
 _JSON_TYPES = {
@@ -20,24 +21,68 @@ _JSON_TYPES = {
     "OBJ": "object",
 }
 
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+
 _BEFORE_ELEMENT = re.compile(r"\s*[\[,]\s*")
 
 
-def parse_document(text: Column | str) -> Column:
-    """The VARIANT of text that is exactly one JSON value, otherwise null.
+def parse_strictly(text: Column | str, data_type: DataType) -> Column:
+    """Parse, in one pass, text that is exactly one JSON value of `data_type`. Any other text gives null.
 
-    Spark's parser stops after the first value and would accept `[1] junk`. The text is therefore
-    parsed inside an array and followed by its own hash, which must come out as the second element.
+    On its own, `from_json` ignores whatever follows the first value and turns values of the wrong
+    type into nulls. The text is therefore parsed inside an envelope, which reports such errors and
+    whose end the parser reaches only after all of the text.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.variant_get(F.get(intact, 0), "$[0]", "variant")
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    schema = StructType().add("values", ArrayType(data_type)).add("closed", BooleanType()).add("error", StringType())
+
+    def only_value(parsed: Column) -> Column:
+        is_intact = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
+        return F.when(is_intact, parsed["values"][0])
+
+    return _evaluate_once(F.from_json(envelope, schema, _STRICT_OPTIONS), only_value)
+
+
+def object_array(text: Column | str, record_type: DataType) -> Column:
+    """The elements of a JSON array of objects as structs or maps; null for any other text."""
+    elements = parse_strictly(text, ArrayType(record_type))
+    return _evaluate_once(elements, lambda found: F.when(F.forall(found, lambda element: element.isNotNull()), found))
+
+
+def array_elements(text: Column | str, schema: StructType) -> Column:
+    """The elements of any JSON array as structs, null for those that are not objects; null for other text."""
+    one_by_one = F.zip_with(
+        parse_strictly(text, ArrayType(VariantType())),
+        F.from_json(text, "array<string>"),
+        lambda value, value_text: F.when(json_type(value) == "object", F.from_json(value_text, schema)),
+    )
+    # Parsing the array at once fails only if it holds a scalar or an array, which is rare.
+    return F.coalesce(parse_strictly(text, ArrayType(schema)), one_by_one)
+
+
+def array_length(text: Column | str) -> Column:
+    """The number of elements of a JSON array; null for any other text."""
+    return F.array_size(parse_strictly(text, ArrayType(StringType())))
+
+
+def element_ids(text: Column | str) -> Column:
+    """For each element of a JSON array, its key `id` where that is a JSON string, otherwise null."""
+    elements = array_elements(text, StructType().add("id", VariantType()))
+    return F.transform(elements, lambda element: string_value(element["id"]))
+
+
+def document_type(text: Column | str) -> Column:
+    """The `json_type` of text that is exactly one JSON value, otherwise null."""
+    return json_type(parse_strictly(text, VariantType()))
 
 
 def json_type(value: Column | str) -> Column:
     """null, string, number, boolean, array or object for a VARIANT; SQL null for an absent value."""
-    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    names = F.from_json(F.lit(json.dumps(_JSON_TYPES)), "map<string,string>")
     return names[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
@@ -46,17 +91,21 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def element_outline(document: Column) -> Column:
-    """One entry per element of a VARIANT array, null unless the element is an object.
+def elements_text(array_text: Column, length: Column, start: Column, stop: Column) -> Column:
+    """Elements `start` to `stop` (exclusive) of a valid JSON array, exactly as written, without brackets.
 
-    The outline itself is null if the document is no array. No value is copied to make it.
+    Spark's JSON functions would respell numbers and escapes. An array that is wanted whole only
+    loses its brackets; just the ones that must be cut go through Python.
     """
-    return document.try_cast("array<struct<>>")
+    is_whole = (start == 0) & (stop == length)
+    trimmed = F.btrim(array_text, F.lit(" \t\r\n"))
+    inside = F.substring(trimmed, 2, F.length(trimmed) - 2)
+    return F.when(is_whole, inside).otherwise(_slice_arrays(F.when(~is_whole, array_text), start, stop))
 
 
-def element_ids(document: Column) -> Column:
-    """Key `id` of each element of a VARIANT array where that is a JSON string, otherwise null."""
-    return F.transform(document.try_cast("array<struct<id:variant>>"), lambda item: string_value(item["id"]))
+def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` bound to a lambda variable so that several references compute it once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _slice_elements(array_text: str, start: int, stop: int) -> str:
@@ -70,17 +119,8 @@ def _slice_elements(array_text: str, start: int, stop: int) -> str:
 
 @F.pandas_udf(StringType())
 def _slice_arrays(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
-    slices = [text and _slice_elements(text, start, stop) for text, start, stop in zip(texts, starts, stops)]
+    slices = [
+        _slice_elements(text, start, stop) if isinstance(text, str) else None
+        for text, start, stop in zip(texts, starts, stops)
+    ]
     return pd.Series(slices, dtype=object)
-
-
-def elements_text(array_text: Column, length: Column, start: Column, stop: Column) -> Column:
-    """Elements `start` to `stop` (exclusive) of a valid JSON array, exactly as written, without brackets.
-
-    Spark's JSON functions would respell numbers and escapes. An array that is wanted whole only
-    loses its brackets; just the ones that must be cut go through Python.
-    """
-    is_whole = (start == 0) & (stop == length)
-    trimmed = F.btrim(array_text, F.lit(" \t\r\n"))
-    inside = F.substring(trimmed, 2, F.length(trimmed) - 2)
-    return F.when(is_whole, inside).otherwise(_slice_arrays(F.when(~is_whole, array_text), start, stop))

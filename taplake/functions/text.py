@@ -1,5 +1,6 @@
 """Normal forms of places, phone numbers and web addresses."""
 
+import string
 import unicodedata
 
 import pandas as pd
@@ -7,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# What the default cleaning removes: everything but ASCII letters, digits and spaces.
-UNWANTED_CHARACTERS = "[^a-zA-Z0-9 ]"
+# What the default cleaning removes: [^a-zA-Z0-9 ], everything but ASCII letters, digits and spaces.
+# The ranges are spelled out because Java then matches by table lookup, which is several times faster.
+UNWANTED_CHARACTERS = f"[^{string.ascii_letters}{string.digits} ]"
 
 SHORTEST_PHONE_NUMBER = 7
 
@@ -43,7 +45,7 @@ def website_host(url: Column | str) -> Column:
 
 def phone_number(phone: Column | str) -> Column:
     """The digits of a phone number; null for placeholders, which are too short or repeat one digit."""
-    digits = F.regexp_replace(phone, "[^0-9]", "")
+    digits = F.regexp_replace(phone, f"[^{string.digits}]", "")
     return empty_to_null(F.regexp_extract(digits, rf"^(?!(.)\1*+$).{{{SHORTEST_PHONE_NUMBER},}}", 0))
 
 

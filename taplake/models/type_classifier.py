@@ -62,4 +62,5 @@ def _tokens() -> Column:
     pairs = F.array_compact(F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1))))
     details = [*(all_filled(name) for name in ("address_1", "phone", "website_url")), is_located()]
     given = F.concat_ws(":", F.lit("details"), *(detail.cast("int") for detail in details))
-    return F.array_distinct(F.concat(words, pairs, F.array(given)))
+    # Every listing has the empty token, so that the vocabulary is never empty, which the model could not learn from.
+    return F.array_distinct(F.concat(words, pairs, F.array(given, F.lit(""))))

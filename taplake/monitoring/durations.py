@@ -14,7 +14,7 @@ _SKETCH_ACCURACY = 10_000
 
 def valid_entries(timing_log: DataFrame) -> DataFrame:
     """The entries of a timing log that have a valid start and end, each once."""
-    return parse_timings(timing_log).dropna(subset=["start_time", "end_time"])
+    return parse_timings(timing_log).dropna(subset=["start_time", "end_time"]).distinct()
 
 
 def daily_durations(entries: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ import secrets
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 from taplake.functions.times import parse_clock_time
 from taplake.storage.table import Table
@@ -20,24 +19,15 @@ log = logging.getLogger(__name__)
 SUCCESS, FAILURE = "success", "failure"
 
 _CLOCK_FORMAT = "%Y-%m-%d %H:%M:%S"
-_METRICS_SCHEMA = (
-    StructType()
-    .add("entry_id", LongType())
-    .add("feed_id", LongType())
-    .add("task_name", StringType())
-    .add("start_time", TimestampNTZType())
-    .add("end_time", TimestampNTZType())
-    .add("elapsed_time_seconds", DoubleType())
-    .add("log_date", DateType())
-    .add("log_hour", IntegerType())
-    .add("status", StringType())
-    .add("execution", StringType())
+_METRICS_COLUMNS = (
+    "entry_id long, feed_id long, task_name string, start_time timestamp_ntz, end_time timestamp_ntz, "
+    "elapsed_time_seconds double, log_date date, log_hour int, status string, execution string"
 )
 
 
 def metrics_table(spark: SparkSession, path: str) -> Table:
     """The table of timing records, filed by the date and hour at which each task ended."""
-    return Table(spark, path, _METRICS_SCHEMA, "log_date")
+    return Table(spark, path, _METRICS_COLUMNS, "log_date")
 
 
 def new_execution() -> str:
@@ -46,14 +36,13 @@ def new_execution() -> str:
 
 
 def parse_timings(entries: DataFrame) -> DataFrame:
-    """A timing log with each entry once, and its times parsed; null where they are not valid."""
-    times = {name: parse_clock_time(F.col(name)) for name in ("start_time", "end_time")}
-    return entries.withColumns(times).distinct()
+    """A timing log with its times parsed; null where they are not valid."""
+    return entries.withColumns({name: parse_clock_time(F.col(name)) for name in ("start_time", "end_time")})
 
 
 def append_timings(entries: DataFrame, metrics: Table) -> None:
     """Store a batch of a timing log, which lists only finished tasks. No entry is stored twice."""
-    metrics.append_unseen(_filed(entries, SUCCESS, None), ["log_date", "entry_id"])
+    metrics.append_unseen(_filed(entries.distinct(), SUCCESS, None), ["log_date", "entry_id"])
 
 
 @dataclass(frozen=True)
@@ -92,7 +81,7 @@ class TaskMonitor:
             F.lit(datetime.now(UTC).strftime(_CLOCK_FORMAT)).alias("end_time"),
             F.lit(seconds).alias("elapsed_time_seconds"),
         )
-        self.metrics.append(_filed(entry, status, self.execution))
+        replace(self.metrics, rebalance=False).append(_filed(entry, status, self.execution))
 
 
 def _filed(entries: DataFrame, status: str, execution: str | None) -> DataFrame:

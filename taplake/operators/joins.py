@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taplake.functions.comparisons import divide_up
+from taplake.operators.sizes import fits_broadcast
+from taplake.storage.workspace import materialize
 
 ROWS_PER_TASK = 50_000
 
@@ -33,7 +35,10 @@ def lookup_join(
     `few` is broadcast if its size is within the session's broadcast threshold, so that `many` is
     not shuffled at all. Beyond that size the join is a `salted_join`.
     """
-    if _fits_broadcast(few):
+    if not fits_broadcast(few):
+        # The estimate for a filtered or grouped side is far too high. Once stored, its size is known.
+        few = materialize(few)
+    if fits_broadcast(few):
         return null_safe_join(many, F.broadcast(few), keys, how)
     return salted_join(many, few, keys, spread_by, how, rows_per_task)
 
@@ -64,9 +69,3 @@ def salted_join(
     dealt = null_safe_join(many, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
     copied = null_safe_join(few, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return null_safe_join(dealt.drop("_shares"), copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Spark's own size check. It takes no credit for filters or aggregation, so it errs on the large side."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

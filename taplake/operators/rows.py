@@ -1,26 +1,36 @@
-"""Small building blocks for choosing, spreading, reshaping and profiling rows."""
+"""Small building blocks for choosing, multiplying, reshaping and profiling rows."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_NUMBERS_PER_BLOCK = 1000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in `order`.
 
-    As an aggregate this keeps one row per key and task before the shuffle, however hot the key.
-    All columns travel with it, so select the needed ones first.
+    Spark applies a limit on a row number inside each task before the shuffle (a partial
+    WindowGroupLimit), so even the hottest key sends one row per task and is never gathered.
     """
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*").select(*rows.columns)
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_recency", F.row_number().over(latest_first)).where("_recency = 1").drop("_recency")
+
 
+def count_up(rows: DataFrame, name: str, last: Column, key: str) -> DataFrame:
+    """Repeat each row with the numbers from 1 to `last` in the column `name`.
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows that are costly to process out to all cores if the scan has too few splits for that."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    A long sequence is dealt out in blocks, by the row's unique `key`, so no task builds all of it.
+    """
+    start = F.col("_block_start")
+    block = F.sequence(start, F.least(start + _NUMBERS_PER_BLOCK - 1, last))
+    return (
+        rows.where(last > 0)
+        .withColumn("_block_start", F.explode(F.sequence(F.lit(1), last, F.lit(_NUMBERS_PER_BLOCK))))
+        .repartition(key, start)
+        .select(*rows.columns, F.explode(block).alias(name))
+    )
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

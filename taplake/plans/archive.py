@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
+from taplake.functions.json_values import object_array
 from taplake.operators.rows import stack
 from taplake.schemas import SOURCE_FIELDS
-from taplake.sources.json_files import parse_files
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
 
@@ -23,8 +24,8 @@ def combine_by_name(bronze: DataFrame, files: DataFrame, path: str, most_new_col
     key, and any that cannot be a column name, is kept under its exact name in the map `other_keys`.
     The partition `record_side` says whether a row is from the `archive` or `landed`.
     """
-    records = F.explode(F.from_json("content", "array<map<string,string>>"))
-    landed = materialize(parse_files(files).where("readable").select(records.alias("record")))
+    records = object_array("content", MapType(StringType(), StringType()))
+    landed = materialize(files.select(F.explode(records).alias("record")))
     columns = [*SOURCE_FIELDS, *_new_columns(landed, most_new_columns)]
     record = F.col("record")
     widened = landed.select(

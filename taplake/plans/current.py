@@ -4,30 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, LongType, StructType
 
 from taplake.operators.joins import lookup_join
 from taplake.operators.rows import latest_per_key
 from taplake.plans.conform import conform, current_listings
 from taplake.quality.quarantine import FileReader
 from taplake.quality.rules import FieldRule
-from taplake.quality.validation import check_files, judge_runs
-from taplake.schemas import CONFORMED_SCHEMA, LISTING_ATTRIBUTES, SILVER_FIELDS, SOURCE_SCHEMA
+from taplake.quality.validation import check_files, judge_runs, passing_runs
+from taplake.schemas import CONFORMED_COLUMNS, LISTING_ATTRIBUTES, SILVER_FIELDS
+from taplake.sources.json_files import typed_records
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
 
-_CURRENT_SCHEMA = StructType([*CONFORMED_SCHEMA]).add("ingest_date", DateType()).add("record_id", LongType())
-_DELISTED_SCHEMA = StructType([*CONFORMED_SCHEMA]).add("last_seen", DateType()).add("days_seen", LongType())
-
 
 def current_table(spark: SparkSession, path: str) -> Table:
     """The current table at `path`. `record_id` is null for rows that did not come through the archive."""
-    return Table(spark, path, _CURRENT_SCHEMA, "country")
+    return Table(spark, path, f"{CONFORMED_COLUMNS}, ingest_date date, record_id long", "country")
 
 
 def delisted_table(spark: SparkSession, path: str) -> Table:
     """The table that keeps the rows deleted from the current table."""
-    return Table(spark, path, _DELISTED_SCHEMA)
+    return Table(spark, path, f"{CONFORMED_COLUMNS}, last_seen date, days_seen long")
 
 
 def rebuild_current(bronze: DataFrame, current: Table) -> None:
@@ -39,12 +36,8 @@ def validated_listings(runs: DataFrame, files_of: FileReader, rules: Sequence[Fi
     """Each listing's last record in the landed runs that pass validation, conformed, with its day."""
     verdicts = materialize(judge_runs(runs, check_files(files_of(runs), rules)))
     order = ["ingest_date", "file_id", "record_index"]
-    records = (
-        files_of(verdicts.where(F.col("verdict") == 0))
-        .select("*", F.posexplode(F.from_json("content", ArrayType(SOURCE_SCHEMA))).alias("record_index", "record"))
-        .select(*order, "record.*")
-        .where(F.col("id").isNotNull())
-    )
+    passed_files = files_of(passing_runs(runs, verdicts)).select("ingest_date", "file_id", "content")
+    records = typed_records(passed_files).where(F.col("id").isNotNull())
     return conform(latest_per_key(records, ["id"], order)).select(*SILVER_FIELDS, "ingest_date")
 
 

@@ -5,37 +5,34 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
 from taplake.monitoring.task_monitor import TaskMonitor, new_execution
 from taplake.plans.gold import run_silver_to_gold
 from taplake.plans.ingestion import run_ingestion
 from taplake.plans.lakehouse import Lakehouse
 from taplake.plans.silver import run_bronze_to_silver
-from taplake.quality.quarantine import gate_runs, passing
+from taplake.quality.quarantine import gate_runs
 from taplake.quality.rules import DEFAULT_RULES, FieldRule
+from taplake.quality.validation import VERDICT_COLUMNS, passing_runs
 from taplake.schedule import GOLD_TASK, INGESTION_TASK, SILVER_TASK
+from taplake.sources.extraction import Extraction
 from taplake.sources.paged_api import PagedSource
 from taplake.storage.table import Table
+from taplake.storage.workspace import discarding_steps
 
 log = logging.getLogger(__name__)
 
-_VERDICT_FIGURES = ("run_id", "files", "unreadable_files", "records", "expected_total", "violations")
-_VERDICTS_SCHEMA = (
-    StructType([StructField(name, LongType()) for name in _VERDICT_FIGURES])
-    .add("verdict", IntegerType())
-    .add("branch", StringType())
-)
-
 
 @dataclass(frozen=True)
 class DailyJob:
     """One execution of the daily job, which can be stopped at any point and started again.
 
-    Starts with the same `execution` label skip the tasks that one of them has finished. A task
-    counts as finished by its timing record of success, and validation by its stored verdicts, so a
-    start needs nothing but storage. A new label runs everything anew. Silver is built from the
-    landed runs of `days`, by default from all that the landing folder holds.
+    Starts with the same `execution` label skip the tasks that one of them has finished, and an
+    unfinished extraction requests only the pages that it lacks. A task counts as finished by its
+    timing record of success, and validation by its stored verdicts, so a start needs nothing but
+    storage. A new label runs everything anew.
+
+    Each page is requested up to `attempts` times. Silver is built from the landed runs of `days`,
+    by default from all that the landing folder holds.
     """
 
     source: PagedSource
@@ -43,30 +40,34 @@ class DailyJob:
     rules: Sequence[FieldRule] = DEFAULT_RULES
     execution: str = field(default_factory=new_execution)
     days: Collection[date] | None = None
+    attempts: int = 1
 
     @property
     def verdicts(self) -> Table:
         """The outcome of this execution's validation, one row per landed run."""
-        return Table(self.lake.spark, f"{self.lake.operations}/verdicts/{self.execution}", _VERDICTS_SCHEMA)
+        path = f"{self.lake.execution_folder(self.execution)}/verdicts"
+        return Table(self.lake.spark, path, f"{VERDICT_COLUMNS}, branch string")
 
     def run(self) -> bool:
         """Do the unfinished tasks. Returns False, leaving silver and gold alone, if no run passes."""
         lake = self.lake
         monitor = TaskMonitor(lake.metrics, self.execution)
         finished = monitor.finished_tasks()
-        if INGESTION_TASK not in finished:
-            run_ingestion(self.source, lake.landing, monitor)
-        if not self.verdicts.is_finished():
-            self.validate()
+        with discarding_steps(lake.spark):
+            if INGESTION_TASK not in finished:
+                extraction = Extraction(self.source, lake.execution_folder(self.execution))
+                run_ingestion(extraction, lake.landing, monitor, self.attempts)
+            if not self.verdicts.is_finished():
+                self.validate()
 
-        passing_runs = passing(self.verdicts.read())
-        if passing_runs.isEmpty():
-            log.warning("No run passed validation; see %s and %s.", self.verdicts.path, lake.quarantine.folder)
-            return False
-        if SILVER_TASK not in finished:
-            run_bronze_to_silver(lake.landing.files_of(passing_runs), lake.silver, monitor)
-        if GOLD_TASK not in finished:
-            run_silver_to_gold(lake.silver, lake.gold, monitor)
+            passed = passing_runs(lake.landing.landed_runs(self.days), self.verdicts.read())
+            if passed.isEmpty():
+                log.warning("No run passed validation; see %s and %s.", self.verdicts.path, lake.quarantine.folder)
+                return False
+            if SILVER_TASK not in finished:
+                run_bronze_to_silver(lake.landing.files_of(passed), lake.silver, monitor)
+            if GOLD_TASK not in finished:
+                run_silver_to_gold(lake.silver, lake.gold, monitor)
         return True
 
     def validate(self) -> None:

@@ -5,27 +5,22 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from taplake.functions.times import load_time
 from taplake.monitoring.task_monitor import TaskMonitor
 from taplake.plans.conform import conform
 from taplake.schedule import GOLD_TASK
-from taplake.schemas import COUNTS_SCHEMA, GOLD_KEYS, GOLD_SCHEMA, SILVER_FIELDS
+from taplake.schemas import COUNT_COLUMNS, GOLD_COLUMNS, GOLD_KEYS, SILVER_FIELDS
 from taplake.storage.declared import DeclaredTable
 from taplake.storage.table import Table
 
 GOLD_TABLE_NAME = "brewery_type_location"
 
-_HISTORY_SCHEMA = StructType(
-    [StructField("ingest_date", DateType()), *COUNTS_SCHEMA, StructField("count_change", IntegerType())]
-)
-
 
 def gold_table(spark: SparkSession, path: str, database: str | None = None, **table_options) -> DeclaredTable:
     """The gold table at `path`. Without a `database` it gets one of its own, named after the path."""
     database = database or f"taplake_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    return DeclaredTable(spark, database, GOLD_TABLE_NAME, path, GOLD_SCHEMA, **table_options)
+    return DeclaredTable(spark, database, GOLD_TABLE_NAME, path, GOLD_COLUMNS, **table_options)
 
 
 def count_breweries(rows: DataFrame, *more_keys: str) -> DataFrame:
@@ -50,7 +45,7 @@ def run_silver_to_gold(
 
 def gold_history_table(spark: SparkSession, path: str) -> Table:
     """The table of each day's gold counts, partitioned by day."""
-    return Table(spark, path, _HISTORY_SCHEMA, "ingest_date")
+    return Table(spark, path, f"ingest_date date, {COUNT_COLUMNS}, count_change int", "ingest_date")
 
 
 def backfill_gold_history(

@@ -6,27 +6,20 @@ calendar however often the id occurs.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, StructType
 
 from taplake.functions.comparisons import differing_fields
 from taplake.operators.joins import lookup_join
 from taplake.plans.conform import conform, latest_records
-from taplake.schemas import CONFORMED_SCHEMA, LISTING_ATTRIBUTES, SILVER_FIELDS
+from taplake.schemas import CONFORMED_COLUMNS, LISTING_ATTRIBUTES, SILVER_FIELDS
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
 
-_HISTORY_SCHEMA = (
-    StructType([*CONFORMED_SCHEMA])
-    .add("version", IntegerType())
-    .add("valid_from", DateType())
-    .add("valid_to", DateType())
-    .add("is_current", BooleanType())
-)
+_HISTORY_COLUMNS = f"{CONFORMED_COLUMNS}, version int, valid_from date, valid_to date, is_current boolean"
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
     """The table of listing versions, with the current ones in a partition of their own."""
-    return Table(spark, path, _HISTORY_SCHEMA, "is_current", rebalance=False)
+    return Table(spark, path, _HISTORY_COLUMNS, "is_current", rebalance=False)
 
 
 def listing_versions(bronze: DataFrame) -> DataFrame:

@@ -5,19 +5,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from taplake.plans.conform import current_listings
 from taplake.plans.gold import count_breweries
-from taplake.schemas import COUNTS_SCHEMA, GOLD_KEYS
+from taplake.schemas import COUNT_COLUMNS, GOLD_KEYS, GROUP_COLUMNS
 from taplake.storage.paths import StoragePath
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
 
-_GROUP = [StructField(name, StringType()) for name in GOLD_KEYS]
 _MOVEMENTS = ("count_before", "joined", "departed")
-_LISTINGS_SCHEMA = StructType([StructField("id", StringType()), *_GROUP, StructField("ingest_date", DateType())])
-_LEDGER_SCHEMA = StructType([*_GROUP, *(StructField(name, IntegerType()) for name in (*_MOVEMENTS, "breweries_count"))])
+_LISTING_COLUMNS = f"id string, {GROUP_COLUMNS}, ingest_date date"
+_LEDGER_COLUMNS = f"{GROUP_COLUMNS}, count_before int, joined int, departed int, breweries_count int"
 
 
 @dataclass(frozen=True)
@@ -34,16 +32,16 @@ class ListingCounts:
     @property
     def listings(self) -> Table:
         """The group of each listing and the day it was last seen."""
-        return Table(self.spark, f"{self.folder}/listings", _LISTINGS_SCHEMA)
+        return Table(self.spark, f"{self.folder}/listings", _LISTING_COLUMNS)
 
     @property
     def counts(self) -> Table:
         """The number of listings in each non-empty group."""
-        return Table(self.spark, f"{self.folder}/counts", COUNTS_SCHEMA)
+        return Table(self.spark, f"{self.folder}/counts", COUNT_COLUMNS)
 
     def ledger(self, day: date) -> Table:
         """Per group, `count_before`, `joined`, `departed` and the `breweries_count` after that day."""
-        return Table(self.spark, f"{self.folder}/ledger/{day}", _LEDGER_SCHEMA)
+        return Table(self.spark, f"{self.folder}/ledger/{day}", _LEDGER_COLUMNS)
 
     def initialise(self, bronze: DataFrame) -> None:
         """Store the listings of the archive so far, and their counts."""

@@ -1,88 +1,58 @@
-"""Extraction: from the paged API to JSON files in the landing folder."""
+"""Ingestion: from the paged API to JSON files in the landing folder."""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
 
 from taplake.functions.comparisons import divide_down, divide_up
 from taplake.functions.json_values import elements_text
 from taplake.monitoring.task_monitor import TaskMonitor
+from taplake.operators.joins import lookup_join
 from taplake.operators.ordering import running_totals
 from taplake.operators.rows import latest_per_key
 from taplake.schedule import INGESTION_TASK
+from taplake.sources.extraction import PAGES_PER_TASK, Extraction
 from taplake.sources.landing import FEED_DAY, LandingZone
-from taplake.sources.paged_api import Extraction, PagedSource
-from taplake.storage.table import Table
+from taplake.sources.paged_api import PAGE
 from taplake.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 RECORDS_PER_FILE = 1000
 
-_PAGE = ["run_id", "page"]
-_PAGE_STORE_SCHEMA = (
-    StructType()
-    .add("run_id", LongType())
-    .add("page", IntegerType())
-    .add("attempt", LongType())
-    .add("reason", StringType())
-    .add("records", IntegerType())
-    .add("body", StringType())
-    .add("is_good", BooleanType())
-)
-
 
 def run_ingestion(
-    source: PagedSource, landing: LandingZone, monitor: TaskMonitor, records_per_file: int = RECORDS_PER_FILE
+    extraction: Extraction,
+    landing: LandingZone,
+    monitor: TaskMonitor,
+    attempts: int = 1,
+    records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Land the newest successful run of each feed and day, records unchanged, and log the failed runs."""
-    with monitor.task(INGESTION_TASK):
-        extraction = source.extract()
-        runs = materialize(_runs_to_land(extraction, landing, records_per_file))
-        landing.store(runs, _cut_into_files(extraction, runs, records_per_file))
-        landing.failed_runs.append_unseen(extraction.failed_runs, ["ingest_date", "run_id"])
-        if failures := extraction.failed_runs.count():
-            log.warning("%d runs landed nothing; %s says why.", failures, landing.failed_runs.path)
-
-
-def page_store(spark: SparkSession, path: str) -> Table:
-    """The table of a resumable extraction: one row per request, with the body if the page was good."""
-    return Table(spark, path, _PAGE_STORE_SCHEMA)
-
+    """The timed task that pulls the pages and lands the newest complete run of each feed and day.
 
-def fetch_lacking_pages(source: PagedSource, store: Table) -> None:
-    """Request, once, every needed page that `store` does not hold, and store the outcomes.
-
-    A failing page holds up no other. Calling this again carries on from what is stored.
+    A page is requested up to `attempts` times. A run that still lacks one lands nothing and is logged.
     """
-    tried = store.read_or_empty().groupBy(*_PAGE).agg(F.count("*").alias("tries"), F.bool_or("is_good").alias("held"))
-    lacking = (
-        source.needed_pages()
-        .join(tried, _PAGE, "left")
-        .where(~F.col("held").eqNullSafe(True))
-        .select(*_PAGE, "feed_id", (F.coalesce("tries", F.lit(0)) + 1).alias("attempt"))
-    )
-    is_good = F.col("reason").isNull()
-    store.append(source.request(lacking).withColumns({"is_good": is_good, "body": F.when(is_good, F.col("body"))}))
+    with monitor.task(INGESTION_TASK):
+        for _ in range(attempts):
+            extraction.fetch_lacking_pages()
+        runs = materialize(extraction.runs())
+        is_complete = F.col("problem").isNull()
 
+        landing_runs = materialize(_runs_to_land(runs.where(is_complete), landing, records_per_file))
+        landing.store(landing_runs, _cut_into_files(extraction.pages(), landing_runs, records_per_file))
 
-def extraction_progress(source: PagedSource, store: Table) -> DataFrame:
-    """For each run with a total: pages needed and stored, requests made, records, and whether it is complete."""
-    progress = store.read().groupBy("run_id").agg(
-        F.count_if("is_good").alias("pages_stored"), F.count("*").alias("requests"), F.sum("records").alias("records")
-    )
-    planned = source.plan().where(F.col("problem").isNull()).select("run_id", F.col("pages").alias("pages_needed"))
-    report = planned.join(progress, "run_id", "left").fillna(0)
-    return report.withColumn("complete", F.col("pages_stored") == F.col("pages_needed"))
+        failed_runs = runs.where(~is_complete)
+        landing.failed_runs.append_unseen(failed_runs, ["ingest_date", "run_id"])
+        if failures := failed_runs.count():
+            log.warning("%d runs landed nothing; %s says why.", failures, landing.failed_runs.path)
 
 
-def _runs_to_land(extraction: Extraction, landing: LandingZone, records_per_file: int) -> DataFrame:
-    """The newest successful run of each feed and day, unless an even newer one has landed before."""
+def _runs_to_land(complete_runs: DataFrame, landing: LandingZone, records_per_file: int) -> DataFrame:
+    """The newest run of each feed and day, unless an even newer one has landed before."""
     landed = landing.runs.read_or_empty().select(*FEED_DAY, F.col("run_id").alias("landed_run_id"))
     return (
-        latest_per_key(extraction.successful_runs, FEED_DAY, ["run_id"])
+        latest_per_key(complete_runs, FEED_DAY, ["run_id"])
         .join(landed, FEED_DAY, "left")
         .where(F.col("landed_run_id").isNull() | (F.col("run_id") >= F.col("landed_run_id")))
         .select(
@@ -94,22 +64,23 @@ def _runs_to_land(extraction: Extraction, landing: LandingZone, records_per_file
     )
 
 
-def _cut_into_files(extraction: Extraction, runs: DataFrame, size: int) -> DataFrame:
+def _cut_into_files(pages: DataFrame, runs: DataFrame, size: int) -> DataFrame:
     """The `content` of each `part` of the runs: `size` records in page order, the last part maybe fewer.
 
-    Pages can be short, so a running total of their lengths tells which files each belongs to.
-    A group is one file, however long the run.
+    Pages can be short, so a running total of their lengths tells which files each belongs to. That
+    is worked out without the bodies, and a group of bodies is one file, however long the run.
     """
-    length, part = F.col("records"), F.col("part")
-    ends = running_totals(extraction.pages.select(*_PAGE, length), ["run_id"], ["page"], {"end": length})
-    page_start, file_start = F.col("end") - length, (part - 1) * size
+    length, end, part = F.col("records"), F.col("end"), F.col("part")
+    lengths = pages.where(length > 0).select(*PAGE, length)
+    lengths = lookup_join(lengths, runs.select("run_id", *FEED_DAY), ["run_id"], ["page"])
+    positions = running_totals(lengths, ["run_id"], ["page"], {"end": length})
+
+    page_start, file_start = end - length, (part - 1) * size
     first = F.greatest(file_start - page_start, F.lit(0))
     stop = F.least(file_start + size - page_start, length)
     pieces = (
-        extraction.pages_of(runs.select("run_id", *FEED_DAY))
-        .where(length > 0)
-        .join(ends.drop("records").hint("merge"), _PAGE)
-        .withColumn("part", F.explode(F.sequence(divide_down(page_start, size) + 1, divide_up(F.col("end"), size))))
+        lookup_join(pages.select(*PAGE, "body"), positions, PAGE, PAGE, rows_per_task=PAGES_PER_TASK)
+        .withColumn("part", F.explode(F.sequence(divide_down(page_start, size) + 1, divide_up(end, size))))
         .select(*FEED_DAY, part, "page", elements_text(F.col("body"), length, first, stop).alias("text"))
     )
     in_page_order = F.sort_array(F.collect_list(F.struct("page", "text")))["text"]

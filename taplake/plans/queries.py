@@ -13,10 +13,11 @@ from taplake.plans.incremental_gold import ListingCounts
 from taplake.plans.lakehouse import build_layers, new_lakehouse
 from taplake.quality.quarantine import files_in_table
 from taplake.quality.rules import load_rules
-from taplake.schemas import GOLD_SCHEMA, SILVER_FIELDS
+from taplake.schemas import GOLD_COLUMNS, SILVER_FIELDS
 from taplake.sources.dataset import read_bronze, read_landing_files, read_table, unpack_landing_files
-from taplake.sources.fetchers import recorded_source, responses_in_order
-from taplake.sources.json_files import named_json, parse_files, read_folder
+from taplake.sources.extraction import Extraction
+from taplake.sources.fetchers import recorded_source
+from taplake.sources.json_files import named_json, read_folder
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize, new_folder
 
@@ -24,9 +25,10 @@ from taplake.storage.workspace import materialize, new_folder
 def api_to_bronze(spark: SparkSession, dataset: str) -> DataFrame:
     """Land the API's records as JSON files of 1000 per feed and day, and describe the files."""
     lake = new_lakehouse(spark)
-    ingestion.run_ingestion(recorded_source(spark, dataset), lake.landing, TaskMonitor(lake.metrics))
-    files = parse_files(lake.landing.files_of(lake.landing.landed_runs()))
-    return files.withColumn("ids", element_ids(F.col("document"))).select(
+    extraction = Extraction(recorded_source(spark, dataset), new_folder(spark, "extraction"))
+    ingestion.run_ingestion(extraction, lake.landing, TaskMonitor(lake.metrics))
+    files = lake.landing.files_of(lake.landing.landed_runs())
+    return files.withColumn("ids", element_ids("content")).select(
         "feed_id",
         "file_name",
         "run_id",
@@ -36,15 +38,6 @@ def api_to_bronze(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
-def extraction_resume(spark: SparkSession, dataset: str, starts: int = 3) -> DataFrame:
-    """Start an extraction several times, each requesting only the lacking pages, and report its progress."""
-    source = recorded_source(spark, dataset, responses_in_order)
-    store = ingestion.page_store(spark, new_folder(spark, "pages"))
-    for _ in range(starts):
-        ingestion.fetch_lacking_pages(source, store)
-    return ingestion.extraction_progress(source, store)
-
-
 def bronze_to_silver(spark: SparkSession, dataset: str) -> DataFrame:
     """Rebuild silver from a folder of landed files: conformed, distinct and partitioned by country."""
     lake = new_lakehouse(spark)
@@ -68,7 +61,7 @@ def daily_run(spark: SparkSession, dataset: str) -> DataFrame:
     lake = new_lakehouse(spark)
     rules = load_rules(read_table(spark, dataset, "field_rules"))
     published = DailyJob(recorded_source(spark, dataset), lake, rules).run()
-    return lake.gold.read() if published else spark.createDataFrame([], GOLD_SCHEMA)
+    return lake.gold.read() if published else spark.createDataFrame([], GOLD_COLUMNS)
 
 
 def bronze_union_by_name(spark: SparkSession, dataset: str) -> DataFrame:

@@ -5,15 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from taplake.functions.json_values import string_value
 from taplake.operators.joins import lookup_join
 from taplake.quality.rules import FieldRule, breaches
-from taplake.quality.validation import VIOLATION_SCHEMA, check_files, judge_runs, list_violations
+from taplake.quality.validation import VIOLATION_COLUMNS, check_files, failing_runs, judge_runs, list_violations
 from taplake.schedule import SILVER_TASK
-from taplake.schemas import SOURCE_SCHEMA
-from taplake.sources.json_files import parse_files, untyped_records
+from taplake.schemas import SOURCE_COLUMNS, SOURCE_FIELDS
+from taplake.sources.json_files import UNTYPED_RECORD, parse_files
+from taplake.sources.landing import FILES_PER_TASK
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
 
@@ -22,11 +22,10 @@ REMEDIATION = "remediation"
 # Takes runs and returns their files: `file_id`, `run_id`, `ingest_date`, `file_name` and `content`.
 FileReader = Callable[[DataFrame], DataFrame]
 
-_FILES_PER_TASK = 500
-_FILE = [StructField("ingest_date", DateType()), StructField("run_id", LongType()), StructField("file_id", LongType())]
-_FILE_KEY = [field.name for field in _FILE]
-_RECORD = [*_FILE, StructField("record_index", IntegerType())]
-_RECORD_KEY = [field.name for field in _RECORD]
+FILE_KEY = ["ingest_date", "run_id", "file_id"]
+RECORD_KEY = [*FILE_KEY, "record_index"]
+
+_FILE_COLUMNS = "ingest_date date, run_id long, file_id long"
 
 
 @dataclass(frozen=True)
@@ -39,75 +38,75 @@ class Quarantine:
     @property
     def files(self) -> Table:
         """Rejected files, with their content unchanged."""
-        return self._table("files", [*_FILE, *_text_fields("file_name", "content")])
+        return self._table("files", "file_name string, content string")
 
     @property
     def violations(self) -> Table:
         """What is wrong in the rejected files."""
-        return self._table("violations", [*_FILE, *VIOLATION_SCHEMA])
+        return self._table("violations", VIOLATION_COLUMNS)
 
     @property
     def records(self) -> Table:
         """Single rejected records with the fields that break a rule."""
-        return self._table("records", [*_RECORD, *_text_fields("id", "broken_fields", "record_json")])
+        return self._table("records", "record_index int, id string, broken_fields string, record_json string")
 
-    def _table(self, name: str, fields: list[StructField]) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", StructType(fields), "ingest_date")
+    def _table(self, name: str, columns: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", f"{_FILE_COLUMNS}, {columns}", "ingest_date")
 
 
 def accepted_records_table(spark: SparkSession, path: str) -> Table:
     """The table of records that passed every rule, with their place in the landed files."""
-    return Table(spark, path, StructType([*_RECORD, *SOURCE_SCHEMA]), "ingest_date")
+    return Table(spark, path, f"{_FILE_COLUMNS}, record_index int, {SOURCE_COLUMNS}", "ingest_date", rebalance=False)
 
 
 def files_in_table(files: DataFrame) -> FileReader:
     """A `FileReader` over files that are kept as rows of a table."""
-    return lambda runs: lookup_join(
-        files, runs.select("run_id"), ["run_id"], ["file_id"], "left_semi", _FILES_PER_TASK
-    )
+    return lambda runs: lookup_join(files, runs.select("run_id"), ["run_id"], ["file_id"], "left_semi", FILES_PER_TASK)
 
 
-def gate_runs(
-    runs: DataFrame, files_of: FileReader, rules: Sequence[FieldRule], quarantine: Quarantine
-) -> DataFrame:
+def gate_runs(runs: DataFrame, files_of: FileReader, rules: Sequence[FieldRule], quarantine: Quarantine) -> DataFrame:
     """Validate `runs`, quarantine all files and violations of those that fail, and return the verdicts.
 
     Each verdict names the run's `branch`. A rerun adds nothing to the quarantine twice.
     """
-    checked = materialize(check_files(files_of(runs).select(*_FILE_KEY, "content"), rules))
+    checked = materialize(check_files(files_of(runs).select(*FILE_KEY, "content"), rules))
     branch = F.when(F.col("verdict") == 0, SILVER_TASK).otherwise(REMEDIATION)
     verdicts = materialize(judge_runs(runs, checked).withColumn("branch", branch))
-    quarantine.files.append_unseen(files_of(verdicts.where(F.col("branch") == REMEDIATION)), _FILE_KEY)
+    quarantine.files.append_unseen(files_of(failing_runs(runs, verdicts)), FILE_KEY)
     # Any violation fails its run, so all of them belong in the quarantine.
-    quarantine.violations.append_unseen(list_violations(checked), [*_RECORD_KEY, "field_name"])
+    quarantine.violations.append_unseen(list_violations(checked), [*RECORD_KEY, "field_name"])
     return verdicts
 
 
-def passing(verdicts: DataFrame) -> DataFrame:
-    """The runs that may go on to silver."""
-    return verdicts.where(F.col("branch") == SILVER_TASK)
-
-
 def split_records(files: DataFrame, rules: Sequence[FieldRule], accepted: Table, quarantine: Quarantine) -> None:
     """Accept each record that keeps the rules and quarantine the others, so one cannot hold back its run.
 
-    Unreadable files are quarantined whole. A rerun adds nothing twice.
+    Unreadable files are quarantined whole. The files are read once, and a rerun adds nothing twice.
     """
-    broken = F.col("broken")
-    judged = materialize(
-        untyped_records(files.select(*_FILE_KEY, "content"), with_text=True).select(
-            *_RECORD_KEY,
-            "record_json",
-            string_value(F.col("fields")["id"]).alias("id"),
-            breaches(F.col("fields"), rules)["field_name"].alias("broken"),
+    fields, is_broken = F.col("fields"), F.size("broken") > 0
+    records = parse_files(files, UNTYPED_RECORD).select(
+        *FILE_KEY,
+        F.when(~F.col("readable"), F.struct("file_name", "content")).alias("unreadable"),
+        F.posexplode_outer("parsed").alias("record_index", "fields"),
+    )
+    values = F.struct(*(fields[name].cast("string").alias(name) for name in SOURCE_FIELDS))
+    evidence = F.struct(
+        string_value(fields["id"]).alias("id"),
+        F.array_join("broken", ",").alias("broken_fields"),
+        F.to_json(fields).alias("record_json"),
+    )
+    sorted_out = materialize(
+        records.withColumn("broken", F.when(fields.isNotNull(), breaches(fields, rules)["field_name"])).select(
+            *RECORD_KEY,
+            "unreadable",
+            F.when(fields.isNotNull() & ~is_broken, values).alias("accepted"),
+            F.when(is_broken, evidence).alias("rejected"),
         )
     )
-    good = judged.where(F.size(broken) == 0).withColumn("record", F.from_json("record_json", SOURCE_SCHEMA))
-    bad = judged.where(F.size(broken) > 0).withColumn("broken_fields", F.array_join(broken, ","))
-    accepted.append_unseen(good.select(*_RECORD_KEY, "record.*"), _RECORD_KEY)
-    quarantine.records.append_unseen(bad, _RECORD_KEY)
-    quarantine.files.append_unseen(parse_files(files).where(~F.col("readable")), _FILE_KEY)
 
+    def rows_with(outcome: str) -> DataFrame:
+        return sorted_out.where(F.col(outcome).isNotNull()).select(*RECORD_KEY, f"{outcome}.*")
 
-def _text_fields(*names: str) -> list[StructField]:
-    return [StructField(name, StringType()) for name in names]
+    accepted.append_unseen(rows_with("accepted"), RECORD_KEY)
+    quarantine.records.append_unseen(rows_with("rejected"), RECORD_KEY)
+    quarantine.files.append_unseen(rows_with("unreadable"), FILE_KEY)

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from taplake.plans.conform import silver_rows
 from taplake.plans.lakehouse import build_layers
 from taplake.quality import cleaning_audit, daily_checks, layers, sketches, source_drift, validation
-from taplake.quality.quarantine import (
-    Quarantine,
-    accepted_records_table,
-    files_in_table,
-    gate_runs,
-    passing,
-    split_records,
-)
+from taplake.quality.quarantine import Quarantine, accepted_records_table, files_in_table, gate_runs, split_records
 from taplake.quality.rules import load_rules
 from taplake.sources.dataset import read_bronze, read_landing_files, read_table
 from taplake.sources.json_files import parse_files
@@ -34,12 +27,13 @@ def ingestion_validation(spark: SparkSession, dataset: str) -> DataFrame:
 def validation_gate(spark: SparkSession, dataset: str) -> DataFrame:
     """Send each run on to silver or into quarantine, and count what went which way."""
     rules = load_rules(read_table(spark, dataset, "field_rules"))
-    files_of = files_in_table(read_landing_files(spark, dataset))
+    runs, files_of = read_table(spark, dataset, "landing_runs"), files_in_table(read_landing_files(spark, dataset))
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
-    verdicts = gate_runs(read_table(spark, dataset, "landing_runs"), files_of, rules, quarantine)
+    verdicts = gate_runs(runs, files_of, rules, quarantine)
 
+    passed_files = files_of(validation.passing_runs(runs, verdicts))
     outcomes = {
-        "passed_records": parse_files(files_of(passing(verdicts))).groupBy("run_id").sum("records"),
+        "passed_records": parse_files(passed_files).groupBy("run_id").sum("records"),
         "quarantined_files": quarantine.files.read().groupBy("run_id").count(),
         "quarantined_violations": quarantine.violations.read().groupBy("run_id").count(),
     }

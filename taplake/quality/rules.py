@@ -1,5 +1,6 @@
 """Field rules: the keys that every landed record must have, and their JSON types."""
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -40,9 +41,8 @@ def breaches(fields: Column, rules: Sequence[FieldRule]) -> Column:
 
     Each is a struct of `field_name`, `issue` (`missing_key` or `wrong_type`), `expected` and `actual`.
     """
-    rule_list = F.array(*(F.struct(*map(F.lit, rule)) for rule in sorted(rules))).cast(
-        "array<struct<field_name:string,json_type:string,allows_null:boolean>>"
-    )
+    rule_text = json.dumps([rule._asdict() for rule in sorted(rules)])
+    rule_list = F.from_json(F.lit(rule_text), "array<struct<field_name:string,json_type:string,allows_null:boolean>>")
 
     def actual(rule: Column) -> Column:
         return json_type(fields[rule["field_name"]])

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType, StringType, StructType
 
 from taplake.functions.text import clean_country, clean_text
 from taplake.operators.rows import stack
@@ -12,8 +11,6 @@ from taplake.storage.table import Table
 # 2^15 HyperLogLog registers give a standard error of 0.6 percent in at most 32 KB.
 _LOG2_REGISTERS = 15
 
-_REACH_SCHEMA = StructType().add("country", StringType()).add("ingest_date", DateType()).add("ids", BinaryType())
-
 
 def distinct_values(bronze: DataFrame) -> DataFrame:
     """Per day and source field, the exact `non_null` count and a `distinct_estimate`."""
@@ -26,7 +23,7 @@ def distinct_values(bronze: DataFrame) -> DataFrame:
 
 def reach_table(spark: SparkSession, path: str) -> Table:
     """The table that holds one sketch of listing ids per country and day."""
-    return Table(spark, path, _REACH_SCHEMA, "ingest_date")
+    return Table(spark, path, "country string, ingest_date date, ids binary", "ingest_date")
 
 
 def store_reach_sketches(bronze: DataFrame, sketches: Table) -> None:

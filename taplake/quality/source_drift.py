@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from taplake.functions.json_values import element_ids
 from taplake.operators.joins import lookup_join
-from taplake.operators.rows import latest_per_key
+from taplake.sources.fetchers import final_answers
 from taplake.sources.json_files import key_census
-from taplake.sources.paged_api import check_responses
+from taplake.sources.paged_api import PAGE, is_ok
 from taplake.storage.workspace import materialize
 
 
@@ -47,11 +47,10 @@ def ids_served_twice(responses: DataFrame) -> DataFrame:
     When the list shifts between two requests, one listing is served twice and another never, and
     the record count still matches.
     """
-    page = ["run_id", "page"]
-    answers = latest_per_key(responses.select(*page, "response_id", "status_code", "body"), page, ["response_id"])
     return (
-        check_responses(answers)
-        .select(*page, F.explode(element_ids(F.col("document"))).alias("id"))
+        final_answers(responses)
+        .where(is_ok())
+        .select(*PAGE, F.explode(element_ids("body")).alias("id"))
         .where(F.col("id").isNotNull())
         .groupBy("run_id", "id")
         .agg(F.count("*").alias("copies"), F.min("page").alias("first_page"), F.max("page").alias("last_page"))

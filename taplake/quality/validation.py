@@ -7,54 +7,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from taplake.operators.joins import lookup_join
 from taplake.quality.rules import FieldRule, breaches
-from taplake.sources.json_files import UNTYPED_RECORDS, parse_files
+from taplake.sources.json_files import UNTYPED_RECORD, file_status, parse_files
 from taplake.storage.workspace import materialize
 
-VIOLATION_SCHEMA = (
-    StructType()
-    .add("record_index", IntegerType())
-    .add("field_name", StringType())
-    .add("issue", StringType())
-    .add("expected", StringType())
-    .add("actual", StringType())
+VIOLATION_COLUMNS = "record_index int, field_name string, issue string, expected string, actual string"
+VERDICT_COLUMNS = (
+    "run_id long, files long, unreadable_files long, records long, expected_total long, violations long, "
+    "count_flag int, type_flag int, verdict int"
 )
 
 
 def check_files(files: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """Replace each file's `content` by whether it is `readable`, its `records` count and its `violations`.
 
-    An unreadable file has the one violation `malformed_file`.
+    A violation has the `VIOLATION_COLUMNS`. An unreadable file has just one, the issue `malformed_file`.
     """
 
-    def record_violations(fields: Column, index: Column) -> Column:
-        return F.transform(
-            breaches(fields, rules),
-            lambda breach: F.struct(index, *(breach[name] for name in VIOLATION_SCHEMA.names[1:])),
-        )
+    def violations_of_record(fields: Column, index: Column) -> Column:
+        def locate(breach: Column) -> Column:
+            details = (breach[name].alias(name) for name in ("field_name", "issue", "expected", "actual"))
+            return F.struct(index.alias("record_index"), *details)
 
-    found = F.flatten(F.transform(F.col("document").try_cast(UNTYPED_RECORDS), record_violations))
-    malformed = F.struct(*(F.lit("malformed_file" if name == "issue" else None) for name in VIOLATION_SCHEMA.names))
-    violations = F.when(F.col("readable"), found.cast(ArrayType(VIOLATION_SCHEMA))).otherwise(
-        F.array(malformed.cast(VIOLATION_SCHEMA))
-    )
-    return parse_files(files).select(
-        *files.drop("content").columns, "readable", "records", violations.alias("violations")
+        return F.transform(breaches(fields, rules), locate)
+
+    found = F.flatten(F.transform("parsed", violations_of_record))
+    malformed = F.array(F.from_json(F.lit('{"issue": "malformed_file"}'), VIOLATION_COLUMNS))
+    return parse_files(files, UNTYPED_RECORD).select(
+        *files.drop("content").columns, "readable", "records", F.coalesce(found, malformed).alias("violations")
     )
 
 
 def list_violations(checked_files: DataFrame) -> DataFrame:
     """One row per violation that `check_files` found, with the columns of its file."""
-    return checked_files.select("*", F.inline_outer("violations")).where(F.col("issue").isNotNull()).drop(
-        "readable", "records", "violations"
-    )
+    # An inner explode would make the optimizer check every file twice, once just to see if it has violations.
+    listed = checked_files.select("*", F.inline_outer("violations")).where(F.col("issue").isNotNull())
+    return listed.drop("readable", "records", "violations")
 
 
 def judge_runs(runs: DataFrame, checked_files: DataFrame) -> DataFrame:
-    """The figures and `verdict` of each run (`run_id`, `expected_total`), also of one without files.
+    """The `VERDICT_COLUMNS` of each run (`run_id`, `expected_total`), also of one without files.
 
     `count_flag` is 1 unless the records match the total. `type_flag` is 1 for any breach or
     unreadable file. The verdict is their sum, and only 0 passes.
@@ -83,9 +77,20 @@ def judge_runs(runs: DataFrame, checked_files: DataFrame) -> DataFrame:
     )
 
 
+def passing_runs(runs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Those of `runs` that may go on to silver."""
+    return runs.join(verdicts.where(F.col("verdict") == 0), "run_id", "left_semi")
+
+
+def failing_runs(runs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Those of `runs` that need remediation."""
+    return runs.join(verdicts.where(F.col("verdict") > 0), "run_id", "left_semi")
+
+
 def count_records(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its `status`, its `records` and those of its whole run."""
-    counted = materialize(parse_files(files).select(*files.drop("content").columns, "status", "records"))
+    file_columns = files.drop("content").columns
+    counted = materialize(parse_files(files).select(*file_columns, file_status().alias("status"), "records"))
     run_totals = counted.groupBy("run_id").agg(F.sum("records").alias("run_records"))
     return lookup_join(counted, run_totals, ["run_id"], ["file_id"])
 

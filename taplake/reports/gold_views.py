@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taplake.functions.text import all_filled
 from taplake.operators.joins import lookup_join
 from taplake.operators.ordering import running_totals
-from taplake.schemas import BREWERY_TYPES, COUNTS_SCHEMA, PLACE
+from taplake.schemas import BREWERY_TYPES, GOLD_KEYS, PLACE
 from taplake.storage.workspace import materialize
 
 COUNT = "breweries_count"
@@ -18,7 +18,8 @@ def largest_groups(gold: DataFrame, limit: int = 10) -> DataFrame:
     leaders = gold.orderBy(*_largest_first()).limit(limit)
     return leaders.select(
         (F.row_number().over(Window.orderBy(*_largest_first())) - 1).alias("row_index"),
-        *COUNTS_SCHEMA.names,
+        *GOLD_KEYS,
+        COUNT,
         gold.agg(F.sum(COUNT)).scalar().alias("total_breweries"),
     )
 
@@ -26,11 +27,10 @@ def largest_groups(gold: DataFrame, limit: int = 10) -> DataFrame:
 def rank_groups(gold: DataFrame) -> DataFrame:
     """Every group with its `row_index`, `count_rank` and `running_total`, largest group first."""
     numbered = running_totals(gold, [], _largest_first(), {"position": F.lit(1), "running_total": F.col(COUNT)})
-    # Distinct counts that sum to at most n number under sqrt(2n): about a million for a trillion rows.
-    ranks = F.broadcast(_ranks_by_size(gold, [], COUNT))
-    return numbered.join(ranks, COUNT).select(
+    return lookup_join(numbered, _ranks_by_size(gold, [], COUNT), [COUNT], ["position"]).select(
         (F.col("position") - 1).alias("row_index"),
-        *COUNTS_SCHEMA.names,
+        *GOLD_KEYS,
+        COUNT,
         F.col("rank").alias("count_rank"),
         "running_total",
     )
@@ -100,7 +100,8 @@ def _largest_first() -> list[Column]:
 def _ranks_by_size(rows: DataFrame, keys: list[str], size: str) -> DataFrame:
     """The `rank` of each distinct size in its group, largest first, and the `group_total` of sizes.
 
-    Ranking the histogram of sizes rather than the rows keeps the window small for any group.
+    The window ranks the histogram of sizes rather than the rows. Distinct sizes that sum to n number
+    under sqrt(2n), so it holds about a million rows even for a group of a trillion listings.
     """
     histogram = rows.groupBy(*keys, size).count()
     group = Window.partitionBy(*keys)

@@ -1,6 +1,6 @@
 """The fields of a listing and the declared schemas of the three layers."""
 
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The keys of a record as the directory serves it. All of them are text at the source.
 SOURCE_FIELDS = (
@@ -46,11 +46,11 @@ PLACE = ("country", "state", "city")
 GOLD_KEYS = ("brewery_type", *PLACE)
 
 SOURCE_SCHEMA = StructType([StructField(name, StringType()) for name in SOURCE_FIELDS])
-CONFORMED_SCHEMA = StructType(
-    [StructField(name, DoubleType() if name in COORDINATE_LIMITS else StringType()) for name in SILVER_FIELDS]
-)
-SILVER_SCHEMA = StructType([*CONFORMED_SCHEMA, StructField("last_updated_silver", TimestampType())])
-COUNTS_SCHEMA = StructType(
-    [*(StructField(name, StringType()) for name in GOLD_KEYS), StructField("breweries_count", IntegerType())]
-)
-GOLD_SCHEMA = StructType([*COUNTS_SCHEMA, StructField("last_updated_gold", TimestampType())])
+
+# The columns of the layers as DDL text, from which the tables compose their schemas.
+SOURCE_COLUMNS = ", ".join(f"{name} string" for name in SOURCE_FIELDS)
+CONFORMED_COLUMNS = ", ".join(f"{name} {'double' if name in COORDINATE_LIMITS else 'string'}" for name in SILVER_FIELDS)
+SILVER_COLUMNS = f"{CONFORMED_COLUMNS}, last_updated_silver timestamp"
+GROUP_COLUMNS = ", ".join(f"{name} string" for name in GOLD_KEYS)
+COUNT_COLUMNS = f"{GROUP_COLUMNS}, breweries_count int"
+GOLD_COLUMNS = f"{COUNT_COLUMNS}, last_updated_gold timestamp"

@@ -1,27 +1,43 @@
-"""A dataset: a folder that holds one Parquet file or folder per input table."""
+"""A dataset: a folder that holds one Parquet file or folder per input table, named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taplake.operators.rows import spread
+from taplake.operators.sizes import spread
+from taplake.schemas import SOURCE_COLUMNS
 from taplake.storage.named_files import write_named_files
 from taplake.storage.workspace import new_folder
 
-TABLE_NAMES = (
-    "api_meta",
-    "api_pages",
-    "landing_runs",
-    "landing_files",
-    "field_rules",
-    "bronze_records",
-    "task_timings",
-    "duplicate_reviews",
-)
+TABLE_SCHEMAS = {
+    # The metadata response of each run. Its body declares the feed's total number of records.
+    "api_meta": "run_id long, feed_id long, ingest_date date, requested_at timestamp_ntz, status_code int, body string",
+    # The page responses of those runs. Later tries have higher ids, and rows with equal ids are copies.
+    "api_pages": (
+        "response_id long, run_id long, page int, fetched_at timestamp_ntz, elapsed_ms int, "
+        "status_code int, body string"
+    ),
+    # The runs that have landed and wait for validation.
+    "landing_runs": "run_id long, feed_id long, ingest_date date, expected_total long",
+    # The files of those runs, each with its whole text.
+    "landing_files": (
+        "file_id long, run_id long, ingest_date date, landed_at timestamp_ntz, file_name string, content string"
+    ),
+    # The keys that every landed record must have.
+    "field_rules": "field_name string, json_type string, allows_null boolean",
+    # The archive of daily snapshots, neither validated nor cleaned. Rows with equal ids are copies.
+    "bronze_records": f"record_id long, feed_id long, ingest_date date, loaded_at timestamp_ntz, {SOURCE_COLUMNS}",
+    # One entry per finished task, with its times as text. Rows with equal ids are copies.
+    "task_timings": (
+        "entry_id long, feed_id long, task_name string, start_time string, end_time string, elapsed_time_seconds double"
+    ),
+    # Manual judgements on whether two listings are one business.
+    "duplicate_reviews": "review_id long, left_id string, right_id string, reviewed_at timestamp_ntz, is_same boolean",
+}
 
 
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
-    """The table `name` of a dataset."""
-    return spark.read.parquet(f"{dataset}/{name}.parquet")
+    """The table `name` of a dataset, in its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{dataset}/{name}.parquet")
 
 
 def read_bronze(spark: SparkSession, dataset: str) -> DataFrame:

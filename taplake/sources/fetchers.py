@@ -7,7 +7,7 @@ higher ids, and rows with equal ids are copies.
 import http.client
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -19,13 +19,11 @@ from taplake.operators.joins import lookup_join
 from taplake.operators.ordering import running_totals
 from taplake.operators.rows import latest_per_key
 from taplake.sources.dataset import read_table
-from taplake.sources.paged_api import DEFAULT_PAGE_SIZE, PagedSource, PageFetcher
-from taplake.storage.workspace import materialize
+from taplake.sources.paged_api import DEFAULT_PAGE_SIZE, PAGE, PagedSource, PageFetcher
 
 # Takes a URL and returns the status code and the body, both None if no answer came.
 HttpGet = Callable[[str], tuple[int | None, str | None]]
 
-_PAGE = ["run_id", "page"]
 _RESPONSES_IN_MEMORY = 100
 _TIMEOUT_SECONDS = 30
 
@@ -33,28 +31,31 @@ _TIMEOUT_SECONDS = 30
 _FEED_DIGITS = 9
 
 
-def latest_responses(log: DataFrame) -> PageFetcher:
-    """Answer every request with the page's last recorded response."""
+def final_answers(log: DataFrame) -> DataFrame:
+    """The last recorded response of each page."""
+    return latest_per_key(log, PAGE, ["response_id"])
 
-    def fetch(requests: DataFrame) -> DataFrame:
-        answers = latest_per_key(log.select(*_PAGE, "response_id", "status_code", "body"), _PAGE, ["response_id"])
-        attempts = log.groupBy(*_PAGE).agg(F.count_distinct("response_id").alias("attempts"))
-        # Bodies compress so well that their file size would pass for small enough to broadcast.
-        answered = requests.join(answers.drop("response_id").hint("merge"), _PAGE, "left")
-        return answered.join(attempts, _PAGE, "left").fillna(0, ["attempts"])
 
-    return fetch
+def count_attempts(log: DataFrame) -> DataFrame:
+    """The number of recorded `attempts` at each page."""
+    return log.groupBy(*PAGE).agg(F.count_distinct("response_id").alias("attempts"))
+
+
+def latest_responses(log: DataFrame) -> PageFetcher:
+    """Answer every request with the page's last recorded response."""
+    return lambda requests: _answer(requests, final_answers(log), PAGE)
 
 
 def responses_in_order(log: DataFrame) -> PageFetcher:
     """Answer a page's nth request with its nth recorded response, and later requests not at all."""
-    tries = running_totals(log.select(*_PAGE, "response_id").distinct(), _PAGE, ["response_id"], {"attempt": F.lit(1)})
-    contents = log.select("response_id", "status_code", "body").distinct()
-    answers = materialize(tries.join(contents.hint("merge"), "response_id").drop("response_id"))
+    tries = running_totals(log.select(*PAGE, "response_id").distinct(), PAGE, ["response_id"], {"attempt": F.lit(1)})
+    request = [*PAGE, "attempt"]
 
     def fetch(requests: DataFrame) -> DataFrame:
-        numbered = answers.withColumn("attempts", F.col("attempt")).hint("merge")
-        return requests.join(numbered, [*_PAGE, "attempt"], "left").fillna(0, ["attempts"])
+        # Finding the wanted responses by id first keeps the bodies of all others out of the shuffle.
+        wanted = tries.join(requests, request, "left_semi").select("response_id", "attempt")
+        answers = latest_per_key(log.join(wanted, "response_id"), request, ["response_id"])
+        return _answer(requests, answers, request)
 
     return fetch
 
@@ -88,9 +89,10 @@ def live_source(
     get: HttpGet = http_get,
     started_at: datetime | None = None,
 ) -> PagedSource:
-    """Start a run for each of `feeds` (`feed_id` below one billion, `url`) by requesting `<url>/meta`.
+    """A run for each of `feeds` (`feed_id` below one billion, `url`).
 
-    Pages come from `<url>?page=P&per_page=N`. The executors send at most `connections` requests at a time.
+    The total comes from `<url>/meta` and the pages from `<url>?page=P&per_page=N`. The executors
+    send the requests, at most `connections` at a time.
     """
     started_at = started_at or datetime.now(UTC)
     runs = feeds.select(
@@ -104,9 +106,16 @@ def live_source(
         addressed = lookup_join(requests, feeds.select("feed_id", "url"), ["feed_id"], ["page"])
         url = F.format_string("%s?page=%d&per_page=%d", "url", "page", "page_size")
         responses = _get_all(addressed.withColumn("url", url), connections, get)
-        return responses.withColumn("attempts", F.col("attempt").cast("bigint"))
+        return responses.withColumn("answered", F.isnotnull("status_code"))
+
+    return PagedSource(_get_all(runs, connections, get), fetch, page_size)
+
 
-    return PagedSource(materialize(_get_all(runs, connections, get)), fetch, page_size)
+def _answer(requests: DataFrame, answers: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each request the one of `answers` with its key, if there is one."""
+    answers = answers.select(*key, F.lit(True).alias("answered"), "status_code", "body")
+    # Bodies compress so well that their file size would pass for small enough to broadcast.
+    return requests.join(answers.hint("merge"), list(key), "left").fillna({"answered": False})
 
 
 def _get_all(requests: DataFrame, connections: int, get: HttpGet) -> DataFrame:

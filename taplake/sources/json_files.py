@@ -1,80 +1,81 @@
 """Records of JSON array files, read with the declared schema or untyped.
 
 Every function takes *files*: a DataFrame with one row per file and its text in `content`. The
-other columns of a file, such as its id or path, are passed on to its records.
+other columns of a file, such as its id or path, are passed on to its records. A file is *readable*
+if it is one JSON array of objects, possibly empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
 
-from taplake.functions.json_values import element_outline, json_type, parse_document, string_value
+from taplake.functions.json_values import document_type, json_type, object_array, parse_strictly, string_value
 from taplake.operators.rows import with_costly_column
+from taplake.operators.sizes import merge_small_splits
 from taplake.schemas import SOURCE_SCHEMA
 from taplake.storage.workspace import materialize
 
-UNTYPED_RECORDS = "array<map<string,variant>>"
+# A record with its keys as written and the JSON type of each value preserved.
+UNTYPED_RECORD = MapType(StringType(), VariantType())
+
+# A record of which nothing is kept, which is the cheapest way to count records.
+_SKIPPED_RECORD = StructType()
 
 
 def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """The `path` and `content` of each non-empty file below `folder` whose name matches the glob."""
+    """The `path` and `content` of each non-empty file below `folder` whose name matches the glob.
+
+    Files are read as text and parsed afterwards, because Spark's JSON reader would accept trailing
+    junk and keep the indentation of nested values.
+    """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    return merge_small_splits(_with_paths(files))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_folder` as a stream that delivers each file once."""
+    """`read_folder` as a stream that delivers each file once, however old it is when it arrives."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    return _with_paths(reader.text(folder, wholetext=True, recursiveFileLookup=True))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's parsed `document`, its `status`, whether it is `readable` and its `records` count.
+def parse_files(files: DataFrame, record_type: DataType = _SKIPPED_RECORD) -> DataFrame:
+    """Add whether each file is `readable`, its `parsed` records and their number, `records`.
 
-    A file is readable if it is one JSON array of objects (status `ok` or `empty`). Otherwise it is
-    `invalid_json`, `not_array` or `bad_element`, and counts no records.
+    An unreadable file has null for the former and 0 for the latter.
     """
-    outline = F.col("_outline")
-    status = (
-        F.when(F.col("document").isNull(), "invalid_json")
-        .when(outline.isNull(), "not_array")
-        .when(F.exists(outline, lambda element: element.isNull()), "bad_element")
-        .when(F.size(outline) == 0, "empty")
-        .otherwise("ok")
+    parsed = with_costly_column(files, "parsed", object_array("content", record_type))
+    return parsed.withColumns(
+        {"readable": F.isnotnull("parsed"), "records": F.coalesce(F.array_size("parsed"), F.lit(0)).cast("bigint")}
     )
-    parsed = with_costly_column(files, "document", parse_document("content"))
+
+
+def file_status() -> Column:
+    """After `parse_files`: `ok` or `empty` if readable, else `invalid_json`, `not_array` or `bad_element`."""
+    kind = document_type("content")
     return (
-        with_costly_column(parsed, "_outline", element_outline(F.col("document")))
-        .withColumn("status", status)
-        .withColumn("readable", F.col("status").isin("ok", "empty"))
-        .withColumn("records", F.when(F.col("readable"), F.size(outline)).otherwise(0).cast("bigint"))
-        .drop("_outline")
+        F.when(F.col("records") > 0, "ok")
+        .when(F.col("readable"), "empty")
+        .when(kind.isNull(), "invalid_json")
+        .when(kind != "array", "not_array")
+        .otherwise("bad_element")
     )
 
 
 def typed_records(files: DataFrame, schema: StructType = SOURCE_SCHEMA, strict: bool = False) -> DataFrame:
-    """One row per record with the fields of `schema`; values that are not strings become JSON text.
+    """One row per record with its `record_index` and the fields of `schema`. Non-strings become JSON text.
 
     A lone object is one record and a blank file has none. Any other broken file gives one row of
     nulls, so that it stays visible downstream, or fails the job if `strict`.
     """
-    file_columns = _file_columns(files)
-    content = F.col("content")
+    file_columns, content = _file_columns(files), F.col("content")
+    stand_in = parse_strictly(content, schema)
     if strict:
         label = F.to_json(F.struct(*file_columns)) if file_columns else content
-        broken = F.raise_error(F.concat(F.lit("Not a JSON array of objects: "), label))
-    else:
-        broken = F.array(F.lit(None).cast(schema))
-    records = (
-        F.when(F.col("readable") | (json_type("document") == "object"), F.from_json(content, ArrayType(schema)))
-        .when(content.rlike(r"\S"), broken)
-    )
-    return parse_files(files).select(*file_columns, F.explode(records).alias("record")).select(
-        *file_columns, "record.*"
-    )
+        stand_in = F.coalesce(stand_in, F.raise_error(F.concat(F.lit("Not a JSON array of objects: "), label)))
+    records = F.coalesce(object_array(content, schema), F.when(content.rlike(r"\S"), F.array(stand_in)))
+    return _one_row_per_record(files, records)
 
 
 def untyped_records(files: DataFrame, with_text: bool = False) -> DataFrame:
@@ -82,16 +83,10 @@ def untyped_records(files: DataFrame, with_text: bool = False) -> DataFrame:
 
     With `with_text`, `record_json` holds the record as compact JSON text too.
     """
-    lists = [F.col("document").try_cast(UNTYPED_RECORDS).alias("fields")]
+    views = [object_array("content", UNTYPED_RECORD).alias("fields")]
     if with_text:
-        lists.append(F.from_json("content", "array<string>").alias("record_json"))
-    file_columns = _file_columns(files)
-    return (
-        parse_files(files)
-        .where("readable")
-        .select(*file_columns, F.posexplode(F.arrays_zip(*lists)).alias("record_index", "record"))
-        .select(*file_columns, "record_index", "record.*")
-    )
+        views.append(F.from_json("content", "array<string>").alias("record_json"))
+    return _one_row_per_record(files, F.arrays_zip(*views))
 
 
 def traceable_records(files: DataFrame) -> DataFrame:
@@ -147,5 +142,15 @@ def named_json(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").endswith(".json"))
 
 
+def _with_paths(texts: DataFrame) -> DataFrame:
+    return texts.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+
+
+def _one_row_per_record(files: DataFrame, records: Column) -> DataFrame:
+    file_columns = _file_columns(files)
+    exploded = files.select(*file_columns, F.posexplode(records).alias("record_index", "record"))
+    return exploded.select(*file_columns, "record_index", "record.*")
+
+
 def _file_columns(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "content"]

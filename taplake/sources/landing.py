@@ -11,30 +11,17 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructType
 
+from taplake.operators.rows import count_up
 from taplake.storage.named_files import read_named_files, write_named_files
 from taplake.storage.table import Table
 
 FEED_DAY = ["feed_id", "ingest_date"]
 
-_RUNS_SCHEMA = (
-    StructType()
-    .add("run_id", LongType())
-    .add("feed_id", LongType())
-    .add("ingest_date", DateType())
-    .add("expected_total", LongType())
-    .add("parts", LongType())
-)
-_FAILED_RUNS_SCHEMA = (
-    StructType()
-    .add("run_id", LongType())
-    .add("feed_id", LongType())
-    .add("ingest_date", DateType())
-    .add("problem", StringType())
-    .add("pages", LongType())
-    .add("good_pages", LongType())
-)
+# A full file has about half a megabyte.
+FILES_PER_TASK = 500
+
+_RUN_COLUMNS = "run_id long, feed_id long, ingest_date date"
 
 
 @dataclass(frozen=True)
@@ -47,12 +34,14 @@ class LandingZone:
     @property
     def runs(self) -> Table:
         """Per feed and day, the landed run, the total that the source declared and its number of files."""
-        return Table(self.spark, f"{self.folder}/_log/runs", _RUNS_SCHEMA, "ingest_date")
+        columns = f"{_RUN_COLUMNS}, expected_total long, parts long"
+        return Table(self.spark, f"{self.folder}/_log/runs", columns, "ingest_date")
 
     @property
     def failed_runs(self) -> Table:
         """The runs that could not be extracted."""
-        return Table(self.spark, f"{self.folder}/_log/failed_runs", _FAILED_RUNS_SCHEMA, "ingest_date")
+        columns = f"{_RUN_COLUMNS}, problem string, pages long, pages_stored long"
+        return Table(self.spark, f"{self.folder}/_log/failed_runs", columns, "ingest_date")
 
     def landed_runs(self, days: Collection[date] | None = None) -> DataFrame:
         """The runs that the folder holds for `days`, by default for all days."""
@@ -64,35 +53,32 @@ class LandingZone:
         Other days stay as they are. Nothing is ever deleted here: where an earlier run of the same
         day had more files, the surplus ones are overwritten with an empty array.
         """
-        earlier = self.runs.read_or_empty().select(*FEED_DAY, F.col("parts").alias("earlier_parts"))
-        runs = runs.join(earlier, FEED_DAY, "left")
-        surplus = runs.where(F.col("earlier_parts") > F.col("parts")).select(
-            *FEED_DAY,
-            F.explode(F.sequence(F.col("parts") + 1, "earlier_parts")).alias("part"),
-            F.lit("[]\n").alias("content"),
-        )
-        files = parts.select(*surplus.columns).unionByName(surplus)
-        write_named_files(files.withColumn("relative_path", _relative_path()), self.folder)
-        self.runs.upsert(runs.withColumn("parts", F.greatest("parts", "earlier_parts")), FEED_DAY)
+        if self.runs.exists():
+            parts = parts.unionByName(self._surplus_parts(runs))
+        write_named_files(parts.withColumn("relative_path", _relative_path()), self.folder)
+        self.runs.upsert(runs, FEED_DAY)
 
     def files_of(self, runs: DataFrame) -> DataFrame:
-        """`file_id`, `run_id`, `feed_id`, `ingest_date`, `file_name` and `content` of the given runs' files."""
-        wanted = (
-            self.runs.read()
-            .join(runs.select("run_id"), "run_id", "left_semi")
-            .where(F.col("parts") > 0)
-            .withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
-            .select(
-                F.xxhash64("run_id", "part").alias("file_id"),
-                "run_id",
-                *FEED_DAY,
-                _file_name().alias("file_name"),
-                _relative_path().alias("relative_path"),
-            )
-            # The names are tiny beside the files, so their size must not decide the number of tasks.
-            .repartition(self.spark.sparkContext.defaultParallelism, "file_id")
+        """The files of some `landed_runs`: `file_id`, `run_id`, `feed_id`, `ingest_date`, `file_name`, `content`."""
+        names = count_up(runs, "part", F.col("parts"), "run_id").select(
+            F.xxhash64("run_id", "part").alias("file_id"),
+            "run_id",
+            *FEED_DAY,
+            _file_name().alias("file_name"),
+            _relative_path().alias("relative_path"),
         )
-        return read_named_files(wanted, self.folder).where(F.col("content").isNotNull()).drop("relative_path")
+        # The names are tiny beside the files, so their number, not their size, decides on the tasks.
+        file_count = runs.agg(F.sum("parts")).first()[0] or 0
+        tasks = max(self.spark.sparkContext.defaultParallelism, file_count // FILES_PER_TASK)
+        files = read_named_files(names.repartition(tasks, "file_id"), self.folder)
+        return files.where(F.col("content").isNotNull()).drop("relative_path")
+
+    def _surplus_parts(self, runs: DataFrame) -> DataFrame:
+        """Empty contents for the files by which the runs that `runs` replace were longer."""
+        earlier = self.runs.read().select(*FEED_DAY, F.col("parts").alias("earlier_parts"))
+        surplus = count_up(runs.join(earlier, FEED_DAY), "number", F.col("earlier_parts") - F.col("parts"), "run_id")
+        part = F.col("parts") + F.col("number")
+        return surplus.select(*FEED_DAY, part.alias("part"), F.lit("[]\n").alias("content"))
 
 
 def _file_name() -> Column:

@@ -10,44 +10,71 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType, VariantType
 
 from taplake.functions.comparisons import divide_up
-from taplake.functions.json_values import element_outline, json_type, parse_document
-from taplake.operators.joins import lookup_join
-from taplake.operators.rows import with_costly_column
-from taplake.schemas import SOURCE_SCHEMA
-from taplake.storage.workspace import materialize
+from taplake.functions.json_values import array_length, document_type, parse_strictly
+from taplake.operators.rows import count_up, with_costly_column
 
 HTTP_OK = 200
 DEFAULT_PAGE_SIZE = 100
 
+# The columns that identify a page.
+PAGE = ["run_id", "page"]
+
 # Page numbers are 32-bit. A run that declares more pages cannot succeed, and none of them is requested.
 _HIGHEST_PAGE = 2**31 - 1
-_PAGES_PER_BLOCK = 1000
 
 # Takes requests (`run_id`, `feed_id`, `page`, `page_size`, `attempt`) and returns each of them with
-# `status_code` and `body`, null without an answer, and `attempts`, the responses the page has had.
+# whether it was `answered`, and the answer's `status_code` and `body`.
 PageFetcher = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class PagedSource:
+    """Some runs and the means to fetch their pages.
+
+    `metadata` has each run's `run_id`, `feed_id` and `ingest_date`, and the `status_code` and `body`
+    of its metadata response.
+    """
+
+    metadata: DataFrame
+    fetch: PageFetcher
+    page_size: int = DEFAULT_PAGE_SIZE
+
+    def plan(self) -> DataFrame:
+        """The page plan of every run."""
+        return plan_pages(self.metadata, self.page_size)
+
+    def request(self, pages: DataFrame) -> DataFrame:
+        """Fetch `pages` (`run_id`, `feed_id`, `page`, `attempt`) and check the responses."""
+        responses = check_responses(self.fetch(pages.withColumn("page_size", F.lit(self.page_size))))
+        return responses.withColumn("reason", F.when(F.col("answered"), F.col("reason")).otherwise("no_response"))
+
+    def bad_pages(self) -> DataFrame:
+        """Request every needed page once, and list those without a good answer with the `reason`."""
+        responses = self.request(needed_pages(self.plan()).withColumn("attempt", F.lit(1)))
+        return responses.where(F.col("reason").isNotNull()).select(*PAGE, "reason", "status_code")
+
+
 def plan_pages(metadata: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Replace the `status_code` and `body` of metadata responses by a page plan.
 
     Gives `total`, `pages` and `last_page_records`, or else the `problem`: `bad_status`, `bad_body`,
     `missing_total` or `bad_total`. A total is a non-negative integer or a string of digits.
     """
-    declared, total = F.variant_get("_document", "$.total", "variant"), F.col("total")
+    document, total = F.col("_document"), F.col("total")
+    declared = document["total"]
     digits = F.when(F.schema_of_variant(declared).isin("BIGINT", "STRING"), declared.cast("string"))
     number = F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
     problem = (
         F.when(~is_ok(), "bad_status")
-        .when(~json_type("_document").eqNullSafe("object"), "bad_body")
+        .when(document.isNull(), "bad_body")
         .when(declared.isNull() | F.is_variant_null(declared), "missing_total")
         .when(total.isNull(), "bad_total")
     )
     return (
-        with_costly_column(metadata, "_document", parse_document("body"))
+        with_costly_column(metadata, "_document", parse_strictly("body", StructType().add("total", VariantType())))
         .withColumn("total", F.when(is_ok(), number))
         .select(
             *(name for name in metadata.columns if name not in ("status_code", "body")),
@@ -59,114 +86,27 @@ def plan_pages(metadata: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataF
     )
 
 
+def needed_pages(plans: DataFrame) -> DataFrame:
+    """`run_id`, `feed_id` and `page` of every page in the given plans."""
+    runs = plans.where(F.col("pages") <= _HIGHEST_PAGE).select("run_id", "feed_id", "pages")
+    return count_up(runs, "page", F.col("pages"), "run_id").select("run_id", "feed_id", F.col("page").cast("int"))
+
+
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add `records`, the length of a good page, or the `reason` why the response is not one.
 
-    A page is good if its status is 200 and its body one JSON array, however short.
+    A page is good if its status is 200 and its body one JSON array, however short. The reasons are
+    `bad_status`, `invalid_json` and `not_array`.
     """
     reason = (
-        F.when(~is_ok(), "bad_status")
-        .when(F.col("document").isNull(), "invalid_json")
-        .when(F.col("outline").isNull(), "not_array")
+        F.when(F.col("records").isNotNull(), None)
+        .when(~is_ok(), "bad_status")
+        .when(document_type("body").isNull(), "invalid_json")
+        .otherwise("not_array")
     )
-    parsed = with_costly_column(responses, "document", F.when(is_ok(), parse_document("body")))
-    outlined = with_costly_column(parsed, "outline", element_outline(F.col("document")))
-    return outlined.withColumns({"reason": reason, "records": F.array_size("outline")})
+    return with_costly_column(responses, "records", F.when(is_ok(), array_length("body"))).withColumn("reason", reason)
 
 
 def is_ok() -> Column:
     """Whether a response's `status_code` is 200. A timeout has none."""
     return F.col("status_code").eqNullSafe(HTTP_OK)
-
-
-@dataclass(frozen=True)
-class Extraction:
-    """What one pass over the API brought.
-
-    `runs` is the page plan of every run with its `good_pages` and their `records`; its `problem`
-    is null if the run succeeded. `pages` holds `run_id`, `page`, `records` and `body` of the good pages.
-    """
-
-    runs: DataFrame
-    pages: DataFrame
-
-    @property
-    def successful_runs(self) -> DataFrame:
-        """The runs that have a total and a good answer for every page."""
-        return self.runs.where(F.col("problem").isNull())
-
-    @property
-    def failed_runs(self) -> DataFrame:
-        """The runs without a plan or with a bad page."""
-        return self.runs.where(F.col("problem").isNotNull())
-
-    def pages_of(self, runs: DataFrame) -> DataFrame:
-        """The good pages of `runs`, each with the columns of its run."""
-        return lookup_join(self.pages, runs, ["run_id"], ["page"], rows_per_task=_PAGES_PER_BLOCK)
-
-
-@dataclass(frozen=True)
-class PagedSource:
-    """The runs in `metadata` (`run_id`, `feed_id`, `status_code`, `body`) and the means to fetch their pages."""
-
-    metadata: DataFrame
-    fetch: PageFetcher
-    page_size: int = DEFAULT_PAGE_SIZE
-
-    def plan(self) -> DataFrame:
-        """The page plan of every run."""
-        return plan_pages(self.metadata, self.page_size)
-
-    def needed_pages(self) -> DataFrame:
-        """`run_id`, `feed_id` and `page` of every planned page. A long run is dealt out in blocks."""
-        pages, start = F.col("pages"), F.col("start")
-        block_end = F.least(start + _PAGES_PER_BLOCK - 1, pages)
-        return (
-            self.plan()
-            .where(pages.between(1, _HIGHEST_PAGE))
-            .withColumn("start", F.explode(F.sequence(F.lit(1), pages, F.lit(_PAGES_PER_BLOCK))))
-            .repartition("run_id", "start")
-            .select("run_id", "feed_id", F.explode(F.sequence(start.cast("int"), block_end.cast("int"))).alias("page"))
-        )
-
-    def request(self, pages: DataFrame) -> DataFrame:
-        """Fetch `pages` (with their `attempt`, by default the first) and check the responses."""
-        if "attempt" not in pages.columns:
-            pages = pages.withColumn("attempt", F.lit(1))
-        responses = check_responses(self.fetch(pages.withColumn("page_size", F.lit(self.page_size))))
-        reason = F.when(F.col("attempts") == 0, "no_response").otherwise(F.col("reason"))
-        return responses.withColumn("reason", reason)
-
-    def bad_pages(self) -> DataFrame:
-        """The needed pages without a good answer, with the reason, so they can be requested again."""
-        responses = self.request(self.needed_pages())
-        return responses.where(F.col("reason").isNotNull()).select(
-            "run_id", "page", "reason", "status_code", "attempts"
-        )
-
-    def extract(self) -> Extraction:
-        """Request every needed page once. The responses are stored, so later steps never fetch again."""
-        responses = self.request(self.needed_pages())
-        pages = materialize(responses.where(F.col("reason").isNull()).select("run_id", "page", "records", "body"))
-        received = pages.groupBy("run_id").agg(F.count("*").alias("good_pages"), F.sum("records").alias("records"))
-        runs = self.plan().join(received, "run_id", "left").fillna(0, ["good_pages", "records"])
-        problem = F.coalesce("problem", F.when(F.col("good_pages") < F.col("pages"), "bad_pages"))
-        return Extraction(materialize(runs.withColumn("problem", problem)), pages)
-
-    def records(self, schema: StructType = SOURCE_SCHEMA) -> DataFrame:
-        """Every element of the successful runs: `run_id`, `page`, `record_index` and the fields of `schema`."""
-        extraction = self.extract()
-        pages = extraction.pages_of(extraction.successful_runs.select("run_id"))
-        elements = F.posexplode(_typed_elements(F.col("body"), schema)).alias("record_index", "record")
-        return pages.select("run_id", "page", elements).select("run_id", "page", "record_index", "record.*")
-
-
-def _typed_elements(array_text: Column, schema: StructType) -> Column:
-    """The elements of a valid JSON array as structs, null for those that are not objects."""
-    one_by_one = F.zip_with(
-        F.from_json(array_text, "array<string>"),
-        element_outline(F.parse_json(array_text)),
-        lambda text, outline: F.when(outline.isNotNull(), F.from_json(text, schema)),
-    )
-    # Parsing the array at once gives null if it holds a scalar or an array, which is rare.
-    return F.coalesce(F.from_json(array_text, ArrayType(schema)), one_by_one)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from taplake.sources import json_files
 from taplake.sources.dataset import read_landing_files, read_table, unpack_landing_files
-from taplake.sources.fetchers import recorded_source
-from taplake.sources.paged_api import plan_pages
+from taplake.sources.extraction import Extraction
+from taplake.sources.fetchers import count_attempts, recorded_source, responses_in_order
+from taplake.sources.paged_api import PAGE, plan_pages
+from taplake.storage.workspace import new_folder
 
 
 def page_plan(spark: SparkSession, dataset: str) -> DataFrame:
@@ -17,19 +19,38 @@ def page_plan(spark: SparkSession, dataset: str) -> DataFrame:
 
 def response_guard(spark: SparkSession, dataset: str) -> DataFrame:
     """The pages that keep a run from succeeding, with the reason and the number of tries."""
-    return recorded_source(spark, dataset).bad_pages()
+    attempts = count_attempts(read_table(spark, dataset, "api_pages"))
+    return recorded_source(spark, dataset).bad_pages().join(attempts, PAGE, "left").fillna(0, ["attempts"])
 
 
 def paged_source_records(spark: SparkSession, dataset: str) -> DataFrame:
     """The records of all successful runs, straight from the API, with page and index."""
-    return recorded_source(spark, dataset).records()
+    extraction = Extraction(recorded_source(spark, dataset), new_folder(spark, "extraction"))
+    extraction.fetch_lacking_pages()
+    return extraction.records()
+
+
+def extraction_resume(spark: SparkSession, dataset: str, starts: int = 3) -> DataFrame:
+    """Start an extraction several times, each requesting only the lacking pages, and report each run's progress."""
+    source, folder = recorded_source(spark, dataset, responses_in_order), new_folder(spark, "extraction")
+    for _ in range(starts):
+        Extraction(source, folder).fetch_lacking_pages()
+    planned = Extraction(source, folder).runs().where(F.col("total").isNotNull())
+    return planned.select(
+        "run_id",
+        F.col("pages").alias("pages_needed"),
+        "pages_stored",
+        "requests",
+        "records",
+        F.isnull("problem").alias("complete"),
+    )
 
 
 def landing_typed_read(spark: SparkSession, dataset: str) -> DataFrame:
     """The records of a folder of landed files in the declared schema; a broken file gives a row of nulls."""
     files = json_files.read_folder(spark, unpack_landing_files(spark, dataset))
     file_id = F.regexp_extract("path", r"(-?\d+)\.json$", 1).cast("bigint")
-    return json_files.typed_records(files.select(file_id.alias("file_id"), "content"))
+    return json_files.typed_records(files.select(file_id.alias("file_id"), "content")).drop("record_index")
 
 
 def landing_raw_records(spark: SparkSession, dataset: str) -> DataFrame:

@@ -32,6 +32,10 @@ class StoragePath:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete the file or folder. Meant only for what the running job itself has created."""
+        self._file_system.delete(self._path, True)
+
     def qualified(self) -> str:
         """The absolute path with the scheme of its file system."""
         return self._file_system.makeQualified(self._path).toString()

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from taplake.operators.joins import null_safe_join
 from taplake.storage.paths import StoragePath
-from taplake.storage.workspace import materialize
+from taplake.storage.workspace import discarding_steps, materialize
 
 # A task of a rewrite fills about this many files, so few files are left partly filled.
 _FILES_PER_TASK = 4
@@ -18,6 +19,9 @@ _FILES_PER_TASK = 4
 # Spark's partition overwrite modes.
 _WHOLE_TABLE, _WRITTEN_PARTITIONS = "static", "dynamic"
 
+# With this option a task publishes its files when it ends, rather than when the whole job does.
+_PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class TableNotReadyError(FileNotFoundError):
     """The table does not exist, or its last overwrite did not finish."""
@@ -25,7 +29,7 @@ class TableNotReadyError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Table:
-    """A folder with a declared schema and at most one partition column.
+    """A folder with a declared schema, given as a type or as DDL text, and at most one partition column.
 
     Writes match columns by name, and reads apply the declared schema, so a partition value such
     as `042` stays text. Changes that are computed from the table itself are staged in a folder
@@ -35,12 +39,17 @@ class Table:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | str
     partition_by: str | None = None
     rows_per_file: int = 1_000_000
     file_format: str = "parquet"
     rebalance: bool = True
 
+    @cached_property
+    def fields(self) -> StructType:
+        """The declared schema as a type."""
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
     def exists(self) -> bool:
         """Whether anything, finished or not, has been written to the table."""
         return StoragePath(self.spark, self.path).exists() or self._pending.exists()
@@ -60,7 +69,7 @@ class Table:
         """All rows, or none if the table has never been written."""
         if self.exists():
             return self.read()
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.fields)
         return self.spark.range(1).select(*nulls).limit(0)
 
     def read_partitions(self, values: Collection) -> DataFrame:
@@ -68,8 +77,8 @@ class Table:
         return self.read().where(self._in_partitions(values))
 
     def partition_sizes(self, rows: DataFrame) -> dict:
-        """How many of `rows` belong to each partition. An unpartitioned table has the one partition None."""
-        return dict(rows.groupBy(self._partition).count().collect())
+        """How many of `rows` belong to each partition, by its value."""
+        return dict(rows.groupBy(self.partition_by).count().collect())
 
     def create_if_absent(self) -> None:
         """Create the table empty. Additions do so first, so that a failed one leaves a usable table."""
@@ -88,33 +97,36 @@ class Table:
         self.create_if_absent()
         self._replace(self._balanced(rows), _WRITTEN_PARTITIONS)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files; existing files stay as they are."""
+    def append(self, rows: DataFrame, keep_finished_tasks: bool = False) -> None:
+        """Add rows in new files. A job that fails adds none, unless it is to `keep_finished_tasks`."""
         self.create_if_absent()
-        self._writer(self._balanced(rows)).mode("append").save(self.path)
+        options = _PUBLISH_PER_TASK if keep_finished_tasks else {}
+        self._writer(self._balanced(rows)).options(**options).mode("append").save(self.path)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key (nulls equal) is not stored yet.
 
         `rows` must hold each key once. Repeating the call adds nothing twice, even after a failure.
+        If the key includes the partition column, only the partitions of `rows` are searched.
         """
-        if self.exists():
-            rows = materialize(rows.select(*self.schema.names), self.spark)
-            stored = self.read()
-            if self.partition_by in key:
-                stored = stored.where(self._in_partitions(self.partition_sizes(rows)))
+        if not self.exists():
+            self.append(rows)
+            return
+        with discarding_steps(self.spark):
+            rows = materialize(self._declared_columns(rows), self.spark)
+            stored = self.read_partitions(self.partition_sizes(rows)) if self.partition_by in key else self.read()
             # Probing the table with the batch spares a shuffle of the table when the batch is small.
             known = null_safe_join(stored.select(*key), rows.select(*key), key, "left_semi")
-            rows = null_safe_join(rows, known, key, "left_anti")
-        self.append(rows)
+            self.append(null_safe_join(rows, known, key, "left_anti"))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, each replacing the stored row with its key in whichever partition that is."""
-        if self.exists():
-            rows = materialize(rows.select(*self.schema.names), self.spark)
-            self._exchange(rows.select(*key), rows)
-        else:
+        if not self.exists():
             self.append(rows)
+            return
+        with discarding_steps(self.spark):
+            rows = materialize(self._declared_columns(rows), self.spark)
+            self._exchange(rows.select(*key), rows)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that equal a row of `keys` in all of its columns."""
@@ -128,9 +140,8 @@ class Table:
         `rows_per_file` ends up as one file, and a larger one as nearly full files.
         """
         self._stage(rows, "overwrite")
-        mode = _WHOLE_TABLE if partitions is None or not self.partition_by else _WRITTEN_PARTITIONS
-        sizes = self._staged_sizes()
-        if mode == _WRITTEN_PARTITIONS and not sizes.keys() >= set(partitions):
+        mode, sizes = _WHOLE_TABLE if partitions is None else _WRITTEN_PARTITIONS, self._staged_sizes()
+        if partitions is not None and not sizes.keys() >= set(partitions):
             # Spark replaces only partitions that receive rows, so emptying one takes a full overwrite.
             self._stage(self.read().where(~self._in_partitions(partitions)), "append")
             mode, sizes = _WHOLE_TABLE, self._staged_sizes()
@@ -141,35 +152,33 @@ class Table:
     def _staging(self) -> str:
         return f"{self.path.rstrip('/')}.staging"
 
-    @property
+    @cached_property
     def _pending(self) -> StoragePath:
         """Holds the overwrite mode while staged rows wait to be published, and is empty afterwards."""
         return StoragePath(self.spark, f"{self._staging}/_PENDING")
 
-    @property
+    @cached_property
     def _success(self) -> StoragePath:
         return StoragePath(self.spark, f"{self.path}/_SUCCESS")
 
-    @property
-    def _partition(self) -> Column:
-        return F.col(self.partition_by) if self.partition_by else F.lit(None).cast("string")
-
     def _in_partitions(self, values: Collection) -> Column:
-        named = self._partition.isNotNull() & self._partition.isin([v for v in values if v is not None])
-        return named | self._partition.isNull() if None in values else named
+        partition = F.col(self.partition_by)
+        named = partition.isNotNull() & partition.isin([value for value in values if value is not None])
+        return named | partition.isNull() if None in values else named
 
     def _exchange(self, old_keys: DataFrame, new_rows: DataFrame) -> None:
         """Rewrite just the partitions that lose a row with one of `old_keys` or gain one of `new_rows`."""
-        key, stored = old_keys.columns, self.read()
-        affected = old_keys
-        if self.partition_by and self.partition_by not in key:
-            affected = null_safe_join(stored, old_keys, key, "left_semi").unionByName(new_rows)
-        if touched := self.partition_sizes(affected):
-            kept = null_safe_join(stored.where(self._in_partitions(touched)), old_keys, key, "left_anti")
-            self.rewrite(kept.unionByName(new_rows), touched)
+        if old_keys.isEmpty():
+            return
+        key, stored, touched = old_keys.columns, self.read(), None
+        if self.partition_by:
+            losing = old_keys if self.partition_by in key else null_safe_join(stored, old_keys, key, "left_semi")
+            touched = self.partition_sizes(losing.select(self.partition_by).union(new_rows.select(self.partition_by)))
+            stored = stored.where(self._in_partitions(touched))
+        self.rewrite(null_safe_join(stored, old_keys, key, "left_anti").unionByName(new_rows), touched)
 
     def _stage(self, rows: DataFrame, save_mode: str) -> None:
-        rows.select(*self.schema.names).write.format(self.file_format).mode(save_mode).save(self._staging)
+        self._declared_columns(rows).write.format(self.file_format).mode(save_mode).save(self._staging)
 
     def _staged_sizes(self) -> dict:
         return self.partition_sizes(self._scan(self._staging)) if self.partition_by else {}
@@ -182,16 +191,16 @@ class Table:
         """Copy the staged rows in: a small partition by one task, a large one salted over many."""
         rows = self._scan(self._staging)
         if self.partition_by:
-            task_rows = self.rows_per_file * _FILES_PER_TASK
+            partition, task_rows = F.col(self.partition_by), self.rows_per_file * _FILES_PER_TASK
             large = {value: math.ceil(size / task_rows) for value, size in sizes.items() if size > task_rows}
-            tasks = F.coalesce(*(F.when(self._partition.eqNullSafe(v), n) for v, n in large.items()), F.lit(1))
-            rows = rows.repartition(self._partition, F.pmod(F.xxhash64(*self.schema.names), tasks))
+            tasks = F.coalesce(*(F.when(partition.eqNullSafe(value), large[value]) for value in large), F.lit(1))
+            rows = rows.repartition(partition, F.pmod(F.xxhash64(*rows.columns), tasks))
         self._replace(rows, mode)
         self._pending.write_text("")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions and split large ones, which a plain repartition would give to one task."""
-        rows = rows.select(*self.schema.names)
+        rows = self._declared_columns(rows)
         return rows.hint("rebalance", self.partition_by) if self.partition_by and self.rebalance else rows
 
     def _replace(self, rows: DataFrame, mode: str) -> None:
@@ -204,5 +213,7 @@ class Table:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def _scan(self, path: str) -> DataFrame:
-        rows = self.spark.read.format(self.file_format).schema(self.schema).load(path)
-        return rows.select(*self.schema.names)
+        return self._declared_columns(self.spark.read.format(self.file_format).schema(self.fields).load(path))
+
+    def _declared_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.fields.names)

@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taplake.storage.paths import StoragePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables of the innermost `discarding_steps` block, if there is one.
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, or else the context's checkpoint folder.
@@ -37,5 +45,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    _steps.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the intermediate tables that `materialize` created within it.
+
+    Use it around jobs that store their results. DataFrames made in the block cannot be used after it.
+    """
+    created: list[str] = []
+    token = _steps.set(created)
+    try:
+        yield
+    finally:
+        _steps.reset(token)
+        for path in created:
+            StoragePath(spark, path).remove()

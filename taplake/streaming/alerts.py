@@ -6,24 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from taplake.functions.times import start_of_hour
 from taplake.quality.rules import FieldRule
-from taplake.quality.validation import VIOLATION_SCHEMA, check_files, list_violations
+from taplake.quality.validation import VIOLATION_COLUMNS, check_files, list_violations
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
 from taplake.streaming.batches import for_each_batch
 
-_HOUR = [StructField("landed_on", DateType()), StructField("hour_start", TimestampNTZType())]
-_VIOLATIONS_SCHEMA = StructType([*_HOUR, StructField("file_id", LongType()), *VIOLATION_SCHEMA])
-_ALERTS_SCHEMA = StructType(
-    [
-        *_HOUR,
-        *(StructField(name, StringType()) for name in ("issue", "field_name")),
-        *(StructField(name, LongType()) for name in ("violations", "files", "first_file_id")),
-    ]
-)
+_HOUR_COLUMNS = "landed_on date, hour_start timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -36,27 +27,27 @@ class ViolationAlerts:
     @property
     def violations(self) -> Table:
         """Every violation found, partitioned by the day on which its file landed."""
-        return Table(self.spark, f"{self.folder}/quarantine", _VIOLATIONS_SCHEMA, "landed_on")
+        columns = f"{_HOUR_COLUMNS}, file_id long, {VIOLATION_COLUMNS}"
+        return Table(self.spark, f"{self.folder}/quarantine", columns, "landed_on")
 
     @property
     def alerts(self) -> Table:
         """Per hour, issue and field: the violations, the files that have one, and the first of these."""
-        return Table(self.spark, f"{self.folder}/alerts", _ALERTS_SCHEMA, "landed_on")
+        columns = f"{_HOUR_COLUMNS}, issue string, field_name string, violations long, files long, first_file_id long"
+        return Table(self.spark, f"{self.folder}/alerts", columns, "landed_on")
 
     def start(self, files: DataFrame, rules: Sequence[FieldRule], every: str | None = None) -> StreamingQuery:
         """Check a stream of files (`file_id`, `landed_at`, `content`) against the rules."""
-        landed_at = F.col("landed_at")
-        arrivals = files.select(
-            landed_at.cast("date").alias("landed_on"), start_of_hour(landed_at).alias("hour_start"), "file_id", "content"
-        )
+        hour = start_of_hour(F.col("landed_at"))
+        arrivals = files.select(hour.cast("date").alias("landed_on"), hour.alias("hour_start"), "file_id", "content")
         found = list_violations(check_files(arrivals, rules))
         return for_each_batch(found, self._record, f"{self.folder}/checkpoint", every)
 
     def _record(self, batch: DataFrame) -> None:
         """Quarantine a batch of violations, then count the days that it touches again."""
-        batch = materialize(batch, self.spark)
-        self.violations.append_unseen(batch, ["landed_on", "file_id", "record_index", "field_name"])
-        touched = self.violations.read_partitions(self.violations.partition_sizes(batch))
+        batch, violations = materialize(batch, self.spark), self.violations
+        violations.append_unseen(batch, ["landed_on", "file_id", "record_index", "field_name"])
+        touched = violations.read_partitions(violations.partition_sizes(batch))
         self.alerts.replace_partitions(
             touched.groupBy("landed_on", "hour_start", "issue", "field_name").agg(
                 F.count("*").alias("violations"),

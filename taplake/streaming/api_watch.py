@@ -6,46 +6,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 from taplake.operators.joins import lookup_join
-from taplake.sources.paged_api import check_responses, is_ok, plan_pages
+from taplake.sources.paged_api import PAGE, check_responses, is_ok, plan_pages
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
-from taplake.streaming.batches import for_each_batch
+from taplake.streaming.batches import drop_repeats, for_each_batch
 
 HTTP_TOO_MANY_REQUESTS = 429
 
-_HEALTH_SCHEMA = (
-    StructType()
-    .add("window_start", TimestampNTZType())
-    .add("responses", LongType())
-    .add("errors", LongType())
-    .add("throttled", LongType())
-    .add("error_rate", DoubleType())
-    .add("mean_elapsed_ms", DoubleType())
-    .add("max_elapsed_ms", IntegerType())
-)
-_EVENTS_SCHEMA = (
-    StructType()
-    .add("run_id", LongType())
-    .add("page", IntegerType())
-    .add("pages_needed", LongType())
-    .add("happened_at", TimestampNTZType())
-)
-_STATUS_SCHEMA = (
-    StructType()
-    .add("run_id", LongType())
-    .add("pages_needed", LongType())
-    .add("pages_received", LongType())
-    .add("completed_at", TimestampNTZType())
-    .add("status", StringType())
+# The columns of a response that bear on the health of the API.
+HEALTH_FIELDS = ("response_id", "fetched_at", "status_code", "elapsed_ms")
+
+_HEALTH_COLUMNS = (
+    "window_start timestamp_ntz, responses long, errors long, throttled long, error_rate double, "
+    "mean_elapsed_ms double, max_elapsed_ms int"
 )
+_PLAN_COLUMNS = "run_id long, ingest_date date, pages_needed long"
 
 
 def health_table(spark: SparkSession, path: str) -> Table:
     """The table of windows that `start_health_stream` maintains."""
-    return Table(spark, path, _HEALTH_SCHEMA)
+    return Table(spark, path, _HEALTH_COLUMNS)
 
 
 def start_health_stream(
@@ -57,12 +39,11 @@ def start_health_stream(
     slide: str = "10 minutes",
 ) -> StreamingQuery:
     """Upsert errors, throttling and response times per sliding window. A repeated response counts once."""
-    status = F.col("status_code")
-    distinct = responses.select("response_id", "fetched_at", status, "elapsed_ms").dropDuplicates(["response_id"])
+    distinct = drop_repeats(responses.select(*HEALTH_FIELDS), ["response_id"])
     windows = distinct.groupBy(F.window("fetched_at", window, slide)["start"].alias("window_start")).agg(
         F.count("*").alias("responses"),
         F.count_if(~is_ok()).alias("errors"),
-        F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
+        F.count_if(F.col("status_code") == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
         F.avg("elapsed_ms").alias("mean_elapsed_ms"),
         F.max("elapsed_ms").alias("max_elapsed_ms"),
     )
@@ -85,35 +66,38 @@ class RunTracker:
 
     @property
     def events(self) -> Table:
-        """The plan of each run (`pages_needed`) and the arrival of each good `page`."""
-        return Table(self.spark, f"{self.folder}/events", _EVENTS_SCHEMA)
+        """The plan of each run (`pages_needed`) and the arrival of each good `page`. Repeats do no harm."""
+        return Table(self.spark, f"{self.folder}/events", f"{_PLAN_COLUMNS}, page int, happened_at timestamp_ntz")
 
     @property
     def status(self) -> Table:
         """Each run with a total: `incomplete`, or complete and `on_time` or `late`."""
-        return Table(self.spark, f"{self.folder}/status", _STATUS_SCHEMA)
+        columns = f"{_PLAN_COLUMNS}, pages_received long, completed_at timestamp_ntz, status string"
+        return Table(self.spark, f"{self.folder}/status", columns, "ingest_date")
 
     def start(self, metadata: DataFrame, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of metadata responses and one of page responses."""
-        plans = plan_pages(metadata).where(F.col("problem").isNull())
-        plans = plans.select("run_id", F.col("pages").alias("pages_needed"), F.col("requested_at").alias("happened_at"))
-        pages = check_responses(responses).where(F.col("reason").isNull())
-        pages = pages.select("run_id", "page", F.col("fetched_at").alias("happened_at"))
-        events = plans.unionByName(pages, allowMissingColumns=True)
+        plans = plan_pages(metadata).where(F.col("problem").isNull()).select(
+            "run_id", "ingest_date", F.col("pages").alias("pages_needed"), F.col("requested_at").alias("happened_at")
+        )
+        good_pages = check_responses(responses).where(F.col("records").isNotNull())
+        arrivals = good_pages.select(*PAGE, F.col("fetched_at").alias("happened_at"))
+        events = plans.unionByName(arrivals, allowMissingColumns=True)
         return for_each_batch(events, self._record, f"{self.folder}/checkpoint", every)
 
     def _record(self, batch: DataFrame) -> None:
         batch = materialize(batch.distinct(), self.spark)
-        self.events.append_unseen(batch, _EVENTS_SCHEMA.names)
+        self.events.append(batch)
         # Run ids rise with time, so this bound lets the scan skip the files of older runs.
-        recent = self.events.read().where(F.col("run_id") >= batch.agg(F.min("run_id")).scalar())
-        self.status.upsert(self._assess(recent.join(batch.select("run_id").distinct(), "run_id")), ["run_id"])
+        recent = self.events.read().where(F.col("run_id") >= batch.agg(F.min("run_id")).first()[0])
+        touched = lookup_join(recent, batch.select("run_id").distinct(), ["run_id"], ["page"], "left_semi")
+        self.status.upsert(self._assess(touched), ["ingest_date", "run_id"])
 
     def _assess(self, events: DataFrame) -> DataFrame:
         needed, received, completed_at = F.col("pages_needed"), F.col("pages_received"), F.col("completed_at")
-        plans = events.where(needed.isNotNull()).select("run_id", needed, F.col("happened_at").alias("requested_at"))
+        plans = events.where(needed.isNotNull()).withColumnRenamed("happened_at", "requested_at").drop("page").distinct()
         # The plan is among the arrivals as a null page, which keeps a run without pages in the result.
-        arrivals = events.groupBy("run_id", "page").agg(F.min("happened_at").alias("received_at"))
+        arrivals = events.groupBy(*PAGE).agg(F.min("happened_at").alias("received_at"))
         receipt = F.when(F.col("page").between(1, needed), F.col("received_at"))
         status = (
             F.when(completed_at.isNull(), "incomplete")

@@ -1,15 +1,34 @@
-"""Starting a stream with a batch handler, and replaying a stored table as a stream."""
+"""What the streams share: dropping repeats, handing batches to a sink, and replaying a stored table."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from taplake.storage.workspace import new_folder
+from taplake.storage.workspace import discarding_steps, new_folder
 
 REPLAY_BATCHES = 3
 
+# Smaller files of a replay would only add tasks.
+_LEAST_ROWS_PER_FILE = 10_000
+
+
+def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each row through once, however late its repeats come. Rows with equal `key` must be copies.
+
+    On a stream, `dropDuplicates` shuffles every row to the task that holds the state of its key.
+    Each task therefore drops the copies within its Arrow batches first, which thins out a hot key.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from rows.cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key))
+
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None = None
@@ -18,21 +37,26 @@ def for_each_batch(
 
     The query works off what has arrived and stops, or keeps running at an interval `every`, such as "5 minutes".
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+
+    def handle_and_tidy(batch: DataFrame, _batch_id: int) -> None:
+        with discarding_steps(stream.sparkSession):
+            handle(batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-def replay(rows: DataFrame, arrival: Sequence[str], batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All `rows` as a stream of several batches, made of files that each cover a stretch of `arrival`."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    rows.repartitionByRange(batches * spark.sparkContext.defaultParallelism, *arrival).write.parquet(folder)
+def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """All `rows` as a stream of about `batches` batches, read from a copy that is cut into enough files."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
+    batch_rows = batch_size(rows.count(), batches)
+    batch_files = min(max(batch_rows // _LEAST_ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", batch_size(batch_rows, batch_files)).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch(files, batches))
-    return reader.parquet(folder)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", batch_size(files, batches)).parquet(folder)
 
 
-def files_per_batch(files: int, batches: int = REPLAY_BATCHES) -> int:
-    """The batch size at which `files` files take `batches` batches."""
-    return max(1, math.ceil(files / batches))
+def batch_size(items: int, batches: int = REPLAY_BATCHES) -> int:
+    """The size at which so many items fill no more than `batches` batches."""
+    return max(1, math.ceil(items / batches))

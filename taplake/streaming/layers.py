@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from taplake.operators.sizes import merge_small_splits
 from taplake.plans.conform import RECENCY, conform
 from taplake.plans.gold import count_breweries
 from taplake.plans.silver import add_to_silver
-from taplake.schemas import COUNTS_SCHEMA, GOLD_KEYS, SILVER_FIELDS
+from taplake.schemas import COUNT_COLUMNS, GOLD_KEYS, SILVER_FIELDS
+from taplake.session import changed_setting
 from taplake.sources.json_files import typed_records
 from taplake.storage.table import Table
-from taplake.streaming.batches import for_each_batch
+from taplake.streaming.batches import drop_repeats, for_each_batch
 
 _STATE_FIELDS = ("name", "brewery_type", "country")
-_STATE_SCHEMA = (
-    StructType([StructField(name, StringType()) for name in ("id", *_STATE_FIELDS)])
-    .add("first_seen", DateType())
-    .add("last_seen", DateType())
-    .add("days_seen", LongType())
+_STATE_COLUMNS = (
+    "id string, name string, brewery_type string, country string, first_seen date, last_seen date, days_seen long"
 )
 
+# The bronze columns from which the state of a listing is made.
+SIGHTING_FIELDS = ("id", *_STATE_FIELDS, *RECENCY)
+
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def start_silver_stream(files: DataFrame, silver: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append the unseen conformed records of a stream of files, such as `watch_folder` gives, to silver.
@@ -28,13 +31,18 @@ def start_silver_stream(files: DataFrame, silver: Table, checkpoint: str, every:
     Silver itself is the memory of what has been seen, so the stream holds no state and also knows
     the rows that batch jobs have written.
     """
-    records = typed_records(files.select("content"))
-    return for_each_batch(records, lambda batch: add_to_silver(batch, silver), checkpoint, every)
+
+    def add_files(batch: DataFrame) -> None:
+        add_to_silver(typed_records(merge_small_splits(batch)), silver)
+
+    # Spark would look up each file of a batch in a task of its own. A query keeps the settings it starts with.
+    with changed_setting(silver.spark, _LISTING_TASKS_SETTING, silver.spark.sparkContext.defaultParallelism):
+        return for_each_batch(files.select("content"), add_files, checkpoint, every)
 
 
 def counts_table(spark: SparkSession, path: str) -> Table:
     """The table of gold counts that `start_counts_stream` maintains."""
-    return Table(spark, path, COUNTS_SCHEMA)
+    return Table(spark, path, COUNT_COLUMNS)
 
 
 def start_counts_stream(bronze: DataFrame, counts: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -42,13 +50,13 @@ def start_counts_stream(bronze: DataFrame, counts: Table, checkpoint: str, every
     # The state remembers a 32-byte digest of each record instead of its 15 fields.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*SILVER_FIELDS)), 256))
     records = conform(bronze.select(*SILVER_FIELDS)).select(*GOLD_KEYS, digest.alias("digest"))
-    changed = count_breweries(records.dropDuplicates(["digest"]))
+    changed = count_breweries(drop_repeats(records, ["digest"]))
     return for_each_batch(changed, lambda batch: counts.upsert(batch, GOLD_KEYS), checkpoint, every)
 
 
 def listing_state_table(spark: SparkSession, path: str) -> Table:
     """The table of listings that `start_listing_stream` maintains."""
-    return Table(spark, path, _STATE_SCHEMA)
+    return Table(spark, path, _STATE_COLUMNS)
 
 
 def start_listing_stream(bronze: DataFrame, state: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -57,7 +65,7 @@ def start_listing_stream(bronze: DataFrame, state: Table, checkpoint: str, every
     The aggregates do not depend on the order of their rows, so a late snapshot adds its day but
     never replaces newer values. A listing's state is one row and its set of days.
     """
-    sightings = conform(bronze.where(F.col("id").isNotNull()).select("id", *_STATE_FIELDS, *RECENCY))
+    sightings = conform(bronze.where(F.col("id").isNotNull()).select(*SIGHTING_FIELDS))
     changed = sightings.groupBy("id").agg(
         F.max_by(F.struct(*_STATE_FIELDS), F.struct(*RECENCY)).alias("latest"),
         F.collect_set("ingest_date").alias("days"),

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taplake.plans.silver import silver_table
 from taplake.quality.rules import load_rules
+from taplake.schemas import SILVER_FIELDS
 from taplake.sources.dataset import read_bronze, read_table, unpack_landing_files
 from taplake.sources.json_files import watch_folder
 from taplake.storage.workspace import new_folder
 from taplake.streaming import api_watch, layers
 from taplake.streaming.alerts import ViolationAlerts
-from taplake.streaming.batches import files_per_batch, replay
+from taplake.streaming.batches import batch_size, replay
 
 
 def stream_landing_to_silver(spark: SparkSession, dataset: str) -> DataFrame:
     """Silver as built by picking up the landed files batch by batch and appending what is new."""
     folder = new_folder(spark, "silver-stream")
-    batch_size = files_per_batch(read_table(spark, dataset, "landing_files").count())
-    files = watch_folder(spark, unpack_landing_files(spark, dataset), batch_size)
+    files_per_batch = batch_size(read_table(spark, dataset, "landing_files").count())
+    files = watch_folder(spark, unpack_landing_files(spark, dataset), files_per_batch)
     silver = silver_table(spark, f"{folder}/silver")
     layers.start_silver_stream(files, silver, f"{folder}/checkpoint").awaitTermination()
     return silver.read_or_empty()
@@ -26,7 +27,8 @@ def stream_gold_counts(spark: SparkSession, dataset: str) -> DataFrame:
     """The gold counts as kept up to date from a stream of bronze records."""
     folder = new_folder(spark, "counts-stream")
     counts = layers.counts_table(spark, f"{folder}/counts")
-    layers.start_counts_stream(_bronze_stream(spark, dataset), counts, f"{folder}/checkpoint").awaitTermination()
+    records = replay(read_bronze(spark, dataset).select(*SILVER_FIELDS))
+    layers.start_counts_stream(records, counts, f"{folder}/checkpoint").awaitTermination()
     return counts.read_or_empty()
 
 
@@ -34,14 +36,15 @@ def stream_listing_state(spark: SparkSession, dataset: str) -> DataFrame:
     """Each listing's latest values and days seen, from snapshots that arrive late and out of order."""
     folder = new_folder(spark, "listing-stream")
     state = layers.listing_state_table(spark, f"{folder}/state")
-    layers.start_listing_stream(_bronze_stream(spark, dataset), state, f"{folder}/checkpoint").awaitTermination()
+    sightings = replay(read_bronze(spark, dataset).select(*layers.SIGHTING_FIELDS))
+    layers.start_listing_stream(sightings, state, f"{folder}/checkpoint").awaitTermination()
     return state.read_or_empty()
 
 
 def stream_violation_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     """Hourly counts of the violations in a stream of landed files."""
     watch = ViolationAlerts(spark, new_folder(spark, "alerts"))
-    files = replay(read_table(spark, dataset, "landing_files"), ["landed_at", "file_id"])
+    files = replay(read_table(spark, dataset, "landing_files"))
     watch.start(files, load_rules(read_table(spark, dataset, "field_rules"))).awaitTermination()
     return watch.alerts.read_or_empty().drop("landed_on")
 
@@ -50,21 +53,14 @@ def stream_api_health(spark: SparkSession, dataset: str) -> DataFrame:
     """The API's error rate and response times in 30-minute windows that start every ten minutes."""
     folder = new_folder(spark, "health-stream")
     health = api_watch.health_table(spark, f"{folder}/health")
-    api_watch.start_health_stream(_response_stream(spark, dataset), health, f"{folder}/checkpoint").awaitTermination()
+    responses = replay(read_table(spark, dataset, "api_pages").select(*api_watch.HEALTH_FIELDS))
+    api_watch.start_health_stream(responses, health, f"{folder}/checkpoint").awaitTermination()
     return health.read_or_empty()
 
 
 def stream_run_completeness(spark: SparkSession, dataset: str) -> DataFrame:
     """Which runs had all their pages within two hours, from streams of metadata and page responses."""
     tracker = api_watch.RunTracker(spark, new_folder(spark, "run-tracker"))
-    metadata = replay(read_table(spark, dataset, "api_meta"), ["requested_at", "run_id"])
-    tracker.start(metadata, _response_stream(spark, dataset)).awaitTermination()
-    return tracker.status.read_or_empty()
-
-
-def _bronze_stream(spark: SparkSession, dataset: str) -> DataFrame:
-    return replay(read_bronze(spark, dataset), ["loaded_at", "record_id"])
-
-
-def _response_stream(spark: SparkSession, dataset: str) -> DataFrame:
-    return replay(read_table(spark, dataset, "api_pages"), ["fetched_at", "response_id"])
+    metadata, responses = (replay(read_table(spark, dataset, name)) for name in ("api_meta", "api_pages"))
+    tracker.start(metadata, responses).awaitTermination()
+    return tracker.status.read_or_empty().drop("ingest_date")

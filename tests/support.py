@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from taplake.schemas import SOURCE_FIELDS
-from taplake.sources.dataset import TABLE_NAMES
+from taplake.sources.dataset import TABLE_SCHEMAS
 from taplake.sources.fetchers import latest_responses
 from taplake.sources.paged_api import PagedSource
 
@@ -111,7 +111,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(dataset: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a dataset."""
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
+        for name in TABLE_SCHEMAS:
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{dataset}/{name}.parquet'")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()

@@ -5,15 +5,23 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taplake.functions.comparisons import divide_up
 from taplake.functions.coordinates import parse_coordinate, zero_outside
-from taplake.functions.json_values import elements_text, json_type, parse_document
+from taplake.functions.json_values import array_length, document_type, element_ids, elements_text, object_array
 from taplake.functions.sphere import distance_metres, position
 from taplake.functions.text import clean_country, clean_text, fold_accents, phone_number, website_host
 from taplake.functions.times import parse_clock_time, seconds_between, start_of_hour
+from taplake.schemas import SOURCE_SCHEMA
+from taplake.sources.json_files import UNTYPED_RECORD
 from tests.support import frame, great_circle_m
 
+NOT_JSON = [
+    *["", " ", "[1", "[1] x", "[1][2]", "[1],[2]", "[1]]", "1],[2", "[1,]", "['a']", "[NaN]", "[01]", None],
+    *['[{}],"more":1', "[{}]]}", "[{}],", '[{"id": "cut', '[{"a": "\\q"}]', '[{"a": "\n"}]', "[{a: 1}]", '[{"a": tru}]'],
+]
+
 
 @pytest.fixture
 def check(spark):
@@ -59,9 +67,25 @@ def test_phone_placeholders_are_no_numbers(check):
 
 
 def test_only_exactly_one_json_value_is_a_document(check):
-    valid = {"[]": "array", ' {"a": 1}\n': "object", "null": "null", "1e3": "number", '"x"': "string", "true": "boolean"}
-    invalid = ["", " ", "[1", "[1] x", "[1][2]", "[1],[2]", "[1]]", "1],[2", "[1,]", "['a']", "[NaN]", None]
-    check(lambda text: json_type(parse_document(text)), {**valid, **dict.fromkeys(invalid)})
+    scalars = {"null": "null", "1e3": "number", '"x"': "string", "true": "boolean"}
+    check(document_type, {"[]": "array", ' {"a": 1}\n': "object", **scalars, **dict.fromkeys(NOT_JSON)})
+
+
+def test_only_an_array_has_a_length(check):
+    check(array_length, {"[]": 0, ' [null, "]", [1, 2], {}] ': 4, **dict.fromkeys(["{}", "null", '"[]"', *NOT_JSON])})
+
+
+@pytest.mark.parametrize("record_type", [StructType(), SOURCE_SCHEMA, UNTYPED_RECORD])
+def test_an_array_of_objects_holds_nothing_else(check, record_type):
+    others = ["{}", "null", '""', "[null]", '[{}, ""]', "[1, {}]", "[[{}]]", "[[]]", '["{}"]', *NOT_JSON]
+    sizes = {"[]": 0, '[{}, {"id": [1, {"id": 2}], "other": null}]': 2, **dict.fromkeys(others)}
+    check(lambda text: F.array_size(object_array(text, record_type)), sizes)
+
+
+def test_only_string_ids_of_objects_count(check):
+    mixed = '[{"id": "a"}, "{\\"id\\": \\"b\\"}", [{"id": "c"}], 4]'
+    check(element_ids, {'[{"id": 1}, {"ID": "x"}, null, {"id": ""}]': [None] * 3 + [""], mixed: ["a"] + [None] * 3})
+    check(element_ids, dict.fromkeys(['{"id": "a"}', *NOT_JSON]))
 
 
 @pytest.mark.parametrize(

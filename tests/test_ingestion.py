@@ -2,6 +2,7 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 from pathlib import Path
@@ -10,10 +11,12 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from taplake.monitoring.task_monitor import TaskMonitor
-from taplake.plans.ingestion import extraction_progress, fetch_lacking_pages, page_store, run_ingestion
+from taplake.plans.ingestion import run_ingestion
+from taplake.sources.extraction import Extraction
 from taplake.sources.fetchers import http_get, live_source
 from taplake.sources.json_files import read_folder, typed_records
 from taplake.sources.paged_api import plan_pages
+from taplake.storage.workspace import new_folder
 from tests.support import array_of, day, frame, recorded_api, tuples
 
 
@@ -22,7 +25,8 @@ def page(*ids):
 
 
 def land(lake, *runs):
-    run_ingestion(recorded_api(lake.spark, *runs), lake.landing, TaskMonitor(lake.metrics), records_per_file=3)
+    extraction = Extraction(recorded_api(lake.spark, *runs), new_folder(lake.spark, "extraction"))
+    run_ingestion(extraction, lake.landing, TaskMonitor(lake.metrics), records_per_file=3)
 
 
 def landed_ids(lake) -> dict[str, str]:
@@ -42,9 +46,10 @@ def test_pages_follow_from_the_total(spark):
 
 def test_landing_cuts_pages_into_files_and_reports_failed_runs(lake, many_tasks):
     spelled = '{"id": "\\u0064", "latitude": 1.50e0}'
+    uneven_pages = [page("a", "b"), page(), f'[{{"id": "c"}},{spelled}]', page("e"), page(*"fghijk"), page("x")]
     land(
         lake,
-        (1, 7, day(1), 9, [page("a", "b"), page(), f'[{{"id": "c"}},{spelled}]', page("e"), page(*"fghijk"), page("x")]),
+        (1, 7, day(1), 9, uneven_pages),
         (2, 8, day(1), 4, [page("a", "b"), None]),
         (3, 9, day(1), "n/a", [page("a")]),
         (4, 10, day(1), 0, []),
@@ -73,18 +78,42 @@ def test_a_rerun_replaces_its_day_and_an_older_run_never_comes_back(lake):
 
 
 def test_resuming_requests_only_the_lacking_pages(spark, tmp_path):
-    store = page_store(spark, str(tmp_path / "pages"))
-    fetch_lacking_pages(recorded_api(spark, (1, 7, day(1), 5, [page("a", "b"), None, page("e")])), store)
-    recovered = recorded_api(spark, (1, 7, day(1), 5, [None, page("c", "d"), None]))
-    fetch_lacking_pages(recovered, store)
-    fetch_lacking_pages(recovered, store)
-    assert tuples(store.read(), "page", "attempt", "body") == [
+    faltering = recorded_api(spark, (1, 7, day(1), 5, [page("a", "b"), None, page("e")]))
+    recovered = recorded_api(spark, (1, 7, day(1), 99, [None, page("c", "d"), None]))
+    for source in (faltering, recovered, recovered):
+        extraction = Extraction(source, str(tmp_path))
+        extraction.fetch_lacking_pages()
+    assert tuples(extraction.responses.read(), "page", "attempt", "body") == [
         (1, 1, page("a", "b")),
         (2, 1, None),
         (2, 2, page("c", "d")),
         (3, 1, page("e")),
     ]
-    assert tuples(extraction_progress(recovered, store)) == [(1, 3, 3, 4, 5, True)]
+    progress = tuples(extraction.runs(), "run_id", "pages", "pages_stored", "requests", "records", "problem")
+    assert progress == [(1, 3, 3, 4, 5, None)]
+
+
+def test_pages_of_finished_tasks_outlive_a_start_that_dies(spark, tmp_path):
+    stored_files = tmp_path / "responses"
+
+    def get(url):
+        return 200, '{"total": 20}' if url.endswith("/meta") else "[{}]"
+
+    def die_at_the_first_page(url):
+        if "page=1&" not in url:
+            return get(url)
+        deadline = time.monotonic() + 60
+        while not any(stored_files.glob("part-*")) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        raise InterruptedError
+
+    feeds = frame(spark, "feed_id long, url string", [(1, "https://feed.example")])
+    with pytest.raises(Exception, match="InterruptedError"):
+        Extraction(live_source(feeds, 1, 2, die_at_the_first_page), str(tmp_path)).fetch_lacking_pages()
+    resumed = Extraction(live_source(feeds, 1, 2, get), str(tmp_path))
+    assert 0 < resumed.pages().count() < 20
+    resumed.fetch_lacking_pages()
+    assert tuples(resumed.runs(), "requests", "pages_stored", "problem") == [(20, 20, None)]
 
 
 def test_a_live_source_sends_each_request_once(spark, tmp_path):
@@ -102,9 +131,10 @@ def test_a_live_source_sends_each_request_once(spark, tmp_path):
         return 200, json.dumps([{"id": letter} for letter in "abcde"[(number - 1) * size : number * size]])
 
     feeds = frame(spark, "feed_id long, url string", [(1, "https://up.example/list"), (2, "https://down.example")])
-    records = live_source(feeds, page_size=3, connections=2, get=get).records()
+    extraction = Extraction(live_source(feeds, page_size=3, connections=2, get=get), str(tmp_path / "pages"))
+    extraction.fetch_lacking_pages()
     expected = [(1, 0, "a"), (1, 1, "b"), (1, 2, "c"), (2, 0, "d"), (2, 1, "e")]
-    assert tuples(records, "page", "record_index", "id") == expected
+    assert tuples(extraction.records(), "page", "record_index", "id") == expected
     assert sorted(Path(journal).read_text().split()) == [
         "https://down.example/meta",
         "https://up.example/list/meta",

@@ -18,16 +18,16 @@ def plan(spark, awkward, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["ingestion_validation", "violation_report", "landing_raw_records", "pagination_overlap"])
-def test_json_is_parsed_once(plan, name):
-    assert plan(name).count("parseJson") == 1
+@pytest.mark.parametrize("name", ["ingestion_validation", "violation_report", "landing_raw_records", "page_plan"])
+def test_json_is_checked_in_a_single_parse(plan, name):
+    assert plan(name).count('"closed":true') == 1
 
 
 def test_listings_read_only_the_needed_columns_and_are_reduced_before_the_shuffle(plan):
     text = plan("map_grid_density")
     columns = re.findall(r"(\w+):\w+", re.search(r"ReadSchema: (.*)", text)[1])
     assert sorted(columns) == ["brewery_type", "id", "ingest_date", "latitude", "longitude", "record_id"]
-    assert "PushedFilters: [IsNotNull(id)]" in text and "partial_max_by" in text
+    assert "PushedFilters: [IsNotNull(id)]" in text and re.search(r"row_number\(\), 1, Partial", text)
 
 
 def test_gold_counts_take_two_shuffles_and_no_python(plan):
