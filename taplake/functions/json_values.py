@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import pandas as pd
 from pyspark.sql import Column
@@ -83,7 +83,17 @@ def document_type(text: Column | str) -> Column:
 def json_type(value: Column | str) -> Column:
     """null, string, number, boolean, array or object for a VARIANT; SQL null for an absent value."""
     names = F.from_json(F.lit(json.dumps(_JSON_TYPES)), "map<string,string>")
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
+    return names[type_code(value)]
+
+
+def type_code(value: Column | str) -> Column:
+    """A short code for the type of a VARIANT, which is cheaper to test than its `json_type`."""
+    return F.substring(F.schema_of_variant(value), 1, 3)
+
+
+def type_codes(json_types: Collection[str]) -> list[str]:
+    """Every `type_code` that stands for one of the given JSON types."""
+    return [code for code, name in _JSON_TYPES.items() if name in json_types]
 
 
 def string_value(value: Column) -> Column:

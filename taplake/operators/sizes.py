@@ -1,6 +1,6 @@
 """Decisions that depend on the size of the data: whether to broadcast it, and how many tasks to give it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_PER_TASK = 128 * 2**20
 _MOST_TASKS = 2**31 - 1
@@ -16,6 +16,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    """The number of tasks for a large stage: that of a shuffle, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def merge_small_splits(scan: DataFrame) -> DataFrame:
     """Give each task of a scan a full share of bytes, without a shuffle.
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from taplake.functions.json_values import string_value
 from taplake.operators.joins import lookup_join
-from taplake.quality.rules import FieldRule, breaches
+from taplake.quality.rules import FieldRule, breaches, ruled_record
 from taplake.quality.validation import VIOLATION_COLUMNS, check_files, failing_runs, judge_runs, list_violations
 from taplake.schedule import SILVER_TASK
 from taplake.schemas import SOURCE_COLUMNS, SOURCE_FIELDS
-from taplake.sources.json_files import UNTYPED_RECORD, parse_files
+from taplake.sources.json_files import parse_files
 from taplake.sources.landing import FILES_PER_TASK
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
@@ -83,26 +83,7 @@ def split_records(files: DataFrame, rules: Sequence[FieldRule], accepted: Table,
 
     Unreadable files are quarantined whole. The files are read once, and a rerun adds nothing twice.
     """
-    fields, is_broken = F.col("fields"), F.size("broken") > 0
-    records = parse_files(files, UNTYPED_RECORD).select(
-        *FILE_KEY,
-        F.when(~F.col("readable"), F.struct("file_name", "content")).alias("unreadable"),
-        F.posexplode_outer("parsed").alias("record_index", "fields"),
-    )
-    values = F.struct(*(fields[name].cast("string").alias(name) for name in SOURCE_FIELDS))
-    evidence = F.struct(
-        string_value(fields["id"]).alias("id"),
-        F.array_join("broken", ",").alias("broken_fields"),
-        F.to_json(fields).alias("record_json"),
-    )
-    sorted_out = materialize(
-        records.withColumn("broken", F.when(fields.isNotNull(), breaches(fields, rules)["field_name"])).select(
-            *RECORD_KEY,
-            "unreadable",
-            F.when(fields.isNotNull() & ~is_broken, values).alias("accepted"),
-            F.when(is_broken, evidence).alias("rejected"),
-        )
-    )
+    sorted_out = materialize(_sort_out(files, rules))
 
     def rows_with(outcome: str) -> DataFrame:
         return sorted_out.where(F.col(outcome).isNotNull()).select(*RECORD_KEY, f"{outcome}.*")
@@ -110,3 +91,29 @@ def split_records(files: DataFrame, rules: Sequence[FieldRule], accepted: Table,
     accepted.append_unseen(rows_with("accepted"), RECORD_KEY)
     quarantine.records.append_unseen(rows_with("rejected"), RECORD_KEY)
     quarantine.files.append_unseen(rows_with("unreadable"), FILE_KEY)
+
+
+def _sort_out(files: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
+    """One row per record or unreadable file, with its data in one of `accepted`, `rejected` and `unreadable`."""
+    readable, record, is_broken = F.col("readable"), F.col("entry.parsed"), F.size("broken") > 0
+    entries = F.arrays_zip("parsed", F.from_json("content", "array<string>").alias("text"))
+    # The content goes before the records are exploded, or each of them would carry a copy of its whole file.
+    per_file = parse_files(files, ruled_record(rules, *SOURCE_FIELDS)).select(
+        *FILE_KEY,
+        F.when(~readable, F.struct("file_name", "content")).alias("unreadable"),
+        F.when(readable, entries).alias("entries"),
+    )
+    records = per_file.select(*FILE_KEY, "unreadable", F.posexplode_outer("entries").alias("record_index", "entry"))
+
+    values = F.struct(*(record[name].cast("string").alias(name) for name in SOURCE_FIELDS))
+    evidence = F.struct(
+        string_value(record["id"]).alias("id"),
+        F.array_join("broken", ",").alias("broken_fields"),
+        F.col("entry.text").alias("record_json"),
+    )
+    return records.withColumn("broken", F.when(record.isNotNull(), breaches(record, rules)["field_name"])).select(
+        *RECORD_KEY,
+        "unreadable",
+        F.when(record.isNotNull() & ~is_broken, values).alias("accepted"),
+        F.when(is_broken, evidence).alias("rejected"),
+    )

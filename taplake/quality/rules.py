@@ -6,15 +6,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from taplake.functions.json_values import json_type
+from taplake.functions.json_values import type_code, type_codes
 from taplake.schemas import SOURCE_FIELDS
 
 # The source fields that may be JSON null.
 _OPTIONAL_FIELDS = ("address_1", "address_2", "address_3", "longitude", "latitude", "phone", "website_url", "street")
 
 # Rules are configuration, one per field, and become part of the query plan.
-_MOST_RULES = 10_000
+_MOST_RULES = 1000
+
+_RULE_LIST_TYPE = "array<struct<field_name:string,expected:string,codes:array<string>>>"
 
 
 class FieldRule(NamedTuple):
@@ -24,6 +27,11 @@ class FieldRule(NamedTuple):
     json_type: str
     allows_null: bool
 
+    @property
+    def allowed_types(self) -> tuple[str, ...]:
+        """The JSON types that pass."""
+        return (self.json_type, "null") if self.allows_null else (self.json_type,)
+
 
 DEFAULT_RULES = tuple(FieldRule(name, "string", name in _OPTIONAL_FIELDS) for name in SOURCE_FIELDS)
 
@@ -36,27 +44,27 @@ def load_rules(rule_table: DataFrame) -> list[FieldRule]:
     return [FieldRule(*row) for row in rows]
 
 
-def breaches(fields: Column, rules: Sequence[FieldRule]) -> Column:
-    """The rules that a record (a map of VARIANT values) breaks, ordered by field name.
-
-    Each is a struct of `field_name`, `issue` (`missing_key` or `wrong_type`), `expected` and `actual`.
-    """
-    rule_text = json.dumps([rule._asdict() for rule in sorted(rules)])
-    rule_list = F.from_json(F.lit(rule_text), "array<struct<field_name:string,json_type:string,allows_null:boolean>>")
-
-    def actual(rule: Column) -> Column:
-        return json_type(fields[rule["field_name"]])
+def ruled_record(rules: Sequence[FieldRule], *more_fields: str) -> StructType:
+    """The type to parse a record as for `breaches`. VARIANT keeps JSON types, and null apart from absent."""
+    names = dict.fromkeys([*(rule.field_name for rule in rules), *more_fields])
+    return StructType([StructField(name, VariantType()) for name in names])
 
-    def is_broken(rule: Column) -> Column:
-        allowed = actual(rule).isin(rule["json_type"], F.when(rule["allows_null"], "null"))
-        return ~allowed.eqNullSafe(True)
 
-    def describe(rule: Column) -> Column:
-        return F.struct(
-            rule["field_name"].alias("field_name"),
-            F.when(actual(rule).isNull(), "missing_key").otherwise("wrong_type").alias("issue"),
-            F.concat_ws(" or ", rule["json_type"], F.when(rule["allows_null"], "null")).alias("expected"),
-            actual(rule).alias("actual"),
-        )
+def breaches(record: Column, rules: Sequence[FieldRule]) -> Column:
+    """The rules that a `ruled_record` breaks, ordered by field name.
 
-    return F.transform(F.filter(rule_list, is_broken), describe)
+    Each is a struct of the `field_name`, the `expected` types and the `value`, which is null for a missing key.
+    """
+    rules = sorted(rules)
+    described = [
+        dict(field_name=rule.field_name, expected=" or ".join(rule.allowed_types), codes=type_codes(rule.allowed_types))
+        for rule in rules
+    ]
+    rule_list = F.from_json(F.lit(json.dumps(described)), _RULE_LIST_TYPE)
+    values = F.array(*(record[rule.field_name] for rule in rules)).cast("array<variant>")
+
+    def check(rule: Column, value: Column) -> Column:
+        is_kept = F.array_contains(rule["codes"], type_code(value)).eqNullSafe(True)
+        return F.when(~is_kept, rule.dropFields("codes").withField("value", value))
+
+    return F.array_compact(F.zip_with(rule_list, values, check))

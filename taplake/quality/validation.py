@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taplake.functions.json_values import json_type
 from taplake.operators.joins import lookup_join
-from taplake.quality.rules import FieldRule, breaches
-from taplake.sources.json_files import UNTYPED_RECORD, file_status, parse_files
+from taplake.quality.rules import FieldRule, breaches, ruled_record
+from taplake.sources.json_files import file_status, parse_files
 from taplake.storage.workspace import materialize
 
 VIOLATION_COLUMNS = "record_index int, field_name string, issue string, expected string, actual string"
@@ -26,16 +27,21 @@ def check_files(files: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     A violation has the `VIOLATION_COLUMNS`. An unreadable file has just one, the issue `malformed_file`.
     """
 
-    def violations_of_record(fields: Column, index: Column) -> Column:
-        def locate(breach: Column) -> Column:
-            details = (breach[name].alias(name) for name in ("field_name", "issue", "expected", "actual"))
-            return F.struct(index.alias("record_index"), *details)
+    def violations_of_record(record: Column, index: Column) -> Column:
+        def describe(breach: Column) -> Column:
+            return F.struct(
+                index.alias("record_index"),
+                breach["field_name"].alias("field_name"),
+                F.when(breach["value"].isNull(), "missing_key").otherwise("wrong_type").alias("issue"),
+                breach["expected"].alias("expected"),
+                json_type(breach["value"]).alias("actual"),
+            )
 
-        return F.transform(breaches(fields, rules), locate)
+        return F.transform(breaches(record, rules), describe)
 
     found = F.flatten(F.transform("parsed", violations_of_record))
     malformed = F.array(F.from_json(F.lit('{"issue": "malformed_file"}'), VIOLATION_COLUMNS))
-    return parse_files(files, UNTYPED_RECORD).select(
+    return parse_files(files, ruled_record(rules)).select(
         *files.drop("content").columns, "readable", "records", F.coalesce(found, malformed).alias("violations")
     )
 

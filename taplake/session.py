@@ -3,11 +3,12 @@
 Using it is optional: every job takes the caller's session, leaves its settings as they were and never stops it.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,9 @@ DEFAULT_SETTINGS = {
     # An application has one user, so its sessions can share their generated code instead of compiling it anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams remember every key that they have seen, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -35,12 +39,10 @@ def create_session(
     return spark
 
 
-@contextmanager
-def changed_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change one SQL setting for the length of the block."""
-    original = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, original)
+def session_with(spark: SparkSession, changes: Mapping[str, str | int]) -> SparkSession:
+    """A second session on the same cluster that has the SQL settings of `spark`, apart from `changes`."""
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **changes}.items():
+        session.conf.set(key, value)
+    return session

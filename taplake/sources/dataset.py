@@ -35,9 +35,14 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(dataset: str, name: str) -> str:
+    """The file or folder that holds the table `name` of a dataset."""
+    return f"{dataset}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     """The table `name` of a dataset, in its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{dataset}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(dataset, name))
 
 
 def read_bronze(spark: SparkSession, dataset: str) -> DataFrame:

@@ -13,31 +13,37 @@ from taplake.functions.json_values import document_type, json_type, object_array
 from taplake.operators.rows import with_costly_column
 from taplake.operators.sizes import merge_small_splits
 from taplake.schemas import SOURCE_SCHEMA
+from taplake.session import session_with
 from taplake.storage.workspace import materialize
 
 # A record with its keys as written and the JSON type of each value preserved.
-UNTYPED_RECORD = MapType(StringType(), VariantType())
+_UNTYPED_RECORD = MapType(StringType(), VariantType())
 
 # A record of which nothing is kept, which is the cheapest way to count records.
 _SKIPPED_RECORD = StructType()
 
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The `path` and `content` of each non-empty file below `folder` whose name matches the glob.
 
-    Files are read as text and parsed afterwards, because Spark's JSON reader would accept trailing
+    Files are read whole and parsed afterwards, because Spark's JSON reader would accept trailing
     junk and keep the indentation of nested values.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return merge_small_splits(_with_paths(files))
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return merge_small_splits(_as_text(files))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_folder` as a stream that delivers each file once, however old it is when it arrives."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    # By default Spark would look up each file of a batch in a task of its own.
+    session = session_with(spark, {_LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism})
+    reader = session.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_paths(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+    return _as_text(reader.load(folder, recursiveFileLookup=True))
 
 
 def parse_files(files: DataFrame, record_type: DataType = _SKIPPED_RECORD) -> DataFrame:
@@ -83,7 +89,7 @@ def untyped_records(files: DataFrame, with_text: bool = False) -> DataFrame:
 
     With `with_text`, `record_json` holds the record as compact JSON text too.
     """
-    views = [object_array("content", UNTYPED_RECORD).alias("fields")]
+    views = [object_array("content", _UNTYPED_RECORD).alias("fields")]
     if with_text:
         views.append(F.from_json("content", "array<string>").alias("record_json"))
     return _one_row_per_record(files, F.arrays_zip(*views))
@@ -142,8 +148,8 @@ def named_json(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").endswith(".json"))
 
 
-def _with_paths(texts: DataFrame) -> DataFrame:
-    return texts.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+def _as_text(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select("path", F.col("content").cast("string"))
 
 
 def _one_row_per_record(files: DataFrame, records: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.operators.rows import count_up
+from taplake.operators.sizes import full_parallelism
 from taplake.storage.named_files import read_named_files, write_named_files
 from taplake.storage.table import Table
 
@@ -67,10 +68,8 @@ class LandingZone:
             _file_name().alias("file_name"),
             _relative_path().alias("relative_path"),
         )
-        # The names are tiny beside the files, so their number, not their size, decides on the tasks.
-        file_count = runs.agg(F.sum("parts")).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, file_count // FILES_PER_TASK)
-        files = read_named_files(names.repartition(tasks, "file_id"), self.folder)
+        # The names are tiny beside the files, and adaptive execution would give them all to one task.
+        files = read_named_files(names.repartition(full_parallelism(self.spark), "file_id"), self.folder)
         return files.where(F.col("content").isNotNull()).drop("relative_path")
 
     def _surplus_parts(self, runs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A table that is a plain folder of data files, written with Spark's own save modes."""
 
+import json
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -67,10 +68,7 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table has never been written."""
-        if self.exists():
-            return self.read()
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.fields)
-        return self.spark.range(1).select(*nulls).limit(0)
+        return self.read() if self.exists() else self._no_rows()
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of the given partitions, None naming the null partition. Other files stay unread."""
@@ -130,7 +128,7 @@ class Table:
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that equal a row of `keys` in all of its columns."""
-        self._exchange(keys, self.read().limit(0))
+        self._exchange(keys, self._no_rows())
 
     def rewrite(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Replace the given partitions, by default all, with rows that may be computed from the table.
@@ -139,14 +137,14 @@ class Table:
         after that, the next use of the table finishes the rewrite. A partition within
         `rows_per_file` ends up as one file, and a larger one as nearly full files.
         """
-        self._stage(rows, "overwrite")
-        mode, sizes = _WHOLE_TABLE if partitions is None else _WRITTEN_PARTITIONS, self._staged_sizes()
-        if partitions is not None and not sizes.keys() >= set(partitions):
-            # Spark replaces only partitions that receive rows, so emptying one takes a full overwrite.
-            self._stage(self.read().where(~self._in_partitions(partitions)), "append")
-            mode, sizes = _WHOLE_TABLE, self._staged_sizes()
-        self._pending.write_text(mode)
-        self._publish_staged(mode, sizes)
+        self._declared_columns(rows).write.format(self.file_format).mode("overwrite").save(self._staging)
+        sizes = self._staged_sizes()
+        change = {
+            "mode": _WHOLE_TABLE if partitions is None else _WRITTEN_PARTITIONS,
+            "emptied": [value for value in partitions or () if value not in sizes],
+        }
+        self._pending.write_text(json.dumps(change, default=str))
+        self._publish_staged(sizes, **change)
 
     @property
     def _staging(self) -> str:
@@ -154,7 +152,7 @@ class Table:
 
     @cached_property
     def _pending(self) -> StoragePath:
-        """Holds the overwrite mode while staged rows wait to be published, and is empty afterwards."""
+        """Describes the change while staged rows wait to be published, and is empty afterwards."""
         return StoragePath(self.spark, f"{self._staging}/_PENDING")
 
     @cached_property
@@ -177,17 +175,14 @@ class Table:
             stored = stored.where(self._in_partitions(touched))
         self.rewrite(null_safe_join(stored, old_keys, key, "left_anti").unionByName(new_rows), touched)
 
-    def _stage(self, rows: DataFrame, save_mode: str) -> None:
-        self._declared_columns(rows).write.format(self.file_format).mode(save_mode).save(self._staging)
-
     def _staged_sizes(self) -> dict:
         return self.partition_sizes(self._scan(self._staging)) if self.partition_by else {}
 
     def _finish_pending_rewrite(self) -> None:
-        if mode := self._pending.read_text():
-            self._publish_staged(mode, self._staged_sizes())
+        if change := self._pending.read_text():
+            self._publish_staged(self._staged_sizes(), **json.loads(change))
 
-    def _publish_staged(self, mode: str, sizes: dict) -> None:
+    def _publish_staged(self, sizes: dict, mode: str, emptied: Sequence) -> None:
         """Copy the staged rows in: a small partition by one task, a large one salted over many."""
         rows = self._scan(self._staging)
         if self.partition_by:
@@ -196,8 +191,22 @@ class Table:
             tasks = F.coalesce(*(F.when(partition.eqNullSafe(value), large[value]) for value in large), F.lit(1))
             rows = rows.repartition(partition, F.pmod(F.xxhash64(*rows.columns), tasks))
         self._replace(rows, mode)
+        for value in emptied:
+            self._empty_partition(value)
         self._pending.write_text("")
 
+    def _empty_partition(self, value) -> None:
+        """Overwrite one partition with no rows. A dynamic overwrite reaches only those that receive some."""
+        reader = self.spark.read.format(self.file_format).schema(self.fields)
+        stored = reader.option("partitionOverwriteMode", "static").load(self.path)
+        if not stored.where(self._in_partitions([value])).isEmpty():
+            statement = f"INSERT OVERWRITE {{stored}} PARTITION ({self.partition_by} = :value) TABLE {{nothing}}"
+            self.spark.sql(statement, {"value": value}, stored=stored, nothing=self._no_rows().drop(self.partition_by))
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.fields)
+        return self.spark.range(1).select(*nulls).limit(0)
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions and split large ones, which a plain repartition would give to one task."""
         rows = self._declared_columns(rows)

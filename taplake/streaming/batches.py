@@ -4,9 +4,11 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from taplake.sources.dataset import read_table, table_path
 from taplake.storage.workspace import discarding_steps, new_folder
 
 REPLAY_BATCHES = 3
@@ -47,16 +49,28 @@ def for_each_batch(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def replay_table(spark: SparkSession, dataset: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Some columns of a dataset's table as a stream. A table that has enough files is read where it lies."""
+    rows = read_table(spark, dataset, name)
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
+        return replay(rows.select(*columns))
+    return _stream_folder(spark, table_path(dataset, name), rows.schema, REPLAY_BATCHES).select(*columns)
+
+
 def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All `rows` as a stream of about `batches` batches, read from a copy that is cut into enough files."""
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
     batch_rows = batch_size(rows.count(), batches)
     batch_files = min(max(batch_rows // _LEAST_ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
     rows.write.option("maxRecordsPerFile", batch_size(batch_rows, batch_files)).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", batch_size(files, batches)).parquet(folder)
+    return _stream_folder(spark, folder, rows.schema, batches)
 
 
 def batch_size(items: int, batches: int = REPLAY_BATCHES) -> int:
     """The size at which so many items fill no more than `batches` batches."""
     return max(1, math.ceil(items / batches))
+
+
+def _stream_folder(spark: SparkSession, folder: str, schema: StructType, batches: int) -> DataFrame:
+    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_size(files, batches)).parquet(folder)

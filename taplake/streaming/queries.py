@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from taplake.plans.silver import silver_table
 from taplake.quality.rules import load_rules
 from taplake.schemas import SILVER_FIELDS
-from taplake.sources.dataset import read_bronze, read_table, unpack_landing_files
+from taplake.sources.dataset import read_table, unpack_landing_files
 from taplake.sources.json_files import watch_folder
 from taplake.storage.workspace import new_folder
 from taplake.streaming import api_watch, layers
 from taplake.streaming.alerts import ViolationAlerts
-from taplake.streaming.batches import batch_size, replay
+from taplake.streaming.batches import batch_size, replay_table
 
 
 def stream_landing_to_silver(spark: SparkSession, dataset: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_gold_counts(spark: SparkSession, dataset: str) -> DataFrame:
     """The gold counts as kept up to date from a stream of bronze records."""
     folder = new_folder(spark, "counts-stream")
     counts = layers.counts_table(spark, f"{folder}/counts")
-    records = replay(read_bronze(spark, dataset).select(*SILVER_FIELDS))
+    records = replay_table(spark, dataset, "bronze_records", SILVER_FIELDS)
     layers.start_counts_stream(records, counts, f"{folder}/checkpoint").awaitTermination()
     return counts.read_or_empty()
 
@@ -36,7 +36,7 @@ def stream_listing_state(spark: SparkSession, dataset: str) -> DataFrame:
     """Each listing's latest values and days seen, from snapshots that arrive late and out of order."""
     folder = new_folder(spark, "listing-stream")
     state = layers.listing_state_table(spark, f"{folder}/state")
-    sightings = replay(read_bronze(spark, dataset).select(*layers.SIGHTING_FIELDS))
+    sightings = replay_table(spark, dataset, "bronze_records", layers.SIGHTING_FIELDS)
     layers.start_listing_stream(sightings, state, f"{folder}/checkpoint").awaitTermination()
     return state.read_or_empty()
 
@@ -44,7 +44,7 @@ def stream_listing_state(spark: SparkSession, dataset: str) -> DataFrame:
 def stream_violation_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     """Hourly counts of the violations in a stream of landed files."""
     watch = ViolationAlerts(spark, new_folder(spark, "alerts"))
-    files = replay(read_table(spark, dataset, "landing_files"))
+    files = replay_table(spark, dataset, "landing_files")
     watch.start(files, load_rules(read_table(spark, dataset, "field_rules"))).awaitTermination()
     return watch.alerts.read_or_empty().drop("landed_on")
 
@@ -53,7 +53,7 @@ def stream_api_health(spark: SparkSession, dataset: str) -> DataFrame:
     """The API's error rate and response times in 30-minute windows that start every ten minutes."""
     folder = new_folder(spark, "health-stream")
     health = api_watch.health_table(spark, f"{folder}/health")
-    responses = replay(read_table(spark, dataset, "api_pages").select(*api_watch.HEALTH_FIELDS))
+    responses = replay_table(spark, dataset, "api_pages", api_watch.HEALTH_FIELDS)
     api_watch.start_health_stream(responses, health, f"{folder}/checkpoint").awaitTermination()
     return health.read_or_empty()
 
@@ -61,6 +61,6 @@ def stream_api_health(spark: SparkSession, dataset: str) -> DataFrame:
 def stream_run_completeness(spark: SparkSession, dataset: str) -> DataFrame:
     """Which runs had all their pages within two hours, from streams of metadata and page responses."""
     tracker = api_watch.RunTracker(spark, new_folder(spark, "run-tracker"))
-    metadata, responses = (replay(read_table(spark, dataset, name)) for name in ("api_meta", "api_pages"))
+    metadata, responses = (replay_table(spark, dataset, name) for name in ("api_meta", "api_pages"))
     tracker.start(metadata, responses).awaitTermination()
     return tracker.status.read_or_empty().drop("ingest_date")

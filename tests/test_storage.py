@@ -51,8 +51,10 @@ def test_upsert_moves_a_row_and_leaves_other_partitions_alone(spark, table):
 
 
 def test_upsert_and_delete_can_empty_a_partition_and_the_table(spark, table):
-    table.upsert(frame(spark, SCHEMA, [("1", "other", "a")]), ["id"])
-    assert tuples(table.read()) == [("1", "other", "a"), *ROWS[1:]]
+    untouched = data_files(f"{table.path}/country=new land")
+    table.upsert(frame(spark, SCHEMA, [("1", "42", "a")]), ["id"])
+    assert tuples(table.read()) == [("1", "42", "a"), *ROWS[1:]]
+    assert data_files(f"{table.path}/country=new land") == untouched
     table.delete(frame(spark, SCHEMA, ROWS).select("id"))
     assert table.read().isEmpty()
 
