@@ -17,11 +17,12 @@ from taplake.plans.silver import compact, run_bronze_to_silver
 from taplake.quality.layers import layer_views, preview_layers, profile_layers
 from taplake.quality.quarantine import gate_runs
 from taplake.quality.rules import DEFAULT_RULES, FieldRule, load_rules
+from taplake.quality.validation import size_histogram, validate_folder
 from taplake.reports.gold_views import largest_groups
 from taplake.session import create_session
 from taplake.sources.extraction import Extraction
 from taplake.sources.fetchers import live_source, recorded_source
-from taplake.sources.json_files import read_folder, typed_records, watch_folder
+from taplake.sources.json_files import read_folder, read_inferred, typed_records, watch_folder
 from taplake.sources.paged_api import DEFAULT_PAGE_SIZE, PagedSource
 from taplake.storage.workspace import discarding_steps
 from taplake.streaming.layers import start_silver_stream
@@ -30,6 +31,7 @@ from taplake.streaming.layers import start_silver_stream
 VALIDATION_FAILED = 3
 
 _FEED_COLUMNS = "feed_id long, url string"
+_RULES_HELP = "Parquet table of field rules, in place of the built-in ones"
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -47,7 +49,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Extract, land, validate, build silver and publish gold."""
     source, lake, rules = _source(spark, options), _lake(spark, options), _rules(spark, options)
-    job = DailyJob(source, lake, rules, options.execution, options.day, options.attempts)
+    job = DailyJob(source, lake, rules, options.execution, options.day, options.attempts, options.append)
     return 0 if job.run() else VALIDATION_FAILED
 
 
@@ -67,6 +69,15 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if failed.isEmpty() else VALIDATION_FAILED
 
 
+def _check_folder(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check any folder of JSON array files against a total and the rules, and show what is wrong."""
+    verdict, violations = validate_folder(spark, options.folder, options.expected_total, _rules(spark, options))
+    size_histogram(read_folder(spark, options.folder)).orderBy("files", ascending=False).show()
+    violations.orderBy("path", "record_index", "field_name").show(truncate=False)
+    verdict.show()
+    return VALIDATION_FAILED if verdict.first().verdict else 0
+
+
 def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild silver from every file in the landing folder, validated or not."""
     lake = _lake(spark, options)
@@ -96,6 +107,8 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = _lake(spark, options)
     lake.gold.create_if_absent()
     layers = layer_views(typed_records(read_folder(spark, lake.landing.folder)), lake.silver.read(), lake.gold.read())
+    if options.infer:
+        layers["bronze"] = read_inferred(spark, lake.landing.folder)
     print(preview_layers(layers))
     profile_layers(layers).show(sum(len(rows.columns) for rows in layers.values()))
     largest_groups(lake.gold.read()).show()
@@ -161,7 +174,7 @@ def _source_options() -> argparse.ArgumentParser:
 
 def _validation_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
-    parser.add_argument("--rules", help="Parquet table of field rules, in place of the built-in ones")
+    parser.add_argument("--rules", help=_RULES_HELP)
     parser.add_argument("--day", type=date.fromisoformat, action="append", help="take only these landed days")
     return parser
 
@@ -177,14 +190,20 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     lake, source, validation = _lake_options(), _source_options(), _validation_options()
-    add("daily", _daily, lake, source, validation)
+    daily = add("daily", _daily, lake, source, validation)
+    daily.add_argument("--append", action="store_true", help="add new rows to silver instead of rebuilding it")
     add("ingest", _ingest, lake, source)
     add("validate", _validate, lake, validation)
     add("silver", _silver, lake)
     add("gold", _gold, lake)
     add("watch", _watch, lake).add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     add("compact", _compact, lake)
-    add("inspect", _inspect, lake)
+    add("inspect", _inspect, lake).add_argument("--infer", action="store_true", help="infer the columns of bronze")
+
+    check = add("check-folder", _check_folder)
+    check.add_argument("folder", help="folder of JSON array files")
+    check.add_argument("expected_total", type=int, help="number of records that the source declared")
+    check.add_argument("--rules", help=_RULES_HELP)
 
     backfill = add("backfill", _backfill)
     backfill.add_argument("archive", help="Parquet table of bronze records")

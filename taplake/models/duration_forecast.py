@@ -53,12 +53,10 @@ def forecast_durations(history: DataFrame, planned: DataFrame) -> DataFrame:
     level = F.coalesce("level", "task_level", levels.agg(_median("level")).scalar(), F.lit(0.0))
     drift = trend * (days_on - F.col("weekday_days_on"))
     calendar_effect = _clipped(F.coalesce("weekday_effect", F.lit(0.0)) + F.coalesce(drift, F.lit(0.0)))
-    return (
-        lookup_join(planned.select("*", *_calendar()), levels, _SERIES, planned.columns, "left")
-        .join(task_levels, "task_name", "left")
-        .join(F.broadcast(weekdays), "weekday", "left")
-        .select(*planned.columns, F.exp(level + calendar_effect).alias("predicted_seconds"))
-    )
+    described = planned.select("*", *_calendar())
+    for effects, keys in ((levels, _SERIES), (task_levels, ["task_name"]), (weekdays, ["weekday"])):
+        described = lookup_join(described, effects, keys, planned.columns, "left")
+    return described.select(*planned.columns, F.exp(level + calendar_effect).alias("predicted_seconds"))
 
 
 def _calendar() -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taplake.models.duplicate_matcher import reviewed_pairs, score_pairs, train_matcher
 from taplake.models.duration_forecast import forecast_durations, hold_out_last_days
 from taplake.models.suspect_records import score_records
-from taplake.models.type_classifier import CLASSIFIER_FIELDS, label_listings, predict_types, train_type_model
+from taplake.models.type_classifier import CLASSIFIER_FIELDS, as_examples, predict_types, train_type_model
 from taplake.monitoring.durations import ELAPSED, valid_entries
 from taplake.plans.conform import current_listings
 from taplake.sources.dataset import read_bronze, read_table
@@ -15,12 +15,12 @@ from taplake.storage.workspace import materialize, new_folder
 
 def type_classifier(spark: SparkSession, dataset: str) -> DataFrame:
     """Each listing's stated and predicted brewery type, to fill unknown types and question doubtful ones."""
-    listings = materialize(label_listings(current_listings(read_bronze(spark, dataset), CLASSIFIER_FIELDS)))
+    examples = materialize(as_examples(current_listings(read_bronze(spark, dataset), CLASSIFIER_FIELDS)))
     model_path = new_folder(spark, "type-model")
-    if train_type_model(listings, model_path):
-        predicted = predict_types(listings, model_path)
+    if train_type_model(examples, model_path):
+        predicted = predict_types(examples, model_path)
     else:
-        predicted = listings.withColumns(
+        predicted = examples.withColumns(
             {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
     return predicted.select("id", "label", "split", "predicted_type", "confidence")
@@ -28,7 +28,7 @@ def type_classifier(spark: SparkSession, dataset: str) -> DataFrame:
 
 def duplicate_matcher(spark: SparkSession, dataset: str) -> DataFrame:
     """For each reviewed pair of listings, the learned probability that they are one business."""
-    listings = materialize(current_listings(read_bronze(spark, dataset)))
+    listings = current_listings(read_bronze(spark, dataset))
     pairs = materialize(reviewed_pairs(read_table(spark, dataset, "duplicate_reviews"), listings))
     model_path = new_folder(spark, "matcher")
     scored = score_pairs(pairs, model_path if train_matcher(pairs, model_path) else None)

@@ -21,36 +21,39 @@ _LEAST_LISTINGS_PER_TOKEN = 3
 _VOCABULARY_SIZE = 50_000
 
 
-def label_listings(listings: DataFrame) -> DataFrame:
-    """Add the known type as `label`, and the `split`: `test` by the id's last character, `train` or `unlabelled`."""
-    tidied, label = F.lower(F.trim("brewery_type")), F.col("label")
+def as_examples(listings: DataFrame) -> DataFrame:
+    """Each listing's `id`, the `tokens` that describe it, its known type as `label`, and its `split`.
+
+    The split is `unlabelled`, `test` by the last character of the id, or else `train`.
+    """
+    tidied = F.lower(F.trim("brewery_type"))
+    label = F.when(tidied.isin(*BREWERY_TYPES), tidied)
     held_out = F.substring("id", -1, 1).isin("0", "1", "2")
-    return listings.withColumn("label", F.when(tidied.isin(*BREWERY_TYPES), tidied)).withColumn(
-        "split", F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
-    )
+    split = F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    return listings.select("id", _tokens().alias("tokens"), label.alias("label"), split.alias("split"))
 
 
-def train_type_model(labelled: DataFrame, model_path: str) -> bool:
-    """Fit the model to the `train` listings and save it. Returns False if there are none."""
-    training = labelled.where(F.col("split") == "train").select("label", _tokens().alias("tokens"))
-    examples = training.count()
-    if examples:
-        least_listings = min(examples, _LEAST_LISTINGS_PER_TOKEN)
+def train_type_model(examples: DataFrame, model_path: str) -> bool:
+    """Fit the model to the `train` examples and save it. Returns False if there are none."""
+    training = examples.where(F.col("split") == "train")
+    size = training.count()
+    if size:
+        least_listings = min(size, _LEAST_LISTINGS_PER_TOKEN)
         stages = [
             StringIndexer(inputCol="label", outputCol="label_index"),
             CountVectorizer(inputCol="tokens", outputCol="features", minDF=least_listings, vocabSize=_VOCABULARY_SIZE),
             NaiveBayes(labelCol="label_index"),
         ]
         Pipeline(stages=stages).fit(training).save(model_path)
-    return examples > 0
+    return size > 0
 
 
-def predict_types(listings: DataFrame, model_path: str) -> DataFrame:
+def predict_types(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's `predicted_type` and its probability, `confidence`."""
     indexer, vectorizer, classifier = PipelineModel.load(model_path).stages
-    scored = classifier.transform(vectorizer.transform(listings.withColumn("tokens", _tokens())))
+    scored = classifier.transform(vectorizer.transform(examples))
     return scored.select(
-        *listings.columns,
+        *examples.columns,
         F.lit(list(indexer.labels))[F.col("prediction").cast("int")].alias("predicted_type"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )

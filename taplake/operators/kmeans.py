@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from taplake.functions.sphere import AXES, arc_metres, grid_cell, position, squared_chord
+from taplake.operators.rows import with_costly_column
 from taplake.storage.workspace import materialize
 
 _SUMMARY_CELL_M = 100_000.0
@@ -57,14 +58,18 @@ def _exact_sum() -> Column:
 
 def _assign(spots: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest `centre`, its number `cluster` and the squared distance `cost`."""
-    as_json = ",".join('{{"x":{!r},"y":{!r},"z":{!r}}}'.format(*centre) for centre in centres.tolist())
-    choices = F.transform(
-        F.from_json(F.lit(f"[{as_json}]"), "array<struct<x:double,y:double,z:double>>"),
-        lambda centre, number: F.struct(
-            squared_chord(F.col("position"), centre).alias("cost"), number.alias("cluster"), centre.alias("centre")
-        ),
+    # Spelled out per centre, the distances run in generated code, which a lambda over an array of centres would not.
+    literals = [dict(zip(AXES, (f"{value!r}D" for value in centre))) for centre in centres.tolist()]
+    costs = (" + ".join(f"pow(position.{axis} - {centre[axis]}, 2)" for axis in AXES) for centre in literals)
+    structs = (f"struct({', '.join(centre.values())})" for centre in literals)
+    centre_list = F.expr(f"array({', '.join(structs)})").cast("array<struct<x:double,y:double,z:double>>")
+    return (
+        with_costly_column(spots, "costs", F.expr(f"array({', '.join(costs)})").cast("array<double>"))
+        .withColumn("cost", F.array_min("costs"))
+        .withColumn("cluster", (F.array_position("costs", F.col("cost")) - 1).cast("int"))
+        .withColumn("centre", centre_list[F.col("cluster")])
+        .drop("costs")
     )
-    return spots.select("*", F.inline(F.array(F.array_min(choices))))
 
 
 def _summarise_clusters(spots: DataFrame, centres: np.ndarray) -> list[Row]:

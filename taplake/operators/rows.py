@@ -52,9 +52,9 @@ def stack(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """In one pass, each column's `column_name`, `data_type` and `non_null` count, beside `row_count`."""
-    counts = rows.agg(
-        F.array(*(F.count(name) for name in rows.columns)).alias("non_nulls"), F.count("*").alias("row_count")
-    )
+    # Columns are counted by position, since inferred names can hold dots and other syntax.
+    numbered = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
+    counts = numbered.agg(F.array(*map(F.count, numbered.columns)).alias("non_nulls"), F.count("*").alias("row_count"))
     columns = {
         name: {"data_type": F.lit(data_type), "non_null": F.col("non_nulls")[index]}
         for index, (name, data_type) in enumerate(rows.dtypes)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.operators.joins import lookup_join
@@ -66,22 +66,26 @@ def prune_delisted(bronze: DataFrame, current: Table, delisted: Table, recent_sn
     Looking at more than one snapshot keeps a short or missing one from deleting anything. Rows are
     recorded before they are deleted, so a failure loses none, and a rerun changes neither table.
     """
-    snapshot = ["feed_id", "ingest_date"]
-    newest_first = Window.partitionBy("feed_id").orderBy(F.desc("ingest_date"))
-    snapshots = bronze.select(*snapshot).distinct()
-    snapshots = snapshots.withColumn("is_recent", F.row_number().over(newest_first) <= recent_snapshots)
-    unserved = (
-        lookup_join(bronze.select("id", *snapshot), snapshots, snapshot, ["id"])
-        .groupBy("id")
-        .agg(F.collect_set("ingest_date").alias("days"), F.bool_or("is_recent").alias("is_served"))
-        .where(~F.col("is_served"))
-    )
     gone = materialize(
         current.read()
-        .join(unserved, "id")
+        .join(_unserved_ids(bronze, recent_snapshots), "id")
         # A row merged in after its last archived day has come back since.
         .where(F.col("ingest_date") <= F.array_max("days"))
         .withColumns({"last_seen": F.col("ingest_date"), "days_seen": F.size("days").cast("bigint")})
     )
     delisted.append_unseen(gone, ["id", "last_seen"])
     current.delete(gone.select("country", "id"))
+
+
+def _unserved_ids(bronze: DataFrame, recent_snapshots: int) -> DataFrame:
+    """The ids that are in none of the recent snapshots of any feed, with the `days` on which they were seen."""
+    recent_days = F.slice(F.sort_array(F.collect_set("ingest_date"), asc=False), 1, recent_snapshots)
+    feeds = bronze.groupBy("feed_id").agg(F.array_min(recent_days).alias("recent_since"))
+    sightings = bronze.groupBy("id", "feed_id").agg(F.collect_set("ingest_date").alias("days"))
+    return (
+        lookup_join(sightings, feeds, ["feed_id"], ["id"])
+        .withColumn("day", F.explode("days"))
+        .groupBy("id")
+        .agg(F.collect_set("day").alias("days"), F.bool_or(F.col("day") >= F.col("recent_since")).alias("is_served"))
+        .where(~F.col("is_served"))
+    )

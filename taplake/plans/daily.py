@@ -1,10 +1,12 @@
 """The daily job: extract and land, validate and branch, build silver, publish gold."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from taplake.monitoring.task_monitor import TaskMonitor, new_execution
 from taplake.plans.gold import run_silver_to_gold
 from taplake.plans.ingestion import run_ingestion
@@ -22,6 +24,11 @@ from taplake.storage.workspace import discarding_steps
 log = logging.getLogger(__name__)
 
 
+def log_failed_runs(verdicts: DataFrame) -> None:
+    """The default reaction to runs that fail validation: a warning with their number."""
+    log.warning("%d runs failed validation and wait in the quarantine.", verdicts.count())
+
+
 @dataclass(frozen=True)
 class DailyJob:
     """One execution of the daily job, which can be stopped at any point and started again.
@@ -31,8 +38,10 @@ class DailyJob:
     timing record of success, and validation by its stored verdicts, so a start needs nothing but
     storage. A new label runs everything anew.
 
-    Each page is requested up to `attempts` times. Silver is built from the landed runs of `days`,
-    by default from all that the landing folder holds.
+    Each page is requested up to `attempts` times. Silver is rebuilt from the landed runs of `days`,
+    by default from all that the landing folder holds. With `append`, silver keeps its rows and
+    gains the new ones of those days, so that older files need not be read again. If any run fails
+    validation, `on_failure` receives the verdicts of those runs, for instance to alert someone.
     """
 
     source: PagedSource
@@ -41,6 +50,8 @@ class DailyJob:
     execution: str = field(default_factory=new_execution)
     days: Collection[date] | None = None
     attempts: int = 1
+    append: bool = False
+    on_failure: Callable[[DataFrame], None] = log_failed_runs
 
     @property
     def verdicts(self) -> Table:
@@ -65,7 +76,7 @@ class DailyJob:
                 log.warning("No run passed validation; see %s and %s.", self.verdicts.path, lake.quarantine.folder)
                 return False
             if SILVER_TASK not in finished:
-                run_bronze_to_silver(lake.landing.files_of(passed), lake.silver, monitor)
+                run_bronze_to_silver(lake.landing.files_of(passed), lake.silver, monitor, append=self.append)
             if GOLD_TASK not in finished:
                 run_silver_to_gold(lake.silver, lake.gold, monitor)
         return True
@@ -73,5 +84,9 @@ class DailyJob:
     def validate(self) -> None:
         """Check the landed files against the rules and the totals captured at extraction."""
         landing = self.lake.landing
-        runs = landing.landed_runs(self.days)
-        self.verdicts.overwrite(gate_runs(runs, landing.files_of, self.rules, self.lake.quarantine))
+        verdicts = gate_runs(landing.landed_runs(self.days), landing.files_of, self.rules, self.lake.quarantine)
+        failures = verdicts.where("verdict > 0")
+        # Storing the verdicts ends this step, so a stop can repeat the alert but never swallow it.
+        if not failures.isEmpty():
+            self.on_failure(failures)
+        self.verdicts.overwrite(verdicts)

@@ -12,7 +12,7 @@ from taplake.plans.daily import DailyJob
 from taplake.plans.incremental_gold import ListingCounts
 from taplake.plans.lakehouse import build_layers, new_lakehouse
 from taplake.quality.quarantine import files_in_table
-from taplake.quality.rules import load_rules
+from taplake.quality.rules import read_rules
 from taplake.schemas import GOLD_COLUMNS, SILVER_FIELDS
 from taplake.sources.dataset import read_bronze, read_landing_files, read_table, unpack_landing_files
 from taplake.sources.extraction import Extraction
@@ -59,7 +59,7 @@ def brewery_counts(spark: SparkSession, dataset: str) -> DataFrame:
 def daily_run(spark: SparkSession, dataset: str) -> DataFrame:
     """Run the whole daily job from the API to gold. The result is empty if no run passes validation."""
     lake = new_lakehouse(spark)
-    rules = load_rules(read_table(spark, dataset, "field_rules"))
+    rules = read_rules(spark, dataset)
     published = DailyJob(recorded_source(spark, dataset), lake, rules).run()
     return lake.gold.read() if published else spark.createDataFrame([], GOLD_COLUMNS)
 
@@ -123,7 +123,7 @@ def silver_upsert(spark: SparkSession, dataset: str) -> DataFrame:
     listings = current.validated_listings(
         read_table(spark, dataset, "landing_runs"),
         files_in_table(read_landing_files(spark, dataset)),
-        load_rules(read_table(spark, dataset, "field_rules")),
+        read_rules(spark, dataset),
     )
     actions = current.merge_listings(listings, table)
     return table.read().drop("record_id").join(actions, "id", "left").fillna({"action": "kept"})

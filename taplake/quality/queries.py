@@ -9,9 +9,11 @@ from taplake.plans.conform import silver_rows
 from taplake.plans.lakehouse import build_layers
 from taplake.quality import cleaning_audit, daily_checks, layers, sketches, source_drift, validation
 from taplake.quality.quarantine import Quarantine, accepted_records_table, files_in_table, gate_runs, split_records
-from taplake.quality.rules import load_rules
+from taplake.quality.remediation import readmit_records
+from taplake.quality.rules import read_rules
 from taplake.sources.dataset import read_bronze, read_landing_files, read_table
 from taplake.sources.json_files import parse_files
+from taplake.storage.table import Table
 from taplake.storage.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -19,14 +21,14 @@ log = logging.getLogger(__name__)
 
 def ingestion_validation(spark: SparkSession, dataset: str) -> DataFrame:
     """Each landed run's record count and rule breaches, and its verdict: 0 passes, 1 and 2 fail."""
-    rules = load_rules(read_table(spark, dataset, "field_rules"))
+    rules = read_rules(spark, dataset)
     checked = validation.check_files(read_landing_files(spark, dataset), rules)
     return validation.judge_runs(read_table(spark, dataset, "landing_runs"), checked)
 
 
 def validation_gate(spark: SparkSession, dataset: str) -> DataFrame:
     """Send each run on to silver or into quarantine, and count what went which way."""
-    rules = load_rules(read_table(spark, dataset, "field_rules"))
+    rules = read_rules(spark, dataset)
     runs, files_of = read_table(spark, dataset, "landing_runs"), files_in_table(read_landing_files(spark, dataset))
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
     verdicts = gate_runs(runs, files_of, rules, quarantine)
@@ -45,21 +47,24 @@ def validation_gate(spark: SparkSession, dataset: str) -> DataFrame:
 
 def record_quarantine(spark: SparkSession, dataset: str) -> DataFrame:
     """Split the landed records into an accepted and a quarantined table, and list where each went."""
-    folder = new_folder(spark, "records")
-    accepted = accepted_records_table(spark, f"{folder}/accepted")
-    quarantine = Quarantine(spark, f"{folder}/quarantine")
-    rules = load_rules(read_table(spark, dataset, "field_rules"))
-    split_records(read_landing_files(spark, dataset), rules, accepted, quarantine)
-
+    accepted, quarantine = _split_landed_records(spark, dataset)
     record = ["file_id", "record_index", "id"]
     kept = accepted.read().select(*record, F.lit("accepted").alias("destination"))
     held = quarantine.records.read().select(*record, F.lit("quarantine").alias("destination"), "broken_fields")
     return kept.unionByName(held, allowMissingColumns=True)
 
 
+def quarantine_repair(spark: SparkSession, dataset: str) -> DataFrame:
+    """Mend the quarantined records where that takes no guess, and list where each of them is afterwards."""
+    accepted, quarantine = _split_landed_records(spark, dataset)
+    outcomes = readmit_records(quarantine, accepted, read_rules(spark, dataset))
+    destination = F.when(F.col("unmended_fields").isNull(), "accepted").otherwise("quarantine").alias("destination")
+    return outcomes.select("file_id", "record_index", "broken_fields", "unmended_fields", destination)
+
+
 def violation_report(spark: SparkSession, dataset: str) -> DataFrame:
     """Every missing key, wrong JSON type and malformed file, by file, record and key."""
-    rules = load_rules(read_table(spark, dataset, "field_rules"))
+    rules = read_rules(spark, dataset)
     files = read_landing_files(spark, dataset).select("file_id", "content")
     return validation.list_violations(validation.check_files(files, rules))
 
@@ -156,3 +161,11 @@ def approx_listing_reach(spark: SparkSession, dataset: str) -> DataFrame:
 def approx_heavy_cities(spark: SparkSession, dataset: str) -> DataFrame:
     """The places with about a hundredth of all raw records or more, found in bounded memory."""
     return sketches.heavy_places(read_bronze(spark, dataset))
+
+
+def _split_landed_records(spark: SparkSession, dataset: str) -> tuple[Table, Quarantine]:
+    folder = new_folder(spark, "records")
+    accepted = accepted_records_table(spark, f"{folder}/accepted")
+    quarantine = Quarantine(spark, f"{folder}/quarantine")
+    split_records(read_landing_files(spark, dataset), read_rules(spark, dataset), accepted, quarantine)
+    return accepted, quarantine

@@ -4,12 +4,13 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from taplake.functions.json_values import type_code, type_codes
 from taplake.schemas import SOURCE_FIELDS
+from taplake.sources.dataset import read_table
 
 # The source fields that may be JSON null.
 _OPTIONAL_FIELDS = ("address_1", "address_2", "address_3", "longitude", "latitude", "phone", "website_url", "street")
@@ -44,6 +45,11 @@ def load_rules(rule_table: DataFrame) -> list[FieldRule]:
     return [FieldRule(*row) for row in rows]
 
 
+def read_rules(spark: SparkSession, dataset: str) -> list[FieldRule]:
+    """The rules in the table `field_rules` of a dataset."""
+    return load_rules(read_table(spark, dataset, "field_rules"))
+
+
 def ruled_record(rules: Sequence[FieldRule], *more_fields: str) -> StructType:
     """The type to parse a record as for `breaches`. VARIANT keeps JSON types, and null apart from absent."""
     names = dict.fromkeys([*(rule.field_name for rule in rules), *more_fields])

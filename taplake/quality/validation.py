@@ -5,13 +5,13 @@ A file is parsed and checked within its own row, so only counts and breaches are
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.functions.json_values import json_type
 from taplake.operators.joins import lookup_join
 from taplake.quality.rules import FieldRule, breaches, ruled_record
-from taplake.sources.json_files import file_status, parse_files
+from taplake.sources.json_files import file_status, parse_files, read_folder
 from taplake.storage.workspace import materialize
 
 VIOLATION_COLUMNS = "record_index int, field_name string, issue string, expected string, actual string"
@@ -83,6 +83,15 @@ def judge_runs(runs: DataFrame, checked_files: DataFrame) -> DataFrame:
     )
 
 
+def validate_folder(
+    spark: SparkSession, folder: str, expected_total: int, rules: Sequence[FieldRule]
+) -> tuple[DataFrame, DataFrame]:
+    """Judge all files below a folder as one run, whoever wrote them. Gives the verdict and the violations by `path`."""
+    run = spark.range(1).select(F.col("id").alias("run_id"), F.lit(expected_total).cast("long").alias("expected_total"))
+    checked = materialize(check_files(read_folder(spark, folder), rules))
+    return judge_runs(run, checked.withColumn("run_id", F.lit(0))).drop("run_id"), list_violations(checked)
+
+
 def passing_runs(runs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Those of `runs` that may go on to silver."""
     return runs.join(verdicts.where(F.col("verdict") == 0), "run_id", "left_semi")

@@ -17,7 +17,7 @@ from taplake.session import session_with
 from taplake.storage.workspace import materialize
 
 # A record with its keys as written and the JSON type of each value preserved.
-_UNTYPED_RECORD = MapType(StringType(), VariantType())
+UNTYPED_RECORD = MapType(StringType(), VariantType())
 
 # A record of which nothing is kept, which is the cheapest way to count records.
 _SKIPPED_RECORD = StructType()
@@ -46,6 +46,11 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _as_text(reader.load(folder, recursiveFileLookup=True))
 
 
+def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the `.json` files below `folder`, with a column for every key that any of them has."""
+    return spark.read.json(folder, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+
+
 def parse_files(files: DataFrame, record_type: DataType = _SKIPPED_RECORD) -> DataFrame:
     """Add whether each file is `readable`, its `parsed` records and their number, `records`.
 
@@ -89,7 +94,7 @@ def untyped_records(files: DataFrame, with_text: bool = False) -> DataFrame:
 
     With `with_text`, `record_json` holds the record as compact JSON text too.
     """
-    views = [object_array("content", _UNTYPED_RECORD).alias("fields")]
+    views = [object_array("content", UNTYPED_RECORD).alias("fields")]
     if with_text:
         views.append(F.from_json("content", "array<string>").alias("record_json"))
     return _one_row_per_record(files, F.arrays_zip(*views))

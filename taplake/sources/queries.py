@@ -25,9 +25,13 @@ def response_guard(spark: SparkSession, dataset: str) -> DataFrame:
 
 def paged_source_records(spark: SparkSession, dataset: str) -> DataFrame:
     """The records of all successful runs, straight from the API, with page and index."""
-    extraction = Extraction(recorded_source(spark, dataset), new_folder(spark, "extraction"))
-    extraction.fetch_lacking_pages()
-    return extraction.records()
+    return _extracted(spark, dataset).records()
+
+
+def extraction_failures(spark: SparkSession, dataset: str) -> DataFrame:
+    """The runs that can land nothing, each with its feed, day, problem and the pages that it did get."""
+    failed = _extracted(spark, dataset).runs().where(F.col("problem").isNotNull())
+    return failed.select("run_id", "feed_id", "ingest_date", "problem", "pages", "pages_stored")
 
 
 def extraction_resume(spark: SparkSession, dataset: str, starts: int = 3) -> DataFrame:
@@ -64,3 +68,9 @@ def landing_raw_records(spark: SparkSession, dataset: str) -> DataFrame:
 def landing_inferred_schema(spark: SparkSession, dataset: str) -> DataFrame:
     """The keys that the landed `.json` files really have, with their types and how often they are filled."""
     return json_files.infer_columns(json_files.named_json(read_landing_files(spark, dataset)))
+
+
+def _extracted(spark: SparkSession, dataset: str) -> Extraction:
+    extraction = Extraction(recorded_source(spark, dataset), new_folder(spark, "extraction"))
+    extraction.fetch_lacking_pages()
+    return extraction

@@ -9,10 +9,10 @@ import re
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from taplake.storage.paths import StoragePath
 
@@ -26,16 +26,16 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     """
     uri = StoragePath(files.sparkSession, folder).uri()
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_folder(uri)
         for batch in batches:
-            for relative_path, content in zip(batch["relative_path"], batch["content"]):
-                _write_file(file_system, f"{root}/{relative_path}", content.encode())
-            yield batch[["relative_path"]]
+            for relative_path, content in zip(batch["relative_path"].to_pylist(), batch["content"]):
+                _write_file(file_system, f"{root}/{relative_path}", content.as_buffer())
+            yield batch.select(["relative_path"])
 
     file_system, root = _open_folder(uri)
     file_system.create_dir(root)
-    written = files.select("relative_path", "content").mapInPandas(write, "relative_path string")
+    written = files.select("relative_path", "content").mapInArrow(write, "relative_path string")
     written.write.format("noop").mode("append").save()
 
 
@@ -43,15 +43,16 @@ def read_named_files(files: DataFrame, folder: str) -> DataFrame:
     """Add the `content` of the file at each row's `relative_path` in `folder`; null if it is missing."""
     uri = StoragePath(files.sparkSession, folder).uri()
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_folder(uri)
         for batch in batches:
             for start in range(0, len(batch), _FILES_IN_MEMORY):
-                chunk = batch.iloc[start : start + _FILES_IN_MEMORY]
-                contents = [_read_file(file_system, f"{root}/{path}") for path in chunk["relative_path"]]
-                yield chunk.assign(content=contents)
+                chunk = batch.slice(start, _FILES_IN_MEMORY)
+                contents = [_read_file(file_system, f"{root}/{path}") for path in chunk["relative_path"].to_pylist()]
+                yield chunk.append_column("content", pa.array(contents, pa.binary()))
 
-    return files.mapInPandas(read, StructType([*files.schema, StructField("content", StringType())]))
+    with_bytes = files.mapInArrow(read, StructType([*files.schema, StructField("content", BinaryType())]))
+    return with_bytes.withColumn("content", with_bytes["content"].cast("string"))
 
 
 def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -59,7 +60,7 @@ def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def _write_file(file_system: pyarrow.fs.FileSystem, path: str, data: bytes) -> None:
+def _write_file(file_system: pyarrow.fs.FileSystem, path: str, data: pa.Buffer) -> None:
     # Object stores publish an upload atomically; elsewhere a hidden draft is renamed into place.
     draft = path
     if file_system.type_name in ("local", "hdfs"):
@@ -71,9 +72,9 @@ def _write_file(file_system: pyarrow.fs.FileSystem, path: str, data: bytes) -> N
         file_system.move(draft, path)
 
 
-def _read_file(file_system: pyarrow.fs.FileSystem, path: str) -> str | None:
+def _read_file(file_system: pyarrow.fs.FileSystem, path: str) -> bytes | None:
     try:
         with file_system.open_input_stream(path, compression=None) as stream:
-            return stream.read().decode(errors="replace")
+            return stream.read()
     except FileNotFoundError:
         return None

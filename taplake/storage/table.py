@@ -14,7 +14,7 @@ from taplake.operators.joins import null_safe_join
 from taplake.storage.paths import StoragePath
 from taplake.storage.workspace import discarding_steps, materialize
 
-# A task of a rewrite fills about this many files, so few files are left partly filled.
+# A task of a packed rewrite fills about this many files, so few files are left partly filled.
 _FILES_PER_TASK = 4
 
 # Spark's partition overwrite modes.
@@ -111,7 +111,7 @@ class Table:
             self.append(rows)
             return
         with discarding_steps(self.spark):
-            rows = materialize(self._declared_columns(rows), self.spark)
+            rows = self._declared_columns(materialize(rows, self.spark))
             stored = self.read_partitions(self.partition_sizes(rows)) if self.partition_by in key else self.read()
             # Probing the table with the batch spares a shuffle of the table when the batch is small.
             known = null_safe_join(stored.select(*key), rows.select(*key), key, "left_semi")
@@ -123,18 +123,18 @@ class Table:
             self.append(rows)
             return
         with discarding_steps(self.spark):
-            rows = materialize(self._declared_columns(rows), self.spark)
+            rows = self._declared_columns(materialize(rows, self.spark))
             self._exchange(rows.select(*key), rows)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that equal a row of `keys` in all of its columns."""
         self._exchange(keys, self._no_rows())
 
-    def rewrite(self, rows: DataFrame, partitions: Collection | None = None) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection | None = None, packed: bool = False) -> None:
         """Replace the given partitions, by default all, with rows that may be computed from the table.
 
         The rows are staged first. A failure before staging is complete leaves the table as it was;
-        after that, the next use of the table finishes the rewrite. A partition within
+        after that, the next use of the table finishes the rewrite. If `packed`, a partition within
         `rows_per_file` ends up as one file, and a larger one as nearly full files.
         """
         self._declared_columns(rows).write.format(self.file_format).mode("overwrite").save(self._staging)
@@ -142,6 +142,7 @@ class Table:
         change = {
             "mode": _WHOLE_TABLE if partitions is None else _WRITTEN_PARTITIONS,
             "emptied": [value for value in partitions or () if value not in sizes],
+            "packed": packed,
         }
         self._pending.write_text(json.dumps(change, default=str))
         self._publish_staged(sizes, **change)
@@ -182,15 +183,9 @@ class Table:
         if change := self._pending.read_text():
             self._publish_staged(self._staged_sizes(), **json.loads(change))
 
-    def _publish_staged(self, sizes: dict, mode: str, emptied: Sequence) -> None:
-        """Copy the staged rows in: a small partition by one task, a large one salted over many."""
+    def _publish_staged(self, sizes: dict, mode: str, emptied: Sequence, packed: bool) -> None:
         rows = self._scan(self._staging)
-        if self.partition_by:
-            partition, task_rows = F.col(self.partition_by), self.rows_per_file * _FILES_PER_TASK
-            large = {value: math.ceil(size / task_rows) for value, size in sizes.items() if size > task_rows}
-            tasks = F.coalesce(*(F.when(partition.eqNullSafe(value), large[value]) for value in large), F.lit(1))
-            rows = rows.repartition(partition, F.pmod(F.xxhash64(*rows.columns), tasks))
-        self._replace(rows, mode)
+        self._replace(self._packed(rows, sizes) if packed else self._balanced(rows), mode)
         for value in emptied:
             self._empty_partition(value)
         self._pending.write_text("")
@@ -212,6 +207,13 @@ class Table:
         rows = self._declared_columns(rows)
         return rows.hint("rebalance", self.partition_by) if self.partition_by and self.rebalance else rows
 
+    def _packed(self, rows: DataFrame, sizes: dict) -> DataFrame:
+        """Give a small partition to one task, and salt a large one over as many as it keeps busy."""
+        partition, task_rows = F.col(self.partition_by), self.rows_per_file * _FILES_PER_TASK
+        large = {value: math.ceil(size / task_rows) for value, size in sizes.items() if size > task_rows}
+        tasks = F.coalesce(*(F.when(partition.eqNullSafe(value), large[value]) for value in large), F.lit(1))
+        return rows.repartition(partition, F.pmod(F.xxhash64(*rows.columns), tasks))
+
     def _replace(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
         if not self._success.exists():

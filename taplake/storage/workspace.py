@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The intermediate tables of the innermost `discarding_steps` block, if there is one.
 _steps: ContextVar[list[str]] = ContextVar("steps")
 
+# The scans that `materialize` has returned.
+_step_scans: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, or else the context's checkpoint folder.
@@ -41,13 +45,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     This cuts the lineage, survives the loss of executors and shows the optimizer the true size
     of the rows, so that it broadcasts them only if they are small. The scan belongs to `spark`,
-    by default the session of `rows`.
+    by default the session of `rows`. Rows that are such a scan already are not copied again.
     """
+    if rows in _step_scans:
+        return rows
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.mode("errorifexists").parquet(path)
     _steps.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scan = spark.read.schema(rows.schema).parquet(path)
+    _step_scans.add(scan)
+    return scan
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taplake.plans.silver import silver_table
-from taplake.quality.rules import load_rules
+from taplake.quality.rules import read_rules
 from taplake.schemas import SILVER_FIELDS
 from taplake.sources.dataset import read_table, unpack_landing_files
 from taplake.sources.json_files import watch_folder
@@ -45,7 +45,7 @@ def stream_violation_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     """Hourly counts of the violations in a stream of landed files."""
     watch = ViolationAlerts(spark, new_folder(spark, "alerts"))
     files = replay_table(spark, dataset, "landing_files")
-    watch.start(files, load_rules(read_table(spark, dataset, "field_rules"))).awaitTermination()
+    watch.start(files, read_rules(spark, dataset)).awaitTermination()
     return watch.alerts.read_or_empty().drop("landed_on")
 
 

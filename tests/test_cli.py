@@ -19,13 +19,18 @@ def test_single_steps_work_on_any_folder_of_json_files(spark, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "first.json").write_text(array_of(record("a")))
     assert main(["silver", str(tmp_path), "--format", "orc"], spark) == 0
-    (tmp_path / "landing" / "second.json").write_text(array_of(record("a"), record("b")))
+    (tmp_path / "landing" / "second.json").write_text(array_of(record("a"), record("b", **{"new.key": 1})))
     for command in ("watch", "compact", "gold", "inspect"):
         assert main([command, str(tmp_path), "--format", "orc"], spark) == 0
     assert tuples(spark.read.orc(str(tmp_path / "gold")), "city", "breweries_count") == [("sampleton", 2)]
     output = capsys.readouterr().out
     assert "Compacted countries: ['examplia']" in output and "total_breweries" in output
 
+    assert main(["inspect", str(tmp_path), "--format", "orc", "--infer"], spark) == 0
+    assert "new.key: long" in capsys.readouterr().out
+    assert main(["check-folder", str(tmp_path / "landing"), "3"], spark) == 0
+    assert main(["check-folder", str(tmp_path / "landing"), "2"], spark) == VALIDATION_FAILED
+
 
 def test_backfill_and_query_store_their_results(spark, awkward, tmp_path):
     history, result = tmp_path / "history", str(tmp_path / "result")

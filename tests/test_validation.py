@@ -5,8 +5,9 @@ import json
 import pytest
 
 from taplake.quality.quarantine import accepted_records_table, files_in_table, gate_runs, split_records
+from taplake.quality.remediation import readmit_records
 from taplake.quality.rules import DEFAULT_RULES, FieldRule, load_rules
-from taplake.quality.validation import check_files, list_violations
+from taplake.quality.validation import check_files, list_violations, validate_folder
 from taplake.schemas import SOURCE_FIELDS
 from taplake.sources.dataset import read_table
 from taplake.sources.json_files import read_folder, typed_records
@@ -72,3 +73,35 @@ def test_splitting_records_keeps_everything_exactly_once(spark, lake, files, tmp
     (held,) = lake.quarantine.records.read().collect()
     assert (held.broken_fields, json.loads(held.record_json)) == ("city,name", record("d", name=None, city=5))
     assert tuples(lake.quarantine.files.read(), "content") == [(CONTENTS[3],)]
+
+
+def test_remediation_readmits_only_what_takes_no_guess(spark, lake, tmp_path):
+    def without(key, fields):
+        return {name: value for name, value in fields.items() if name != key}
+
+    content = array_of(
+        record("number", latitude=40.25),
+        without("phone", record("optional")),
+        without("postal_code", record("renamed", zip="777", state=None)),
+        without("name", record("nameless", latitude=1, phone=["5"])),
+    )
+    files = table_frame(spark, "landing_files", [dict(file_id=1, run_id=1, ingest_date=day(1), content=content)])
+    accepted = accepted_records_table(spark, str(tmp_path / "accepted"))
+    split_records(files, DEFAULT_RULES, accepted, lake.quarantine)
+    for _ in range(2):
+        outcomes = readmit_records(lake.quarantine, accepted, DEFAULT_RULES)
+    mended = [record("number", latitude="40.25"), record("optional"), record("renamed", postal_code="777")]
+    assert tuples(accepted.read(), *SOURCE_FIELDS) == [tuple(fields.values()) for fields in mended]
+    assert tuples(outcomes, "id", "unmended_fields") == [("nameless", "name,phone")]
+    assert tuples(lake.quarantine.records.read(), "id") == [("nameless",)]
+
+
+def test_a_folder_is_judged_as_one_run_stray_files_included(spark, tmp_path):
+    (tmp_path / "PART_1.json").write_text(CONTENTS[0])
+    assert tuples(validate_folder(spark, str(tmp_path), 1, DEFAULT_RULES)[0], "files", "verdict") == [(1, 0)]
+
+    (tmp_path / "PART_1.json.bak").write_text(CONTENTS[2])
+    verdict, violations = validate_folder(spark, str(tmp_path), 1, DEFAULT_RULES)
+    assert tuples(verdict, "files", "records", "verdict") == [(2, 3, 2)]
+    stray = f"file:{tmp_path}/PART_1.json.bak"
+    assert tuples(violations, "path", "record_index", "field_name") == [(stray, 1, "city"), (stray, 1, "name")]
