@@ -8,14 +8,18 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from taplake.catalog import all_queries
-from taplake.monitoring.task_monitor import TaskMonitor, new_execution
+from taplake.functions.times import load_time
+from taplake.monitoring.durations import daily_durations
+from taplake.monitoring.task_monitor import SUCCESS, TaskMonitor, new_execution
+from taplake.plans.archive import archive_files, archive_table
 from taplake.plans.daily import DailyJob
 from taplake.plans.gold import backfill_gold_history, gold_history_table, run_silver_to_gold
 from taplake.plans.ingestion import run_ingestion
 from taplake.plans.lakehouse import Lakehouse
 from taplake.plans.silver import compact, run_bronze_to_silver
 from taplake.quality.layers import layer_views, preview_layers, profile_layers
-from taplake.quality.quarantine import gate_runs
+from taplake.quality.quarantine import accepted_records_table, gate_runs, split_records
+from taplake.quality.remediation import readmit_records
 from taplake.quality.rules import DEFAULT_RULES, FieldRule, load_rules
 from taplake.quality.validation import size_histogram, validate_folder
 from taplake.reports.gold_views import largest_groups
@@ -31,7 +35,6 @@ from taplake.streaming.layers import start_silver_stream
 VALIDATION_FAILED = 3
 
 _FEED_COLUMNS = "feed_id long, url string"
-_RULES_HELP = "Parquet table of field rules, in place of the built-in ones"
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -78,6 +81,22 @@ def _check_folder(spark: SparkSession, options: argparse.Namespace) -> int:
     return VALIDATION_FAILED if verdict.first().verdict else 0
 
 
+def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the valid and the mendable records of quarantined runs into a table of their own."""
+    quarantine, rules = _lake(spark, options).quarantine, _rules(spark, options)
+    files = quarantine.files.read_partitions(options.day) if options.day else quarantine.files.read()
+    salvaged = accepted_records_table(spark, options.output)
+    split_records(files, rules, salvaged, quarantine)
+    readmit_records(quarantine, salvaged, rules).groupBy("unmended_fields").count().show(truncate=False)
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store landed days in the bronze archive of a dataset, on which most ready-made queries run."""
+    landing = _lake(spark, options).landing
+    files = landing.files_of(landing.landed_runs(options.day)).withColumn("loaded_at", load_time())
+    archive_files(files, archive_table(spark, options.dataset))
+
+
 def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild silver from every file in the landing folder, validated or not."""
     lake = _lake(spark, options)
@@ -114,6 +133,13 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
     largest_groups(lake.gold.read()).show()
 
 
+def _timings(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show how long the tasks took on the most recent days."""
+    records = _lake(spark, options).metrics.read()
+    durations = daily_durations(records.where(records.status == SUCCESS)).drop("feeds")
+    durations.orderBy(durations.start_date.desc(), "task_name").show(truncate=False)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count gold for each archived day of a range, replacing only those days."""
     history = gold_history_table(spark, options.history)
@@ -129,6 +155,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _list_queries(_spark: SparkSession, _options: argparse.Namespace) -> None:
+    """List the ready-made queries with what they return."""
+    for name, query in sorted(all_queries().items()):
+        print(f"{name}: {query.__doc__}")
+
+
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     return Lakehouse.at(
         spark, options.root, options.landing, options.silver, options.gold, options.database, options.format
@@ -172,9 +204,14 @@ def _source_options() -> argparse.ArgumentParser:
     return parser
 
 
-def _validation_options() -> argparse.ArgumentParser:
+def _rule_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--rules", help="Parquet table of field rules, in place of the built-in ones")
+    return parser
+
+
+def _day_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
-    parser.add_argument("--rules", help=_RULES_HELP)
     parser.add_argument("--day", type=date.fromisoformat, action="append", help="take only these landed days")
     return parser
 
@@ -189,21 +226,24 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    lake, source, validation = _lake_options(), _source_options(), _validation_options()
-    daily = add("daily", _daily, lake, source, validation)
+    lake, source, rules, days = _lake_options(), _source_options(), _rule_options(), _day_options()
+    daily = add("daily", _daily, lake, source, rules, days)
     daily.add_argument("--append", action="store_true", help="add new rows to silver instead of rebuilding it")
     add("ingest", _ingest, lake, source)
-    add("validate", _validate, lake, validation)
+    add("validate", _validate, lake, rules, days)
+    add("salvage", _salvage, lake, rules, days).add_argument("output", help="location of the salvaged records")
+    add("archive", _archive, lake, days).add_argument("dataset", help="folder that holds the archive")
     add("silver", _silver, lake)
     add("gold", _gold, lake)
     add("watch", _watch, lake).add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     add("compact", _compact, lake)
     add("inspect", _inspect, lake).add_argument("--infer", action="store_true", help="infer the columns of bronze")
+    add("timings", _timings, lake)
+    add("queries", _list_queries)
 
-    check = add("check-folder", _check_folder)
+    check = add("check-folder", _check_folder, rules)
     check.add_argument("folder", help="folder of JSON array files")
     check.add_argument("expected_total", type=int, help="number of records that the source declared")
-    check.add_argument("--rules", help=_RULES_HELP)
 
     backfill = add("backfill", _backfill)
     backfill.add_argument("archive", help="Parquet table of bronze records")

@@ -1,12 +1,15 @@
-"""Combining the bronze archive with newly landed records, whose keys may go beyond its columns."""
+"""The bronze archive: adding landed files to it, and widening it by keys that go beyond its columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from taplake.functions.json_values import object_array
+from taplake.operators.ordering import running_totals
 from taplake.operators.rows import stack
 from taplake.schemas import SOURCE_FIELDS
+from taplake.sources.dataset import TABLE_SCHEMAS, table_path
+from taplake.sources.json_files import typed_records
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
 
@@ -16,6 +19,28 @@ OTHER_KEYS = "other_keys"
 # Spark compares column names without regard to case, so only lower-case keys can safely be columns.
 _COLUMN_NAME = r"^[a-z][a-z0-9_]*\z"
 
+# Each day has this many record ids, and each of its files takes as many of them as it has bytes.
+_IDS_PER_DAY = 10**14
+
+
+def archive_table(spark: SparkSession, dataset: str) -> Table:
+    """The table `bronze_records` of a dataset, partitioned by day."""
+    name = "bronze_records"
+    return Table(spark, table_path(dataset, name), TABLE_SCHEMAS[name], "ingest_date", rebalance=False)
+
+
+def archive_files(files: DataFrame, archive: Table) -> None:
+    """Make the records of `files` the archive's snapshots of their days, neither validated nor cleaned.
+
+    Files have `file_id`, `run_id`, `feed_id`, `ingest_date`, `loaded_at` and `content`. Record ids
+    rise with the day, the run, the file and the place in it, and a rerun gives the same ones.
+    """
+    size = F.octet_length("content")
+    placed = running_totals(files, ["ingest_date"], ["run_id", "file_id"], {"end": size})
+    first_id = F.unix_date("ingest_date") * _IDS_PER_DAY + F.col("end") - size
+    records = typed_records(placed.withColumn("first_id", first_id))
+    archive.replace_partitions(records.withColumn("record_id", F.col("first_id") + F.col("record_index")))
+
 
 def combine_by_name(bronze: DataFrame, files: DataFrame, path: str, most_new_columns: int = 500) -> Table:
     """Write the archive and the records of the readable files as one table of text columns, and return it.

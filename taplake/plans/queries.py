@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.json_values import element_ids
 from taplake.monitoring.task_monitor import TaskMonitor
-from taplake.operators.joins import null_safe_join
+from taplake.operators.joins import lookup_join, null_safe_join
 from taplake.plans import archive, current, gold, history, ingestion, silver
 from taplake.plans.conform import silver_lineage, silver_rows
 from taplake.plans.daily import DailyJob
@@ -18,6 +18,7 @@ from taplake.sources.dataset import read_bronze, read_landing_files, read_table,
 from taplake.sources.extraction import Extraction
 from taplake.sources.fetchers import recorded_source
 from taplake.sources.json_files import named_json, read_folder
+from taplake.sources.landing import FEED_DAY, FILES_PER_TASK
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize, new_folder
 
@@ -64,6 +65,16 @@ def daily_run(spark: SparkSession, dataset: str) -> DataFrame:
     return lake.gold.read() if published else spark.createDataFrame([], GOLD_COLUMNS)
 
 
+def landing_to_archive(spark: SparkSession, dataset: str) -> DataFrame:
+    """Store the landed files as daily snapshots in a bronze archive, and count each snapshot's records and ids."""
+    feeds = read_table(spark, dataset, "landing_runs").select("run_id", "feed_id")
+    files = read_table(spark, dataset, "landing_files").withColumnRenamed("landed_at", "loaded_at")
+    table = archive.archive_table(spark, new_folder(spark, "archive"))
+    archive.archive_files(lookup_join(files, feeds, ["run_id"], ["file_id"], rows_per_task=FILES_PER_TASK), table)
+    counts = F.count_distinct("record_id").alias("records"), F.count_distinct("id").alias("listings")
+    return table.read().groupBy(*FEED_DAY).agg(*counts)
+
+
 def bronze_union_by_name(spark: SparkSession, dataset: str) -> DataFrame:
     """Store the archive and the landed records as one widened table, and report how its columns are filled."""
     files = named_json(read_landing_files(spark, dataset))

@@ -1,20 +1,47 @@
 """The command line, driven as an operator would."""
 
+import pytest
+
 from taplake.cli import VALIDATION_FAILED, main
+from taplake.schedule import DAILY_TASKS
 from taplake.schemas import GOLD_KEYS
+from taplake.sources.dataset import read_bronze
 from taplake.sql_specs import spec
 from tests.support import array_of, assert_same_rows, record, run_sql, tuples
 
 
-def test_the_daily_command_publishes_gold_at_the_given_location(spark, awkward, tmp_path):
-    root, gold = str(tmp_path / "lake"), str(tmp_path / "published")
-    assert main(["daily", root, "--recorded", awkward, "--gold", gold, "--database", "cli_test"], spark) == 0
-    counts = spark.read.parquet(gold).select(*GOLD_KEYS, "breweries_count").collect()
+@pytest.fixture(scope="module")
+def root(spark, awkward, tmp_path_factory) -> str:
+    """A lakehouse after one daily run, with its gold table beside it."""
+    root = str(tmp_path_factory.mktemp("cli") / "lake")
+    assert main(["daily", root, "--recorded", awkward, "--gold", f"{root}-gold", "--database", "cli_test"], spark) == 0
+    return root
+
+
+def test_the_daily_command_publishes_gold_at_the_given_location(spark, awkward, root):
+    counts = spark.read.parquet(f"{root}-gold").select(*GOLD_KEYS, "breweries_count").collect()
     assert_same_rows(counts, run_sql(awkward, spec("daily_gold"))[1])
     assert spark.table("cli_test.brewery_type_location").count() == len(counts)
     assert main(["validate", root], spark) == VALIDATION_FAILED
 
 
+def test_timings_show_the_three_tasks(spark, root, capsys):
+    main(["timings", root], spark)
+    output = capsys.readouterr().out
+    assert all(task in output for task in DAILY_TASKS)
+
+
+def test_the_archive_of_a_lakehouse_is_a_dataset_for_the_queries(spark, root, tmp_path):
+    main(["archive", root, str(tmp_path)], spark)
+    snapshot = tuples(read_bronze(spark, str(tmp_path)).where("feed_id = 1"), "record_id", "id")
+    assert sorted(dict(snapshot).values()) == sorted(f"p{number}" for number in range(1001))
+
+
+def test_salvage_recovers_the_records_of_a_run_with_a_wrong_total(spark, root, tmp_path):
+    main(["salvage", root, f"{tmp_path}/salvaged"], spark)
+    assert spark.read.parquet(f"{tmp_path}/salvaged").where("run_id = 0").count() == 12 * 97
+
+
 def test_single_steps_work_on_any_folder_of_json_files(spark, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "first.json").write_text(array_of(record("a")))
