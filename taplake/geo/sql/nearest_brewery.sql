@@ -4,7 +4,8 @@ WITH distances AS (
     SELECT a.id, b.id AS nearest_id,
            floor(0.5 + 1000 * 2 * 6371 * asin(least(1, sqrt(
                sin(radians(a.latitude - b.latitude) / 2) ** 2
-               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2)))
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * sin(radians(a.longitude - b.longitude) / 2) ** 2)))
            )::BIGINT AS distance_m
     FROM located_listings a JOIN located_listings b ON b.latitude BETWEEN a.latitude - 0.5 AND a.latitude + 0.5
     WHERE a.id <> b.id

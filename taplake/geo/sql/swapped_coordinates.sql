@@ -19,7 +19,8 @@ WITH points AS (
                + cos(radians(north)) * cos(radians(mid_north)) * sin(radians(east - mid_east) / 2) ** 2))) AS given_km,
            2 * 6371 * asin(least(1, sqrt(
                sin(radians(east - mid_north) / 2) ** 2
-               + cos(radians(east)) * cos(radians(mid_north)) * sin(radians(north - mid_east) / 2) ** 2))) AS distance_km
+               + cos(radians(east)) * cos(radians(mid_north)) * sin(radians(north - mid_east) / 2) ** 2)))
+               AS distance_km
     FROM points JOIN centres USING (country, state)
 )
 SELECT id, country, state, east AS latitude, north AS longitude, distance_km

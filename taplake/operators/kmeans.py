@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from taplake.functions.sphere import AXES, arc_metres, grid_cell, position, squared_chord
+from taplake.functions.sphere import AXES, arc_metres, grid_cell, position
 from taplake.operators.rows import with_costly_column
 from taplake.storage.workspace import materialize
 

@@ -37,7 +37,7 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> Da
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_folder` as a stream that delivers each file once, however old it is when it arrives."""
+    """`read_folder` as a stream. Each path comes once, however old the file is, and not again if it is replaced."""
     # By default Spark would look up each file of a batch in a task of its own.
     session = session_with(spark, {_LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism})
     reader = session.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).option("maxFileAge", "36500d")

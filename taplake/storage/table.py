@@ -2,8 +2,9 @@
 
 import json
 import math
+import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -28,6 +29,16 @@ class TableNotReadyError(FileNotFoundError):
     """The table does not exist, or its last overwrite did not finish."""
 
 
+@dataclass(frozen=True)
+class _Rewrite:
+    """All that it takes to publish staged rows, so that another process can finish a rewrite."""
+
+    staged_at: str
+    mode: str
+    emptied_partitions: list
+    packed: bool
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder with a declared schema, given as a type or as DDL text, and at most one partition column.
@@ -137,15 +148,16 @@ class Table:
         after that, the next use of the table finishes the rewrite. If `packed`, a partition within
         `rows_per_file` ends up as one file, and a larger one as nearly full files.
         """
-        self._declared_columns(rows).write.format(self.file_format).mode("overwrite").save(self._staging)
-        sizes = self._staged_sizes()
-        change = {
-            "mode": _WHOLE_TABLE if partitions is None else _WRITTEN_PARTITIONS,
-            "emptied": [value for value in partitions or () if value not in sizes],
-            "packed": packed,
-        }
-        self._pending.write_text(json.dumps(change, default=str))
-        self._publish_staged(sizes, **change)
+        staged_at = f"{self._staging}/{uuid.uuid4().hex}"
+        self._declared_columns(rows).write.format(self.file_format).mode("errorifexists").save(staged_at)
+        if partitions is None:
+            change = _Rewrite(staged_at, _WHOLE_TABLE, [], packed)
+        else:
+            emptied = set(partitions) - self.partition_sizes(self._scan(staged_at)).keys()
+            change = _Rewrite(staged_at, _WRITTEN_PARTITIONS, list(emptied), packed)
+        self._pending.write_text(json.dumps(asdict(change), default=str))
+        self._publish(change)
+        StoragePath(self.spark, staged_at).remove()
 
     @property
     def _staging(self) -> str:
@@ -153,7 +165,7 @@ class Table:
 
     @cached_property
     def _pending(self) -> StoragePath:
-        """Describes the change while staged rows wait to be published, and is empty afterwards."""
+        """Holds the `_Rewrite` while its rows wait to be published, and is empty afterwards."""
         return StoragePath(self.spark, f"{self._staging}/_PENDING")
 
     @cached_property
@@ -167,26 +179,24 @@ class Table:
 
     def _exchange(self, old_keys: DataFrame, new_rows: DataFrame) -> None:
         """Rewrite just the partitions that lose a row with one of `old_keys` or gain one of `new_rows`."""
-        if old_keys.isEmpty():
-            return
         key, stored, touched = old_keys.columns, self.read(), None
         if self.partition_by:
             losing = old_keys if self.partition_by in key else null_safe_join(stored, old_keys, key, "left_semi")
             touched = self.partition_sizes(losing.select(self.partition_by).union(new_rows.select(self.partition_by)))
-            stored = stored.where(self._in_partitions(touched))
-        self.rewrite(null_safe_join(stored, old_keys, key, "left_anti").unionByName(new_rows), touched)
-
-    def _staged_sizes(self) -> dict:
-        return self.partition_sizes(self._scan(self._staging)) if self.partition_by else {}
+            stored, has_changes = stored.where(self._in_partitions(touched)), bool(touched)
+        else:
+            has_changes = not old_keys.isEmpty()
+        if has_changes:
+            self.rewrite(null_safe_join(stored, old_keys, key, "left_anti").unionByName(new_rows), touched)
 
     def _finish_pending_rewrite(self) -> None:
-        if change := self._pending.read_text():
-            self._publish_staged(self._staged_sizes(), **json.loads(change))
+        if pending := self._pending.read_text():
+            self._publish(_Rewrite(**json.loads(pending)))
 
-    def _publish_staged(self, sizes: dict, mode: str, emptied: Sequence, packed: bool) -> None:
-        rows = self._scan(self._staging)
-        self._replace(self._packed(rows, sizes) if packed else self._balanced(rows), mode)
-        for value in emptied:
+    def _publish(self, change: _Rewrite) -> None:
+        rows = self._scan(change.staged_at)
+        self._replace(self._packed(rows) if change.packed else self._balanced(rows), change.mode)
+        for value in change.emptied_partitions:
             self._empty_partition(value)
         self._pending.write_text("")
 
@@ -207,9 +217,10 @@ class Table:
         rows = self._declared_columns(rows)
         return rows.hint("rebalance", self.partition_by) if self.partition_by and self.rebalance else rows
 
-    def _packed(self, rows: DataFrame, sizes: dict) -> DataFrame:
+    def _packed(self, rows: DataFrame) -> DataFrame:
         """Give a small partition to one task, and salt a large one over as many as it keeps busy."""
         partition, task_rows = F.col(self.partition_by), self.rows_per_file * _FILES_PER_TASK
+        sizes = self.partition_sizes(rows)
         large = {value: math.ceil(size / task_rows) for value, size in sizes.items() if size > task_rows}
         tasks = F.coalesce(*(F.when(partition.eqNullSafe(value), large[value]) for value in large), F.lit(1))
         return rows.repartition(partition, F.pmod(F.xxhash64(*rows.columns), tasks))

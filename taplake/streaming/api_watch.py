@@ -95,7 +95,8 @@ class RunTracker:
 
     def _assess(self, events: DataFrame) -> DataFrame:
         needed, received, completed_at = F.col("pages_needed"), F.col("pages_received"), F.col("completed_at")
-        plans = events.where(needed.isNotNull()).withColumnRenamed("happened_at", "requested_at").drop("page").distinct()
+        plans = events.where(needed.isNotNull()).drop("page").distinct()
+        plans = plans.withColumnRenamed("happened_at", "requested_at")
         # The plan is among the arrivals as a null page, which keeps a run without pages in the result.
         arrivals = events.groupBy(*PAGE).agg(F.min("happened_at").alias("received_at"))
         receipt = F.when(F.col("page").between(1, needed), F.col("received_at"))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from taplake.operators.sizes import full_parallelism
+from taplake.session import session_with
 from taplake.sources.dataset import read_table, table_path
 from taplake.storage.workspace import discarding_steps, new_folder
 
 REPLAY_BATCHES = 3
-
-# Smaller files of a replay would only add tasks.
-_LEAST_ROWS_PER_FILE = 10_000
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -54,16 +54,15 @@ def replay_table(spark: SparkSession, dataset: str, name: str, columns: Sequence
     rows = read_table(spark, dataset, name)
     if len(rows.inputFiles()) < REPLAY_BATCHES:
         return replay(rows.select(*columns))
-    return _stream_folder(spark, table_path(dataset, name), rows.schema, REPLAY_BATCHES).select(*columns)
+    return _stream_folder(spark, table_path(dataset, name), rows.schema, rows.count(), REPLAY_BATCHES).select(*columns)
 
 
 def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All `rows` as a stream of about `batches` batches, read from a copy that is cut into enough files."""
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
-    batch_rows = batch_size(rows.count(), batches)
-    batch_files = min(max(batch_rows // _LEAST_ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
-    rows.write.option("maxRecordsPerFile", batch_size(batch_rows, batch_files)).parquet(folder)
-    return _stream_folder(spark, folder, rows.schema, batches)
+    spark, folder, size = rows.sparkSession, new_folder(rows.sparkSession, "replay"), rows.count()
+    rows_per_file = batch_size(size, batches * _tasks_per_batch(spark, size, batches))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return _stream_folder(spark, folder, rows.schema, size, batches)
 
 
 def batch_size(items: int, batches: int = REPLAY_BATCHES) -> int:
@@ -71,6 +70,12 @@ def batch_size(items: int, batches: int = REPLAY_BATCHES) -> int:
     return max(1, math.ceil(items / batches))
 
 
-def _stream_folder(spark: SparkSession, folder: str, schema: StructType, batches: int) -> DataFrame:
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_size(files, batches)).parquet(folder)
+def _stream_folder(spark: SparkSession, folder: str, schema: StructType, size: int, batches: int) -> DataFrame:
+    files_per_batch = batch_size(len(spark.read.schema(schema).parquet(folder).inputFiles()), batches)
+    # Adaptive execution cannot merge the partitions of a stream's state, and each costs a commit per batch.
+    session = session_with(spark, {"spark.sql.shuffle.partitions": _tasks_per_batch(spark, size, batches)})
+    return session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def _tasks_per_batch(spark: SparkSession, size: int, batches: int) -> int:
+    return min(math.ceil(batch_size(size, batches) / _ROWS_WORTH_A_TASK), full_parallelism(spark))

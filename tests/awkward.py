@@ -170,8 +170,9 @@ def _timings(chance: random.Random) -> list[dict]:
 
 def _reviews(chance: random.Random, ids: list[str]) -> list[dict]:
     pairs = [chance.sample([*ids, "unknown"], 2) for _ in range(20)]
+    labels = [True, False, None]
     return [
-        dict(review_id=number, left_id=left, right_id=right, reviewed_at=_START, is_same=[True, False, None][number % 3])
+        dict(review_id=number, left_id=left, right_id=right, reviewed_at=_START, is_same=labels[number % 3])
         for number, (left, right) in enumerate([*pairs, *map(reversed, pairs)])
     ]
 

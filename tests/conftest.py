@@ -65,7 +65,7 @@ def sample() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> str:
+def awkward(spark, tmp_path_factory) -> str:
     """A small dataset made of edge cases."""
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from taplake.schemas import SOURCE_FIELDS
@@ -19,31 +19,6 @@ from taplake.sources.dataset import TABLE_SCHEMAS
 from taplake.sources.fetchers import latest_responses
 from taplake.sources.paged_api import PagedSource
 
-_LONG, _INT, _TEXT, _DAY, _TIME = pa.int64(), pa.int32(), pa.string(), pa.date32(), pa.timestamp("us")
-TABLE_COLUMNS = {
-    "api_meta": dict(run_id=_LONG, feed_id=_LONG, ingest_date=_DAY, requested_at=_TIME, status_code=_INT, body=_TEXT),
-    "api_pages": dict(
-        response_id=_LONG, run_id=_LONG, page=_INT, fetched_at=_TIME, elapsed_ms=_INT, status_code=_INT, body=_TEXT
-    ),
-    "landing_runs": dict(run_id=_LONG, feed_id=_LONG, ingest_date=_DAY, expected_total=_LONG),
-    "landing_files": dict(
-        file_id=_LONG, run_id=_LONG, ingest_date=_DAY, landed_at=_TIME, file_name=_TEXT, content=_TEXT
-    ),
-    "field_rules": dict(field_name=_TEXT, json_type=_TEXT, allows_null=pa.bool_()),
-    "bronze_records": dict(
-        record_id=_LONG, feed_id=_LONG, ingest_date=_DAY, loaded_at=_TIME, **dict.fromkeys(SOURCE_FIELDS, _TEXT)
-    ),
-    "task_timings": dict(
-        entry_id=_LONG,
-        feed_id=_LONG,
-        task_name=_TEXT,
-        start_time=_TEXT,
-        end_time=_TEXT,
-        elapsed_time_seconds=pa.float64(),
-    ),
-    "duplicate_reviews": dict(review_id=_LONG, left_id=_TEXT, right_id=_TEXT, reviewed_at=_TIME, is_same=pa.bool_()),
-}
-
 
 def record(listing_id: str | None, **fields) -> dict:
     """A made-up source record that keeps every rule, unless `fields` says otherwise."""
@@ -57,10 +32,11 @@ def array_of(*elements) -> str:
 
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
-    """Write a dataset whose tables are empty unless given."""
+    """Write a dataset whose tables are empty unless given. Parsing the schemas takes a running session."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in TABLE_COLUMNS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), pa.schema(columns)), folder / f"{name}.parquet")
+    for name, columns in TABLE_SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -73,14 +49,13 @@ def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple |
 
 def table_frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows with the columns of one of a dataset's tables."""
-    schema = from_arrow_schema(pa.schema(TABLE_COLUMNS[name]), prefer_timestamp_ntz=True)
-    return frame(spark, schema, rows)
+    return frame(spark, TABLE_SCHEMAS[name], rows)
 
 
 def snapshots(*days: list[dict], feed_id: int = 1) -> list[dict]:
     """Bronze rows for the given records of successive days, beginning on `day(1)`."""
     return [
-        {**fields, "record_id": feed_id * 10_000 + number * 1000 + index, "feed_id": feed_id, "ingest_date": day(number)}
+        dict(fields, record_id=feed_id * 10_000 + number * 1000 + index, feed_id=feed_id, ingest_date=day(number))
         for number, records in enumerate(days, start=1)
         for index, fields in enumerate(records)
     ]

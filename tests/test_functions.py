@@ -19,7 +19,8 @@ from tests.support import frame, great_circle_m
 
 NOT_JSON = [
     *["", " ", "[1", "[1] x", "[1][2]", "[1],[2]", "[1]]", "1],[2", "[1,]", "['a']", "[NaN]", "[01]", None],
-    *['[{}],"more":1', "[{}]]}", "[{}],", '[{"id": "cut', '[{"a": "\\q"}]', '[{"a": "\n"}]', "[{a: 1}]", '[{"a": tru}]'],
+    *['[{}],"more":1', "[{}]]}", "[{}],", '[{"id": "cut', '[{"a": "\\q"}]', '[{"a": "\n"}]'],
+    *["[{a: 1}]", '[{"a": tru}]'],
 ]
 
 

@@ -39,7 +39,8 @@ def landed_ids(lake) -> dict[str, str]:
 
 def test_pages_follow_from_the_total(spark):
     pages = {0: (0, 0), 1: (1, 1), 100: (1, 100), 101: (2, 1), 250: (3, 50), 2**63 - 1: (92233720368547759, 7)}
-    metadata = frame(spark, "status_code int, body string", [(200, f'{{"total": {total}}}') for total in [*pages, 2**63]])
+    responses = [(200, f'{{"total": {total}}}') for total in [*pages, 2**63]]
+    metadata = frame(spark, "status_code int, body string", responses)
     expected = [(None, total, *plan) for total, plan in pages.items()]
     assert tuples(plan_pages(metadata)) == [*expected, ("bad_total", None, None, None)]
 

@@ -131,4 +131,8 @@ def test_new_keys_become_columns_and_the_rest_is_kept_in_a_map(spark, bronze, tm
     files = frame(spark, "content string", [(content,)])
     combined = archive.combine_by_name(bronze([record("a")]), files, str(tmp_path / "all"), most_new_columns=1)
     rows = combined.read().orderBy("id").select("id", "tags", "other_keys", "record_side").collect()
-    assert rows == [(None, None, {}, "landed"), ("a", None, None, "archive"), ("b", "[1,2]", {"City": "X", "zip": "5"}, "landed")]
+    assert rows == [
+        (None, None, {}, "landed"),
+        ("a", None, None, "archive"),
+        ("b", "[1,2]", {"City": "X", "zip": "5"}, "landed"),
+    ]

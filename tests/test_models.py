@@ -55,7 +55,8 @@ def test_match_scores_do_not_depend_on_the_order_of_a_pair(spark, awkward):
 
 
 def test_matcher_with_one_kind_of_label_or_none(spark, awkward, tmp_path):
-    pairs = reviewed_pairs(read_table(spark, awkward, "duplicate_reviews"), current_listings(read_bronze(spark, awkward)))
+    listings = current_listings(read_bronze(spark, awkward))
+    pairs = reviewed_pairs(read_table(spark, awkward, "duplicate_reviews"), listings)
     model = str(tmp_path / "model")
     assert not train_matcher(pairs.where("split <> 'train'"), model)
     assert all(0 <= row.match_score <= 1 for row in score_pairs(pairs, None).collect())

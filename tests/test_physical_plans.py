@@ -36,4 +36,5 @@ def test_gold_counts_take_two_shuffles_and_no_python(plan):
 
 
 def test_the_sample_is_cut_down_before_its_shuffle(plan):
-    assert re.search(r"Exchange hashpartitioning\(country.*\n.*WindowGroupLimit.*Partial", plan("review_sample", "simple"))
+    text = plan("review_sample", "simple")
+    assert re.search(r"Exchange hashpartitioning\(country.*\n.*WindowGroupLimit.*Partial", text)

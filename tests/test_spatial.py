@@ -79,19 +79,21 @@ def test_nearest_neighbours_at_every_density(spark, many_tasks):
     chance = random.Random(1)
     places = [at for spread_m in (1.5, 40, 3000, 400_000) for at in cloud(chance, 48, 11, spread_m, 120)]
     places += [*cloud(chance, -17, 180, 2000, 30), *((89.9, east) for east in range(-170, 180, 100)), (90.0, 5.0)]
-    places += [*[(5.0, 5.0)] * 40, (20.0, 20.0), (20 + 50_000.4 * METRE, 20.0), (30.0, 20.0), (30 + 50_000.6 * METRE, 20.0)]
+    places += [*[(5.0, 5.0)] * 40, (20.0, 20.0), (20 + 50_000.4 * METRE, 20.0)]
+    places += [(30.0, 20.0), (30 + 50_000.6 * METRE, 20.0)]
     points = named(places)
 
     expected = []
     for key, here in sorted(points.items()):
-        metres, other = min((round(great_circle_m(here, there)), other) for other, there in points.items() if other != key)
+        metres, other = min((round(great_circle_m(here, points[other])), other) for other in points if other != key)
         expected.append((key, other, metres) if metres <= 50_000 else (key, None, None))
     assert tuples(nearest_neighbours(points_frame(spark, points), 50_000)) == expected
 
 
 def test_districts_with_crowded_cells_that_barely_touch_or_miss(spark):
     chance = random.Random(2)
-    places = [*cloud(chance, 48, 11, 4000, 250), *cloud(chance, -17, 180, 300, 12), *[(5.0, 5.0)] * 4, *[(6.0, 6.0)] * 3]
+    places = [*cloud(chance, 48, 11, 4000, 250), *cloud(chance, -17, 180, 300, 12)]
+    places += [*[(5.0, 5.0)] * 4, *[(6.0, 6.0)] * 3]
     places += [(10 + step * 240 * METRE, 10.0) for step in range(60)]
     for number, gap_m in enumerate([540, 570, 575, 580, 590, 1040]):
         places += [*cloud(chance, 1, number, 40, 50), *cloud(chance, 1 + gap_m * METRE, number, 40, 50)]

@@ -48,6 +48,7 @@ def test_upsert_moves_a_row_and_leaves_other_partitions_alone(spark, table):
     table.upsert(frame(spark, SCHEMA, [("4", None, "moved")]), ["id"])
     assert tuples(table.read()) == [*ROWS[:3], ("4", None, "moved")]
     assert data_files(f"{table.path}/country=042") == untouched
+    assert not data_files(f"{table.path}.staging")
 
 
 def test_upsert_and_delete_can_empty_a_partition_and_the_table(spark, table):

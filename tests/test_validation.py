@@ -37,7 +37,8 @@ def test_the_built_in_rules_are_those_of_the_sample(spark, sample):
 def test_a_broken_file_is_a_null_row_or_in_strict_mode_an_error(spark, tmp_path):
     (tmp_path / "good.json").write_text(json.dumps([{"id": 7, "name": {"a": [1, 2]}, "ID": "x"}], indent=2))
     (tmp_path / "cut.txt").write_text('[{"id": "a"}, {"id"')
-    assert tuples(typed_records(read_folder(spark, str(tmp_path))), "id", "name") == [(None, None), ("7", '{"a":[1,2]}')]
+    records = typed_records(read_folder(spark, str(tmp_path)))
+    assert tuples(records, "id", "name") == [(None, None), ("7", '{"a":[1,2]}')]
     assert typed_records(read_folder(spark, str(tmp_path), "*.json"), strict=True).count() == 1
     with pytest.raises(Exception, match="Not a JSON array of objects.*cut.txt"):
         typed_records(read_folder(spark, str(tmp_path)), strict=True).count()
