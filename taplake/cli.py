@@ -155,12 +155,6 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _list_queries(_spark: SparkSession, _options: argparse.Namespace) -> None:
-    """List the ready-made queries with what they return."""
-    for name, query in sorted(all_queries().items()):
-        print(f"{name}: {query.__doc__}")
-
-
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     return Lakehouse.at(
         spark, options.root, options.landing, options.silver, options.gold, options.database, options.format
@@ -239,7 +233,6 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, lake)
     add("inspect", _inspect, lake).add_argument("--infer", action="store_true", help="infer the columns of bronze")
     add("timings", _timings, lake)
-    add("queries", _list_queries)
 
     check = add("check-folder", _check_folder, rules)
     check.add_argument("folder", help="folder of JSON array files")
@@ -251,8 +244,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first-day", type=date.fromisoformat)
     backfill.add_argument("--last-day", type=date.fromisoformat)
 
-    query = add("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    query, queries = add("query", _query), all_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {function.__doc__}" for name, function in queries.items())
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     query.add_argument("dataset", help="folder with one Parquet table per input")
     query.add_argument("--output", help="new folder for the result, as Parquet")
     return parser

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_BYTES_PER_TASK = 128 * 2**20
+# The bounds within which Spark, by default, cuts files into the splits of a scan.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_LARGEST_SPLIT_BYTES = 128 * 2**20
+
 _MOST_TASKS = 2**31 - 1
 
 
@@ -27,10 +30,10 @@ def merge_small_splits(scan: DataFrame) -> DataFrame:
     Spark puts no more than 32 files into a task however tiny they are, and most feeds are tiny.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(min(max(cores, estimated_bytes(scan) // _BYTES_PER_TASK), _MOST_TASKS))
+    return scan.coalesce(min(max(cores, estimated_bytes(scan) // _LARGEST_SPLIT_BYTES), _MOST_TASKS))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal rows that are costly to process out to all cores if the scan would leave half of them idle."""
+    """Deal rows that are costly to process out to all cores if the scan is too small to keep them all busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    return scan.repartition(cores, key) if estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES else scan

@@ -22,7 +22,10 @@ def conform(records: DataFrame) -> DataFrame:
 
     Works on whichever source fields `records` has. Other columns pass through.
     """
-    return records.select(*(_conformed(name).alias(name) for name in records.columns if name != "state_province"))
+    tidied = records.select(*(_tidied(name).alias(name) for name in records.columns if name != "state_province"))
+    # The range check names its value twice. In a projection of its own, it does not parse it twice.
+    limits = {axis: limit for axis, limit in COORDINATE_LIMITS.items() if axis in records.columns}
+    return tidied.withColumns({axis: zero_outside(F.col(axis), limit) for axis, limit in limits.items()})
 
 
 def silver_rows(records: DataFrame) -> DataFrame:
@@ -56,9 +59,9 @@ def current_listings(bronze: DataFrame, fields: Sequence[str] = LISTING_ATTRIBUT
     return conform(latest_records(bronze, fields))
 
 
-def _conformed(name: str) -> Column:
+def _tidied(name: str) -> Column:
     if name in COORDINATE_LIMITS:
-        return zero_outside(parse_coordinate(name), COORDINATE_LIMITS[name])
+        return parse_coordinate(name)
     if name == "country":
         return clean_country(name)
     return clean_text(name) if name in _CLEANED_FIELDS else F.col(name)

@@ -78,6 +78,15 @@ def gate_runs(runs: DataFrame, files_of: FileReader, rules: Sequence[FieldRule],
     return verdicts
 
 
+def gate_report(verdicts: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """Each run's verdict and branch, its `passed_records`, and the files and violations that the quarantine holds."""
+    passed_records = F.when(F.col("branch") == SILVER_TASK, F.col("records"))
+    report = verdicts.select("run_id", "verdict", "branch", passed_records.alias("passed_records"))
+    for name, table in (("quarantined_files", quarantine.files), ("quarantined_violations", quarantine.violations)):
+        report = report.join(table.read().groupBy("run_id").agg(F.count("*").alias(name)), "run_id", "left")
+    return report.fillna(0)
+
+
 def split_records(files: DataFrame, rules: Sequence[FieldRule], accepted: Table, quarantine: Quarantine) -> None:
     """Accept each record that keeps the rules and quarantine the others, so one cannot hold back its run.
 

@@ -5,14 +5,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.monitoring.task_monitor import TaskMonitor
 from taplake.plans.conform import silver_rows
-from taplake.plans.lakehouse import build_layers
+from taplake.plans.lakehouse import build_layers, new_lakehouse
+from taplake.plans.silver import run_bronze_to_silver
 from taplake.quality import cleaning_audit, daily_checks, layers, sketches, source_drift, validation
-from taplake.quality.quarantine import Quarantine, accepted_records_table, files_in_table, gate_runs, split_records
+from taplake.quality.quarantine import (
+    Quarantine,
+    accepted_records_table,
+    files_in_table,
+    gate_report,
+    gate_runs,
+    split_records,
+)
 from taplake.quality.remediation import readmit_records
 from taplake.quality.rules import read_rules
 from taplake.sources.dataset import read_bronze, read_landing_files, read_table
-from taplake.sources.json_files import parse_files
 from taplake.storage.table import Table
 from taplake.storage.workspace import new_folder
 
@@ -28,21 +36,11 @@ def ingestion_validation(spark: SparkSession, dataset: str) -> DataFrame:
 
 def validation_gate(spark: SparkSession, dataset: str) -> DataFrame:
     """Send each run on to silver or into quarantine, and count what went which way."""
-    rules = read_rules(spark, dataset)
     runs, files_of = read_table(spark, dataset, "landing_runs"), files_in_table(read_landing_files(spark, dataset))
-    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
-    verdicts = gate_runs(runs, files_of, rules, quarantine)
-
-    passed_files = files_of(validation.passing_runs(runs, verdicts))
-    outcomes = {
-        "passed_records": parse_files(passed_files).groupBy("run_id").sum("records"),
-        "quarantined_files": quarantine.files.read().groupBy("run_id").count(),
-        "quarantined_violations": quarantine.violations.read().groupBy("run_id").count(),
-    }
-    report = verdicts.select("run_id", "verdict", "branch")
-    for name, counts in outcomes.items():
-        report = report.join(counts.toDF("run_id", name), "run_id", "left")
-    return report.fillna(0, list(outcomes))
+    lake = new_lakehouse(spark)
+    verdicts = gate_runs(runs, files_of, read_rules(spark, dataset), lake.quarantine)
+    run_bronze_to_silver(files_of(validation.passing_runs(runs, verdicts)), lake.silver, TaskMonitor(lake.metrics))
+    return gate_report(verdicts, lake.quarantine)
 
 
 def record_quarantine(spark: SparkSession, dataset: str) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from taplake.monitoring.task_monitor import TaskMonitor
 from taplake.plans import archive, current, gold, silver
-from taplake.plans.conform import current_listings
+from taplake.plans.conform import current_listings, silver_rows
 from taplake.plans.incremental_gold import ListingCounts
 from taplake.plans.queries import silver_compaction
+from taplake.sources.dataset import read_bronze
 from taplake.sql_specs import spec
 from taplake.storage.table import Table, TableNotReadyError
 from tests.support import (
@@ -136,3 +137,27 @@ def test_new_keys_become_columns_and_the_rest_is_kept_in_a_map(spark, bronze, tm
         ("a", None, None, "archive"),
         ("b", "[1,2]", {"City": "X", "zip": "5"}, "landed"),
     ]
+
+
+def test_archived_records_get_rising_ids_that_a_rerun_repeats(spark, many_tasks, tmp_path):
+    columns = "ingest_date date, run_id long, file_id long, content string, feed_id long, loaded_at timestamp_ntz"
+    landed = [
+        (day(2), 1, 1, '[{"id": "f"}]'),
+        (day(1), 3, 2, '{"id": "e"}'),
+        (day(1), 2, 5, "["),
+        (day(1), 2, 4, ""),
+        (day(1), 2, 3, array_of(*map(record, "abc"))),
+    ]
+    files, table = frame(spark, columns, landed), archive.archive_table(spark, str(tmp_path))
+    archive.archive_files(files, table)
+    stored = tuples(table.read(), "record_id", "id")
+    assert list(dict(stored).values()) == ["a", "b", "c", None, "e", "f"]
+
+    archive.archive_files(files.where(files.ingest_date == day(1)).repartition(3), table)
+    assert tuples(table.read(), "record_id", "id") == stored
+
+
+def test_conforming_silver_again_changes_nothing(spark, awkward):
+    once = silver_rows(read_bronze(spark, awkward))
+    as_text = once.select(*(once[name].cast("string") for name in once.columns))
+    assert tuples(silver_rows(as_text)) == tuples(once)

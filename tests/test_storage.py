@@ -1,6 +1,8 @@
 """Tables, declared tables and work folders, with attention to what a failure leaves behind."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.types import StringType, StructType
 from taplake.storage.declared import DeclaredTable, SchemaMismatchError
 from taplake.storage.named_files import read_named_files, write_named_files
 from taplake.storage.table import Table, TableNotReadyError
-from taplake.storage.workspace import materialize, shared_folder
+from taplake.storage.workspace import discarding_steps, materialize, shared_folder
 from tests.support import data_files, frame, tuples
 
 SCHEMA = StructType().add("id", StringType()).add("country", StringType()).add("name", StringType())
@@ -92,6 +94,7 @@ def test_declared_table_takes_only_its_own_schema(spark, tmp_path):
         with pytest.raises(SchemaMismatchError):
             declared.overwrite(misshapen)
     assert tuples(spark.sql("SELECT * FROM storage_test.listings")) == ROWS
+    spark.sql("DROP DATABASE storage_test CASCADE")
     assert data_files(tmp_path / "it's here")
 
 
@@ -116,6 +119,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_block_discards_only_the_tables_that_it_wrote_itself(spark):
+    earlier = materialize(spark.range(3))
+    with discarding_steps(spark):
+        assert materialize(earlier) is earlier
+        own_files = materialize(spark.range(3)).inputFiles()
+    assert not any(Path(urlsplit(uri).path).exists() for uri in own_files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
