@@ -3,9 +3,12 @@
 Using it is optional: every job takes the caller's session, leaves its settings as they were and never stops it.
 """
 
-from collections.abc import Mapping
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -26,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_setting_lock = threading.RLock()
+
 
 def create_session(
     app_name: str = "taplake", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,10 +44,32 @@ def create_session(
     return spark
 
 
-def session_with(spark: SparkSession, changes: Mapping[str, str | int]) -> SparkSession:
-    """A second session on the same cluster that has the SQL settings of `spark`, apart from `changes`."""
-    session = spark.newSession()
-    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
-    for key, value in {**inherited, **changes}.items():
-        session.conf.set(key, value)
-    return session
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one SQL setting for the length of the block. Threads take turns, so the original always returns."""
+    with _setting_lock:
+        original = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, original)
+
+
+def read_with_setting(
+    spark: SparkSession, key: str, value: str | int, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A source that keeps one changed SQL setting for as long as it is used.
+
+    A source consults the session that opened it, so `read` is given a copy of `spark`. The rows are
+    handed back to `spark` through a view, so that its listeners see the queries that run on them.
+    """
+    copy, view = spark.newSession(), f"taplake_{uuid.uuid4().hex}"
+    for name, setting in {**spark.conf.getAll, key: value}.items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, setting)
+    read(copy).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

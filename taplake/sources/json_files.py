@@ -13,7 +13,7 @@ from taplake.functions.json_values import document_type, json_type, object_array
 from taplake.operators.rows import with_costly_column
 from taplake.operators.sizes import merge_small_splits
 from taplake.schemas import SOURCE_SCHEMA
-from taplake.session import session_with
+from taplake.session import read_with_setting
 from taplake.storage.workspace import materialize
 
 # A record with its keys as written and the JSON type of each value preserved.
@@ -38,12 +38,15 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> Da
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_folder` as a stream. Each path comes once, however old the file is, and not again if it is replaced."""
-    # By default Spark would look up each file of a batch in a task of its own.
-    session = session_with(spark, {_LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism})
-    reader = session.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).option("maxFileAge", "36500d")
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_text(reader.load(folder, recursiveFileLookup=True))
+        options["maxFilesPerTrigger"] = files_per_batch
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.readStream.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, **options)
+
+    # By default Spark would look up each file of a batch in a task of its own.
+    return _as_text(read_with_setting(spark, _LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism, read))
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:

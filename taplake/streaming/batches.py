@@ -1,20 +1,12 @@
-"""What the streams share: dropping repeats, handing batches to a sink, and replaying a stored table."""
+"""What the streams share: dropping repeats and handing batches to a sink."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from taplake.operators.sizes import full_parallelism
-from taplake.session import session_with
-from taplake.sources.dataset import read_table, table_path
-from taplake.storage.workspace import discarding_steps, new_folder
-
-REPLAY_BATCHES = 3
-_ROWS_WORTH_A_TASK = 10_000
+from taplake.storage.workspace import discarding_steps
 
 
 def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,35 +39,3 @@ def for_each_batch(
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint).start()
-
-
-def replay_table(spark: SparkSession, dataset: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Some columns of a dataset's table as a stream. A table that has enough files is read where it lies."""
-    rows = read_table(spark, dataset, name)
-    if len(rows.inputFiles()) < REPLAY_BATCHES:
-        return replay(rows.select(*columns))
-    return _stream_folder(spark, table_path(dataset, name), rows.schema, rows.count(), REPLAY_BATCHES).select(*columns)
-
-
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All `rows` as a stream of about `batches` batches, read from a copy that is cut into enough files."""
-    spark, folder, size = rows.sparkSession, new_folder(rows.sparkSession, "replay"), rows.count()
-    rows_per_file = batch_size(size, batches * _tasks_per_batch(spark, size, batches))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return _stream_folder(spark, folder, rows.schema, size, batches)
-
-
-def batch_size(items: int, batches: int = REPLAY_BATCHES) -> int:
-    """The size at which so many items fill no more than `batches` batches."""
-    return max(1, math.ceil(items / batches))
-
-
-def _stream_folder(spark: SparkSession, folder: str, schema: StructType, size: int, batches: int) -> DataFrame:
-    files_per_batch = batch_size(len(spark.read.schema(schema).parquet(folder).inputFiles()), batches)
-    # Adaptive execution cannot merge the partitions of a stream's state, and each costs a commit per batch.
-    session = session_with(spark, {"spark.sql.shuffle.partitions": _tasks_per_batch(spark, size, batches)})
-    return session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def _tasks_per_batch(spark: SparkSession, size: int, batches: int) -> int:
-    return min(math.ceil(batch_size(size, batches) / _ROWS_WORTH_A_TASK), full_parallelism(spark))

@@ -10,6 +10,7 @@ from taplake.plans.gold import count_breweries
 from taplake.plans.silver import add_to_silver
 from taplake.schemas import COUNT_COLUMNS, GOLD_KEYS, SILVER_FIELDS
 from taplake.sources.json_files import typed_records
+from taplake.storage.keyed import KeyedTable
 from taplake.storage.table import Table
 from taplake.streaming.batches import drop_repeats, for_each_batch
 
@@ -49,12 +50,14 @@ def start_counts_stream(bronze: DataFrame, counts: Table, checkpoint: str, every
     return for_each_batch(changed, lambda batch: counts.upsert(batch, GOLD_KEYS), checkpoint, every)
 
 
-def listing_state_table(spark: SparkSession, path: str) -> Table:
+def listing_state_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of listings that `start_listing_stream` maintains."""
-    return Table(spark, path, _STATE_COLUMNS)
+    return KeyedTable(spark, path, _STATE_COLUMNS, ["id"])
 
 
-def start_listing_stream(bronze: DataFrame, state: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_listing_stream(
+    bronze: DataFrame, state: KeyedTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Upsert each listing's most recent values and the days on which it was seen.
 
     The aggregates do not depend on the order of their rows, so a late snapshot adds its day but
@@ -72,4 +75,4 @@ def start_listing_stream(bronze: DataFrame, state: Table, checkpoint: str, every
         F.array_max("days").alias("last_seen"),
         F.size("days").cast("bigint").alias("days_seen"),
     )
-    return for_each_batch(listings, lambda batch: state.upsert(batch, ["id"]), checkpoint, every)
+    return for_each_batch(listings, state.upsert, checkpoint, every)

@@ -10,7 +10,7 @@ from taplake.sources.json_files import watch_folder
 from taplake.storage.workspace import new_folder
 from taplake.streaming import api_watch, layers
 from taplake.streaming.alerts import ViolationAlerts
-from taplake.streaming.batches import batch_size, replay_table
+from taplake.streaming.replay import batch_size, replayed_table
 
 
 def stream_landing_to_silver(spark: SparkSession, dataset: str) -> DataFrame:
@@ -27,8 +27,9 @@ def stream_gold_counts(spark: SparkSession, dataset: str) -> DataFrame:
     """The gold counts as kept up to date from a stream of bronze records."""
     folder = new_folder(spark, "counts-stream")
     counts = layers.counts_table(spark, f"{folder}/counts")
-    records = replay_table(spark, dataset, "bronze_records", SILVER_FIELDS)
-    layers.start_counts_stream(records, counts, f"{folder}/checkpoint").awaitTermination()
+    with replayed_table(spark, dataset, "bronze_records", SILVER_FIELDS) as records:
+        query = layers.start_counts_stream(records, counts, f"{folder}/checkpoint")
+    query.awaitTermination()
     return counts.read_or_empty()
 
 
@@ -36,16 +37,18 @@ def stream_listing_state(spark: SparkSession, dataset: str) -> DataFrame:
     """Each listing's latest values and days seen, from snapshots that arrive late and out of order."""
     folder = new_folder(spark, "listing-stream")
     state = layers.listing_state_table(spark, f"{folder}/state")
-    sightings = replay_table(spark, dataset, "bronze_records", layers.SIGHTING_FIELDS)
-    layers.start_listing_stream(sightings, state, f"{folder}/checkpoint").awaitTermination()
-    return state.read_or_empty()
+    with replayed_table(spark, dataset, "bronze_records", layers.SIGHTING_FIELDS) as sightings:
+        query = layers.start_listing_stream(sightings, state, f"{folder}/checkpoint")
+    query.awaitTermination()
+    return state.read()
 
 
 def stream_violation_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     """Hourly counts of the violations in a stream of landed files."""
-    watch = ViolationAlerts(spark, new_folder(spark, "alerts"))
-    files = replay_table(spark, dataset, "landing_files")
-    watch.start(files, read_rules(spark, dataset)).awaitTermination()
+    watch, rules = ViolationAlerts(spark, new_folder(spark, "alerts")), read_rules(spark, dataset)
+    with replayed_table(spark, dataset, "landing_files") as files:
+        query = watch.start(files, rules)
+    query.awaitTermination()
     return watch.alerts.read_or_empty().drop("landed_on")
 
 
@@ -53,14 +56,16 @@ def stream_api_health(spark: SparkSession, dataset: str) -> DataFrame:
     """The API's error rate and response times in 30-minute windows that start every ten minutes."""
     folder = new_folder(spark, "health-stream")
     health = api_watch.health_table(spark, f"{folder}/health")
-    responses = replay_table(spark, dataset, "api_pages", api_watch.HEALTH_FIELDS)
-    api_watch.start_health_stream(responses, health, f"{folder}/checkpoint").awaitTermination()
+    with replayed_table(spark, dataset, "api_pages", api_watch.HEALTH_FIELDS) as responses:
+        query = api_watch.start_health_stream(responses, health, f"{folder}/checkpoint")
+    query.awaitTermination()
     return health.read_or_empty()
 
 
 def stream_run_completeness(spark: SparkSession, dataset: str) -> DataFrame:
     """Which runs had all their pages within two hours, from streams of metadata and page responses."""
     tracker = api_watch.RunTracker(spark, new_folder(spark, "run-tracker"))
-    metadata, responses = (replay_table(spark, dataset, name) for name in ("api_meta", "api_pages"))
-    tracker.start(metadata, responses).awaitTermination()
+    with replayed_table(spark, dataset, "api_meta") as metadata, replayed_table(spark, dataset, "api_pages") as pages:
+        query = tracker.start(metadata, pages)
+    query.awaitTermination()
     return tracker.status.read_or_empty().drop("ingest_date")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from taplake.storage.declared import DeclaredTable, SchemaMismatchError
+from taplake.storage.keyed import KeyedTable
 from taplake.storage.named_files import read_named_files, write_named_files
 from taplake.storage.table import Table, TableNotReadyError
 from taplake.storage.workspace import discarding_steps, materialize, shared_folder
@@ -83,6 +84,27 @@ def test_rewrite_that_stops_while_publishing_is_finished_by_the_next_use(spark,
     assert tuples(table.read()) == ROWS[:1]
 
 
+def test_keyed_table_adds_only_the_changes_and_survives_a_stop_while_merging_them(spark, tmp_path, monkeypatch):
+    def replace_and_stop(*arguments, replace=Table._replace):
+        replace(*arguments)
+        raise InterruptedError
+
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA.toDDL(), ["id"], most_versions=2)
+    assert keyed.read().isEmpty()
+    keyed.upsert(frame(spark, SCHEMA, ROWS))
+    first_files = data_files(keyed.path)
+    keyed.upsert(frame(spark, SCHEMA, [("4", None, None), ("5", None, "old")]))
+    assert first_files < data_files(keyed.path)
+
+    last_change = frame(spark, SCHEMA, [("5", None, "new")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_replace", replace_and_stop)
+        keyed.upsert(last_change)
+    keyed.upsert(last_change)
+    assert tuples(keyed.read()) == [*ROWS[:3], ("4", None, None), ("5", None, "new")]
+    assert spark.read.parquet(keyed.path).count() == 6
+
+
 def test_declared_table_takes_only_its_own_schema(spark, tmp_path):
     declared = DeclaredTable(spark, "storage_test", "listings", str(tmp_path / "it's here"), SCHEMA)
     rows = frame(spark, SCHEMA, ROWS)
