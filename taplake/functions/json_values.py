@@ -108,9 +108,14 @@ def elements_text(array_text: Column, length: Column, start: Column, stop: Colum
     loses its brackets; just the ones that must be cut go through Python.
     """
     is_whole = (start == 0) & (stop == length)
+    cut_out = _slice_arrays(F.when(~is_whole, array_text), start, stop)
+    return F.when(is_whole, without_brackets(array_text)).otherwise(cut_out)
+
+
+def without_brackets(array_text: Column) -> Column:
+    """All elements of a valid JSON array, exactly as written."""
     trimmed = F.btrim(array_text, F.lit(" \t\r\n"))
-    inside = F.substring(trimmed, 2, F.length(trimmed) - 2)
-    return F.when(is_whole, inside).otherwise(_slice_arrays(F.when(~is_whole, array_text), start, stop))
+    return F.substring(trimmed, 2, F.length(trimmed) - 2)
 
 
 def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -130,7 +135,7 @@ def _slice_elements(array_text: str, start: int, stop: int) -> str:
 @F.pandas_udf(StringType())
 def _slice_arrays(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
     slices = [
-        _slice_elements(text, start, stop) if isinstance(text, str) else None
+        _slice_elements(text, int(start), int(stop)) if isinstance(text, str) else None
         for text, start, stop in zip(texts, starts, stops)
     ]
     return pd.Series(slices, dtype=object)

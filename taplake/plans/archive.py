@@ -35,10 +35,11 @@ def archive_files(files: DataFrame, archive: Table) -> None:
     Files have `file_id`, `run_id`, `feed_id`, `ingest_date`, `loaded_at` and `content`. Record ids
     rise with the day, the run, the file and the place in it, and a rerun gives the same ones.
     """
-    size = F.octet_length("content")
-    placed = running_totals(files, ["ingest_date"], ["run_id", "file_id"], {"end": size})
-    first_id = F.unix_date("ingest_date") * _IDS_PER_DAY + F.col("end") - size
-    records = typed_records(placed.withColumn("first_id", first_id))
+    sizes = files.select("ingest_date", "run_id", "file_id", F.octet_length("content").alias("size"))
+    placed = running_totals(materialize(sizes), ["ingest_date"], ["run_id", "file_id"], {"end": F.col("size")})
+    first_id = F.unix_date("ingest_date") * _IDS_PER_DAY + F.col("end") - F.col("size")
+    first_ids = placed.select("file_id", first_id.alias("first_id"))
+    records = typed_records(files.join(first_ids.hint("shuffle_hash"), "file_id"))
     archive.replace_partitions(records.withColumn("record_id", F.col("first_id") + F.col("record_index")))
 
 

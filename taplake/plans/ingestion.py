@@ -2,24 +2,26 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.comparisons import divide_down, divide_up
-from taplake.functions.json_values import elements_text
+from taplake.functions.json_values import elements_text, without_brackets
 from taplake.monitoring.task_monitor import TaskMonitor
-from taplake.operators.joins import lookup_join
-from taplake.operators.ordering import running_totals
 from taplake.operators.rows import latest_per_key
 from taplake.schedule import INGESTION_TASK
-from taplake.sources.extraction import PAGES_PER_TASK, Extraction
+from taplake.sources.extraction import Extraction
 from taplake.sources.landing import FEED_DAY, LandingZone
-from taplake.sources.paged_api import PAGE
 from taplake.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 RECORDS_PER_FILE = 1000
+_SEPARATOR = ",\n"
+
+# A run is cut into blocks of consecutive pages, so that a long one is shared out among many tasks.
+PAGES_PER_BLOCK = 200
+_BLOCK = ["run_id", "block"]
 
 
 def run_ingestion(
@@ -40,7 +42,7 @@ def run_ingestion(
         is_complete = F.col("problem").isNull()
 
         landing_runs = materialize(_runs_to_land(runs.where(is_complete), landing, records_per_file))
-        landing.store(landing_runs, _cut_into_files(extraction.pages(), landing_runs, records_per_file))
+        landing.store(landing_runs, cut_into_files(extraction.pages(), landing_runs, records_per_file))
 
         failed_runs = runs.where(~is_complete)
         landing.failed_runs.append_unseen(failed_runs, ["ingest_date", "run_id"])
@@ -48,6 +50,39 @@ def run_ingestion(
             log.warning("%d runs landed nothing; %s says why.", failures, landing.failed_runs.path)
 
 
+def cut_into_files(pages: DataFrame, runs: DataFrame, size: int) -> DataFrame:
+    """The piece that each block of `runs` gives to each `part`, a file of `size` records. Most are whole files."""
+    page_start, length, part = F.col("page_start"), F.col("records"), F.col("part")
+    file_start, file_end = (part - 1) * size, F.least(part * size, "run_records")
+    share_of_page = F.struct(
+        "page",
+        "body",
+        "records",
+        F.greatest(file_start - page_start, F.lit(0)).alias("start"),
+        F.least(file_end - page_start, length).alias("stop"),
+    )
+    parts_of_page = F.sequence(divide_down(page_start, size) + 1, divide_up(page_start + length, size))
+    opens, closes = F.col("opens_file"), F.col("closes_file")
+    opening, closing = F.when(opens, "[").otherwise(_SEPARATOR), F.when(closes, "]\n").otherwise("")
+    return (
+        _place_pages(pages, runs)
+        .withColumn("part", F.explode(parts_of_page))
+        .groupBy(*_BLOCK, *FEED_DAY, part)
+        .agg(
+            F.sort_array(F.collect_list(share_of_page)).alias("shares"),
+            F.bool_or(page_start <= file_start).alias("opens_file"),
+            F.bool_or(page_start + length >= file_end).alias("closes_file"),
+        )
+        .select(
+            *FEED_DAY,
+            part,
+            F.col("block").alias("position"),
+            F.concat(opening, _records_text(F.col("shares")), closing).alias("content"),
+            (opens & closes).alias("is_whole"),
+        )
+    )
+
+
 def _runs_to_land(complete_runs: DataFrame, landing: LandingZone, records_per_file: int) -> DataFrame:
     """The newest run of each feed and day, unless an even newer one has landed before."""
     landed = landing.runs.read_or_empty().select(*FEED_DAY, F.col("run_id").alias("landed_run_id"))
@@ -64,25 +99,37 @@ def _runs_to_land(complete_runs: DataFrame, landing: LandingZone, records_per_fi
     )
 
 
-def _cut_into_files(pages: DataFrame, runs: DataFrame, size: int) -> DataFrame:
-    """The `content` of each `part` of the runs: `size` records in page order, the last part maybe fewer.
+def _place_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The non-empty pages of `runs`, each with the place of its first record, `page_start`, among the `run_records`.
 
-    Pages can be short, so a running total of their lengths tells which files each belongs to. That
-    is worked out without the bodies, and a group of bodies is one file, however long the run.
+    Pages can be short, so places follow from a running total. The totals of the blocks are worked
+    out without the bodies, which are shuffled only once, to their block.
     """
-    length, end, part = F.col("records"), F.col("end"), F.col("part")
-    lengths = pages.where(length > 0).select(*PAGE, length)
-    lengths = lookup_join(lengths, runs.select("run_id", *FEED_DAY), ["run_id"], ["page"])
-    positions = running_totals(lengths, ["run_id"], ["page"], {"end": length})
-
-    page_start, file_start = end - length, (part - 1) * size
-    first = F.greatest(file_start - page_start, F.lit(0))
-    stop = F.least(file_start + size - page_start, length)
-    pieces = (
-        lookup_join(pages.select(*PAGE, "body"), positions, PAGE, PAGE, rows_per_task=PAGES_PER_TASK)
-        .withColumn("part", F.explode(F.sequence(divide_down(page_start, size) + 1, divide_up(end, size))))
-        .select(*FEED_DAY, part, "page", elements_text(F.col("body"), length, first, stop).alias("text"))
+    length = F.col("records")
+    pages = pages.where(length > 0).withColumn("block", divide_up(F.col("page"), PAGES_PER_BLOCK))
+    run = Window.partitionBy("run_id")
+    blocks = (
+        pages.groupBy(*_BLOCK)
+        .agg(F.sum(length).alias("records"))
+        .join(runs, "run_id")
+        .select(
+            *_BLOCK,
+            *FEED_DAY,
+            (F.sum(length).over(run.orderBy("block")) - length).alias("block_start"),
+            F.sum(length).over(run).alias("run_records"),
+        )
+    )
+    start_in_block = F.sum(length).over(Window.partitionBy(*_BLOCK).orderBy("page")) - length
+    placed = pages.join(blocks.hint("shuffle_hash"), _BLOCK)
+    return placed.withColumn("page_start", F.col("block_start") + start_in_block)
+
+
+def _records_text(shares: Column) -> Column:
+    """The records of consecutive pages, of which only the first and the last can be shared with another file."""
+    count = F.size(shares)
+    first, last = (
+        elements_text(share["body"], share["records"], share["start"], share["stop"])
+        for share in (shares[0], F.when(count > 1, shares[count - 1]))
     )
-    in_page_order = F.sort_array(F.collect_list(F.struct("page", "text")))["text"]
-    content = F.concat(F.lit("["), F.array_join(in_page_order, ",\n"), F.lit("]\n"))
-    return pieces.groupBy(*FEED_DAY, part).agg(content.alias("content"))
+    between = F.slice(shares["body"], 2, F.greatest(count - 2, F.lit(0)))
+    return F.concat_ws(_SEPARATOR, first, F.transform(between, without_brackets), last)

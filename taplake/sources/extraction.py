@@ -13,7 +13,7 @@ from taplake.sources.paged_api import PAGE, PagedSource, needed_pages
 from taplake.storage.table import Table
 
 # Pages are large, so a task takes far fewer of them than of ordinary rows.
-PAGES_PER_TASK = 1000
+_PAGES_PER_TASK = 1000
 
 _PLAN_COLUMNS = "run_id long, feed_id long, ingest_date date, problem string, total long, pages long"
 _RESPONSE_COLUMNS = "run_id long, page int, attempt long, reason string, records int, body string"
@@ -76,6 +76,6 @@ class Extraction:
     def records(self, schema: StructType = SOURCE_SCHEMA) -> DataFrame:
         """Every element of the complete runs: `run_id`, `page`, `record_index` and the fields of `schema`."""
         complete = self.runs().where(F.col("problem").isNull()).select("run_id")
-        pages = lookup_join(self.pages(), complete, ["run_id"], ["page"], rows_per_task=PAGES_PER_TASK)
+        pages = lookup_join(self.pages(), complete, ["run_id"], ["page"], rows_per_task=_PAGES_PER_TASK)
         elements = F.posexplode(array_elements("body", schema)).alias("record_index", "record")
         return pages.select(*PAGE, elements).select(*PAGE, "record_index", "record.*")

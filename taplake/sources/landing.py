@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taplake.operators.rows import count_up
 from taplake.operators.sizes import full_parallelism
-from taplake.storage.named_files import read_named_files, write_named_files
+from taplake.storage.named_files import read_named_files, write_file_pieces
 from taplake.storage.table import Table
 
 FEED_DAY = ["feed_id", "ingest_date"]
@@ -48,15 +48,15 @@ class LandingZone:
         """The runs that the folder holds for `days`, by default for all days."""
         return self.runs.read() if days is None else self.runs.read_partitions(days)
 
-    def store(self, runs: DataFrame, parts: DataFrame) -> None:
-        """Make `parts` (`feed_id`, `ingest_date`, `part`, `content`) the files of `runs`.
+    def store(self, runs: DataFrame, pieces: DataFrame) -> None:
+        """Write the files of `runs` from pieces (see `write_file_pieces`) with a `feed_id`, `ingest_date` and `part`.
 
         Other days stay as they are. Nothing is ever deleted here: where an earlier run of the same
         day had more files, the surplus ones are overwritten with an empty array.
         """
         if self.runs.exists():
-            parts = parts.unionByName(self._surplus_parts(runs))
-        write_named_files(parts.withColumn("relative_path", _relative_path()), self.folder)
+            pieces = pieces.unionByName(self._surplus_parts(runs))
+        write_file_pieces(pieces.withColumn("relative_path", _relative_path()), self.folder)
         self.runs.upsert(runs, FEED_DAY)
 
     def files_of(self, runs: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ class LandingZone:
         """Empty contents for the files by which the runs that `runs` replace were longer."""
         earlier = self.runs.read().select(*FEED_DAY, F.col("parts").alias("earlier_parts"))
         surplus = count_up(runs.join(earlier, FEED_DAY), "number", F.col("earlier_parts") - F.col("parts"), "run_id")
-        part = F.col("parts") + F.col("number")
-        return surplus.select(*FEED_DAY, part.alias("part"), F.lit("[]\n").alias("content"))
+        empty_file = {"position": F.lit(0), "content": F.lit("[]\n"), "is_whole": F.lit(True)}
+        return surplus.select(*FEED_DAY, (F.col("parts") + F.col("number")).alias("part")).withColumns(empty_file)
 
 
 def _file_name() -> Column:

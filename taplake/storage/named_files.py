@@ -10,8 +10,10 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from taplake.storage.paths import StoragePath
@@ -24,19 +26,18 @@ def write_named_files(files: DataFrame, folder: str) -> None:
 
     A file appears whole or not at all, so a task that is lost and run again does no harm.
     """
-    uri = StoragePath(files.sparkSession, folder).uri()
+    whole_files = files.select("relative_path", "content", F.lit(True).alias("is_whole"))
+    _write_whole_files(whole_files, folder).write.format("noop").mode("append").save()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(uri)
-        for batch in batches:
-            for relative_path, content in zip(batch["relative_path"].to_pylist(), batch["content"]):
-                _write_file(file_system, f"{root}/{relative_path}", content.as_buffer())
-            yield batch.select(["relative_path"])
 
-    file_system, root = _open_folder(uri)
-    file_system.create_dir(root)
-    written = files.select("relative_path", "content").mapInArrow(write, "relative_path string")
-    written.write.format("noop").mode("append").save()
+def write_file_pieces(pieces: DataFrame, folder: str) -> None:
+    """`write_named_files` for files whose `content` comes in pieces, to be joined by `position`.
+
+    A piece that `is_whole` is written by the task that holds it. Only the others are shuffled together.
+    """
+    partial = _write_whole_files(pieces.select("relative_path", "position", "content", "is_whole"), folder)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "content")))["content"]
+    write_named_files(partial.groupBy("relative_path").agg(F.array_join(in_order, "").alias("content")), folder)
 
 
 def read_named_files(files: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +53,24 @@ def read_named_files(files: DataFrame, folder: str) -> DataFrame:
                 yield chunk.append_column("content", pa.array(contents, pa.binary()))
 
     with_bytes = files.mapInArrow(read, StructType([*files.schema, StructField("content", BinaryType())]))
-    return with_bytes.withColumn("content", with_bytes["content"].cast("string"))
+    return with_bytes.withColumn("content", F.col("content").cast("string"))
+
+
+def _write_whole_files(pieces: DataFrame, folder: str) -> DataFrame:
+    """The pieces that are not whole files. Computing them writes the others."""
+    uri = StoragePath(pieces.sparkSession, folder).uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _open_folder(uri)
+        for batch in batches:
+            whole = batch.filter(batch["is_whole"])
+            for relative_path, content in zip(whole["relative_path"].to_pylist(), whole["content"]):
+                _write_file(file_system, f"{root}/{relative_path}", content.as_buffer())
+            yield batch.filter(pyarrow.compute.invert(batch["is_whole"]))
+
+    file_system, root = _open_folder(uri)
+    file_system.create_dir(root)
+    return pieces.mapInArrow(write, pieces.schema)
 
 
 def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

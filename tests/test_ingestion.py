@@ -45,7 +45,9 @@ def test_pages_follow_from_the_total(spark):
     assert tuples(plan_pages(metadata)) == [*expected, ("bad_total", None, None, None)]
 
 
-def test_landing_cuts_pages_into_files_and_reports_failed_runs(lake, many_tasks):
+@pytest.mark.parametrize("pages_per_block", [1, 3, 200])
+def test_landing_cuts_pages_into_files_and_reports_failed_runs(lake, many_tasks, monkeypatch, pages_per_block):
+    monkeypatch.setattr("taplake.plans.ingestion.PAGES_PER_BLOCK", pages_per_block)
     spelled = '{"id": "\\u0064", "latitude": 1.50e0}'
     uneven_pages = [page("a", "b"), page(), f'[{{"id": "c"}},{spelled}]', page("e"), page(*"fghijk"), page("x")]
     land(
@@ -64,6 +66,12 @@ def test_landing_cuts_pages_into_files_and_reports_failed_runs(lake, many_tasks)
     assert tuples(lake.metrics.read(), "task_name", "status") == [("api_ingestion_to_bronze", "success")]
 
 
+def test_a_file_can_begin_and_end_within_pages_that_hold_brackets_and_padding(lake):
+    bodies = [page("a", "]"), page(",", "["), f" {page('b')}\r\n", page("c", "d")]
+    land(lake, (1, 7, day(1), 7, bodies))
+    assert sorted(landed_ids(lake).values()) == ["[bc", "a],", "d"]
+
+
 def test_a_rerun_replaces_its_day_and_an_older_run_never_comes_back(lake):
     first_run = (2, 7, day(2), 4, [page("a", "b"), page("c", "d")])
     land(lake, (1, 7, day(1), 1, [page("y")]), first_run)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from taplake.catalog import all_queries
+from taplake.plans.ingestion import cut_into_files
+from tests.support import day, frame
 
 QUERIES = all_queries()
 
@@ -38,3 +40,11 @@ def test_gold_counts_take_two_shuffles_and_no_python(plan):
 def test_the_sample_is_cut_down_before_its_shuffle(plan):
     text = plan("review_sample", "simple")
     assert re.search(r"Exchange hashpartitioning\(country.*\n.*WindowGroupLimit.*Partial", text)
+
+
+def test_page_bodies_are_not_shuffled_again_once_they_have_reached_their_block(spark, capsys):
+    pages = frame(spark, "run_id long, page int, records int, body string", [(1, 1, 1, "[{}]")])
+    runs = frame(spark, "run_id long, feed_id long, ingest_date date", [(1, 1, day(1))])
+    cut_into_files(pages, runs, 1000).explain()
+    after_join, join, _ = capsys.readouterr().out.partition("ShuffledHashJoin")
+    assert join and "Exchange" not in after_join
