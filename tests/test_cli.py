@@ -1,7 +1,11 @@
 """The command line, driven as an operator would."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from taplake.catalog import all_queries
 from taplake.cli import VALIDATION_FAILED, main
 from taplake.schedule import DAILY_TASKS
 from taplake.schemas import GOLD_KEYS
@@ -65,3 +69,8 @@ def test_backfill_and_query_store_their_results(spark, awkward, tmp_path):
     assert [path.name for path in history.glob("ingest_date=*")] == ["ingest_date=2025-03-14"]
     main(["query", "page_plan", awkward, "--output", result], spark)
     assert_same_rows(spark.read.parquet(result).collect(), run_sql(awkward, spec("page_plan"))[1])
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- `(\w+)`", guide, re.MULTILINE)) == sorted(all_queries())
