@@ -28,6 +28,7 @@ from taplake.sources.extraction import Extraction
 from taplake.sources.fetchers import live_source, recorded_source
 from taplake.sources.json_files import read_folder, read_inferred, typed_records, watch_folder
 from taplake.sources.paged_api import DEFAULT_PAGE_SIZE, PagedSource
+from taplake.storage.paths import require_separate
 from taplake.storage.workspace import discarding_steps
 from taplake.streaming.layers import start_silver_stream
 
@@ -142,6 +143,7 @@ def _timings(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count gold for each archived day of a range, replacing only those days."""
+    require_separate(spark, options.archive, options.history)
     history = gold_history_table(spark, options.history)
     backfill_gold_history(spark.read.parquet(options.archive), history, options.first_day, options.last_day)
 

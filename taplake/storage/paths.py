@@ -1,5 +1,7 @@
 """Single paths on whatever file system the Spark session is configured for."""
 
+from itertools import permutations
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +45,11 @@ class StoragePath:
     def uri(self) -> str:
         """The qualified path, percent-encoded, for readers other than Hadoop."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
+
+def require_separate(spark: SparkSession, *paths: str) -> None:
+    """Refuse locations of which one is, or holds, another, because overwriting it would destroy both."""
+    folders = [StoragePath(spark, path).qualified().rstrip("/") + "/" for path in paths]
+    for inner, outer in permutations(folders, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"{outer} and {inner} overlap, but each table needs a folder of its own.")

@@ -34,7 +34,7 @@ class _Rewrite:
     """All that it takes to publish staged rows, so that another process can finish a rewrite."""
 
     staged_at: str
-    mode: str
+    partitions: list | None
     emptied_partitions: list
     packed: bool
 
@@ -68,12 +68,16 @@ class Table:
 
     def is_finished(self) -> bool:
         """Whether the table exists and its last overwrite ran to the end."""
-        self._finish_pending_rewrite()
-        return self._success.exists()
+        return self._success.exists() or self._pending_rewrite() is not None
 
     def read(self) -> DataFrame:
-        """All rows. Raises TableNotReadyError for a missing or unfinished table."""
-        if not self.is_finished():
+        """All rows, as they are after any staged rewrite. Raises TableNotReadyError unless the table is finished."""
+        if change := self._pending_rewrite():
+            staged = self._scan(change.staged_at)
+            if change.partitions is None:
+                return staged
+            return self._scan(self.path).where(~self._in_partitions(change.partitions)).unionByName(staged)
+        if not self._success.exists():
             raise TableNotReadyError(f"There is no finished table at {self.path}.")
         return self._scan(self.path)
 
@@ -91,14 +95,20 @@ class Table:
 
     def create_if_absent(self) -> None:
         """Create the table empty. Additions do so first, so that a failed one leaves a usable table."""
+        self.recover()
         if not self.exists():
             self._success.write_text("")
         elif not self.is_finished():
             raise TableNotReadyError(f"The last overwrite of {self.path} did not finish.")
 
+    def recover(self) -> None:
+        """Finish a rewrite that stopped after staging. Every write begins with this; reading changes nothing."""
+        if change := self._pending_rewrite():
+            self._publish(change)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are not computed from it."""
-        self._finish_pending_rewrite()
+        self.recover()
         self._replace(self._balanced(rows), _WHOLE_TABLE)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -145,16 +155,17 @@ class Table:
         """Replace the given partitions, by default all, with rows that may be computed from the table.
 
         The rows are staged first. A failure before staging is complete leaves the table as it was;
-        after that, the next use of the table finishes the rewrite. If `packed`, a partition within
+        after that, the next write to the table finishes the rewrite. If `packed`, a partition within
         `rows_per_file` ends up as one file, and a larger one as nearly full files.
         """
+        self.recover()
         staged_at = f"{self._staging}/{uuid.uuid4().hex}"
         self._declared_columns(rows).write.format(self.file_format).mode("errorifexists").save(staged_at)
         if partitions is None:
-            change = _Rewrite(staged_at, _WHOLE_TABLE, [], packed)
+            change = _Rewrite(staged_at, None, [], packed)
         else:
             emptied = set(partitions) - self.partition_sizes(self._scan(staged_at)).keys()
-            change = _Rewrite(staged_at, _WRITTEN_PARTITIONS, list(emptied), packed)
+            change = _Rewrite(staged_at, list(partitions), list(emptied), packed)
         self._pending.write_text(json.dumps(asdict(change), default=str))
         self._publish(change)
         StoragePath(self.spark, staged_at).remove()
@@ -189,13 +200,14 @@ class Table:
         if has_changes:
             self.rewrite(null_safe_join(stored, old_keys, key, "left_anti").unionByName(new_rows), touched)
 
-    def _finish_pending_rewrite(self) -> None:
-        if pending := self._pending.read_text():
-            self._publish(_Rewrite(**json.loads(pending)))
+    def _pending_rewrite(self) -> _Rewrite | None:
+        text = self._pending.read_text()
+        return _Rewrite(**json.loads(text)) if text else None
 
     def _publish(self, change: _Rewrite) -> None:
         rows = self._scan(change.staged_at)
-        self._replace(self._packed(rows) if change.packed else self._balanced(rows), change.mode)
+        mode = _WHOLE_TABLE if change.partitions is None else _WRITTEN_PARTITIONS
+        self._replace(self._packed(rows) if change.packed else self._balanced(rows), mode)
         for value in change.emptied_partitions:
             self._empty_partition(value)
         self._pending.write_text("")

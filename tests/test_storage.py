@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from taplake.plans.lakehouse import Lakehouse
 from taplake.storage.declared import DeclaredTable, SchemaMismatchError
 from taplake.storage.keyed import KeyedTable
 from taplake.storage.named_files import read_named_files, write_named_files
@@ -78,7 +79,12 @@ def test_rewrite_that_stops_while_publishing_is_finished_by_the_next_use(spark,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_replace", lose_the_partition)
         table.upsert(frame(spark, SCHEMA, [("4", "new land", "renamed")]), ["id"])
+    left_behind = data_files(table.path)
     assert tuples(table.read()) == [*ROWS[:3], ("4", "new land", "renamed")]
+    assert data_files(table.path) == left_behind
+
+    table.delete(frame(spark, "id string", [("2",)]))
+    assert tuples(spark.read.parquet(table.path), "id", "name") == [("1", "a"), ("3", None), ("4", "renamed")]
 
     table.overwrite(frame(spark, SCHEMA, ROWS[:1]))
     assert tuples(table.read()) == ROWS[:1]
@@ -126,6 +132,13 @@ def test_declared_table_never_writes_to_a_namesake_elsewhere(spark, tmp_path):
         DeclaredTable(spark, "storage_test", "taken", str(tmp_path / "second"), SCHEMA).create_if_absent()
 
 
+@pytest.mark.parametrize("silver", ["", "landing/", "gold/../landing/inside"])
+def test_a_layer_cannot_lie_where_its_overwrite_would_destroy_another(spark, tmp_path, silver):
+    with pytest.raises(ValueError, match="overlap"):
+        Lakehouse.at(spark, str(tmp_path), silver=f"{tmp_path}/{silver}")
+    Lakehouse.at(spark, str(tmp_path), silver=f"{tmp_path}/landing-silver")
+
+
 def test_named_files_make_a_round_trip(spark, tmp_path):
     folder = tmp_path / "ä 100%"
     contents = [("a/one.json", "[\r\n🍺]"), ("empty.gz", "")]
