@@ -3,12 +3,12 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from taplake.catalog import all_queries
-from taplake.functions.times import load_time
 from taplake.monitoring.durations import daily_durations
 from taplake.monitoring.task_monitor import SUCCESS, TaskMonitor, new_execution
 from taplake.plans.archive import archive_files, archive_table
@@ -94,7 +94,8 @@ def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store landed days in the bronze archive of a dataset, on which most ready-made queries run."""
     landing = _lake(spark, options).landing
-    files = landing.files_of(landing.landed_runs(options.day)).withColumn("loaded_at", load_time())
+    now = F.lit(datetime.now(UTC).isoformat()).cast("timestamp_ntz")
+    files = landing.files_of(landing.landed_runs(options.day)).withColumn("loaded_at", now)
     archive_files(files, archive_table(spark, options.dataset))
 
 

@@ -1,9 +1,10 @@
 """Free-form address lines split into their parts, and written the same way throughout a country.
 
-Road types and unit words are spelled out everywhere. How a postal code is punctuated and whether
+Abbreviations are spelled out everywhere. How a postal code is punctuated and whether
 the house number leads or trails differ between countries, so both follow the country's majority.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,19 @@ ROAD_TYPES = {
     "trl": "Trail",
 }
 
-# Words that introduce a part of a building, and their standard spelling.
+# Compass points, which stand before or after the name of a road, and their standard spelling.
+DIRECTIONS = {
+    "n": "North",
+    "ne": "Northeast",
+    "e": "East",
+    "se": "Southeast",
+    "s": "South",
+    "sw": "Southwest",
+    "w": "West",
+    "nw": "Northwest",
+}
+
+# Words that introduce a part of a building or a post box, and their standard spelling.
 UNIT_WORDS = {
     "#": "Unit",
     "apartment": "Apartment",
@@ -43,6 +56,7 @@ UNIT_WORDS = {
     "building": "Building",
     "fl": "Floor",
     "floor": "Floor",
+    "po box": "PO Box",
     "ste": "Suite",
     "suite": "Suite",
     "unit": "Unit",
@@ -128,7 +142,7 @@ def _without(text: Column, pattern: str) -> Column:
 
 
 def _standard(word: Column, spellings: Mapping[str, str]) -> Column:
-    return F.create_map(*(F.lit(text) for pair in spellings.items() for text in pair))[word]
+    return F.from_json(F.lit(json.dumps(spellings)), "map<string,string>")[word]
 
 
 def _unit(text: Column) -> Column:
@@ -137,9 +151,20 @@ def _unit(text: Column) -> Column:
 
 
 def _spell_road(road: Column) -> Column:
-    """Capitalise the words, and spell out an abbreviated last one. A leading "St." is a saint and stays."""
-    name, last_word = _find(road, r"^(.* )"), F.substring_index(road, " ", -1)
-    return F.initcap(F.coalesce(F.concat(name, _standard(last_word, ROAD_TYPES)), road))
+    """Capitalise the words and spell out their abbreviations.
+
+    A "St." that more of the name follows is a saint, and the letter in "E Street" is no direction.
+    """
+    words = F.split(road, " ")
+
+    def spell(word: Column, index: Column) -> Column:
+        bare, words_after = F.btrim(word, F.lit(".,")), F.size(words) - index - 1
+        before_direction = (words_after == 1) & F.get(words, index + 1).isin(*DIRECTIONS)
+        road_type = F.when((index > 0) & ((words_after == 0) | before_direction), _standard(bare, ROAD_TYPES))
+        direction = F.when((F.size(words) > 2) & ((index == 0) | (words_after == 0)), _standard(bare, DIRECTIONS))
+        return F.coalesce(road_type, direction, word)
+
+    return F.initcap(F.array_join(F.transform(words, spell), " "))
 
 
 def _majority(rows: DataFrame, keys: Sequence[str], choice: str) -> DataFrame:

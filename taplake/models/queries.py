@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taplake.models.duplicate_matcher import reviewed_pairs, score_pairs, train_matcher
+from taplake.matching.duplicates import similar_names
+from taplake.models.duplicate_matcher import compare_pairs, reviewed_pairs, score_pairs, train_matcher, unjudged_pairs
 from taplake.models.duration_forecast import forecast_durations, hold_out_last_days
 from taplake.models.suspect_records import score_records
 from taplake.models.type_classifier import CLASSIFIER_FIELDS, as_examples, predict_types, train_type_model
@@ -35,6 +36,15 @@ def duplicate_matcher(spark: SparkSession, dataset: str) -> DataFrame:
     return scored.select("review_id", "is_same", "split", "match_score", "predicted_same")
 
 
+def duplicate_review_queue(spark: SparkSession, dataset: str) -> DataFrame:
+    """The pairs of like-named listings that nobody has judged yet, scored so that the likely ones can go first."""
+    listings = materialize(current_listings(read_bronze(spark, dataset)))
+    reviews, model_path = read_table(spark, dataset, "duplicate_reviews"), new_folder(spark, "matcher")
+    trained = train_matcher(materialize(reviewed_pairs(reviews, listings)), model_path)
+    candidates = materialize(unjudged_pairs(similar_names(listings), reviews))
+    return score_pairs(compare_pairs(candidates, listings), model_path if trained else None).drop("comparison")
+
+
 def task_duration_forecast(spark: SparkSession, dataset: str) -> DataFrame:
     """The actual and the predicted duration of each task of the last week, learned from the weeks before."""
     entries = materialize(valid_entries(read_table(spark, dataset, "task_timings")))

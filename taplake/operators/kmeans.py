@@ -6,14 +6,16 @@ iteration are exact decimals, so equal input gives equal clusters on any cluster
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from taplake.functions.sphere import AXES, arc_metres, grid_cell, position
-from taplake.operators.rows import with_costly_column
 from taplake.storage.workspace import materialize
 
-_SUMMARY_CELL_M = 100_000.0
+# The summary uses the coarsest of these grids that gives each cluster a few cells.
+_SUMMARY_SIDES_M = (100_000.0, 3000.0, 100.0)
+_CELLS_PER_CLUSTER = 3
 _SUMMARY_CELLS = 4096
 _SEEDING_TRIALS = 8
 _SEEDING_ITERATIONS = 30
@@ -58,18 +60,17 @@ def _exact_sum() -> Column:
 
 def _assign(spots: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest `centre`, its number `cluster` and the squared distance `cost`."""
-    # Spelled out per centre, the distances run in generated code, which a lambda over an array of centres would not.
-    literals = [dict(zip(AXES, (f"{value!r}D" for value in centre))) for centre in centres.tolist()]
-    costs = (" + ".join(f"pow(position.{axis} - {centre[axis]}, 2)" for axis in AXES) for centre in literals)
-    structs = (f"struct({', '.join(centre.values())})" for centre in literals)
-    centre_list = F.expr(f"array({', '.join(structs)})").cast("array<struct<x:double,y:double,z:double>>")
-    return (
-        with_costly_column(spots, "costs", F.expr(f"array({', '.join(costs)})").cast("array<double>"))
-        .withColumn("cost", F.array_min("costs"))
-        .withColumn("cluster", (F.array_position("costs", F.col("cost")) - 1).cast("int"))
-        .withColumn("centre", centre_list[F.col("cluster")])
-        .drop("costs")
-    )
+
+    # One array operation per batch is much faster than a lambda over the centres, which Spark would interpret.
+    @F.pandas_udf("cluster int, cost double, x double, y double, z double")
+    def nearest(positions: pd.DataFrame) -> pd.DataFrame:
+        costs = ((positions.to_numpy()[:, np.newaxis] - centres) ** 2).sum(axis=2)
+        cluster = costs.argmin(axis=1)
+        return pd.DataFrame(centres[cluster], columns=AXES).assign(cluster=cluster, cost=costs.min(axis=1))
+
+    centre = F.struct(*(f"nearest.{axis}" for axis in AXES)).alias("centre")
+    assigned = spots.withColumn("nearest", nearest("position"))
+    return assigned.select(*spots.columns, "nearest.cluster", "nearest.cost", centre)
 
 
 def _summarise_clusters(spots: DataFrame, centres: np.ndarray) -> list[Row]:
@@ -97,15 +98,11 @@ def _farthest_spots(spots: DataFrame, centres: np.ndarray, count: int) -> list[R
 
 
 def _seed_centres(spots: DataFrame, clusters: int, seed: int) -> np.ndarray:
-    """Starting centres: the best of a few k-means++ trials on the heaviest cells of a coarse grid."""
-    cells = (
-        spots.groupBy(grid_cell(F.col("position"), _SUMMARY_CELL_M).alias("cell"))
-        .agg(F.sum("weight").alias("points"), _exact_sum().alias("total"))
-        .orderBy(F.desc("points"), "cell")
-        .limit(_SUMMARY_CELLS)
-        .collect()
-    )
-    totals = np.array([cell.total for cell in cells]).reshape(-1, len(AXES))
+    """Starting centres: the best of a few k-means++ trials on the heaviest cells of a grid."""
+    for side_m in _SUMMARY_SIDES_M:
+        totals = _heaviest_cells(spots, side_m)
+        if len(totals) >= _CELLS_PER_CLUSTER * clusters:
+            break
     if len(totals) <= clusters:
         return _directions(totals)
     random = np.random.default_rng(seed)
@@ -113,6 +110,17 @@ def _seed_centres(spots: DataFrame, clusters: int, seed: int) -> np.ndarray:
     return max(trials, key=lambda centres: (totals @ centres.T).max(axis=1).sum())
 
 
+def _heaviest_cells(spots: DataFrame, side_m: float) -> np.ndarray:
+    """The summed positions of the points in each of the fullest cells."""
+    cells = (
+        spots.groupBy(grid_cell(F.col("position"), side_m).alias("cell"))
+        .agg(F.sum("weight").alias("points"), _exact_sum().alias("total"))
+        .orderBy(F.desc("points"), "cell")
+        .take(_SUMMARY_CELLS)
+    )
+    return np.array([cell.total for cell in cells]).reshape(-1, len(AXES))
+
+
 def _cluster_cells(totals: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
     directions, weights = _directions(totals), np.linalg.norm(totals, axis=1)
     centres, costs = np.empty((clusters, len(AXES))), np.full(len(totals), 4.0)

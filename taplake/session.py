@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     # The streams remember every key that they have seen, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark renders the plan for its listeners after every adaptive step, and the default form is the costliest.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -29,6 +29,10 @@ class TableNotReadyError(FileNotFoundError):
     """The table does not exist, or its last overwrite did not finish."""
 
 
+class SchemaMismatchError(ValueError):
+    """The rows to be written do not have the columns and types that the table declares."""
+
+
 @dataclass(frozen=True)
 class _Rewrite:
     """All that it takes to publish staged rows, so that another process can finish a rewrite."""
@@ -43,7 +47,7 @@ class _Rewrite:
 class Table:
     """A folder with a declared schema, given as a type or as DDL text, and at most one partition column.
 
-    Writes match columns by name, and reads apply the declared schema, so a partition value such
+    Writes match columns by name and type. Reads apply the declared schema, so a partition value such
     as `042` stays text. Changes that are computed from the table itself are staged in a folder
     beside it, so a failure at any point loses no rows. A table has one writer at a time.
     Turn `rebalance` off where the rows of a task share a partition anyway, to save a shuffle.
@@ -247,7 +251,11 @@ class Table:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def _scan(self, path: str) -> DataFrame:
-        return self._declared_columns(self.spark.read.format(self.file_format).schema(self.fields).load(path))
+        return self.spark.read.format(self.file_format).schema(self.fields).load(path).select(*self.fields.names)
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.fields.names)
+        rows = rows.select(*self.fields.names)
+        declared, given = self.fields.simpleString(), rows.schema.simpleString()
+        if given != declared:
+            raise SchemaMismatchError(f"{self.path} declares {declared}, but the rows have {given}.")
+        return rows

@@ -64,6 +64,22 @@ def test_matcher_with_one_kind_of_label_or_none(spark, awkward, tmp_path):
     assert not any(row.predicted_same for row in score_pairs(pairs, model).collect())
 
 
+def test_the_queue_holds_the_unjudged_pairs_and_scores_them_like_held_out_judgements(spark, sample, tmp_path):
+    def pair(row):
+        return tuple(sorted((row["left_id"], row["right_id"])))
+
+    reviews = sql_dicts(sample, "FROM duplicate_reviews")
+    hidden = {pair(row): row["is_same"] for row in reviews if pair(row)[0][-1] in "01234"}
+    known = [{**row, "is_same": None} if pair(row) in hidden else row for row in reviews]
+    dataset = write_dataset(tmp_path, bronze_records=sql_dicts(sample, "FROM bronze_records"), duplicate_reviews=known)
+    queue = queries.duplicate_review_queue(spark, dataset).collect()
+
+    candidates = set(map(pair, sql_dicts(sample, spec("near_duplicate_listings"))))
+    assert sorted(map(pair, queue)) == sorted(candidates - {pair(row) for row in known if row["is_same"] is not None})
+    checkable = [row for row in queue if hidden.get(pair(row)) is not None]
+    assert statistics.mean(row.predicted_same == hidden[pair(row)] for row in checkable) >= 0.85
+
+
 def test_duration_forecast_beats_the_median_of_each_task(spark, sample):
     entries = sql_dicts(sample, spec("valid_timings"))
     first_test_day = max(entry["start_time"] for entry in entries).date() - timedelta(days=6)

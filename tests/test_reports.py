@@ -147,6 +147,8 @@ def test_addresses_are_split_and_follow_their_country(spark):
         (("Marktweg 2", None, "54-321", "B"), ("2", "Marktweg", None, "54-321")),
         (("3 Am Fluss", None, "99999", "B"), ("3", "Am Fluss", None, "99-999")),
         ((None, None, "--", None), (None, None, None, None)),
+        (("40 N. Oak Ave SW", "PO Box 7", "12349", "A"), ("40", "North Oak Avenue Southwest", "PO Box 7", "12349")),
+        (("5 E St", None, "12349", "A"), ("5", "E Street", None, "12349")),
     ]
     given = ("address_1", "address_2", "postal_code", "country")
     schema = ", ".join(f"{name} string" for name in ("id", *ADDRESS_FIELDS))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from taplake.plans.lakehouse import Lakehouse
-from taplake.storage.declared import DeclaredTable, SchemaMismatchError
+from taplake.storage.declared import DeclaredTable
 from taplake.storage.keyed import KeyedTable
 from taplake.storage.named_files import read_named_files, write_named_files
-from taplake.storage.table import Table, TableNotReadyError
+from taplake.storage.table import SchemaMismatchError, Table, TableNotReadyError
 from taplake.storage.workspace import discarding_steps, materialize, shared_folder
 from tests.support import data_files, frame, tuples
 
@@ -42,6 +42,12 @@ def test_missing_and_unfinished_tables_are_refused(spark, table, tmp_path):
         table.append(frame(spark, SCHEMA, ROWS))
 
 
+def test_rows_of_another_type_are_refused_before_anything_is_overwritten(spark, table):
+    with pytest.raises(SchemaMismatchError):
+        table.overwrite(frame(spark, SCHEMA, ROWS).withColumn("id", F.lit(1)))
+    assert tuples(table.read()) == ROWS
+
+
 def test_appending_unseen_rows_treats_nulls_as_equal(spark, table):
     table.append_unseen(frame(spark, SCHEMA, [*ROWS, ("5", None, None)]), SCHEMA.names)
     assert tuples(table.read()) == [*ROWS, ("5", None, None)]
