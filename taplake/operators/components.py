@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taplake.operators.joins import lookup_join
-from taplake.storage.workspace import materialize
+from taplake.storage.workspace import materialize, pruning_steps
 
 
+@pruning_steps
 def connected_components(edges: DataFrame, remnant_edges: int = 100_000) -> DataFrame:
     """Label the nodes of the undirected `edges` (`source`, `target`) as `node`, `component`.
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taplake.functions.comparisons import divide_up
-from taplake.operators.sizes import fits_broadcast
+from taplake.operators.sizes import fits_broadcast, is_scan
 from taplake.storage.workspace import materialize
 
 ROWS_PER_TASK = 50_000
 
-# Only the heaviest keys are salted. Any other key holds under a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+# Shares grow beyond `rows_per_task` rather than become more than this, which bounds the list of hot keys.
+_MOST_SHARES = 1_000_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,7 +35,7 @@ def lookup_join(
     `few` is broadcast if its size is within the session's broadcast threshold, so that `many` is
     not shuffled at all. Beyond that size the join is a `salted_join`.
     """
-    if not fits_broadcast(few):
+    if not fits_broadcast(few) and not is_scan(few):
         # The estimate for a filtered or grouped side is far too high. Once stored, its size is known.
         few = materialize(few)
     if fits_broadcast(few):
@@ -55,16 +55,17 @@ def salted_join(
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same
     key, which is how group figures are joined back to their rows. Here the rows of a hot key are
-    dealt out by a hash of `spread_by`, and the key's rows of `few` are copied to each share. The
-    list of hot keys is cut to a fixed length, so it is safe to broadcast.
+    dealt out by a hash of `spread_by`, and the key's rows of `few` are copied to each share. Every
+    key with more rows than a share is split. The keys are counted once, when this is called, and
+    without hot keys the join is a plain one.
     """
-    hot = F.broadcast(
-        many.groupBy(*keys)
-        .agg(divide_up(F.count("*"), rows_per_task).alias("_shares"))
-        .where(F.col("_shares") > 1)
-        .orderBy(F.desc("_shares"), *keys)
-        .limit(_MOST_HOT_KEYS)
-    )
+    crowded = materialize(many.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_task))
+    crowded_rows = crowded.agg(F.sum("_rows")).first()[0]
+    if not crowded_rows:
+        return null_safe_join(many, few, keys, how)
+    share = max(rows_per_task, crowded_rows // _MOST_SHARES)
+    hot = crowded.where(F.col("_rows") > share).select(*keys, divide_up(F.col("_rows"), share).alias("_shares"))
+    hot = F.broadcast(hot)
     shares = F.coalesce("_shares", F.lit(1))
     dealt = null_safe_join(many, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
     copied = null_safe_join(few, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))

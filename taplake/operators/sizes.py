@@ -14,6 +14,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, unfiltered, so that their estimated size is realistic."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

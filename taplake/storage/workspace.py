@@ -1,10 +1,12 @@
 """Work folders and intermediate tables in the folder that the whole cluster shares."""
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from taplake.storage.paths import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "TAPLAKE_WORK_DIR"
 
-# The intermediate tables of the innermost `discarding_steps` block, if there is one.
+_Arguments = ParamSpec("_Arguments")
+
+# The intermediate tables of the innermost block or job that tidies them up, if there is one.
 _steps: ContextVar[list[str]] = ContextVar("steps")
 
 # The scans that `materialize` has returned.
@@ -23,7 +28,8 @@ _step_scans: WeakSet[DataFrame] = WeakSet()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, or else the context's checkpoint folder.
 
-    Only a session on a single machine falls back on a temporary folder when it has neither.
+    A cluster must have one of them. A session on a single machine falls back on the folder in
+    `TAPLAKE_WORK_DIR`, or on one inside its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -31,8 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="taplake-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/work"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -72,3 +77,32 @@ def discarding_steps(spark: SparkSession) -> Iterator[None]:
         _steps.reset(token)
         for path in created:
             StoragePath(spark, path).remove()
+
+
+def pruning_steps(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a function remove those of its intermediate tables that the DataFrame it returns does not read."""
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        created: list[str] = []
+        token = _steps.set(created)
+        try:
+            result = job(*args, **kwargs)
+            read = {file.split("/")[-2] for file in result.inputFiles()} if created else set()
+            for path in [path for path in created if path.split("/")[-1] not in read]:
+                StoragePath(result.sparkSession, path).remove()
+                created.remove(path)
+            return result
+        finally:
+            _steps.reset(token)
+            _steps.get([]).extend(created)
+
+    return run
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished jobs hold, before another large shuffle.
+
+    Spark drops shuffle files when their plan is garbage-collected, which by itself can take half an hour.
+    """
+    spark._jvm.java.lang.System.gc()
