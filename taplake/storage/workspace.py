@@ -11,10 +11,12 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taplake.session import changed_setting
 from taplake.storage.paths import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "TAPLAKE_WORK_DIR"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _Arguments = ParamSpec("_Arguments")
 
@@ -63,6 +65,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return scan
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """`materialize`, and free the disk of the shuffles that it took. Spark would keep them for up to half an hour."""
+    with changed_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        return materialize(rows)
+
+
 @contextmanager
 def discarding_steps(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove the intermediate tables that `materialize` created within it.
@@ -88,7 +96,7 @@ def pruning_steps(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments,
         token = _steps.set(created)
         try:
             result = job(*args, **kwargs)
-            read = {file.split("/")[-2] for file in result.inputFiles()} if created else set()
+            read = _names_of_scanned_folders(result) if created else set()
             for path in [path for path in created if path.split("/")[-1] not in read]:
                 StoragePath(result.sparkSession, path).remove()
                 created.remove(path)
@@ -106,3 +114,16 @@ def release_shuffles(spark: SparkSession) -> None:
     Spark drops shuffle files when their plan is garbage-collected, which by itself can take half an hour.
     """
     spark._jvm.java.lang.System.gc()
+
+
+def _names_of_scanned_folders(rows: DataFrame) -> set[str]:
+    """The last part of each path that `rows` reads. Unlike `inputFiles`, this looks into subqueries too."""
+
+    def elements(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = (leaf for part in [plan, *elements(plan.subqueriesAll())] for leaf in elements(part.collectLeaves()))
+    relations = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    scans = (relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation")
+    return {path.getName() for scan in scans for path in elements(scan.location().rootPaths())}

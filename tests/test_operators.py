@@ -13,6 +13,7 @@ from taplake.operators.edit_distance import similar_texts
 from taplake.operators.joins import lookup_join, null_safe_join, salted_join
 from taplake.operators.ordering import lower_middle, running_totals, upper_middle, values_at_ranks, with_lookback
 from taplake.operators.rows import latest_per_key
+from taplake.storage.workspace import materialize
 from tests.support import frame, smallest_connected, tuples
 
 
@@ -46,6 +47,18 @@ def test_lookup_spreads_a_hot_key_when_it_may_not_broadcast(many_tasks, skewed):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_every_one_of_many_hot_keys_is_split(spark, many_tasks):
+    many = spark.range(1500 * 40).withColumn("key", F.col("id") % 1500)
+    joined = salted_join(many, many.groupBy("key").count(), ["key"], ["id"], rows_per_task=2)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 1500
+
+
+def test_lookup_does_not_copy_a_stored_table_that_was_renamed(many_tasks, skewed):
+    stored = materialize(skewed.groupBy("key").count())
+    assert set(stored.inputFiles()) <= set(lookup_join(skewed, stored.toDF("key", "n"), ["key"], ["step"]).inputFiles())
+
+
 def test_lookup_does_not_shuffle_when_the_other_side_is_small(spark, skewed):
     joined = lookup_join(skewed, frame(spark, "key string, label string", [(None, "z")]), ["key"], ["step"])
     assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
