@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that is taken literally, whatever dots or backticks it holds."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
+def row_digest(fields: Iterable[str]) -> Column:
+    """Sixteen bytes that stand in for the given fields when rows are compared, nulls being equal."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)), 1, 16)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in code point order, joined by commas."""
     return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))

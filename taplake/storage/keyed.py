@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.operators.joins import null_safe_join
 from taplake.operators.rows import latest_per_key
 from taplake.storage.table import Table
 
@@ -18,7 +19,8 @@ class KeyedTable:
     """Stores each upsert as a partition `version=N`, and reads every key from its highest version.
 
     `Table.upsert` would rewrite all rows each time. Here that happens only when superseded rows or
-    `most_versions` have piled up, so an upsert costs in proportion to the rows that it brings.
+    `most_versions` have piled up, so an upsert costs in proportion to the rows that it brings. A row
+    that meets the SQL condition `deleted_if` deletes its key.
     """
 
     spark: SparkSession
@@ -26,17 +28,24 @@ class KeyedTable:
     columns: str
     key: Sequence[str]
     most_versions: int = 200
+    deleted_if: str = "false"
 
-    def read(self) -> DataFrame:
-        """The current row of each key; none before the first upsert."""
-        return latest_per_key(self._versions.read_or_empty(), self.key, ["version"]).drop("version")
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or of just the given `keys`; none before the first upsert."""
+        rows = self._versions.read_or_empty()
+        if keys is not None:
+            rows = null_safe_join(rows, keys.select(*self.key), self.key, "left_semi")
+        return latest_per_key(rows, self.key, ["version"]).drop("version").where(~F.expr(self.deleted_if))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, one per key. Repeating the call changes nothing, even after a failure."""
         versions = self._versions
         sizes = versions.partition_sizes(versions.read_or_empty())
         if len(sizes) >= self.most_versions or sum(sizes.values()) > _MOST_GROWTH * max(sizes.values(), default=0):
-            versions.rewrite(self.read().withColumn("version", F.lit(0)))
+            # The lower versions are emptied last, so the deletions that hide their rows must outlive them.
+            merged = latest_per_key(versions.read(), self.key, ["version"])
+            is_spent = F.expr(self.deleted_if) & (F.col("version") == min(sizes))
+            versions.rewrite(merged.where(~is_spent).withColumn("version", F.lit(max(sizes))))
         versions.append(rows.withColumn("version", F.lit(max(sizes, default=0) + 1)))
 
     @property

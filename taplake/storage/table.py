@@ -2,15 +2,17 @@
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taplake.functions.comparisons import quoted, row_digest
 from taplake.operators.joins import null_safe_join
 from taplake.storage.paths import StoragePath
 from taplake.storage.workspace import discarding_steps, materialize
@@ -24,6 +26,11 @@ _WHOLE_TABLE, _WRITTEN_PARTITIONS = "static", "dynamic"
 # With this option a task publishes its files when it ends, rather than when the whole job does.
 _PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# Spark names each data file after the job that wrote it.
+_JOB_IN_FILE_NAME = r"part-\d+-([0-9a-f-]{36})[^/]*$"
+
+_DIGEST = "_digest"
+
 
 class TableNotReadyError(FileNotFoundError):
     """The table does not exist, or its last overwrite did not finish."""
@@ -33,24 +40,16 @@ class SchemaMismatchError(ValueError):
     """The rows to be written do not have the columns and types that the table declares."""
 
 
-@dataclass(frozen=True)
-class _Rewrite:
-    """All that it takes to publish staged rows, so that another process can finish a rewrite."""
-
-    staged_at: str
-    partitions: list | None
-    emptied_partitions: list
-    packed: bool
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder with a declared schema, given as a type or as DDL text, and at most one partition column.
 
     Writes match columns by name and type. Reads apply the declared schema, so a partition value such
-    as `042` stays text. Changes that are computed from the table itself are staged in a folder
-    beside it, so a failure at any point loses no rows. A table has one writer at a time.
-    Turn `rebalance` off where the rows of a task share a partition anyway, to save a shuffle.
+    as `042` stays text. A write whose tasks fail leaves the earlier rows in place, and new rows may
+    be computed from the table itself. A table has one writer at a time.
+
+    Turn `rebalance` off where the rows of a task share a partition anyway, to save a shuffle. With
+    `digest_of`, the files also hold a digest of those columns, which `append_unseen` reads in their place.
     """
 
     spark: SparkSession
@@ -60,6 +59,7 @@ class Table:
     rows_per_file: int = 1_000_000
     file_format: str = "parquet"
     rebalance: bool = True
+    digest_of: Sequence[str] = ()
 
     @cached_property
     def fields(self) -> StructType:
@@ -72,15 +72,19 @@ class Table:
 
     def is_finished(self) -> bool:
         """Whether the table exists and its last overwrite ran to the end."""
-        return self._success.exists() or self._pending_rewrite() is not None
+        return self._success.exists() or self.has_staged_rows()
+
+    def has_staged_rows(self) -> bool:
+        """Whether a write stopped while it copied its staged rows into the table's folder."""
+        return bool(self._pending.read_text())
 
     def read(self) -> DataFrame:
-        """All rows, as they are after any staged rewrite. Raises TableNotReadyError unless the table is finished."""
-        if change := self._pending_rewrite():
-            staged = self._scan(change.staged_at)
-            if change.partitions is None:
-                return staged
-            return self._scan(self.path).where(~self._in_partitions(change.partitions)).unionByName(staged)
+        """All rows. Raises TableNotReadyError unless the table is finished."""
+        if pending := self._pending.read_text():
+            staged_at, partitions = json.loads(pending)
+            if not self.partition_by:
+                return self._scan(staged_at)
+            return self._scan(self.path).where(~self._in_partitions(partitions)).unionByName(self._scan(staged_at))
         if not self._success.exists():
             raise TableNotReadyError(f"There is no finished table at {self.path}.")
         return self._scan(self.path)
@@ -106,17 +110,31 @@ class Table:
             raise TableNotReadyError(f"The last overwrite of {self.path} did not finish.")
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped after staging. Every write begins with this; reading changes nothing."""
-        if change := self._pending_rewrite():
-            self._publish(change)
+        """Finish a write that stopped after staging. Every write begins with this; reading changes nothing."""
+        if pending := self._pending.read_text():
+            staged = self._scan(json.loads(pending)[0])
+            if self.partition_by:
+                self._replace(self._packed(staged), _WRITTEN_PARTITIONS)
+            else:
+                self._replace(staged, _WHOLE_TABLE)
+            self._pending.write_text("")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that are not computed from it."""
+        """Replace the whole table.
+
+        Spark would delete an unpartitioned table before it writes, so such a table's new rows are
+        staged beside it first, and are read from there until they have been copied.
+        """
         self.recover()
-        self._replace(self._balanced(rows), _WHOLE_TABLE)
+        if not self.is_finished() or not self._writing_jobs():
+            self._replace(self._balanced(rows), _WHOLE_TABLE)
+        elif self.partition_by:
+            self.rewrite(rows)
+        else:
+            self._replace_through_staging(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, which are not computed from the table."""
+        """Replace the partitions that occur in `rows`."""
         self.create_if_absent()
         self._replace(self._balanced(rows), _WRITTEN_PARTITIONS)
 
@@ -137,7 +155,13 @@ class Table:
             return
         with discarding_steps(self.spark):
             rows = self._declared_columns(materialize(rows, self.spark))
-            stored = self.read_partitions(self.partition_sizes(rows)) if self.partition_by in key else self.read()
+            self.recover()
+            stored = self.read()
+            if self.digest_of and set(key) == set(self.digest_of) and (digests := self._stored_digests()):
+                stored, rows = digests, rows.withColumn(_DIGEST, row_digest(self.digest_of))
+                key = [_DIGEST, *({self.partition_by} & set(key))]
+            if self.partition_by in key:
+                stored = stored.where(self._in_partitions(self.partition_sizes(rows)))
             # Probing the table with the batch spares a shuffle of the table when the batch is small.
             known = null_safe_join(stored.select(*key), rows.select(*key), key, "left_semi")
             self.append(null_safe_join(rows, known, key, "left_anti"))
@@ -149,30 +173,34 @@ class Table:
             return
         with discarding_steps(self.spark):
             rows = self._declared_columns(materialize(rows, self.spark))
-            self._exchange(rows.select(*key), rows)
+            self._exchange(rows.select(*key).distinct(), rows)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that equal a row of `keys` in all of its columns."""
         self._exchange(keys, self._no_rows())
 
-    def rewrite(self, rows: DataFrame, partitions: Collection | None = None, packed: bool = False) -> None:
-        """Replace the given partitions, by default all, with rows that may be computed from the table.
+    def rewrite(self, rows: DataFrame, partitions: Collection | None = None) -> None:
+        """Replace the given partitions of a partitioned table, by default all, even if `rows` has none for them.
 
-        The rows are staged first. A failure before staging is complete leaves the table as it was;
-        after that, the next write to the table finishes the rewrite. If `packed`, a partition within
-        `rows_per_file` ends up as one file, and a larger one as nearly full files.
+        The rows are written once. Spark swaps the partitions one by one when all tasks have succeeded.
         """
         self.recover()
-        staged_at = f"{self._staging}/{uuid.uuid4().hex}"
-        self._declared_columns(rows).write.format(self.file_format).mode("errorifexists").save(staged_at)
-        if partitions is None:
-            change = _Rewrite(staged_at, None, [], packed)
-        else:
-            emptied = set(partitions) - self.partition_sizes(self._scan(staged_at)).keys()
-            change = _Rewrite(staged_at, list(partitions), list(emptied), packed)
-        self._pending.write_text(json.dumps(asdict(change), default=str))
-        self._publish(change)
-        StoragePath(self.spark, staged_at).remove()
+        earlier_jobs = self._writing_jobs()
+        self._replace(self._balanced(rows), _WRITTEN_PARTITIONS)
+        job = F.regexp_extract("_metadata.file_name", _JOB_IN_FILE_NAME, 1)
+        outdated = self._scan(self.path).where(~job.isin(list(self._writing_jobs() - earlier_jobs)))
+        if partitions is not None:
+            outdated = outdated.where(self._in_partitions(partitions))
+        for value in self.partition_sizes(outdated):
+            self._empty_partition(value)
+
+    def repack(self, partitions: Collection) -> None:
+        """Store each of these partitions as one file if it is within `rows_per_file`, or else as nearly full files.
+
+        The rows are staged beside the table first, so a failure at any point loses none.
+        """
+        self.recover()
+        self._replace_through_staging(self.read_partitions(partitions), list(partitions))
 
     @property
     def _staging(self) -> str:
@@ -180,7 +208,7 @@ class Table:
 
     @cached_property
     def _pending(self) -> StoragePath:
-        """Holds the `_Rewrite` while its rows wait to be published, and is empty afterwards."""
+        """Names the staged rows while they wait to be copied, and is empty afterwards."""
         return StoragePath(self.spark, f"{self._staging}/_PENDING")
 
     @cached_property
@@ -194,35 +222,40 @@ class Table:
 
     def _exchange(self, old_keys: DataFrame, new_rows: DataFrame) -> None:
         """Rewrite just the partitions that lose a row with one of `old_keys` or gain one of `new_rows`."""
-        key, stored, touched = old_keys.columns, self.read(), None
+        self.recover()
+        key, stored = old_keys.columns, self.read()
+        kept = null_safe_join(stored, old_keys, key, "left_anti")
         if self.partition_by:
             losing = old_keys if self.partition_by in key else null_safe_join(stored, old_keys, key, "left_semi")
             touched = self.partition_sizes(losing.select(self.partition_by).union(new_rows.select(self.partition_by)))
-            stored, has_changes = stored.where(self._in_partitions(touched)), bool(touched)
-        else:
-            has_changes = not old_keys.isEmpty()
-        if has_changes:
-            self.rewrite(null_safe_join(stored, old_keys, key, "left_anti").unionByName(new_rows), touched)
-
-    def _pending_rewrite(self) -> _Rewrite | None:
-        text = self._pending.read_text()
-        return _Rewrite(**json.loads(text)) if text else None
-
-    def _publish(self, change: _Rewrite) -> None:
-        rows = self._scan(change.staged_at)
-        mode = _WHOLE_TABLE if change.partitions is None else _WRITTEN_PARTITIONS
-        self._replace(self._packed(rows) if change.packed else self._balanced(rows), mode)
-        for value in change.emptied_partitions:
-            self._empty_partition(value)
-        self._pending.write_text("")
+            if touched:
+                self.rewrite(kept.where(self._in_partitions(touched)).unionByName(new_rows), touched)
+        elif not old_keys.isEmpty():
+            self.overwrite(kept.unionByName(new_rows))
+
+    def _replace_through_staging(self, rows: DataFrame, partitions: list | None = None) -> None:
+        staged_at = f"{self._staging}/{uuid.uuid4().hex}"
+        self._declared_columns(rows).write.format(self.file_format).mode("errorifexists").save(staged_at)
+        self._pending.write_text(json.dumps([staged_at, partitions], default=str))
+        self.recover()
+        StoragePath(self.spark, staged_at).remove()
+
+    def _writing_jobs(self) -> set[str]:
+        """The ids of the jobs that wrote the data files, with an empty one for files that Spark did not name."""
+        return {"".join(re.findall(_JOB_IN_FILE_NAME, file)) for file in self._scan(self.path).inputFiles()}
+
+    def _stored_digests(self) -> DataFrame | None:
+        """The stored rows with their digests, unless another writer has added rows without."""
+        with_digest = StructType([*self.fields]).add(_DIGEST, "binary")
+        stored = self.spark.read.format(self.file_format).schema(with_digest).load(self.path)
+        return stored if stored.where(F.col(_DIGEST).isNull()).isEmpty() else None
 
     def _empty_partition(self, value) -> None:
         """Overwrite one partition with no rows. A dynamic overwrite reaches only those that receive some."""
         reader = self.spark.read.format(self.file_format).schema(self.fields)
         stored = reader.option("partitionOverwriteMode", "static").load(self.path)
-        if not stored.where(self._in_partitions([value])).isEmpty():
-            statement = f"INSERT OVERWRITE {{stored}} PARTITION ({self.partition_by} = :value) TABLE {{nothing}}"
-            self.spark.sql(statement, {"value": value}, stored=stored, nothing=self._no_rows().drop(self.partition_by))
+        statement = f"INSERT OVERWRITE {{stored}} PARTITION ({self.partition_by} = :value) TABLE {{nothing}}"
+        self.spark.sql(statement, {"value": value}, stored=stored, nothing=self._no_rows().drop(self.partition_by))
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.fields)
@@ -247,14 +280,17 @@ class Table:
             self._success.write_text("")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.digest_of:
+            rows = rows.withColumn(_DIGEST, row_digest(self.digest_of))
         writer = rows.write.format(self.file_format).option("maxRecordsPerFile", self.rows_per_file)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.format(self.file_format).schema(self.fields).load(path).select(*self.fields.names)
+        stored = self.spark.read.format(self.file_format).schema(self.fields).load(path)
+        return stored.select(*map(quoted, self.fields.names))
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.fields.names)
+        rows = rows.select(*map(quoted, self.fields.names))
         declared, given = self.fields.simpleString(), rows.schema.simpleString()
         if given != declared:
             raise SchemaMismatchError(f"{self.path} declares {declared}, but the rows have {given}.")

@@ -1,5 +1,6 @@
 """Tables, declared tables and work folders, with attention to what a failure leaves behind."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -8,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from taplake.operators.joins import null_safe_join
 from taplake.plans.lakehouse import Lakehouse
 from taplake.storage.declared import DeclaredTable
 from taplake.storage.keyed import KeyedTable
 from taplake.storage.named_files import read_named_files, write_named_files
 from taplake.storage.table import SchemaMismatchError, Table, TableNotReadyError
-from taplake.storage.workspace import discarding_steps, materialize, shared_folder
+from taplake.storage.workspace import discarding_steps, materialize, pruning_steps, shared_folder
 from tests.support import data_files, frame, tuples
 
 SCHEMA = StructType().add("id", StringType()).add("country", StringType()).add("name", StringType())
@@ -70,13 +72,72 @@ def test_upsert_and_delete_can_empty_a_partition_and_the_table(spark, table):
     assert table.read().isEmpty()
 
 
+def failing(rows):
+    """The rows, made to fail in the very task that writes them."""
+    return rows.withColumn("name", F.when(F.col("id") == "4", F.raise_error("disk full")).otherwise(F.col("name")))
+
+
+@pytest.mark.parametrize("partition_by", ["country", None])
+def test_an_overwrite_whose_write_task_fails_changes_nothing(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, partition_by, rebalance=False)
+    rows = materialize(frame(spark, SCHEMA, ROWS))
+    table.overwrite(rows)
+    files = data_files(table.path)
+    with pytest.raises(Exception, match="disk full"):
+        table.overwrite(failing(rows))
+    assert tuples(table.read()) == ROWS and data_files(table.path) == files
+
+    table.overwrite(table.read().where("id = '3'"))
+    assert tuples(table.read()) == [ROWS[2]]
+
+
+def test_a_failed_overwrite_leaves_a_declared_table_as_it_was(spark, tmp_path, monkeypatch):
+    def lose_the_files(*_):
+        for path in data_files(declared.path):
+            path.unlink()
+        raise InterruptedError
+
+    declared = DeclaredTable(spark, "failure_test", "listings", str(tmp_path / "declared"), SCHEMA)
+    rows = materialize(frame(spark, SCHEMA, ROWS))
+    declared.create_if_absent()
+    declared.overwrite(rows)
+    with pytest.raises(Exception, match="disk full"):
+        declared.overwrite(failing(rows))
+    assert tuples(spark.table(declared.full_name)) == ROWS
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_replace", lose_the_files)
+        declared.overwrite(rows.where("id = '1'"))
+    assert tuples(declared.read()) == ROWS[:1]
+
+
+def test_an_upsert_writes_its_partitions_without_staging_them(spark, table):
+    table.upsert(frame(spark, SCHEMA, [("4", "new land", "renamed")]), ["id"])
+    assert not Path(f"{table.path}.staging").exists()
+
+
+def test_repeats_are_recognised_by_digest_or_else_by_their_columns(spark, table, tmp_path, monkeypatch):
+    def record_and_join(left, right, key, how):
+        keys.append(sorted(key))
+        return null_safe_join(left, right, key, how)
+
+    keys, more = [], [*ROWS, ("3", "new land", "")]
+    monkeypatch.setattr("taplake.storage.table.null_safe_join", record_and_join)
+    with_digests = Table(spark, str(tmp_path / "digests"), SCHEMA, "country", digest_of=SCHEMA.names)
+    with_digests.overwrite(frame(spark, SCHEMA, ROWS))
+    for stored in (with_digests, replace(table, digest_of=SCHEMA.names)):
+        stored.append_unseen(frame(spark, SCHEMA, more), SCHEMA.names)
+        assert tuples(stored.read()) == tuples(frame(spark, SCHEMA, more))
+    assert keys == [["_digest", "country"]] * 2 + [sorted(SCHEMA.names)] * 2
+
+
 def test_rewrite_whose_tasks_fail_changes_nothing(table):
     with pytest.raises(Exception, match="disk full"):
-        table.rewrite(table.read().withColumn("name", F.raise_error("disk full").cast("string")))
+        table.rewrite(failing(table.read()))
     assert tuples(table.read()) == ROWS
 
 
-def test_rewrite_that_stops_while_publishing_is_finished_by_the_next_use(spark, table, monkeypatch):
+def test_repacking_that_stops_while_publishing_is_finished_by_the_next_use(spark, table, monkeypatch):
     def lose_the_partition(*_):
         for path in data_files(f"{table.path}/country=new land"):
             path.unlink()
@@ -84,13 +145,13 @@ def test_rewrite_that_stops_while_publishing_is_finished_by_the_next_use(spark,
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_replace", lose_the_partition)
-        table.upsert(frame(spark, SCHEMA, [("4", "new land", "renamed")]), ["id"])
+        table.repack(["new land"])
     left_behind = data_files(table.path)
-    assert tuples(table.read()) == [*ROWS[:3], ("4", "new land", "renamed")]
+    assert tuples(table.read()) == ROWS
     assert data_files(table.path) == left_behind
 
     table.delete(frame(spark, "id string", [("2",)]))
-    assert tuples(spark.read.parquet(table.path), "id", "name") == [("1", "a"), ("3", None), ("4", "renamed")]
+    assert tuples(spark.read.parquet(table.path), "id", "name") == [("1", "a"), ("3", None), ("4", "d")]
 
     table.overwrite(frame(spark, SCHEMA, ROWS[:1]))
     assert tuples(table.read()) == ROWS[:1]
@@ -117,6 +178,15 @@ def test_keyed_table_adds_only_the_changes_and_survives_a_stop_while_merging_the
     assert spark.read.parquet(keyed.path).count() == 6
 
 
+def test_a_deleted_key_stays_deleted_through_merges_and_then_takes_no_room(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA.toDDL(), ["id"], 2, deleted_if="name <=> 'gone'")
+    keyed.upsert(frame(spark, SCHEMA, ROWS))
+    for change in [("4", None, "gone"), ROWS[0], ROWS[0]]:
+        keyed.upsert(frame(spark, SCHEMA, [change]))
+        assert tuples(keyed.read()) == ROWS[:3]
+    assert spark.read.parquet(keyed.path).where("id = '4'").isEmpty()
+
+
 def test_declared_table_takes_only_its_own_schema(spark, tmp_path):
     declared = DeclaredTable(spark, "storage_test", "listings", str(tmp_path / "it's here"), SCHEMA)
     rows = frame(spark, SCHEMA, ROWS)
@@ -169,6 +239,27 @@ def test_a_block_discards_only_the_tables_that_it_wrote_itself(spark):
     assert earlier.count() == 3
 
 
+def test_a_job_keeps_only_the_tables_that_its_result_reads(spark):
+    @pruning_steps
+    def job():
+        steps.append(materialize(spark.range(3)))
+        steps.extend(materialize(steps[0].where(condition)) for condition in ("id < 2", "id = 2"))
+        return steps[1].withColumn("other", steps[2].scalar())
+
+    steps = []
+    assert tuples(job()) == [(0, 2), (1, 2)]
+    assert [Path(urlsplit(step.inputFiles()[0]).path).exists() for step in steps] == [False, True, True]
+
+
+def test_a_single_machine_without_a_shared_folder_uses_the_named_one_or_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/warehouse"}, sparkContext=context)
+    monkeypatch.setenv("TAPLAKE_WORK_DIR", "/scratch")
+    assert shared_folder(session) == "/scratch"
+    monkeypatch.delenv("TAPLAKE_WORK_DIR")
+    assert shared_folder(session) == "/warehouse/work"
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
