@@ -6,14 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.operators.joins import null_safe_join
 from taplake.plans.conform import current_listings
 from taplake.plans.gold import count_breweries
 from taplake.schemas import COUNT_COLUMNS, GOLD_KEYS, GROUP_COLUMNS
+from taplake.storage.keyed import KeyedTable
 from taplake.storage.paths import StoragePath
 from taplake.storage.table import Table
-from taplake.storage.workspace import materialize
+from taplake.storage.workspace import discarding_steps, materialize
 
-_MOVEMENTS = ("count_before", "joined", "departed")
 _LISTING_COLUMNS = f"id string, {GROUP_COLUMNS}, ingest_date date"
 _LEDGER_COLUMNS = f"{GROUP_COLUMNS}, count_before int, joined int, departed int, breweries_count int"
 
@@ -23,30 +24,34 @@ class ListingCounts:
     """The tables in `folder` that hold each listing's group and the size of each group.
 
     A day is applied by first storing its ledger of movements. The counts are then set from the
-    ledger, not added to, so repeating a day after a failure cannot count anything twice.
+    ledger, not added to, so repeating a day after a failure cannot count anything twice. A day
+    writes only the listings that it saw and the groups that it changed.
     """
 
     spark: SparkSession
     folder: str
 
     @property
-    def listings(self) -> Table:
+    def listings(self) -> KeyedTable:
         """The group of each listing and the day it was last seen."""
-        return Table(self.spark, f"{self.folder}/listings", _LISTING_COLUMNS)
+        return KeyedTable(self.spark, f"{self.folder}/listings", _LISTING_COLUMNS, ["id"])
 
     @property
-    def counts(self) -> Table:
+    def counts(self) -> KeyedTable:
         """The number of listings in each non-empty group."""
-        return Table(self.spark, f"{self.folder}/counts", COUNT_COLUMNS)
+        path = f"{self.folder}/counts"
+        return KeyedTable(self.spark, path, COUNT_COLUMNS, GOLD_KEYS, deleted_if="breweries_count = 0")
 
     def ledger(self, day: date) -> Table:
-        """Per group, `count_before`, `joined`, `departed` and the `breweries_count` after that day."""
+        """Per group that changed, `count_before`, `joined`, `departed` and the `breweries_count` after that day."""
         return Table(self.spark, f"{self.folder}/ledger/{day}", _LEDGER_COLUMNS)
 
     def initialise(self, bronze: DataFrame) -> None:
-        """Store the listings of the archive so far, and their counts."""
-        self.listings.overwrite(current_listings(bronze, GOLD_KEYS))
-        self.counts.overwrite(count_breweries(self.listings.read()))
+        """Store the listings of the archive so far, and their counts, in a new folder."""
+        with discarding_steps(self.spark):
+            listings = materialize(current_listings(bronze, GOLD_KEYS))
+            self.listings.upsert(listings)
+            self.counts.upsert(count_breweries(listings))
 
     def apply_day(self, bronze: DataFrame, day: date) -> DataFrame:
         """Apply the records of `day` and return its ledger. A day that has been applied is left alone.
@@ -56,33 +61,37 @@ class ListingCounts:
         ledger = self.ledger(day)
         applied = StoragePath(self.spark, f"{ledger.path}/_APPLIED")
         if not applied.exists():
-            sightings = materialize(self._newer_sightings(bronze.where(F.col("ingest_date") == day)))
-            if not ledger.is_finished():
-                ledger.overwrite(self._movements(sightings))
-            self.counts.rewrite(ledger.read().where(F.col("breweries_count") > 0))
-            self.listings.upsert(sightings, ["id"])
+            with discarding_steps(self.spark):
+                sightings = materialize(self._newer_sightings(bronze.where(F.col("ingest_date") == day)))
+                if not ledger.is_finished():
+                    ledger.overwrite(self._movements(sightings))
+                self.counts.upsert(ledger.read())
+                self.listings.upsert(sightings)
             applied.write_text("")
         return ledger.read()
 
+    def with_unchanged_groups(self, ledger: DataFrame) -> DataFrame:
+        """The ledger of the latest day, completed by the groups that nobody joined or left."""
+        unchanged = null_safe_join(self.counts.read(), ledger, GOLD_KEYS, "left_anti")
+        stillness = {"count_before": F.col("breweries_count"), "joined": F.lit(0), "departed": F.lit(0)}
+        return ledger.unionByName(unchanged.withColumns(stillness))
+
     def _newer_sightings(self, records: DataFrame) -> DataFrame:
         """The listings in `records` that are no older than the stored ones, each with its `old_group`."""
-        stored = self.listings.read().select(
+        seen = materialize(current_listings(records, GOLD_KEYS))
+        stored = self.listings.read(seen).select(
             "id", F.struct(*GOLD_KEYS).alias("old_group"), F.col("ingest_date").alias("stored_date")
         )
-        sightings = current_listings(records, GOLD_KEYS).join(stored, "id", "left")
+        sightings = seen.join(stored, "id", "left")
         return sightings.where(F.col("stored_date").isNull() | (F.col("ingest_date") >= F.col("stored_date")))
 
     def _movements(self, sightings: DataFrame) -> DataFrame:
         moved = sightings.where(~F.col("old_group").eqNullSafe(F.struct(*GOLD_KEYS)))
-        joined = moved.select(*GOLD_KEYS, F.lit(1).alias("joined"))
-        departed = moved.where(F.col("old_group").isNotNull()).select("old_group.*", F.lit(1).alias("departed"))
-        return (
-            self.counts.read()
-            .withColumnRenamed("breweries_count", "count_before")
-            .unionByName(joined, allowMissingColumns=True)
-            .unionByName(departed, allowMissingColumns=True)
-            .fillna(0)
-            .groupBy(*GOLD_KEYS)
-            .agg(*(F.sum(name).cast("int").alias(name) for name in _MOVEMENTS))
-            .withColumn("breweries_count", F.col("count_before") + F.col("joined") - F.col("departed"))
-        )
+        arrivals = moved.select(*GOLD_KEYS, F.lit(True).alias("joins"))
+        departures = moved.where(F.col("old_group").isNotNull()).select("old_group.*", F.lit(False).alias("joins"))
+        tallies = {"joined": F.count_if("joins"), "departed": F.count_if(~F.col("joins"))}
+        moves = arrivals.union(departures).groupBy(*GOLD_KEYS)
+        moves = materialize(moves.agg(*(tally.cast("int").alias(name) for name, tally in tallies.items())))
+        before = self.counts.read(moves).withColumnRenamed("breweries_count", "count_before")
+        ledger = null_safe_join(moves, before, GOLD_KEYS, "left").fillna(0)
+        return ledger.withColumn("breweries_count", F.col("count_before") + F.col("joined") - F.col("departed"))

@@ -160,7 +160,7 @@ def gold_incremental_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     newest_day = bronze.agg(F.max("ingest_date")).first()[0]
     counts = ListingCounts(spark, new_folder(spark, "listing-counts"))
     counts.initialise(bronze.where(F.col("ingest_date") < newest_day))
-    return counts.apply_day(bronze, newest_day)
+    return counts.with_unchanged_groups(counts.apply_day(bronze, newest_day))
 
 
 def listing_history(spark: SparkSession, dataset: str) -> DataFrame:

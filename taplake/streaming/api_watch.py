@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from taplake.functions.comparisons import divide_down
 from taplake.operators.joins import lookup_join
 from taplake.sources.paged_api import PAGE, check_responses, is_ok, plan_pages
+from taplake.storage.keyed import KeyedTable
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
 from taplake.streaming.batches import drop_repeats, for_each_batch
@@ -25,14 +27,14 @@ _HEALTH_COLUMNS = (
 _PLAN_COLUMNS = "run_id long, ingest_date date, pages_needed long"
 
 
-def health_table(spark: SparkSession, path: str) -> Table:
+def health_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of windows that `start_health_stream` maintains."""
-    return Table(spark, path, _HEALTH_COLUMNS)
+    return KeyedTable(spark, path, _HEALTH_COLUMNS, ["window_start"])
 
 
 def start_health_stream(
     responses: DataFrame,
-    health: Table,
+    health: KeyedTable,
     checkpoint: str,
     every: str | None = None,
     window: str = "30 minutes",
@@ -48,7 +50,7 @@ def start_health_stream(
         F.max("elapsed_ms").alias("max_elapsed_ms"),
     )
     rated = windows.withColumn("error_rate", F.col("errors") / F.col("responses"))
-    return for_each_batch(rated, lambda batch: health.upsert(batch, ["window_start"]), checkpoint, every)
+    return for_each_batch(rated, health.upsert, checkpoint, every)
 
 
 @dataclass(frozen=True)
@@ -57,23 +59,26 @@ class RunTracker:
 
     Without a watermark a stream-to-stream join would hold every response in its state, a run's in
     one task. Both streams are reduced to small events in a table instead, and each batch works out
-    the status of just the runs that it touches.
+    the status of just the runs that it touches. The events are partitioned by ranges of
+    `runs_per_range` ids, so a late page of an old run reads only that run's range.
     """
 
     spark: SparkSession
     folder: str
     deadline: timedelta = timedelta(hours=2)
+    runs_per_range: int = 10_000
 
     @property
     def events(self) -> Table:
         """The plan of each run (`pages_needed`) and the arrival of each good `page`. Repeats do no harm."""
-        return Table(self.spark, f"{self.folder}/events", f"{_PLAN_COLUMNS}, page int, happened_at timestamp_ntz")
+        columns = f"{_PLAN_COLUMNS}, page int, happened_at timestamp_ntz, run_range long"
+        return Table(self.spark, f"{self.folder}/events", columns, "run_range")
 
     @property
-    def status(self) -> Table:
+    def status(self) -> KeyedTable:
         """Each run with a total: `incomplete`, or complete and `on_time` or `late`."""
         columns = f"{_PLAN_COLUMNS}, pages_received long, completed_at timestamp_ntz, status string"
-        return Table(self.spark, f"{self.folder}/status", columns, "ingest_date")
+        return KeyedTable(self.spark, f"{self.folder}/status", columns, ["ingest_date", "run_id"])
 
     def start(self, metadata: DataFrame, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of metadata responses and one of page responses."""
@@ -86,12 +91,12 @@ class RunTracker:
         return for_each_batch(events, self._record, f"{self.folder}/checkpoint", every)
 
     def _record(self, batch: DataFrame) -> None:
-        batch = materialize(batch.distinct(), self.spark)
+        run_range = divide_down(F.col("run_id"), self.runs_per_range)
+        batch = materialize(batch.distinct().withColumn("run_range", run_range), self.spark)
         self.events.append(batch)
-        # Run ids rise with time, so this bound lets the scan skip the files of older runs.
-        recent = self.events.read().where(F.col("run_id") >= batch.agg(F.min("run_id")).first()[0])
-        touched = lookup_join(recent, batch.select("run_id").distinct(), ["run_id"], ["page"], "left_semi")
-        self.status.upsert(self._assess(touched), ["ingest_date", "run_id"])
+        nearby = self.events.read_partitions(self.events.partition_sizes(batch))
+        touched = lookup_join(nearby, batch.select("run_id").distinct(), ["run_id"], ["page"], "left_semi")
+        self.status.upsert(self._assess(touched))
 
     def _assess(self, events: DataFrame) -> DataFrame:
         needed, received, completed_at = F.col("pages_needed"), F.col("pages_received"), F.col("completed_at")

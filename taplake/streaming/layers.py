@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from taplake.functions.comparisons import row_digest
 from taplake.operators.sizes import merge_small_splits
 from taplake.plans.conform import RECENCY, conform
 from taplake.plans.gold import count_breweries
@@ -27,7 +28,7 @@ def start_silver_stream(files: DataFrame, silver: Table, checkpoint: str, every:
     """Append the unseen conformed records of a stream of files, such as `watch_folder` gives, to silver.
 
     Silver itself is the memory of what has been seen, so the stream holds no state and also knows
-    the rows that batch jobs have written.
+    the rows that batch jobs have written. A batch reads just their digests.
     """
 
     def add_files(batch: DataFrame) -> None:
@@ -36,18 +37,18 @@ def start_silver_stream(files: DataFrame, silver: Table, checkpoint: str, every:
     return for_each_batch(files.select("content"), add_files, checkpoint, every)
 
 
-def counts_table(spark: SparkSession, path: str) -> Table:
+def counts_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of gold counts that `start_counts_stream` maintains."""
-    return Table(spark, path, COUNT_COLUMNS)
+    return KeyedTable(spark, path, COUNT_COLUMNS, GOLD_KEYS)
 
 
-def start_counts_stream(bronze: DataFrame, counts: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_counts_stream(
+    bronze: DataFrame, counts: KeyedTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Count the distinct conformed records of a stream by type and place, and upsert the changed counts."""
-    # The state remembers a 32-byte digest of each record instead of its 15 fields.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*SILVER_FIELDS)), 256))
-    records = conform(bronze.select(*SILVER_FIELDS)).select(*GOLD_KEYS, digest.alias("digest"))
-    changed = count_breweries(drop_repeats(records, ["digest"]))
-    return for_each_batch(changed, lambda batch: counts.upsert(batch, GOLD_KEYS), checkpoint, every)
+    # The state remembers a digest of each record instead of its 15 fields.
+    records = conform(bronze.select(*SILVER_FIELDS)).select(*GOLD_KEYS, row_digest(SILVER_FIELDS).alias("digest"))
+    return for_each_batch(count_breweries(drop_repeats(records, ["digest"])), counts.upsert, checkpoint, every)
 
 
 def listing_state_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -30,7 +30,7 @@ def stream_gold_counts(spark: SparkSession, dataset: str) -> DataFrame:
     with replayed_table(spark, dataset, "bronze_records", SILVER_FIELDS) as records:
         query = layers.start_counts_stream(records, counts, f"{folder}/checkpoint")
     query.awaitTermination()
-    return counts.read_or_empty()
+    return counts.read()
 
 
 def stream_listing_state(spark: SparkSession, dataset: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_api_health(spark: SparkSession, dataset: str) -> DataFrame:
     with replayed_table(spark, dataset, "api_pages", api_watch.HEALTH_FIELDS) as responses:
         query = api_watch.start_health_stream(responses, health, f"{folder}/checkpoint")
     query.awaitTermination()
-    return health.read_or_empty()
+    return health.read()
 
 
 def stream_run_completeness(spark: SparkSession, dataset: str) -> DataFrame:
@@ -68,4 +68,4 @@ def stream_run_completeness(spark: SparkSession, dataset: str) -> DataFrame:
     with replayed_table(spark, dataset, "api_meta") as metadata, replayed_table(spark, dataset, "api_pages") as pages:
         query = tracker.start(metadata, pages)
     query.awaitTermination()
-    return tracker.status.read_or_empty().drop("ingest_date")
+    return tracker.status.read().drop("ingest_date")
