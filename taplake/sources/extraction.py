@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from taplake.functions.json_values import array_elements
 from taplake.operators.joins import lookup_join
 from taplake.schemas import SOURCE_SCHEMA
-from taplake.sources.paged_api import PAGE, PagedSource, needed_pages
+from taplake.sources.paged_api import HIGHEST_PAGE, PAGE, TOO_MANY_PAGES, PagedSource, needed_pages
 from taplake.storage.table import Table
 
 # Pages are large, so a task takes far fewer of them than of ordinary rows.
@@ -60,14 +60,16 @@ class Extraction:
     def runs(self) -> DataFrame:
         """Each run's plan with its `requests`, `pages_stored` and their `records`.
 
-        `problem` is null for a run that is complete, and `bad_pages` for one that still lacks some.
+        `problem` is null for a run that is complete, `bad_pages` for one that still lacks some, and
+        `too_many_pages` for one whose pages cannot be numbered and are never requested.
         """
         progress = self.responses.read().groupBy("run_id").agg(
             F.count("*").alias("requests"), F.count("records").alias("pages_stored"), F.sum("records").alias("records")
         )
         runs = self.plans.read().join(progress, "run_id", "left").fillna(0, progress.columns)
-        lacks_pages = F.col("pages_stored") < F.col("pages")
-        return runs.withColumn("problem", F.coalesce("problem", F.when(lacks_pages, "bad_pages")))
+        pages = F.col("pages")
+        shortfall = F.when(pages > HIGHEST_PAGE, TOO_MANY_PAGES).when(F.col("pages_stored") < pages, "bad_pages")
+        return runs.withColumn("problem", F.coalesce("problem", shortfall))
 
     def pages(self) -> DataFrame:
         """`run_id`, `page`, `records` and `body` of the stored pages, whether or not their run is complete."""

@@ -23,7 +23,8 @@ DEFAULT_PAGE_SIZE = 100
 PAGE = ["run_id", "page"]
 
 # Page numbers are 32-bit. A run that declares more pages cannot succeed, and none of them is requested.
-_HIGHEST_PAGE = 2**31 - 1
+HIGHEST_PAGE = 2**31 - 1
+TOO_MANY_PAGES = "too_many_pages"
 
 # Takes requests (`run_id`, `feed_id`, `page`, `page_size`, `attempt`) and returns each of them with
 # whether it was `answered`, and the answer's `status_code` and `body`.
@@ -52,9 +53,15 @@ class PagedSource:
         return responses.withColumn("reason", F.when(F.col("answered"), F.col("reason")).otherwise("no_response"))
 
     def bad_pages(self) -> DataFrame:
-        """Request every needed page once, and list those without a good answer with the `reason`."""
-        responses = self.request(needed_pages(self.plan()).withColumn("attempt", F.lit(1)))
-        return responses.where(F.col("reason").isNotNull()).select(*PAGE, "reason", "status_code")
+        """Request every needed page once, and list those without a good answer with the `reason`.
+
+        A run with more pages than can be numbered is listed once, as `too_many_pages` with a null page.
+        """
+        plans = self.plan()
+        responses = self.request(needed_pages(plans).withColumn("attempt", F.lit(1)))
+        bad = responses.where(F.col("reason").isNotNull()).select(*PAGE, "reason", "status_code")
+        oversized = plans.where(F.col("pages") > HIGHEST_PAGE).select("run_id", F.lit(TOO_MANY_PAGES).alias("reason"))
+        return bad.unionByName(oversized, allowMissingColumns=True)
 
 
 def plan_pages(metadata: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -87,8 +94,8 @@ def plan_pages(metadata: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataF
 
 
 def needed_pages(plans: DataFrame) -> DataFrame:
-    """`run_id`, `feed_id` and `page` of every page in the given plans."""
-    runs = plans.where(F.col("pages") <= _HIGHEST_PAGE).select("run_id", "feed_id", "pages")
+    """`run_id`, `feed_id` and `page` of every page in the given plans, unless a run has `TOO_MANY_PAGES`."""
+    runs = plans.where(F.col("pages") <= HIGHEST_PAGE).select("run_id", "feed_id", "pages")
     return count_up(runs, "page", F.col("pages"), "run_id").select("run_id", "feed_id", F.col("page").cast("int"))
 
 
