@@ -26,10 +26,10 @@ from taplake.reports.gold_views import largest_groups
 from taplake.session import create_session
 from taplake.sources.extraction import Extraction
 from taplake.sources.fetchers import live_source, recorded_source
-from taplake.sources.json_files import read_folder, read_inferred, typed_records, watch_folder
+from taplake.sources.json_files import read_every_file, read_folder, read_inferred, typed_records, watch_folder
 from taplake.sources.paged_api import DEFAULT_PAGE_SIZE, PagedSource
 from taplake.storage.paths import require_separate
-from taplake.storage.workspace import discarding_steps
+from taplake.storage.workspace import discarding_steps, new_folder
 from taplake.streaming.layers import start_silver_stream
 
 # The exit status of a command whose data failed validation.
@@ -68,16 +68,21 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the landed runs, and quarantine and show those that fail."""
     lake = _lake(spark, options)
     runs = lake.landing.landed_runs(options.day)
-    failed = gate_runs(runs, lake.landing.files_of, _rules(spark, options), lake.quarantine).where("verdict > 0")
+    verdicts = gate_runs(runs, lake.landing.remaining_files_of, _rules(spark, options), lake.quarantine)
+    failed = verdicts.where("verdict > 0")
     failed.show()
     return 0 if failed.isEmpty() else VALIDATION_FAILED
 
 
 def _check_folder(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Check any folder of JSON array files against a total and the rules, and show what is wrong."""
+    """Check any folder of JSON array files against a total and the rules, and store all that is wrong."""
     verdict, violations = validate_folder(spark, options.folder, options.expected_total, _rules(spark, options))
-    size_histogram(read_folder(spark, options.folder)).orderBy("files", ascending=False).show()
-    violations.orderBy("path", "record_index", "field_name").show(truncate=False)
+    size_histogram(read_every_file(spark, options.folder)).orderBy("files", ascending=False).show()
+    report = options.report or new_folder(spark, "violations")
+    violations = violations.orderBy("path", "record_index", "field_name")
+    violations.write.csv(report, header=True)
+    violations.show(truncate=False)
+    print("All violations are in", report)
     verdict.show()
     return VALIDATION_FAILED if verdict.first().verdict else 0
 
@@ -240,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     check = add("check-folder", _check_folder, rules)
     check.add_argument("folder", help="folder of JSON array files")
     check.add_argument("expected_total", type=int, help="number of records that the source declared")
+    check.add_argument("--report", help="new folder for the violations, as CSV; by default a work folder")
 
     backfill = add("backfill", _backfill)
     backfill.add_argument("archive", help="Parquet table of bronze records")

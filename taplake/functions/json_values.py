@@ -2,12 +2,13 @@
 
 import json
 import re
+import secrets
 from collections.abc import Callable, Collection
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 # JSON type names by the first three letters of the SQL type that VARIANT reports.
 _JSON_TYPES = {
@@ -27,6 +28,15 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# Marks what this module adds to a text. No input can know it.
+_SEAL = secrets.token_hex(8)
+
+# Spark respells any number but a plain integer. The first pattern is a quick sign that a text may have one.
+_MAY_BE_RESPELLED = r"[:,\[]\s*+(?:-?\d++[.eE]|-0)"
+_UP_TO_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)' r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 _BEFORE_ELEMENT = re.compile(r"\s*[\[,]\s*")
 
 
@@ -35,18 +45,41 @@ def parse_strictly(text: Column | str, data_type: DataType) -> Column:
 
     On its own, `from_json` ignores whatever follows the first value and turns values of the wrong
     type into nulls. The text is therefore parsed inside an envelope, which reports such errors and
-    whose end the parser reaches only after all of the text.
+    whose end the parser reaches only after all of the text. A text that closes the envelope early
+    or opens another place in it changes its keys.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = StructType().add("values", ArrayType(data_type)).add("closed", BooleanType()).add("error", StringType())
+    keys = [f"{_SEAL}:text", f"{_SEAL}:end"]
+    envelope = F.concat(F.lit(f'{{"envelope":{{"{keys[0]}":['), text, F.lit(f'],"{keys[1]}":[]}}}}'))
+    schema = StructType().add("envelope", MapType(StringType(), ArrayType(data_type))).add("error", StringType())
 
     def only_value(parsed: Column) -> Column:
-        is_intact = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_intact, parsed["values"][0])
+        values = parsed["envelope"][keys[0]]
+        is_intact = (F.map_keys(parsed["envelope"]) == F.lit(keys)) & parsed["error"].isNull() & (F.size(values) == 1)
+        return F.when(is_intact, values[0])
 
     return _evaluate_once(F.from_json(envelope, schema, _STRICT_OPTIONS), only_value)
 
 
+def shield_numbers(text: Column) -> Column:
+    """JSON text whose numbers survive being parsed as strings, to be followed by `restore_numbers`.
+
+    Spark would pass them through a double, which turns 12345678.9 into 1.23456789E7 and 1e400 into
+    a string. They are therefore wrapped in sealed strings. Invalid text stays invalid.
+    """
+    shielded = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"<{_SEAL}$2:{_SEAL}>"')
+    return F.when(text.rlike(_MAY_BE_RESPELLED), shielded).otherwise(text)
+
+
+def restore_numbers(value: Column) -> Column:
+    """A string parsed from shielded text, with its numbers as the source spelled them."""
+    return F.when(value.contains(_SEAL), F.regexp_replace(value, f'"?<{_SEAL}|:{_SEAL}>"?', "")).otherwise(value)
+
+
+def element_texts(text: Column) -> Column:
+    """The elements of a JSON array as compact JSON text, with numbers as the source spelled them."""
+    return F.transform(F.from_json(shield_numbers(text), "array<string>"), restore_numbers)
+
+
 def object_array(text: Column | str, record_type: DataType) -> Column:
     """The elements of a JSON array of objects as structs or maps; null for any other text."""
     elements = parse_strictly(text, ArrayType(record_type))

@@ -83,8 +83,8 @@ class DailyJob:
 
     def validate(self) -> None:
         """Check the landed files against the rules and the totals captured at extraction."""
-        landing = self.lake.landing
-        verdicts = gate_runs(landing.landed_runs(self.days), landing.files_of, self.rules, self.lake.quarantine)
+        landing, quarantine = self.lake.landing, self.lake.quarantine
+        verdicts = gate_runs(landing.landed_runs(self.days), landing.remaining_files_of, self.rules, quarantine)
         failures = verdicts.where("verdict > 0")
         # Storing the verdicts ends this step, so a stop can repeat the alert but never swallow it.
         if not failures.isEmpty():

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taplake.functions.json_values import string_value
+from taplake.functions.json_values import element_texts, string_value
 from taplake.operators.joins import lookup_join
 from taplake.quality.rules import FieldRule, breaches, ruled_record
 from taplake.quality.validation import VIOLATION_COLUMNS, check_files, failing_runs, judge_runs, list_violations
@@ -105,7 +105,7 @@ def split_records(files: DataFrame, rules: Sequence[FieldRule], accepted: Table,
 def _sort_out(files: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """One row per record or unreadable file, with its data in one of `accepted`, `rejected` and `unreadable`."""
     readable, record, is_broken = F.col("readable"), F.col("entry.parsed"), F.size("broken") > 0
-    entries = F.arrays_zip("parsed", F.from_json("content", "array<string>").alias("text"))
+    entries = F.arrays_zip("parsed", element_texts(F.col("content")).alias("text"))
     # The content goes before the records are exploded, or each of them would carry a copy of its whole file.
     per_file = parse_files(files, ruled_record(rules, *SOURCE_FIELDS)).select(
         *FILE_KEY,

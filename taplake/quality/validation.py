@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from taplake.functions.json_values import json_type
 from taplake.operators.joins import lookup_join
 from taplake.quality.rules import FieldRule, breaches, ruled_record
-from taplake.sources.json_files import file_status, parse_files, read_folder
+from taplake.sources.json_files import file_status, parse_files, read_every_file
 from taplake.storage.workspace import materialize
 
 VIOLATION_COLUMNS = "record_index int, field_name string, issue string, expected string, actual string"
@@ -88,7 +88,7 @@ def validate_folder(
 ) -> tuple[DataFrame, DataFrame]:
     """Judge all files below a folder as one run, whoever wrote them. Gives the verdict and the violations by `path`."""
     run = spark.range(1).select(F.col("id").alias("run_id"), F.lit(expected_total).cast("long").alias("expected_total"))
-    checked = materialize(check_files(read_folder(spark, folder), rules))
+    checked = materialize(check_files(read_every_file(spark, folder), rules))
     return judge_runs(run, checked.withColumn("run_id", F.lit(0))).drop("run_id"), list_violations(checked)
 
 

@@ -9,11 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
 
-from taplake.functions.json_values import document_type, json_type, object_array, parse_strictly, string_value
+from taplake.functions.comparisons import quoted
+from taplake.functions.json_values import (
+    document_type,
+    element_texts,
+    json_type,
+    object_array,
+    parse_strictly,
+    restore_numbers,
+    shield_numbers,
+    string_value,
+)
 from taplake.operators.rows import with_costly_column
 from taplake.operators.sizes import merge_small_splits
 from taplake.schemas import SOURCE_SCHEMA
 from taplake.session import read_with_setting
+from taplake.sources.landing import LOG_FOLDER, SUPERSEDED_CONTENT
+from taplake.storage.named_files import list_files, read_named_files
+from taplake.storage.paths import StoragePath
 from taplake.storage.workspace import materialize
 
 # A record with its keys as written and the JSON type of each value preserved.
@@ -36,6 +49,16 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> Da
     return merge_small_splits(_as_text(files))
 
 
+def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_folder` for audits, with the files that Spark's readers skip: empty ones, and names that begin with `_`.
+
+    Only hidden files and the log of a landing folder are left out.
+    """
+    names = list_files(spark, folder).where(~F.col("relative_path").startswith(f"{LOG_FOLDER}/"))
+    path = F.concat(F.lit(StoragePath(spark, folder).qualified() + "/"), "relative_path")
+    return _as_text(read_named_files(names, folder).withColumn("path", path))
+
+
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_folder` as a stream. Each path comes once, however old the file is, and not again if it is replaced."""
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -80,16 +103,27 @@ def file_status() -> Column:
 def typed_records(files: DataFrame, schema: StructType = SOURCE_SCHEMA, strict: bool = False) -> DataFrame:
     """One row per record with its `record_index` and the fields of `schema`. Non-strings become JSON text.
 
-    A lone object is one record and a blank file has none. Any other broken file gives one row of
-    nulls, so that it stays visible downstream, or fails the job if `strict`.
+    If all fields are strings, numbers keep their spelling. A lone object is one record and a blank
+    file has none. Any other broken file gives one row of nulls, so that it stays visible
+    downstream, or fails the job if `strict`.
     """
     file_columns, content = _file_columns(files), F.col("content")
-    stand_in = parse_strictly(content, schema)
+    is_all_text = all(field.dataType == StringType() for field in schema)
+    text = shield_numbers(content) if is_all_text else content
+    stand_in = parse_strictly(text, schema)
     if strict:
         label = F.to_json(F.struct(*file_columns)) if file_columns else content
         stand_in = F.coalesce(stand_in, F.raise_error(F.concat(F.lit("Not a JSON array of objects: "), label)))
-    records = F.coalesce(object_array(content, schema), F.when(content.rlike(r"\S"), F.array(stand_in)))
-    return _one_row_per_record(files, records)
+    records = F.coalesce(object_array(text, schema), F.when(content.rlike(r"\S"), F.array(stand_in)))
+    restored = {name: restore_numbers(F.col(quoted(name))) for name in schema.names if is_all_text}
+    return _one_row_per_record(files, records).withColumns(restored)
+
+
+def text_maps(files: DataFrame) -> DataFrame:
+    """Each `record` of the readable files as a map from all its keys to text, as in `typed_records`."""
+    records = object_array(shield_numbers(F.col("content")), MapType(StringType(), StringType()))
+    restored = F.transform_values("record", lambda _, value: restore_numbers(value))
+    return files.select(F.explode(records).alias("record")).select(restored.alias("record"))
 
 
 def untyped_records(files: DataFrame, with_text: bool = False) -> DataFrame:
@@ -99,7 +133,7 @@ def untyped_records(files: DataFrame, with_text: bool = False) -> DataFrame:
     """
     views = [object_array("content", UNTYPED_RECORD).alias("fields")]
     if with_text:
-        views.append(F.from_json("content", "array<string>").alias("record_json"))
+        views.append(element_texts(F.col("content")).alias("record_json"))
     return _one_row_per_record(files, F.arrays_zip(*views))
 
 
@@ -157,7 +191,8 @@ def named_json(files: DataFrame) -> DataFrame:
 
 
 def _as_text(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select("path", F.col("content").cast("string"))
+    files = binary_files.select("path", F.col("content").cast("string"))
+    return files.where(~F.col("content").eqNullSafe(SUPERSEDED_CONTENT))
 
 
 def _one_row_per_record(files: DataFrame, records: Column) -> DataFrame:

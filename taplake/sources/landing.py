@@ -22,6 +22,12 @@ FEED_DAY = ["feed_id", "ingest_date"]
 # A full file has about half a megabyte.
 FILES_PER_TASK = 500
 
+LOG_FOLDER = "_log"
+
+# What a file holds once a shorter rerun has made it surplus. To any JSON parser it is an empty
+# array; the folder readers know it by its padding, and do not count it as a file.
+SUPERSEDED_CONTENT = "[" + " \t" * 4 + "]\n"
+
 _RUN_COLUMNS = "run_id long, feed_id long, ingest_date date"
 
 
@@ -36,13 +42,13 @@ class LandingZone:
     def runs(self) -> Table:
         """Per feed and day, the landed run, the total that the source declared and its number of files."""
         columns = f"{_RUN_COLUMNS}, expected_total long, parts long"
-        return Table(self.spark, f"{self.folder}/_log/runs", columns, "ingest_date")
+        return Table(self.spark, f"{self.folder}/{LOG_FOLDER}/runs", columns, "ingest_date")
 
     @property
     def failed_runs(self) -> Table:
         """The runs that could not be extracted."""
         columns = f"{_RUN_COLUMNS}, problem string, pages long, pages_stored long"
-        return Table(self.spark, f"{self.folder}/_log/failed_runs", columns, "ingest_date")
+        return Table(self.spark, f"{self.folder}/{LOG_FOLDER}/failed_runs", columns, "ingest_date")
 
     def landed_runs(self, days: Collection[date] | None = None) -> DataFrame:
         """The runs that the folder holds for `days`, by default for all days."""
@@ -52,7 +58,7 @@ class LandingZone:
         """Write the files of `runs` from pieces (see `write_file_pieces`) with a `feed_id`, `ingest_date` and `part`.
 
         Other days stay as they are. Nothing is ever deleted here: where an earlier run of the same
-        day had more files, the surplus ones are overwritten with an empty array.
+        day had more files, the surplus ones are overwritten with `SUPERSEDED_CONTENT`.
         """
         if self.runs.exists():
             pieces = pieces.unionByName(self._surplus_parts(runs))
@@ -60,7 +66,18 @@ class LandingZone:
         self.runs.upsert(runs, FEED_DAY)
 
     def files_of(self, runs: DataFrame) -> DataFrame:
-        """The files of some `landed_runs`: `file_id`, `run_id`, `feed_id`, `ingest_date`, `file_name`, `content`."""
+        """The files of some `landed_runs`: `file_id`, `run_id`, `feed_id`, `ingest_date`, `file_name`, `content`.
+
+        A file that has been lost fails the job that reads it.
+        """
+        lost = F.raise_error(F.concat(F.lit(f"A landed file is missing from {self.folder}: "), "relative_path"))
+        return self._logged_files(runs).withColumn("content", F.coalesce("content", lost)).drop("relative_path")
+
+    def remaining_files_of(self, runs: DataFrame) -> DataFrame:
+        """`files_of` without the lost files, for validation, where a loss fails just the run that it leaves short."""
+        return self._logged_files(runs).where(F.col("content").isNotNull()).drop("relative_path")
+
+    def _logged_files(self, runs: DataFrame) -> DataFrame:
         names = count_up(runs, "part", F.col("parts"), "run_id").select(
             F.xxhash64("run_id", "part").alias("file_id"),
             "run_id",
@@ -69,14 +86,13 @@ class LandingZone:
             _relative_path().alias("relative_path"),
         )
         # The names are tiny beside the files, and adaptive execution would give them all to one task.
-        files = read_named_files(names.repartition(full_parallelism(self.spark), "file_id"), self.folder)
-        return files.where(F.col("content").isNotNull()).drop("relative_path")
+        return read_named_files(names.repartition(full_parallelism(self.spark), "file_id"), self.folder)
 
     def _surplus_parts(self, runs: DataFrame) -> DataFrame:
         """Empty contents for the files by which the runs that `runs` replace were longer."""
         earlier = self.runs.read().select(*FEED_DAY, F.col("parts").alias("earlier_parts"))
         surplus = count_up(runs.join(earlier, FEED_DAY), "number", F.col("earlier_parts") - F.col("parts"), "run_id")
-        empty_file = {"position": F.lit(0), "content": F.lit("[]\n"), "is_whole": F.lit(True)}
+        empty_file = {"position": F.lit(0), "content": F.lit(SUPERSEDED_CONTENT), "is_whole": F.lit(True)}
         return surplus.select(*FEED_DAY, (F.col("parts") + F.col("number")).alias("part")).withColumns(empty_file)
 
 

@@ -12,10 +12,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from taplake.operators.sizes import full_parallelism
 from taplake.storage.paths import StoragePath
 
 _FILES_IN_MEMORY = 64
@@ -56,6 +57,27 @@ def read_named_files(files: DataFrame, folder: str) -> DataFrame:
     return with_bytes.withColumn("content", F.col("content").cast("string"))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `relative_path` of every file below `folder` that is not hidden. Tasks list its subfolders side by side."""
+    uri = StoragePath(spark, folder).uri()
+
+    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = _open_folder(uri)
+            for batch in batches:
+                yield batch.filter(batch["is_file"])
+                for name in batch["relative_path"].filter(pyarrow.compute.invert(batch["is_file"])).to_pylist():
+                    found = file_system.get_file_info(pyarrow.fs.FileSelector(f"{root}/{name}", recursive=recursive))
+                    paths = [posixpath.relpath(entry.path, root) for entry in found]
+                    yield pa.record_batch([paths, [entry.is_file for entry in found]], batch.schema)
+
+        visible = entries.mapInArrow(expand, entries.schema).where(~F.col("relative_path").rlike(r"(^|/)\."))
+        return visible.repartition(full_parallelism(spark), "relative_path")
+
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("relative_path"), F.lit(False).alias("is_file"))
+    return open_folders(open_folders(top, recursive=False), recursive=True).where("is_file").drop("is_file")
+
+
 def _write_whole_files(pieces: DataFrame, folder: str) -> DataFrame:
     """The pieces that are not whole files. Computing them writes the others."""
     uri = StoragePath(pieces.sparkSession, folder).uri()

@@ -63,6 +63,14 @@ def test_single_steps_work_on_any_folder_of_json_files(spark, tmp_path, capsys):
     assert main(["check-folder", str(tmp_path / "landing"), "2"], spark) == VALIDATION_FAILED
 
 
+def test_checking_a_folder_stores_every_violation_in_order(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "all.json").write_text(array_of(*[record("a", name=None)] * 45))
+    assert main(["check-folder", f"{tmp_path}/landing", "45", "--report", f"{tmp_path}/report"], spark)
+    stored = spark.read.csv(f"{tmp_path}/report", header=True).collect()
+    assert [(int(row.record_index), row.field_name) for row in stored] == [(index, "name") for index in range(45)]
+
+
 def test_backfill_and_query_store_their_results(spark, awkward, tmp_path):
     history, result = tmp_path / "history", str(tmp_path / "result")
     main(["backfill", f"{awkward}/bronze_records.parquet", str(history), "--first-day", "2025-03-14"], spark)

@@ -14,7 +14,7 @@ from taplake.monitoring.task_monitor import TaskMonitor
 from taplake.plans.ingestion import run_ingestion
 from taplake.sources.extraction import Extraction
 from taplake.sources.fetchers import http_get, live_source
-from taplake.sources.json_files import read_folder, typed_records
+from taplake.sources.json_files import read_every_file, read_folder, typed_records
 from taplake.sources.paged_api import plan_pages
 from taplake.storage.workspace import new_folder
 from tests.support import array_of, day, frame, recorded_api, tuples
@@ -62,7 +62,7 @@ def test_landing_cuts_pages_into_files_and_reports_failed_runs(lake, many_tasks,
     assert landed_ids(lake) == {f"feed_id=7/PART_{number}_AT_2025_04_01.json": ids for number, ids in parts}
     assert spelled in Path(lake.landing.folder, "feed_id=7/PART_2_AT_2025_04_01.json").read_text()
     failures = tuples(lake.landing.failed_runs.read(), "run_id", "problem")
-    assert failures == [(2, "bad_pages"), (3, "bad_total"), (5, "bad_pages")]
+    assert failures == [(2, "bad_pages"), (3, "bad_total"), (5, "too_many_pages")]
     assert tuples(lake.metrics.read(), "task_name", "status") == [("api_ingestion_to_bronze", "success")]
 
 
@@ -84,6 +84,12 @@ def test_a_rerun_replaces_its_day_and_an_older_run_never_comes_back(lake):
     }
     assert tuples(lake.landing.landed_runs([day(2)]), "run_id", "expected_total") == [(3, 1)]
     assert tuples(typed_records(read_folder(lake.spark, lake.landing.folder)), "id") == [("y",), ("z",)]
+    assert [read(lake.spark, lake.landing.folder).count() for read in (read_folder, read_every_file)] == [2, 2]
+
+
+def test_the_guard_names_a_run_whose_pages_cannot_be_numbered(spark):
+    source = recorded_api(spark, (1, 7, day(1), 999_999_999_999, [page("a")]), (2, 8, day(1), 1, [None]))
+    assert tuples(source.bad_pages()) == [(1, None, "too_many_pages", None), (2, 1, "bad_status", None)]
 
 
 def test_resuming_requests_only_the_lacking_pages(spark, tmp_path):

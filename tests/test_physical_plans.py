@@ -22,7 +22,7 @@ def plan(spark, awkward, capsys):
 
 @pytest.mark.parametrize("name", ["ingestion_validation", "violation_report", "landing_raw_records", "page_plan"])
 def test_json_is_checked_in_a_single_parse(plan, name):
-    assert plan(name).count('"closed":true') == 1
+    assert plan(name).count('{"envelope":') == 1
 
 
 def test_listings_read_only_the_needed_columns_and_are_reduced_before_the_shuffle(plan):
@@ -48,3 +48,8 @@ def test_page_bodies_are_not_shuffled_again_once_they_have_reached_their_block(s
     cut_into_files(pages, runs, 1000).explain()
     after_join, join, _ = capsys.readouterr().out.partition("ShuffledHashJoin")
     assert join and "Exchange" not in after_join
+
+
+def test_chained_lookups_do_not_multiply_their_scans_when_nothing_is_broadcast(many_tasks, spark, awkward):
+    optimized = QUERIES["task_duration_forecast"](spark, awkward)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("Relation [") <= 7

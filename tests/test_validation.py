@@ -7,10 +7,10 @@ import pytest
 from taplake.quality.quarantine import accepted_records_table, files_in_table, gate_runs, split_records
 from taplake.quality.remediation import readmit_records
 from taplake.quality.rules import DEFAULT_RULES, FieldRule, load_rules
-from taplake.quality.validation import check_files, list_violations, validate_folder
+from taplake.quality.validation import check_files, count_records, list_violations, validate_folder
 from taplake.schemas import SOURCE_FIELDS
 from taplake.sources.dataset import read_table
-from taplake.sources.json_files import read_folder, typed_records
+from taplake.sources.json_files import read_folder, traceable_records, typed_records
 from tests.support import array_of, day, frame, record, table_frame, tuples
 
 CONTENTS = [
@@ -106,3 +106,33 @@ def test_a_folder_is_judged_as_one_run_stray_files_included(spark, tmp_path):
     assert tuples(verdict, "files", "records", "verdict") == [(2, 3, 2)]
     stray = f"file:{tmp_path}/PART_1.json.bak"
     assert tuples(violations, "path", "record_index", "field_name") == [(stray, 1, "city"), (stray, 1, "name")]
+
+
+def test_files_that_spark_would_skip_fail_a_folder(spark, tmp_path):
+    (tmp_path / "deep" / "_er").mkdir(parents=True)
+    contents = {"PART_1.json": CONTENTS[0], "PART_2.json": "", "deep/_er/_PART_3.json": CONTENTS[3], ".hidden": "x"}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    verdict, violations = validate_folder(spark, str(tmp_path), 1, DEFAULT_RULES)
+    assert tuples(verdict, "files", "unreadable_files", "verdict") == [(3, 2, 1)]
+    assert tuples(violations, "path") == [(f"file:{tmp_path}/{name}",) for name in list(contents)[1:3]]
+
+
+def test_text_after_the_first_value_is_never_valid(spark):
+    tails = ['],"x":[1', '],"closed":true}', "]}}", ']},"envelope":{"x":[[]', "],[", ",[]", ']},"y":{"z":[']
+    contents = [(number, 1, '[{"id":"a"}]' + tail) for number, tail in enumerate(tails)]
+    files = frame(spark, "file_id long, run_id long, content string", contents)
+    assert set(tuples(count_records(files), "status", "records")) == {("invalid_json", 0)}
+    assert tuples(typed_records(files), "id") == [(None,)] * len(tails)
+
+
+def test_numbers_keep_their_spelling(spark, lake, tmp_path):
+    numbers = {"id": "12345678.9", "name": "1e400", "city": "0.12345678901234567890123", "phone": '[-0,{"a":1.50},7]'}
+    spelled = "{" + "".join(f'"{key}":{number},' for key, number in numbers.items()) + r'"street":"\\\":1.0e1,"}'
+    contents = [f"[{spelled}]", '[{"id": 1.5, 2: 3}]', '[{"id": 01.5}]', '[{"id": 1.}]']
+    rows = [dict(file_id=key, run_id=1, ingest_date=day(1), content=text) for key, text in enumerate(contents)]
+    files = table_frame(spark, "landing_files", rows)
+    assert tuples(typed_records(files), *numbers, "street") == [*[(None,) * 5] * 3, (*numbers.values(), '\\":1.0e1,')]
+    assert tuples(traceable_records(files), "record_json") == [(spelled,)]
+    split_records(files, DEFAULT_RULES, accepted_records_table(spark, str(tmp_path / "accepted")), lake.quarantine)
+    assert tuples(lake.quarantine.records.read(), "record_json") == [(spelled,)]
