@@ -1,26 +1,28 @@
 """The bronze archive: adding landed files to it, and widening it by keys that go beyond its columns."""
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
-from taplake.functions.json_values import object_array
-from taplake.operators.ordering import running_totals
-from taplake.operators.rows import stack
+from taplake.functions.comparisons import quoted
 from taplake.schemas import SOURCE_FIELDS
 from taplake.sources.dataset import TABLE_SCHEMAS, table_path
-from taplake.sources.json_files import typed_records
+from taplake.sources.json_files import text_maps, typed_records
+from taplake.sources.landing import FEED_DAY
 from taplake.storage.table import Table
-from taplake.storage.workspace import materialize
+from taplake.storage.workspace import discarding_steps, materialize
 
 SIDE = "record_side"
-OTHER_KEYS = "other_keys"
 
-# Spark compares column names without regard to case, so only lower-case keys can safely be columns.
-_COLUMN_NAME = r"^[a-z][a-z0-9_]*\z"
+# Spark takes minutes to plan a table that is wider still.
+MOST_COLUMNS = 5000
+
+# Separates a readable hint from the bytes of the key, in the name of a column that cannot bear its key.
+_ESCAPE = "~"
 
-# Each day has this many record ids, and each of its files takes as many of them as it has bytes.
-_IDS_PER_DAY = 10**14
+_INDEX_BITS = 28
 
 
 def archive_table(spark: SparkSession, dataset: str) -> Table:
@@ -30,70 +32,79 @@ def archive_table(spark: SparkSession, dataset: str) -> Table:
 
 
 def archive_files(files: DataFrame, archive: Table) -> None:
-    """Make the records of `files` the archive's snapshots of their days, neither validated nor cleaned.
+    """Make the records of `files` the snapshots of their feeds and days, neither validated nor cleaned.
 
-    Files have `file_id`, `run_id`, `feed_id`, `ingest_date`, `loaded_at` and `content`. Record ids
-    rise with the day, the run, the file and the place in it, and a rerun gives the same ones.
+    Files have `file_id`, `feed_id`, `ingest_date`, `loaded_at` and `content`. Other feeds and days
+    stay. A record's id follows from its file's id and its place in the file alone, so neither a
+    rerun nor a late file changes it. Where file ids count up from 0, record ids rise with both.
     """
-    sizes = files.select("ingest_date", "run_id", "file_id", F.octet_length("content").alias("size"))
-    placed = running_totals(materialize(sizes), ["ingest_date"], ["run_id", "file_id"], {"end": F.col("size")})
-    first_id = F.unix_date("ingest_date") * _IDS_PER_DAY + F.col("end") - F.col("size")
-    first_ids = placed.select("file_id", first_id.alias("first_id"))
-    records = typed_records(files.join(first_ids.hint("shuffle_hash"), "file_id"))
-    archive.replace_partitions(records.withColumn("record_id", F.col("first_id") + F.col("record_index")))
+    # Rotating rather than shifting keeps all bits of a file id that is a hash.
+    rotated = F.shiftleft("file_id", _INDEX_BITS).bitwiseOR(F.shiftrightunsigned("file_id", 64 - _INDEX_BITS))
+    records = typed_records(files).withColumn("record_id", rotated.bitwiseXOR(F.col("record_index")))
+    archive.upsert(records, FEED_DAY)
 
 
-def combine_by_name(bronze: DataFrame, files: DataFrame, path: str, most_new_columns: int = 500) -> Table:
+def combine_by_name(bronze: DataFrame, files: DataFrame, path: str) -> Table:
     """Write the archive and the records of the readable files as one table of text columns, and return it.
 
-    Columns are aligned by exact name, and the commonest new keys widen the schema. Any further
-    key, and any that cannot be a column name, is kept under its exact name in the map `other_keys`.
-    The partition `record_side` says whether a row is from the `archive` or `landed`.
+    Columns are aligned by exact name, and every new key widens the schema; see `column_names`. The
+    partition `record_side` says whether a row is from the `archive` or `landed`. More keys than
+    `MOST_COLUMNS` raise ValueError.
     """
-    records = object_array("content", MapType(StringType(), StringType()))
-    landed = materialize(files.select(F.explode(records).alias("record")))
-    columns = [*SOURCE_FIELDS, *_new_columns(landed, most_new_columns)]
-    record = F.col("record")
-    widened = landed.select(
-        *(record[name].alias(name) for name in columns),
-        F.map_filter(record, lambda key, _: ~key.isin(columns)).alias(OTHER_KEYS),
-        F.lit("landed").alias(SIDE),
-    )
-    archived = bronze.select(*SOURCE_FIELDS, F.lit("archive").alias(SIDE))
-    combined = widened.unionByName(archived, allowMissingColumns=True)
-    table = Table(bronze.sparkSession, path, combined.schema, SIDE, rebalance=False)
-    table.overwrite(combined)
+    with discarding_steps(bronze.sparkSession):
+        landed = materialize(text_maps(files))
+        keys = [*SOURCE_FIELDS, *_new_keys(landed)]
+        values = (F.col("record")[key].alias(name) for key, name in zip(keys, column_names(keys)))
+        archived = bronze.select(*SOURCE_FIELDS, F.lit("archive").alias(SIDE))
+        combined = landed.select(*values, F.lit("landed").alias(SIDE)).unionByName(archived, allowMissingColumns=True)
+        table = Table(bronze.sparkSession, path, combined.schema, SIDE, rebalance=False)
+        table.overwrite(combined)
     return table
 
 
+def column_names(keys: Sequence[str]) -> list[str]:
+    """The column of each key, which as a rule is the key itself.
+
+    Spark compares names without regard to case. A new key that could thus clash with another
+    column is followed by its bytes, as in `ID~4944`, from which `column_key` restores it.
+    """
+    spellings = Counter(key.lower() for key in [*keys, SIDE])
+
+    def name(key: str) -> str:
+        is_plain = key and key.isascii() and key.isprintable() and _ESCAPE not in key
+        if key in SOURCE_FIELDS or (is_plain and spellings[key.lower()] == 1):
+            return key
+        return "".join(filter(str.isalnum, key)) + _ESCAPE + key.encode().hex()
+
+    return list(map(name, keys))
+
+
+def column_key(name: str) -> str:
+    """The key that a column of a combined table stands for."""
+    _, escape, spelling = name.partition(_ESCAPE)
+    return bytes.fromhex(spelling).decode() if escape else name
+
+
 def column_coverage(combined: DataFrame) -> DataFrame:
-    """Per column or other key of a combined table: whether it is new, and its values from either side."""
-    columns = [name for name in combined.columns if name not in (SIDE, OTHER_KEYS)]
-    in_columns = combined.groupBy(SIDE).agg(stack("column_name", {name: {"filled": F.count(name)} for name in columns}))
-    in_map = (
-        combined.select(SIDE, F.explode(OTHER_KEYS).alias("column_name", "value"))
-        .groupBy(SIDE, "column_name")
-        .agg(F.count("value").alias("filled"))
-    )
+    """Per column of a combined table, under its key: whether it is new, and its values from either side."""
+    names = [name for name in combined.columns if name != SIDE]
+    filled = F.array(*(F.count(quoted(name)) for name in names))
+    sides = combined.groupBy(SIDE).agg(F.count("*").alias("rows"), filled.alias("filled"))
     per_side = (
-        F.sum(F.when(F.col(SIDE) == side, F.col("filled")).otherwise(0)).alias(f"{side}_non_null")
+        F.sum(F.when(F.col(SIDE) == side, F.col("non_null")).otherwise(0)).alias(f"{side}_non_null")
         for side in ("archive", "landed")
     )
+    by_key = F.map_from_arrays(F.lit(list(map(column_key, names))), "filled")
     return (
-        in_columns.unionByName(in_map)
+        sides.select(SIDE, "rows", F.explode(by_key).alias("column_name", "non_null"))
         .groupBy("column_name")
-        .agg((~F.col("column_name").isin(*SOURCE_FIELDS)).alias("is_new"), *per_side)
-        .withColumn("total_rows", combined.agg(F.count("*")).scalar())
+        .agg((~F.col("column_name").isin(*SOURCE_FIELDS)).alias("is_new"), *per_side, F.sum("rows").alias("total_rows"))
     )
 
 
-def _new_columns(landed: DataFrame, limit: int) -> list[str]:
-    key = F.col("key")
-    commonest = (
-        landed.select(F.explode(F.map_keys("record")).alias("key"))
-        .where(~key.isin(*SOURCE_FIELDS, SIDE, OTHER_KEYS) & key.rlike(_COLUMN_NAME))
-        .groupBy(key)
-        .count()
-        .orderBy(F.desc("count"), key)
-    )
-    return sorted(row.key for row in commonest.take(limit))
+def _new_keys(landed: DataFrame) -> list[str]:
+    keys = landed.select(F.explode(F.map_keys("record")).alias("key")).where(~F.col("key").isin(*SOURCE_FIELDS))
+    found = keys.distinct().take(MOST_COLUMNS)
+    if len(SOURCE_FIELDS) + len(found) > MOST_COLUMNS:
+        raise ValueError(f"The landed records have more than {MOST_COLUMNS} different keys, too many for one table.")
+    return sorted(row.key for row in found)

@@ -11,7 +11,8 @@ from taplake.plans.incremental_gold import ListingCounts
 from taplake.plans.queries import silver_compaction
 from taplake.sources.dataset import read_bronze
 from taplake.sql_specs import spec
-from taplake.storage.table import Table, TableNotReadyError
+from taplake.storage.keyed import KeyedTable
+from taplake.storage.table import TableNotReadyError
 from tests.support import (
     array_of,
     assert_same_rows,
@@ -112,14 +113,15 @@ def test_pruning_moves_each_delisted_row_once(spark, bronze, tmp_path):
 
 
 def test_incremental_counts_survive_a_stop_and_repeated_days(spark, bronze, tmp_path, monkeypatch):
-    def stop(*_):
+    def upsert_and_stop(*arguments, upsert=KeyedTable.upsert):
+        upsert(*arguments)
         raise InterruptedError
 
     archived = bronze([record("a", city="Old"), record("b")], [record("a"), record("c")], [record("d")])
     counts = ListingCounts(spark, str(tmp_path))
     counts.initialise(archived.where(archived.ingest_date == day(1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "upsert", stop)
+        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
         counts.apply_day(archived, day(2))
     for number in (2, 3, 2):
         ledger = counts.apply_day(archived, day(number))
@@ -127,26 +129,46 @@ def test_incremental_counts_survive_a_stop_and_repeated_days(spark, bronze, tmp_
     assert tuples(counts.counts.read(), "city", "breweries_count") == [("sampleton", 4)]
 
 
-def test_new_keys_become_columns_and_the_rest_is_kept_in_a_map(spark, bronze, tmp_path):
-    content = array_of({"id": "b", "tags": [1, 2], "City": "X", "zip": 5}, {"tags": None})
-    files = frame(spark, "content string", [(content,)])
-    combined = archive.combine_by_name(bronze([record("a")]), files, str(tmp_path / "all"), most_new_columns=1)
-    rows = combined.read().orderBy("id").select("id", "tags", "other_keys", "record_side").collect()
-    assert rows == [
-        (None, None, {}, "landed"),
-        ("a", None, None, "archive"),
-        ("b", "[1,2]", {"City": "X", "zip": "5"}, "landed"),
-    ]
+def test_a_day_with_one_change_writes_only_that_change(spark, bronze, tmp_path):
+    archived = bronze([record(str(number), city=f"c{number}") for number in range(50)], [record("7", city="c8")])
+    counts = ListingCounts(spark, str(tmp_path))
+    counts.initialise(archived.where(archived.ingest_date == day(1)))
+    before = data_files(tmp_path)
+    counts.apply_day(archived, day(2))
+    assert before < data_files(tmp_path)
+    written = (data_files(table.path) - before for table in (counts.listings, counts.counts, counts.ledger(day(2))))
+    assert [spark.read.parquet(*map(str, files)).count() for files in written] == [1, 2, 2]
+
+
+def test_every_new_key_becomes_a_column(spark, bronze, tmp_path):
+    awkward_keys = ["brewery-type", "a.b `c`", "ID", "Zip", "zip", "record_side", "", "ID~4944", "straße"]
+    added = {key: f"value of {key}" for key in [*awkward_keys, *(f"k{number}" for number in range(600))]}
+    files = frame(spark, "content string", [(array_of({"id": "b", "tags": [1, 2], **added}, {"void": None}),)])
+    combined = archive.combine_by_name(bronze([record("a")]), files, str(tmp_path / "all"))
 
+    stored = spark.read.parquet(combined.path)
+    assert {"brewery-type", "a.b `c`", "k599", "void", "ID~4944"} <= set(stored.columns)
+    landed = stored.where("id = 'b'").drop("record_side").first().asDict()
+    values = {archive.column_key(name): value for name, value in landed.items() if value}
+    assert values == {"id": "b", "tags": "[1,2]", **added}
+    coverage = tuples(archive.column_coverage(combined.read()).where("is_new AND landed_non_null = 1"))
+    assert coverage == [(key, True, 0, 1, 3) for key in sorted(["tags", *added])]
 
-def test_archived_records_get_rising_ids_that_a_rerun_repeats(spark, many_tasks, tmp_path):
-    columns = "ingest_date date, run_id long, file_id long, content string, feed_id long, loaded_at timestamp_ntz"
+
+def test_a_schema_too_wide_to_plan_is_refused(spark, bronze, tmp_path):
+    files = frame(spark, "content string", [(array_of(dict.fromkeys(map(str, range(archive.MOST_COLUMNS)))),)])
+    with pytest.raises(ValueError, match="too many for one table"):
+        archive.combine_by_name(bronze([]), files, str(tmp_path / "all"))
+
+
+def test_archived_records_keep_their_ids_through_reruns_and_late_files(spark, many_tasks, tmp_path):
+    columns = "ingest_date date, feed_id long, file_id long, content string, loaded_at timestamp_ntz"
     landed = [
-        (day(2), 1, 1, '[{"id": "f"}]'),
-        (day(1), 3, 2, '{"id": "e"}'),
-        (day(1), 2, 5, "["),
-        (day(1), 2, 4, ""),
-        (day(1), 2, 3, array_of(*map(record, "abc"))),
+        (day(2), 1, 7, '[{"id": "f"}]'),
+        (day(1), 2, 6, '{"id": "e"}'),
+        (day(1), 1, 5, "["),
+        (day(1), 1, 4, ""),
+        (day(1), 1, 3, array_of(*map(record, "abc"))),
     ]
     files, table = frame(spark, columns, landed), archive.archive_table(spark, str(tmp_path))
     archive.archive_files(files, table)
@@ -156,6 +178,10 @@ def test_archived_records_get_rising_ids_that_a_rerun_repeats(spark, many_tasks,
     archive.archive_files(files.where(files.ingest_date == day(1)).repartition(3), table)
     assert tuples(table.read(), "record_id", "id") == stored
 
+    archive.archive_files(frame(spark, columns, [*landed[2:], (day(1), 1, 1, '[{"id": "late"}]')]), table)
+    (_, late), *others = tuples(table.read(), "record_id", "id")
+    assert (late, others) == ("late", stored)
+
 
 def test_conforming_silver_again_changes_nothing(spark, awkward):
     once = silver_rows(read_bronze(spark, awkward))
