@@ -8,14 +8,16 @@ from taplake.operators.proximity import COORDINATES, nearest_neighbours
 from taplake.plans.conform import RECENCY, current_listings, latest_records
 from taplake.schemas import PLACE
 from taplake.sources.dataset import read_bronze
-from taplake.storage.workspace import materialize
+from taplake.storage.workspace import materialize, pruning_steps
 
 
+@pruning_steps
 def swapped_coordinates(spark: SparkSession, dataset: str) -> DataFrame:
     """The listings whose latitude and longitude were exchanged, with the corrected position."""
     return repair.find_swapped(read_bronze(spark, dataset))
 
 
+@pruning_steps
 def coordinate_backfill(spark: SparkSession, dataset: str) -> DataFrame:
     """An approximate position, from its city or state, for each listing without usable coordinates."""
     return repair.backfill_positions(current_listings(read_bronze(spark, dataset), [*PLACE, *COORDINATES]))
@@ -31,16 +33,19 @@ def map_grid_density(spark: SparkSession, dataset: str) -> DataFrame:
     return maps.grid_density(_located(spark, dataset, "brewery_type"))
 
 
+@pruning_steps
 def nearest_brewery(spark: SparkSession, dataset: str, limit_m: int = 50_000) -> DataFrame:
     """Each located listing's nearest other listing within 50 km, and the distance in metres."""
     return nearest_neighbours(materialize(_located(spark, dataset)), limit_m)
 
 
+@pruning_steps
 def brewery_districts(spark: SparkSession, dataset: str) -> DataFrame:
     """The districts in which breweries lie within 500 metres of one another, whatever the city is called."""
     return maps.walkable_districts(materialize(_located(spark, dataset)))
 
 
+@pruning_steps
 def service_regions(spark: SparkSession, dataset: str) -> DataFrame:
     """Twenty compact regions that cover the located listings, for planning across borders."""
     return maps.compact_regions(materialize(_located(spark, dataset)))

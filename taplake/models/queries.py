@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taplake.matching.duplicates import similar_names
+from taplake.matching.duplicates import namesake_links
 from taplake.models.duplicate_matcher import compare_pairs, reviewed_pairs, score_pairs, train_matcher, unjudged_pairs
 from taplake.models.duration_forecast import forecast_durations, hold_out_last_days
 from taplake.models.suspect_records import score_records
@@ -11,7 +11,7 @@ from taplake.models.type_classifier import CLASSIFIER_FIELDS, as_examples, predi
 from taplake.monitoring.durations import ELAPSED, valid_entries
 from taplake.plans.conform import current_listings
 from taplake.sources.dataset import read_bronze, read_table
-from taplake.storage.workspace import materialize, new_folder
+from taplake.storage.workspace import materialize, new_folder, pruning_steps
 
 
 def type_classifier(spark: SparkSession, dataset: str) -> DataFrame:
@@ -27,6 +27,7 @@ def type_classifier(spark: SparkSession, dataset: str) -> DataFrame:
     return predicted.select("id", "label", "split", "predicted_type", "confidence")
 
 
+@pruning_steps
 def duplicate_matcher(spark: SparkSession, dataset: str) -> DataFrame:
     """For each reviewed pair of listings, the learned probability that they are one business."""
     listings = current_listings(read_bronze(spark, dataset))
@@ -36,15 +37,17 @@ def duplicate_matcher(spark: SparkSession, dataset: str) -> DataFrame:
     return scored.select("review_id", "is_same", "split", "match_score", "predicted_same")
 
 
+@pruning_steps
 def duplicate_review_queue(spark: SparkSession, dataset: str) -> DataFrame:
-    """The pairs of like-named listings that nobody has judged yet, scored so that the likely ones can go first."""
+    """Unjudged links from listings to the first of their name, and between like names, each with a score."""
     listings = materialize(current_listings(read_bronze(spark, dataset)))
     reviews, model_path = read_table(spark, dataset, "duplicate_reviews"), new_folder(spark, "matcher")
     trained = train_matcher(materialize(reviewed_pairs(reviews, listings)), model_path)
-    candidates = materialize(unjudged_pairs(similar_names(listings), reviews))
+    candidates = materialize(unjudged_pairs(namesake_links(listings), reviews))
     return score_pairs(compare_pairs(candidates, listings), model_path if trained else None).drop("comparison")
 
 
+@pruning_steps
 def task_duration_forecast(spark: SparkSession, dataset: str) -> DataFrame:
     """The actual and the predicted duration of each task of the last week, learned from the weeks before."""
     entries = materialize(valid_entries(read_table(spark, dataset, "task_timings")))
@@ -53,6 +56,7 @@ def task_duration_forecast(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+@pruning_steps
 def suspect_record_scores(spark: SparkSession, dataset: str) -> DataFrame:
     """All distinct raw records ranked by how unlike the others they look, with the reasons."""
     return score_records(read_bronze(spark, dataset))

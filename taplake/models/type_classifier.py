@@ -5,7 +5,7 @@ Training is one aggregation and prediction a narrow map, so both scale with the
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from taplake.schemas import BREWERY_TYPES
 
 CLASSIFIER_FIELDS = ("name", "brewery_type", "address_1", "phone", "website_url", "latitude", "longitude")
 
-# Most words of a name occur in no other, and say nothing about its type.
-_LEAST_LISTINGS_PER_TOKEN = 3
-_VOCABULARY_SIZE = 50_000
+# Tokens are hashed, so every one of them counts and no vocabulary has to be gathered.
+_FEATURES = 2**16
+
+# Most features stay empty, and a full pseudo-count for each would drown the evidence for the rarer types.
+_SMOOTHING = 0.1
 
 
 def as_examples(listings: DataFrame) -> DataFrame:
@@ -36,16 +38,15 @@ def as_examples(listings: DataFrame) -> DataFrame:
 def train_type_model(examples: DataFrame, model_path: str) -> bool:
     """Fit the model to the `train` examples and save it. Returns False if there are none."""
     training = examples.where(F.col("split") == "train")
-    size = training.count()
-    if size:
-        least_listings = min(size, _LEAST_LISTINGS_PER_TOKEN)
-        stages = [
-            StringIndexer(inputCol="label", outputCol="label_index"),
-            CountVectorizer(inputCol="tokens", outputCol="features", minDF=least_listings, vocabSize=_VOCABULARY_SIZE),
-            NaiveBayes(labelCol="label_index"),
-        ]
-        Pipeline(stages=stages).fit(training).save(model_path)
-    return size > 0
+    if training.isEmpty():
+        return False
+    stages = [
+        StringIndexer(inputCol="label", outputCol="label_index"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES),
+        NaiveBayes(labelCol="label_index", smoothing=_SMOOTHING),
+    ]
+    Pipeline(stages=stages).fit(training).save(model_path)
+    return True
 
 
 def predict_types(examples: DataFrame, model_path: str) -> DataFrame:
@@ -65,5 +66,4 @@ def _tokens() -> Column:
     pairs = F.array_compact(F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1))))
     details = [*(all_filled(name) for name in ("address_1", "phone", "website_url")), is_located()]
     given = F.concat_ws(":", F.lit("details"), *(detail.cast("int") for detail in details))
-    # Every listing has the empty token, so that the vocabulary is never empty, which the model could not learn from.
-    return F.array_distinct(F.concat(words, pairs, F.array(given, F.lit(""))))
+    return F.array_distinct(F.concat(words, pairs, F.array(given)))

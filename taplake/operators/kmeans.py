@@ -1,8 +1,8 @@
 """Repeatable k-means on the sphere.
 
 Spark's own k-means draws its seeds per partition, so its result depends on how the input is
-split. Here the seeds come from a fixed-size summary of the points, and the sums of each Lloyd
-iteration are exact decimals, so equal input gives equal clusters on any cluster layout.
+split. Here seeding follows k-means|| (Bahmani et al., 2012) with lots that are hashes of the
+points, and all sums are exact decimals, so equal input gives equal clusters on any cluster layout.
 """
 
 import numpy as np
@@ -10,13 +10,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from taplake.functions.sphere import AXES, arc_metres, grid_cell, position
+from taplake.functions.sphere import AXES, arc_metres, position
 from taplake.storage.workspace import materialize
 
-# The summary uses the coarsest of these grids that gives each cluster a few cells.
-_SUMMARY_SIDES_M = (100_000.0, 3000.0, 100.0)
-_CELLS_PER_CLUSTER = 3
-_SUMMARY_CELLS = 4096
+_DRAWING_ROUNDS = 3
+_DRAWS_PER_CLUSTER = 4
 _SEEDING_TRIALS = 8
 _SEEDING_ITERATIONS = 30
 
@@ -98,30 +96,29 @@ def _farthest_spots(spots: DataFrame, centres: np.ndarray, count: int) -> list[R
 
 
 def _seed_centres(spots: DataFrame, clusters: int, seed: int) -> np.ndarray:
-    """Starting centres: the best of a few k-means++ trials on the heaviest cells of a grid."""
-    for side_m in _SUMMARY_SIDES_M:
-        totals = _heaviest_cells(spots, side_m)
-        if len(totals) >= _CELLS_PER_CLUSTER * clusters:
-            break
-    if len(totals) <= clusters:
-        return _directions(totals)
+    """Starting centres. Candidates are drawn from all points, gather all points, and are then clustered themselves."""
+    candidates = np.empty((0, len(AXES)))
+    for number in range(_DRAWING_ROUNDS):
+        drawn = _draw_spots(spots, candidates, _DRAWS_PER_CLUSTER * clusters, seed * _DRAWING_ROUNDS + number)
+        candidates = np.vstack([candidates, *drawn])
+    if len(candidates) <= clusters:
+        return candidates
+    totals = np.array([summary.total for summary in _summarise_clusters(spots, candidates)])
     random = np.random.default_rng(seed)
-    trials = [_cluster_cells(totals, clusters, random) for _ in range(_SEEDING_TRIALS)]
+    trials = [_cluster_candidates(totals, clusters, random) for _ in range(_SEEDING_TRIALS)]
     return max(trials, key=lambda centres: (totals @ centres.T).max(axis=1).sum())
 
 
-def _heaviest_cells(spots: DataFrame, side_m: float) -> np.ndarray:
-    """The summed positions of the points in each of the fullest cells."""
-    cells = (
-        spots.groupBy(grid_cell(F.col("position"), side_m).alias("cell"))
-        .agg(F.sum("weight").alias("points"), _exact_sum().alias("total"))
-        .orderBy(F.desc("points"), "cell")
-        .take(_SUMMARY_CELLS)
-    )
-    return np.array([cell.total for cell in cells]).reshape(-1, len(AXES))
+def _draw_spots(spots: DataFrame, candidates: np.ndarray, count: int, seed: int) -> list[Row]:
+    """Up to `count` new positions, with chances in proportion to weight and squared distance from the `candidates`."""
+    costed = _assign(spots, candidates) if len(candidates) else spots.withColumn("cost", F.lit(1.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64("position", F.lit(seed)), 11) + 1) / 2**53
+    lot = -F.log(uniform) / (F.col("cost") * F.col("weight"))
+    return [row.position for row in costed.where(F.col("cost") > 0).orderBy(lot, "position").take(count)]
 
 
-def _cluster_cells(totals: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+def _cluster_candidates(totals: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++ on the candidates, each given as the summed positions of the points that it has gathered."""
     directions, weights = _directions(totals), np.linalg.norm(totals, axis=1)
     centres, costs = np.empty((clusters, len(AXES))), np.full(len(totals), 4.0)
     for number in range(clusters):

@@ -42,6 +42,13 @@ def test_type_classifier_with_hardly_any_training_listings(spark, tmp_path, list
     assert [row.predicted_type for row in rows] == [prediction] * len(listings)
 
 
+def test_type_classifier_learns_even_from_a_name_that_occurs_once(spark, tmp_path):
+    known = [record(f"{number}a", name=f"Plain {number}") for number in range(5)]
+    listings = [*known, record("b", name="Rare Cellar", brewery_type="bar"), record("c0", name="Rare Cellar")]
+    predicted = queries.type_classifier(spark, write_dataset(tmp_path, bronze_records=snapshots(listings)))
+    assert tuples(predicted.where("split = 'test'"), "predicted_type") == [("bar",)]
+
+
 def test_matcher_finds_the_duplicates_among_held_out_pairs(spark, sample):
     held_out = [row for row in queries.duplicate_matcher(spark, sample).collect() if row.split == "test"]
     hits = sum(row.is_same and row.predicted_same for row in held_out)
@@ -74,12 +81,22 @@ def test_the_queue_holds_the_unjudged_pairs_and_scores_them_like_held_out_judgem
     dataset = write_dataset(tmp_path, bronze_records=sql_dicts(sample, "FROM bronze_records"), duplicate_reviews=known)
     queue = queries.duplicate_review_queue(spark, dataset).collect()
 
-    candidates = set(map(pair, sql_dicts(sample, spec("near_duplicate_listings"))))
+    similar, firsts = sql_dicts(sample, spec("near_duplicate_listings")), {}
+    for first, namesake in sorted(pair(row) for row in similar if row["edits"] == 0):
+        firsts.setdefault(namesake, first)
+    candidates = {(first, namesake) for namesake, first in firsts.items()}
+    candidates |= {pair(row) for row in similar if not firsts.keys() & pair(row)}
     assert sorted(map(pair, queue)) == sorted(candidates - {pair(row) for row in known if row["is_same"] is not None})
     checkable = [row for row in queue if hidden.get(pair(row)) is not None]
     assert statistics.mean(row.predicted_same == hidden[pair(row)] for row in checkable) >= 0.85
 
 
+def test_the_queue_grows_in_proportion_to_a_group_of_namesakes(spark, tmp_path):
+    listings = [record(f"{number:04}", name="Same Name") for number in range(5000)] + [record("x", name="Same Names")]
+    queue = queries.duplicate_review_queue(spark, write_dataset(tmp_path, bronze_records=snapshots(listings)))
+    assert tuples(queue, "left_id", "right_id") == [("0000", listing["id"]) for listing in listings[1:]]
+
+
 def test_duration_forecast_beats_the_median_of_each_task(spark, sample):
     entries = sql_dicts(sample, spec("valid_timings"))
     first_test_day = max(entry["start_time"] for entry in entries).date() - timedelta(days=6)
