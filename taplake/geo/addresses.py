@@ -66,12 +66,17 @@ _HOUSE_NUMBER = r"(\d+[a-z]?(?:[-/]\d+[a-z]?)?)"
 _LEADING_NUMBER = rf"^{_HOUSE_NUMBER}[ ,]+"
 # A number after one of these words names the road, not the house.
 _TRAILING_NUMBER = rf"(?<!highway|hwy|route)[ ,]+{_HOUSE_NUMBER}$"
-_TRAILING_UNIT = rf"(?:^|[ ,]+)({'|'.join(UNIT_WORDS)})(?:(?<=#)|(?![a-z]))[ .#]*([a-z]?\d[\w-]*|[a-z])$"
+_UNIT = rf"(?:^|[ ,]+)({'|'.join(UNIT_WORDS)})(?:(?<=#)|(?![a-z]))[ .#]*([a-z]?\d[\w-]*|[a-z](?=\.?,|$))\.?(?=[ ,]|$)"
+# The German word for a street, abbreviated or with a double s, which often ends a compound.
+_GERMAN_STREET = r"(?:str\.?|strasse)(?= |$)"
 _TRAILING_POSTAL_CODE = r", ?(\d{5}(?:-\d{4})?|\d\d-\d{3})$"
 
 
 def standardize_addresses(records: DataFrame) -> DataFrame:
-    """For raw records with `id` and `ADDRESS_FIELDS`: the parts of each address and its `standard_address`."""
+    """For raw records with `id` and `ADDRESS_FIELDS`: the parts of each address and its `standard_address`.
+
+    `unit` lists all units of all lines. Whatever else the second and third line say is kept as `addition`.
+    """
     parts = materialize(split_addresses(records))
     layouts = _majority(parts, ["country", "postal_shape"], "postal_layout")
     orders = _majority(parts, ["country"], "number_leads")
@@ -82,6 +87,7 @@ def standardize_addresses(records: DataFrame) -> DataFrame:
     line = F.when(~F.col("number_leads"), F.concat_ws(" ", "road", "house_number")).otherwise(
         F.concat_ws(" ", "house_number", "road")
     )
+    whole = F.concat_ws(", ", empty_to_null(line), "unit", "addition", "postal_code")
     return styled.withColumn("postal_code", _lay_out(F.col("postal_symbols"), F.col("postal_layout"))).select(
         "id",
         "country",
@@ -89,13 +95,15 @@ def standardize_addresses(records: DataFrame) -> DataFrame:
         "road",
         "unit",
         "postal_code",
-        empty_to_null(F.concat_ws(", ", empty_to_null(line), "unit", "postal_code")).alias("standard_address"),
+        empty_to_null(whole).alias("standard_address"),
+        "addition",
     )
 
 
 def split_addresses(records: DataFrame) -> DataFrame:
-    """Peel postal code, unit and house number off each address line; what is left is the road."""
+    """Peel postal code, units and house number off each address line; what is left is the road."""
     line, postal_code = F.col("line"), F.col("postal_code")
+    further_lines = F.concat_ws(", ", _tidy("address_2"), _tidy("address_3"))
     peeled = (
         records.withColumn("line", F.coalesce(_tidy("address_1"), _tidy("street")))
         .withColumns(
@@ -106,8 +114,9 @@ def split_addresses(records: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "unit": F.coalesce(_unit(line), _unit(_tidy("address_2")), _unit(_tidy("address_3"))),
-                "line": _without(line, _TRAILING_UNIT),
+                "unit": _units(F.concat_ws(", ", line, further_lines)),
+                "addition": F.initcap(_without(further_lines, _UNIT)),
+                "line": _without(line, _UNIT),
             }
         )
         .withColumns({"leading": _find(line, _LEADING_NUMBER), "trailing": _find(line, _TRAILING_NUMBER)})
@@ -122,6 +131,7 @@ def split_addresses(records: DataFrame) -> DataFrame:
         F.when(F.coalesce("leading", "trailing").isNotNull(), leads).alias("number_leads"),
         _spell_road(F.col("road")).alias("road"),
         "unit",
+        "addition",
         symbols.alias("postal_symbols"),
         F.regexp_replace(F.regexp_replace(symbols, "[A-Z]", "A"), "[0-9]", "9").alias("postal_shape"),
         F.regexp_replace(postal_code, "[A-Z0-9]", "X").alias("postal_layout"),
@@ -145,9 +155,11 @@ def _standard(word: Column, spellings: Mapping[str, str]) -> Column:
     return F.from_json(F.lit(json.dumps(spellings)), "map<string,string>")[word]
 
 
-def _unit(text: Column) -> Column:
-    word, number = _find(text, _TRAILING_UNIT, 1), _find(text, _TRAILING_UNIT, 2)
-    return F.concat(_standard(word, UNIT_WORDS), F.lit(" "), F.upper(number))
+def _units(text: Column) -> Column:
+    """The distinct units that a text names, in its order and in their standard spelling."""
+    words, numbers = (F.regexp_extract_all(text, F.lit(_UNIT), group) for group in (1, 2))
+    units = F.zip_with(words, numbers, lambda word, code: F.concat_ws(" ", _standard(word, UNIT_WORDS), F.upper(code)))
+    return empty_to_null(F.array_join(F.array_distinct(units), ", "))
 
 
 def _spell_road(road: Column) -> Column:
@@ -155,7 +167,7 @@ def _spell_road(road: Column) -> Column:
 
     A "St." that more of the name follows is a saint, and the letter in "E Street" is no direction.
     """
-    words = F.split(road, " ")
+    words = F.split(F.regexp_replace(road, _GERMAN_STREET, "straße"), " ")
 
     def spell(word: Column, index: Column) -> Column:
         bare, words_after = F.btrim(word, F.lit(".,")), F.size(words) - index - 1

@@ -158,6 +158,22 @@ def test_addresses_are_split_and_follow_their_country(spark):
     assert [standard[n][6] for n in (0, 6, 7)] == ["12 Main Street, Suite 4B, 12345", "Am Fluss 3, 99-999", None]
 
 
+def test_no_part_of_an_address_is_dropped(spark):
+    # These addresses are made up.
+    cases = {
+        ("12 Main St", "Building 2", "Suite 5"): "12 Main Street, Building 2, Suite 5",
+        ("12 Main St, Bldg 2, Suite 5", "Ste. 5", None): "12 Main Street, Building 2, Suite 5",
+        ("Suite 5, 12 Main St", None, None): "12 Main Street, Suite 5",
+        ("12 Main St", "old mill, unit b", "rear door"): "12 Main Street, Unit B, Old Mill, Rear Door",
+        ("Hauptstr. 5", None, None): "5 Hauptstraße",
+        ("HAUPTSTRASSE 5", None, None): "5 Hauptstraße",
+        ("Hauptstraße 5", None, None): "5 Hauptstraße",
+    }
+    schema = ", ".join(f"{name} string" for name in ("id", *ADDRESS_FIELDS))
+    rows = frame(spark, schema, [(str(number), *lines) for number, lines in enumerate(cases)])
+    assert [row[1] for row in tuples(standardize_addresses(rows), "id", "standard_address")] == list(cases.values())
+
+
 def test_every_listing_of_the_sample_gets_a_standard_address(spark, sample):
     listings = {row["id"]: row for row in sql_dicts(sample, spec("silver_current"))}
     addresses = address_standardization(spark, sample).collect()
