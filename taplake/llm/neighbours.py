@@ -17,14 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taplake.llm.tables import one_row_per_id
+from taplake.llm.tables import hash_sample, one_row_per_id
 from taplake.llm.texts import Columns, arrow_schema, bounds_of, map_batches, ranges, scramble
+from taplake.operators.sizes import full_parallelism
 from taplake.storage.workspace import materialize
 
 _MOST_CENTROIDS = 512
 _ENTRIES_PER_CELL = 16
 _KMEANS_ROUNDS = 12
 
+# A query can visit most cells, so a task plans only this many at a time.
+_QUERIES_PER_SLICE = 64
+
 _VISITS = "block long, query_id long, embedding array<double>, cells array<int>, passed array<long>"
 _FOUND = "query_id long, vec_id long, score double, passed long"
 
@@ -85,11 +89,13 @@ class MultiIndex:
         """
         queries = materialize(_usable(queries).where(F.size("embedding") == self.dimensions))
         wanted = max(k + 1, int(self.cell_sizes.sum()) if candidates is None else candidates)
-        layout = _Layout(bounds_of(self.cell_sizes), block_entries)
-        visits = map_batches(queries, partial(_plan_visits, self.codebooks, layout, wanted), _VISITS)
+        layout, n_queries = _Layout(bounds_of(self.cell_sizes), block_entries), queries.count()
+        tasks = min(n_queries // _QUERIES_PER_SLICE + 1, full_parallelism(queries.sparkSession))
+        plan = partial(_plan_visits, self.codebooks, layout, wanted)
+        visits = map_batches(queries.repartition(tasks, "vec_id"), plan, _VISITS, slice_rows=_QUERIES_PER_SLICE)
         blocks = map_batches(self.entries, layout.place, f"block long, {_entry_columns(self.entries)}")
 
-        turns = max(1, math.ceil(queries.count() / block_queries))
+        turns = max(1, math.ceil(n_queries / block_queries))
         visits = visits.withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)).cast("int"))
         blocks = blocks.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
         schema = arrow_schema(_FOUND)
@@ -106,7 +112,7 @@ class MultiIndex:
 
         This is measured, by searching all entries for `trial_queries` of them that are drawn by hash.
         """
-        trials = self.entries.orderBy(F.xxhash64("vec_id", F.lit("trial"))).limit(trial_queries)
+        trials = hash_sample(self.entries, "vec_id", trial_queries, seed=1)
         passed = self.search(trials, k).select(F.percentile("passed", recall)).first()[0]
         return math.ceil(passed or 0) + 1
 
@@ -123,7 +129,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000) -> MultiIndex:
     dimensions, rows = commonest or (1, 0)
     usable = usable.where(F.size("embedding") == dimensions)
 
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    sample = hash_sample(usable, "vec_id", sample_rows).toArrow()
     centroids = min(_MOST_CENTROIDS, math.isqrt(rows // _ENTRIES_PER_CELL) + 1)
     points = _matrix(sample) if rows else np.zeros((1, dimensions))
     codebooks = Codebooks(*(_kmeans(half, centroids) for half in np.array_split(points, 2, axis=1)))

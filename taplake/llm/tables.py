@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.operators.rows import latest_per_key
-from taplake.operators.sizes import spread
+from taplake.operators.sizes import fits_broadcast, spread
 from taplake.sources.dataset import table_path
+from taplake.storage.workspace import materialize
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -30,14 +31,27 @@ def read_documents(spark: SparkSession, dataset: str) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have a `key`, and of those that share one the row with the greatest `content`.
 
-    The keys are checked first, on their own, so that the contents are shuffled only if some repeat.
+    The keys are checked first, on their own. If few of them repeat, only their rows are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
     keys, distinct_keys = rows.select(F.count(key), F.count_distinct(key)).first()
     if keys == distinct_keys:
         return rows
-    whole = rows.select(key, content, F.struct("*").alias("row"), F.xxhash64(F.to_json(F.struct("*"))).alias("lot"))
-    return latest_per_key(whole, [key], [content, "lot"]).select("row.*")
+    repeated = materialize(rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key))
+    whole = rows.select(key, content, F.struct("*").alias("row"))
+    single = whole.limit(0)
+    if fits_broadcast(repeated):
+        single, whole = (whole.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    chosen = latest_per_key(whole.withColumn("lot", F.xxhash64(F.to_json("row"))), [key], [content, "lot"])
+    return single.select("row.*").union(chosen.select("row.*"))
+
+
+def hash_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """The `size` rows whose unique `key` has the smallest hash, which are the same on any cluster."""
+    lot = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 1)
+    # Without this generous cut, every task would send a whole sample to the one that picks among them.
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot <= share * 2**63).orderBy(lot).limit(size)
 
 
 def document_texts(docs: DataFrame) -> DataFrame:

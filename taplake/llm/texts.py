@@ -111,16 +111,18 @@ def map_batches(
     columns: str,
     sliced_by: str | None = None,
     slice_bytes: int = _SLICE_BYTES,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Replace each batch of rows, never an empty one, by the `columns` that `compute` makes of it.
 
-    Batches are first cut, between rows, to about `slice_bytes` of the text or binary column `sliced_by`.
+    Batches are first cut to `slice_rows`, or between rows to about `slice_bytes` of the text or
+    binary column `sliced_by`.
     """
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            cuts = [0]
+            cuts = range(0, len(batch), slice_rows or len(batch))
             if sliced_by:
                 _, cuts = np.unique(Texts.of(batch[sliced_by]).offsets[:-1] // slice_bytes, return_index=True)
             for start, end in pairwise([*cuts, len(batch)]):

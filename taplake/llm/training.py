@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taplake.llm.tables import document_texts
+from taplake.llm.tables import document_texts, hash_sample
 from taplake.storage.workspace import materialize
 
 _FOLDS = 5
@@ -44,7 +44,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Dat
     """
     valid = labels.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     agreed = valid.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-    drawn = agreed.where("label = highest").orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    drawn = hash_sample(agreed.where("label = highest"), "doc_id", sample_rows)
     chosen = F.broadcast(materialize(drawn.select("doc_id", F.col("label").cast("int"))))
     return document_texts(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")).join(chosen, "doc_id")
 
