@@ -5,6 +5,7 @@ from string import ascii_letters, ascii_uppercase, digits
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from taplake.llm.rule_ensemble import RuleEnsemble, fit_rules
 from taplake.llm.tables import document_texts
@@ -62,9 +63,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000) -
 def score_quality(docs: DataFrame, rules: RuleEnsemble) -> DataFrame:
     """For each document its statistics and a `score` from 0 to 1, from its text alone.
 
-    A null text scores as an empty one. Rows without an id are left out, and a repeated id is one document.
+    A null or blank text scores 0. Rows without an id are left out, and a repeated id is one document.
     """
-    return text_statistics(docs).withColumn("score", rules.probability())
+    return text_statistics(docs).withColumn("score", F.when(F.col("n_words") > 0, rules.probability()).otherwise(0.0))
 
 
 def _with_statistics(texts: DataFrame, kept_columns: str) -> DataFrame:

@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from taplake.llm.quality import STATISTICS, text_statistics
-from taplake.llm.rule_ensemble import fit_rules
-from taplake.llm.training import fit_logistic, labelled_sample, sigmoid
+from taplake.llm.quality import STATISTICS, score_quality, text_statistics
+from taplake.llm.rule_ensemble import RuleEnsemble, fit_rules
+from taplake.llm.training import Logistic, fit_logistic, labelled_sample, sigmoid
 from tests.support import frame, tuples
 
 
@@ -34,6 +34,11 @@ def test_statistics_of_a_hand_worked_text(documents):
     assert (rows[2].distinct_word_share, rows[2].stutter_share) == (3 / 250, 249 / 250)
 
 
+def test_a_text_without_words_is_never_good(documents):
+    scored = score_quality(documents({1: None, 2: " \n", 3: "word"}), RuleEnsemble((), Logistic(0.0, ())))
+    assert tuples(scored, "doc_id", "score") == [(1, 0.0), (2, 0.0), (3, 0.5)]
+
+
 def test_the_lasso_solution_meets_its_optimality_conditions():
     chance = np.random.default_rng(1)
     inputs = chance.normal(size=(2000, 8))
