@@ -6,23 +6,26 @@ that they were given. In every stage a row without a `doc_id` is dropped, rows t
 one document, other nulls pass through, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.llm.decontamination import drop_contaminated
 from taplake.llm.near_duplicates import drop_near_duplicates
-from taplake.llm.packing import pack
+from taplake.llm.packing import assemble_sequences, pack
 from taplake.llm.queries import training_labels, training_pieces
 from taplake.llm.repeats import remove_repeats
 from taplake.llm.tables import read_corpus_table, read_documents
 from taplake.llm.toxicity import drop_toxic, fit_toxicity
+from taplake.session import create_session
 from taplake.storage.paths import StoragePath
-from taplake.storage.workspace import discarding_steps, new_folder, release_shuffles
+from taplake.storage.workspace import discarding_steps, new_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the dataset's labels finds toxic."""
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir, "toxic")))
+    """Drop the documents that a lexicon learned from the dataset's labelled documents finds toxic."""
+    return drop_toxic(docs, fit_toxicity(read_documents(spark, sf_dir), training_labels(spark, sf_dir, "toxic")))
 
 
 def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +72,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with discarding_steps(spark):
             result = stage(spark, docs, sf_dir)
             result.write.parquet(folder)
-        release_shuffles(spark)
         if previous:
             StoragePath(spark, previous).remove()
         docs, previous = spark.read.schema(result.schema).parquet(folder), folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a dataset and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("dataset", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not give one")
+    options = parser.parse_args()
+    spark = create_session("corpus-pipeline", options.master)
+    assemble_sequences(run(spark, options.dataset)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
