@@ -53,7 +53,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Extract, land, validate, build silver and publish gold."""
     source, lake, rules = _source(spark, options), _lake(spark, options), _rules(spark, options)
-    job = DailyJob(source, lake, rules, options.execution, options.day, options.attempts, options.append)
+    modes = {"append": options.append, "revalidate": options.revalidate}
+    job = DailyJob(source, lake, rules, options.execution, options.day, options.attempts, **modes)
     return 0 if job.run() else VALIDATION_FAILED
 
 
@@ -231,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     lake, source, rules, days = _lake_options(), _source_options(), _rule_options(), _day_options()
     daily = add("daily", _daily, lake, source, rules, days)
     daily.add_argument("--append", action="store_true", help="add new rows to silver instead of rebuilding it")
+    daily.add_argument("--revalidate", action="store_true", help="also check the runs that have passed before")
     add("ingest", _ingest, lake, source)
     add("validate", _validate, lake, rules, days)
     add("salvage", _salvage, lake, rules, days).add_argument("output", help="location of the salvaged records")

@@ -1,5 +1,6 @@
 """The daily job: extract and land, validate and branch, build silver, publish gold."""
 
+import hashlib
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
@@ -18,6 +19,7 @@ from taplake.quality.validation import VERDICT_COLUMNS, passing_runs
 from taplake.schedule import GOLD_TASK, INGESTION_TASK, SILVER_TASK
 from taplake.sources.extraction import Extraction
 from taplake.sources.paged_api import PagedSource
+from taplake.storage.paths import StoragePath
 from taplake.storage.table import Table
 from taplake.storage.workspace import discarding_steps
 
@@ -42,6 +44,8 @@ class DailyJob:
     by default from all that the landing folder holds. With `append`, silver keeps its rows and
     gains the new ones of those days, so that older files need not be read again. If any run fails
     validation, `on_failure` receives the verdicts of those runs, for instance to alert someone.
+    Runs that passed the same rules in the previous execution are checked again only if this one
+    lands them anew, or is to `revalidate`, as it should after landed files were lost or edited.
     """
 
     source: PagedSource
@@ -52,12 +56,12 @@ class DailyJob:
     attempts: int = 1
     append: bool = False
     on_failure: Callable[[DataFrame], None] = log_failed_runs
+    revalidate: bool = False
 
     @property
     def verdicts(self) -> Table:
         """The outcome of this execution's validation, one row per landed run."""
-        path = f"{self.lake.execution_folder(self.execution)}/verdicts"
-        return Table(self.lake.spark, path, f"{VERDICT_COLUMNS}, branch string")
+        return self._verdicts_of(self.execution)
 
     def run(self) -> bool:
         """Do the unfinished tasks. Returns False, leaving silver and gold alone, if no run passes."""
@@ -66,8 +70,7 @@ class DailyJob:
         finished = monitor.finished_tasks()
         with discarding_steps(lake.spark):
             if INGESTION_TASK not in finished:
-                extraction = Extraction(self.source, lake.execution_folder(self.execution))
-                run_ingestion(extraction, lake.landing, monitor, self.attempts)
+                run_ingestion(self._extraction, lake.landing, monitor, self.attempts)
             if not self.verdicts.is_finished():
                 self.validate()
 
@@ -83,10 +86,36 @@ class DailyJob:
 
     def validate(self) -> None:
         """Check the landed files against the rules and the totals captured at extraction."""
-        landing, quarantine = self.lake.landing, self.lake.quarantine
-        verdicts = gate_runs(landing.landed_runs(self.days), landing.remaining_files_of, self.rules, quarantine)
+        landing, known = self.lake.landing, self._earlier_passes()
+        runs = landing.landed_runs(self.days)
+        if known:
+            known, runs = known.join(runs, "run_id", "left_semi"), runs.join(known, "run_id", "left_anti")
+        verdicts = gate_runs(runs, landing.remaining_files_of, self.rules, self.lake.quarantine)
         failures = verdicts.where("verdict > 0")
         # Storing the verdicts ends this step, so a stop can repeat the alert but never swallow it.
         if not failures.isEmpty():
             self.on_failure(failures)
-        self.verdicts.overwrite(verdicts)
+        self.verdicts.overwrite(verdicts.unionByName(known) if known else verdicts)
+        self._last_validation.write_text(self.execution)
+
+    @property
+    def _extraction(self) -> Extraction:
+        return Extraction(self.source, self.lake.execution_folder(self.execution))
+
+    @property
+    def _last_validation(self) -> StoragePath:
+        """Names the latest execution that validated by these rules."""
+        rules = hashlib.sha256(repr(sorted(self.rules)).encode()).hexdigest()[:16]
+        return StoragePath(self.lake.spark, f"{self.lake.operations}/last_validation/{rules}")
+
+    def _verdicts_of(self, execution: str) -> Table:
+        path = f"{self.lake.execution_folder(execution)}/verdicts"
+        return Table(self.lake.spark, path, f"{VERDICT_COLUMNS}, branch string")
+
+    def _earlier_passes(self) -> DataFrame | None:
+        """The passing verdicts that still hold, unless there is no earlier execution or its folder has expired."""
+        execution = None if self.revalidate else self._last_validation.read_text()
+        if not execution or not self._verdicts_of(execution).is_finished():
+            return None
+        passes = self._verdicts_of(execution).read().where("verdict = 0")
+        return passes.join(self._extraction.plans.read_or_empty(), "run_id", "left_anti")
