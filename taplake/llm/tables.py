@@ -1,4 +1,10 @@
-"""The tables of a corpus, and the rule that gives each of their ids one row."""
+"""The tables of a corpus, and the rule that gives each of their ids one row.
+
+    documents     doc_id, text, and optionally lang, source and n_chars
+    labels        doc_id, and the judgements quality and toxic, each 0 or 1, for some of the documents
+    benchmark     item_id and text of the evaluation items that must stay out of the training data
+    embeddings    vec_id and embedding
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +14,9 @@ from taplake.operators.sizes import fits_broadcast, spread
 from taplake.sources.dataset import table_path
 from taplake.storage.workspace import materialize
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    # Judgements on some of the documents, each 0 or 1.
-    "labels": "doc_id long, quality int, toxic int",
-    # Evaluation items that must stay out of the training data.
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
-}
-
 
 def read_corpus_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
-    """The table `name` of a dataset. It has the columns of `CORPUS_SCHEMAS`, and may have more."""
+    """The table `name` of a dataset."""
     return spark.read.parquet(table_path(dataset, name))
 
 
@@ -56,7 +53,8 @@ def hash_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFram
 
 def document_texts(docs: DataFrame) -> DataFrame:
     """Just the `doc_id` and the `text` of each document, neither of them null."""
-    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from taplake.llm.quality import fit_quality, score_quality
 from taplake.llm.queries import TRAINING_TOKENIZER, training_pieces
 from taplake.llm.repeats import remove_repeats
 from taplake.llm.sharding import write_shards
-from taplake.llm.tables import CORPUS_SCHEMAS
 from taplake.llm.token_counts import count_tokens
 from taplake.llm.tokenizing import tokenizer_file
 from taplake.llm.toxicity import drop_toxic, fit_toxicity
@@ -59,7 +58,7 @@ OPERATORS = MEASURES | FILTERS
 
 @pytest.fixture(scope="module")
 def odd(spark):
-    docs = frame(spark, CORPUS_SCHEMAS["documents"], ROWS)
+    docs = frame(spark, "doc_id long, text string, lang string, source string, n_chars long", ROWS)
     return materialize(docs.withColumns({name: F.lit(name) for name in CLASHING}))
 
 

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from taplake.llm.packing import TOKEN_TYPE
 from taplake.llm.queries import TRAINING_TOKENIZER
-from taplake.llm.tables import CORPUS_SCHEMAS
 from taplake.storage.workspace import materialize
 from tests.llm.brute_force import sequence_fills, token_ids
 from tests.support import frame, tuples
 
+CORPUS_SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+}
+
 CLEAN, TOXIC = range(200), range(200, 260)
 EXACT_COPY, NEAR_COPY, QUOTING, EXCERPT, LEAKING, BLANK = range(300, 306)
 
@@ -31,7 +36,7 @@ def corpus(spark, prose, tmp_path):
         NEAR_COPY: f"{texts[2]} and more",
         QUOTING: f"{prose(80)}<{passage}>",
         EXCERPT: passage,
-        LEAKING: f"{prose(40)} {item.upper().replace('SS', 'ß').replace('É', 'é')}",
+        LEAKING: f"{prose(40)} {item.replace(' ', ', ')}",
         BLANK: None,
     }
     documents = [(key, text, "en", None, text and len(text)) for key, text in texts.items()]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taplake.llm import queries
-from taplake.llm.tables import CORPUS_SCHEMAS, read_corpus_table
+from taplake.llm.tables import read_corpus_table
 from taplake.llm.training import is_held_out
 from taplake.sql_specs import spec
 from tests.llm import brute_force
@@ -23,7 +23,7 @@ from tests.support import tuples
 )
 def test_scans_match_their_statements_and_stay_in_the_jvm(spark, sample, query, statement):
     with duckdb.connect() as connection:
-        for name in CORPUS_SCHEMAS:
+        for name in ("documents", "benchmark"):
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{sample}/{name}.parquet'")
         expected = connection.sql(spec(statement))
         result = query(spark, sample)
