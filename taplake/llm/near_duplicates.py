@@ -25,9 +25,9 @@ from taplake.llm.tables import document_texts, without_documents
 from taplake.llm.texts import Columns, Texts, arrow_schema, bounds_of, map_batches, ranges
 from taplake.operators.components import connected_components
 from taplake.operators.joins import lookup_join
-from taplake.storage.workspace import materialize, pruning_steps, release_shuffles
+from taplake.storage.workspace import materialize, materialize_and_release, pruning_steps
 
-_SKETCHES = "doc_id long, n_shingles long, set_digest binary, signatures array<long>"
+_SKETCHES = "doc_id long, n_shingles long, set_digest binary, n_signatures long, signatures array<long>"
 _LINKS = "source long, target long"
 
 # Every set counts as at least this share of a block, which bounds the number of sets in one.
@@ -47,22 +47,20 @@ def similarity_groups(
     """
     texts, scheme = document_texts(docs), PartEnum(percent)
     sketches = materialize(map_batches(texts, partial(_sketch, scheme, shingle_words), _SKETCHES, "text"))
-    by_set = sketches.where("n_shingles > 0").groupBy("set_digest")
-    distinct = by_set.agg(F.min("doc_id").alias("doc_id"), F.first("signatures").alias("signatures"))
-    originals = materialize(by_set.agg(F.min("doc_id").alias("node"), F.max(F.size("signatures")).alias("signed")))
-    suspects = materialize(_sharing_a_signature(distinct, originals))
-    release_shuffles(docs.sparkSession)
-
+    originals = materialize(
+        sketches.where("n_shingles > 0")
+        .groupBy("set_digest", "n_signatures")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    )
+    suspects = materialize_and_release(_sharing_a_signature(sketches, originals))
     suspect_texts = texts.join(suspects, "doc_id", "left_semi")
     sets = map_batches(suspect_texts, partial(_shingle, shingle_words), "doc_id long, shingles binary", "text")
-    signed = materialize(_with_rarest_signatures(materialize(sets), scheme))
-    release_shuffles(docs.sparkSession)
-    components = _verified_components(signed, scheme, block_shingles)
+    components = _verified_components(_with_rarest_signatures(sets, scheme), scheme, block_shingles)
 
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     labels = lookup_join(components, smallest, ["component"], ["node"])
     classes = originals.join(labels, "node", "left").select("set_digest", F.coalesce("smallest", "node").alias("label"))
-    labelled = lookup_join(sketches.drop("signatures"), classes, ["set_digest"], ["doc_id"], "left")
+    labelled = lookup_join(sketches, classes, ["set_digest"], ["doc_id"], "left")
     return materialize(labelled.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
 
 
@@ -74,11 +72,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 def _sketch(scheme: PartEnum, shingle_words: int, batch: pa.RecordBatch) -> Columns:
     sets = shingle_sets(Texts.of(batch["text"]), shingle_words)
     chosen = ([band.values[scheme.necessary(band)] for band in scheme.signatures(shingles)] for shingles in sets)
+    signatures = list(map(_joined, chosen))
     return {
         "doc_id": batch["doc_id"],
         "n_shingles": list(map(len, sets)),
         "set_digest": list(map(xxh3_128_digest, sets)),
-        "signatures": list(map(_joined, chosen)),
+        "n_signatures": list(map(len, signatures)),
+        "signatures": signatures,
     }
 
 
@@ -95,15 +95,20 @@ def _stored_sets(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(stored, np.uint64) for stored in rows["shingles"].to_pylist()]
 
 
-def _sharing_a_signature(distinct: DataFrame, originals: DataFrame) -> DataFrame:
-    """The sets with fewer private signatures than they have in all. Counting those needs no join on a hot one."""
-    held = distinct.select("doc_id", F.explode("signatures").alias("signature"))
+def _sharing_a_signature(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """The originals that share a signature with more than their own copies.
+
+    The others are the first holders of all their signatures, none of which has more holders than
+    they have copies. Counting that needs no join on a hot signature.
+    """
+    held = sketches.select("doc_id", F.explode("signatures").alias("signature"))
     holders = held.groupBy("signature").agg(F.count("*").alias("holders"), F.min("doc_id").alias("node"))
-    private = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("signed"))
-    suspects = originals.where("signed > 0").join(private, ["node", "signed"], "left_anti")
+    first_held = holders.groupBy("node").agg(F.count("*").alias("n_signatures"), F.max("holders").alias("copies"))
+    suspects = originals.where("n_signatures > 0").join(first_held, ["node", "n_signatures", "copies"], "left_anti")
     return suspects.select(F.col("node").alias("doc_id"))
 
 
+@pruning_steps
 def _with_rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """Add `n_shingles` and `signatures`: those that are necessary in the order of rarity and that another set has."""
 
@@ -129,14 +134,16 @@ def _with_rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
             "signatures": list(map(rarest, stored, batch["shared"])),
         }
 
+    sets = materialize_and_release(sets)
     signed = materialize(map_batches(sets, sign, "doc_id long, signatures array<long>", "shingles"))
     held = signed.select("doc_id", F.explode("signatures").alias("signature"))
     # Both sides are stored, so adaptive execution can split the partition of a hot signature.
-    frequent = materialize(held.groupBy("signature").count().where("count > 1"))
+    frequent = materialize_and_release(held.groupBy("signature").count().where("count > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("signature", "count")))
     shared = held.join(frequent, "signature").groupBy("doc_id").agg(in_order.alias("shared"))
     columns = "doc_id long, shingles binary, n_shingles long, signatures array<long>"
-    return map_batches(sets.join(shared, "doc_id"), choose, columns, "shingles").where(F.size("signatures") > 0)
+    chosen = map_batches(sets.join(shared, "doc_id"), choose, columns, "shingles")
+    return materialize_and_release(chosen.where(F.size("signatures") > 0))
 
 
 def _verified_components(signed: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
