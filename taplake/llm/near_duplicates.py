@@ -22,13 +22,15 @@ from xxhash import xxh3_128_digest
 from taplake.functions.comparisons import divide_up
 from taplake.llm.partenum import PartEnum, shingle_sets
 from taplake.llm.tables import document_texts, without_documents
-from taplake.llm.texts import Columns, Texts, arrow_schema, bounds_of, map_batches, ranges
+from taplake.llm.texts import Columns, Texts, arrow_schema, map_batches
+from taplake.llm.tiles import LINK_COLUMNS, stored_sets, verified_links
 from taplake.operators.components import connected_components
 from taplake.operators.joins import lookup_join
 from taplake.storage.workspace import materialize, materialize_and_release, pruning_steps
 
+BLOCK_SHINGLES = 250_000
+
 _SKETCHES = "doc_id long, n_shingles long, set_digest binary, n_signatures long, signatures array<long>"
-_LINKS = "source long, target long"
 
 # Every set counts as at least this share of a block, which bounds the number of sets in one.
 _MOST_SETS_PER_BLOCK = 1000
@@ -36,7 +38,7 @@ _MOST_SETS_PER_BLOCK = 1000
 
 @pruning_steps
 def similarity_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = 250_000
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """For each document its `n_shingles`, and as `component_id` the smallest id that links lead to.
 
@@ -45,17 +47,9 @@ def similarity_groups(
     A text with fewer words than a shingle is one shingle. Null and blank texts have an empty set
     and link with nothing. Rows without an id are left out, and a repeated id is one document.
     """
-    texts, scheme = document_texts(docs), PartEnum(percent)
-    sketches = materialize(map_batches(texts, partial(_sketch, scheme, shingle_words), _SKETCHES, "text"))
-    originals = materialize(
-        sketches.where("n_shingles > 0")
-        .groupBy("set_digest", "n_signatures")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    )
-    suspects = materialize_and_release(_sharing_a_signature(sketches, originals))
-    suspect_texts = texts.join(suspects, "doc_id", "left_semi")
-    sets = map_batches(suspect_texts, partial(_shingle, shingle_words), "doc_id long, shingles binary", "text")
-    components = _verified_components(_with_rarest_signatures(sets, scheme), scheme, block_shingles)
+    scheme = PartEnum(percent)
+    sketches, originals, signed = _sign_documents(docs, shingle_words, scheme)
+    components = _verified_components(signed, scheme, block_shingles)
 
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     labels = lookup_join(components, smallest, ["component"], ["node"])
@@ -69,6 +63,39 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return without_documents(docs, similarity_groups(docs, shingle_words, percent).where("doc_id != component_id"))
 
 
+@pruning_steps
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The links behind `similarity_groups`: the smaller `left_id`, the `right_id` and their exact `similarity`.
+
+    Of documents with equal sets, the first is paired with each of the others and stands for them
+    in all further pairs. No link between different sets is left out, so unlike the groups the
+    result grows with the square of a group of near copies.
+    """
+    scheme = PartEnum(percent)
+    sketches, originals, signed = _sign_documents(docs, shingle_words, scheme)
+    members = _clusters(signed, block_shingles).withColumn("probe", F.lit(True))
+    links = _probe_links(members, signed, scheme, block_shingles, only_spanning=False)
+    copies = lookup_join(sketches, originals.select("set_digest", "node"), ["set_digest"], ["doc_id"])
+    return materialize(links.union(copies.where("node != doc_id").select("node", "doc_id", F.lit(1.0))))
+
+
+def _sign_documents(docs: DataFrame, shingle_words: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A sketch of every document, the first `node` of each distinct set, and the sets that may have a partner."""
+    texts = document_texts(docs)
+    sketches = materialize(map_batches(texts, partial(_sketch, scheme, shingle_words), _SKETCHES, "text"))
+    originals = materialize(
+        sketches.where("n_shingles > 0")
+        .groupBy("set_digest", "n_signatures")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    )
+    suspects = materialize_and_release(_sharing_a_signature(sketches, originals))
+    suspect_texts = texts.join(suspects, "doc_id", "left_semi")
+    sets = map_batches(suspect_texts, partial(_shingle, shingle_words), "doc_id long, shingles binary", "text")
+    return sketches, originals, _with_rarest_signatures(sets, scheme)
+
+
 def _sketch(scheme: PartEnum, shingle_words: int, batch: pa.RecordBatch) -> Columns:
     sets = shingle_sets(Texts.of(batch["text"]), shingle_words)
     chosen = ([band.values[scheme.necessary(band)] for band in scheme.signatures(shingles)] for shingles in sets)
@@ -91,10 +118,6 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *parts], axis=None)
 
 
-def _stored_sets(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(stored, np.uint64) for stored in rows["shingles"].to_pylist()]
-
-
 def _sharing_a_signature(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     """The originals that share a signature with more than their own copies.
 
@@ -113,7 +136,7 @@ def _with_rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """Add `n_shingles` and `signatures`: those that are necessary in the order of rarity and that another set has."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
-        signed = ([band.values for band in scheme.signatures(shingles)] for shingles in _stored_sets(batch))
+        signed = ([band.values for band in scheme.signatures(shingles)] for shingles in stored_sets(batch))
         return {"doc_id": batch["doc_id"], "signatures": list(map(_joined, signed))}
 
     def rarest(shingles: np.ndarray, shared: pa.ListScalar) -> np.ndarray:
@@ -126,7 +149,7 @@ def _with_rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         return _joined(chosen)
 
     def choose(batch: pa.RecordBatch) -> Columns:
-        stored = _stored_sets(batch)
+        stored = stored_sets(batch)
         return {
             "doc_id": batch["doc_id"],
             "shingles": batch["shingles"],
@@ -146,20 +169,28 @@ def _with_rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     return materialize_and_release(chosen.where(F.size("signatures") > 0))
 
 
-def _verified_components(signed: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
-    """The `node` and `component` of each set that has a similar one."""
+def _clusters(signed: DataFrame, block_shingles: int) -> DataFrame:
+    """The `cluster` of each set that shares a signature, and its `weight` in a block."""
     held = signed.select("doc_id", F.explode("signatures").alias("signature"))
     first_holders = materialize(held.groupBy("signature").agg(F.min("doc_id").alias("source")))
     stars = held.join(first_holders, "signature").select("source", F.col("doc_id").alias("target"))
     clusters = connected_components(stars).toDF("doc_id", "cluster")
     weight = F.greatest("n_shingles", F.lit(block_shingles // _MOST_SETS_PER_BLOCK))
-    members = materialize(clusters.join(signed, "doc_id").select("doc_id", "cluster", weight.alias("weight")))
+    return materialize(clusters.join(signed, "doc_id").select("doc_id", "cluster", weight.alias("weight")))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("left_id").alias("source"), F.col("right_id").alias("target")))
+
 
+def _verified_components(signed: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
+    """The `node` and `component` of each set that has a similar one."""
+    members = _clusters(signed, block_shingles)
     blocks = members.groupBy("cluster").agg(divide_up(F.sum("weight"), block_shingles).alias("blocks"))
     in_first_block = F.pmod(F.xxhash64("doc_id", "cluster"), "blocks") == 0
     members = lookup_join(members, blocks, ["cluster"], ["doc_id"]).withColumn("probe", in_first_block)
     links = materialize(_probe_links(members, signed, scheme, block_shingles))
-    components = connected_components(links)
+    components = _components(links)
 
     rest = members.where(~F.col("probe")).join(components.toDF("doc_id", "component"), "doc_id", "left")
     rest = materialize(rest.withColumn("component", F.coalesce("component", "doc_id")))
@@ -169,10 +200,12 @@ def _verified_components(signed: DataFrame, scheme: PartEnum, block_shingles: in
     main = sizes.groupBy("cluster").agg(F.max(F.struct("weight", "component"))["component"].alias("main"))
     rest = lookup_join(rest, main, ["cluster"], ["doc_id"]).withColumn("probe", F.col("component") != F.col("main"))
     more_links = materialize(_probe_links(rest, signed, scheme, block_shingles))
-    return components if more_links.isEmpty() else connected_components(links.union(more_links))
+    return components if more_links.isEmpty() else _components(links.union(more_links))
 
 
-def _probe_links(members: DataFrame, signed: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
+def _probe_links(
+    members: DataFrame, signed: DataFrame, scheme: PartEnum, block_shingles: int, only_spanning: bool = True
+) -> DataFrame:
     """Links that connect each member marked `probe` with all similar members of its cluster."""
     probe, probe_blocks, other_blocks = F.col("probe"), F.col("probe_blocks"), F.col("other_blocks")
     counts = members.groupBy("cluster").agg(
@@ -190,50 +223,9 @@ def _probe_links(members: DataFrame, signed: DataFrame, scheme: PartEnum, block_
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("cluster", "low", "high", "block", "doc_id", "shingles", "signatures")
     )
-    schema = arrow_schema(_LINKS)
+    schema = arrow_schema(LINK_COLUMNS)
 
     def verify(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_spanning_links(tile.sort_by("doc_id"), scheme), schema)
-
-    return tiles.groupBy("cluster", "low", "high").applyInArrow(verify, _LINKS)
-
-
-class _Overlaps:
-    """Counts the elements that one of a tile's sets has in common with some of the others."""
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array(list(map(len, sets)))
-        _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        is_shared = holders[numbers] > 1
-        self.shared_sizes = np.add.reduceat(is_shared, bounds_of(self.sizes)[:-1])
-        self._elements, self._bounds = numbers[is_shared], bounds_of(self.shared_sizes)
-        self._marks = np.zeros(len(holders), bool)
-
-    def between(self, one: int, others: np.ndarray) -> np.ndarray:
-        own, lengths = self._elements[self._bounds[one] : self._bounds[one + 1]], self.shared_sizes[others]
-        self._marks[own] = True
-        found = bounds_of(self._marks[self._elements[ranges(self._bounds[others], lengths)]])
-        self._marks[own] = False
-        return np.diff(found[bounds_of(lengths)])
-
-
-def _spanning_links(tile: pa.Table, scheme: PartEnum) -> list[dict]:
-    """Enough verified links to connect all similar pairs between the tile's low and high block."""
-    ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
-    shingles = _Overlaps(_stored_sets(tile))
-    signatures = _Overlaps([held.values.to_numpy() for held in tile["signatures"]])
-    sizes, shared = shingles.sizes, shingles.shared_sizes
-    group, is_open, links = np.arange(len(ids)), block == tile["high"][0].as_py(), []
-    for one in np.flatnonzero(block == tile["low"][0].as_py()):
-        is_open[one] = False
-        may_reach = scheme.are_similar(np.minimum(shared[one], shared), sizes[one], sizes)
-        waiting, step = np.flatnonzero(is_open & may_reach), 16
-        # One link to a group spares the comparison with the rest of it, so the first steps are small.
-        while len(waiting := waiting[group[waiting] != group[one]]):
-            others, waiting, step = waiting[:step], waiting[step:], step * 4
-            others = others[signatures.between(one, others) > 0]
-            similar = others[scheme.are_similar(shingles.between(one, others), sizes[one], sizes[others])]
-            reached, firsts = np.unique(group[similar], return_index=True)
-            links += [{"source": ids[one], "target": ids[other]} for other in similar[firsts]]
-            group[np.isin(group, reached)] = group[one]
-    return links
+        return pa.Table.from_pylist(list(verified_links(tile, scheme, only_spanning)), schema)
+
+    return tiles.groupBy("cluster", "low", "high").applyInArrow(verify, LINK_COLUMNS)

@@ -1,12 +1,13 @@
 """The signature join against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from taplake.llm import near_duplicates
-from taplake.llm.near_duplicates import similarity_groups
+from taplake.llm.near_duplicates import similar_pairs, similarity_groups
 from taplake.llm.partenum import PartEnum
 from tests.llm import brute_force
 from tests.support import tuples
@@ -77,6 +78,19 @@ def test_copies_chains_and_borderline_texts_match_brute_force(documents, prose,
     assert tuples(groups) == brute_force.similarity_groups(corpus, shingle_words, percent)
 
 
+def test_the_join_gives_every_similar_pair_of_different_texts_once(documents, prose):
+    words = prose(160).split()
+    texts = {start: " ".join(words[start : start + 100]) for start in range(60)}
+    sets = {key: brute_force.shingles(text, 5) for key, text in texts.items()}
+    expected = [
+        (one, other, similarity)
+        for one, other in combinations(sets, 2)
+        if (similarity := len(sets[one] & sets[other]) / len(sets[one] | sets[other])) >= 0.8
+    ]
+    joined = similar_pairs(documents({**texts, 70: texts[3], 71: None, 72: None}), block_shingles=1500)
+    assert tuples(joined) == sorted([*expected, (3, 70, 1.0)])
+
+
 def test_shared_boilerplate_makes_no_candidates(documents, prose, monkeypatch):
     candidates, verify = [], near_duplicates._verified_components
 
