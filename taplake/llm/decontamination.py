@@ -68,8 +68,7 @@ def find_contamination(
 @pruning_steps
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The documents, with all their columns, in which `find_contamination` hits no word."""
-    contaminated = find_contamination(docs, benchmark, window_words).where(F.size("hit_words") > 0)
-    return without_documents(docs, materialize(contaminated.select("doc_id")))
+    return without_documents(docs, find_contamination(docs, benchmark, window_words).where(F.size("hit_words") > 0))
 
 
 def _windows(benchmark: DataFrame, window_words: int, changed_words: int) -> DataFrame:

@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from taplake.functions.comparisons import divide_up
 from taplake.llm.partenum import PartEnum, shingle_sets
-from taplake.llm.tables import document_texts, without_documents
+from taplake.llm.tables import document_texts, match_ids, without_documents
 from taplake.llm.texts import Columns, Texts, arrow_schema, map_batches
 from taplake.llm.tiles import LINK_COLUMNS, stored_sets, verified_links
 from taplake.operators.components import connected_components
@@ -58,6 +58,7 @@ def similarity_groups(
     return materialize(labelled.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
 
 
+@pruning_steps
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Of each of the `similarity_groups`, the document with the smallest id, with all its columns."""
     return without_documents(docs, similarity_groups(docs, shingle_words, percent).where("doc_id != component_id"))
@@ -90,8 +91,7 @@ def _sign_documents(docs: DataFrame, shingle_words: int, scheme: PartEnum) -> tu
         .groupBy("set_digest", "n_signatures")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
-    suspects = materialize_and_release(_sharing_a_signature(sketches, originals))
-    suspect_texts = texts.join(suspects, "doc_id", "left_semi")
+    suspect_texts = match_ids(texts, _sharing_a_signature(sketches, originals), "left_semi")
     sets = map_batches(suspect_texts, partial(_shingle, shingle_words), "doc_id long, shingles binary", "text")
     return sketches, originals, _with_rarest_signatures(sets, scheme)
 

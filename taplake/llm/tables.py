@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from taplake.operators.rows import latest_per_key
 from taplake.operators.sizes import fits_broadcast, spread
 from taplake.sources.dataset import table_path
-from taplake.storage.workspace import materialize
+from taplake.storage.workspace import materialize, materialize_and_release
+
+# Some 60 MB as a hash table. Documents are shuffled to meet a longer list of ids.
+_MOST_BROADCAST_IDS = 2_000_000
 
 
 def read_corpus_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
@@ -57,7 +60,13 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
 
 
+def match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows whose `doc_id` is (`left_semi`) or is not (`left_anti`) among `ids`, their columns unchanged."""
+    ids = materialize_and_release(ids.select("doc_id"))
+    ids = ids.hint("broadcast" if ids.count() <= _MOST_BROADCAST_IDS else "shuffle_hash")
+    return docs.alias("docs").join(ids.alias("ids"), F.col("docs.doc_id") == F.col("ids.doc_id"), how)
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among `rejected`, with their columns in the same order."""
-    kept, rejected = one_row_per_id(docs).alias("kept"), rejected.select("doc_id").alias("rejected")
-    return kept.join(rejected, F.col("kept.doc_id") == F.col("rejected.doc_id"), "left_anti")
+    """The documents whose id is not among `rejected`."""
+    return match_ids(one_row_per_id(docs), rejected, "left_anti")

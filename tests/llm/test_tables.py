@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from taplake.llm.tables import hash_sample, one_row_per_id
+from taplake.llm.tables import hash_sample, match_ids, one_row_per_id
 from tests.support import frame, tuples
 
 
@@ -20,3 +20,12 @@ def test_a_sample_is_the_rows_with_the_smallest_hashes(spark, size):
     rows = spark.range(5000)
     expected = rows.orderBy(F.shiftrightunsigned(F.xxhash64("id", F.lit(0)), 1)).limit(size)
     assert tuples(hash_sample(rows.repartition(3), "id", size)) == tuples(expected)
+
+
+@pytest.mark.parametrize("bound, join", [(2, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
+def test_ids_are_broadcast_only_up_to_their_bound(documents, monkeypatch, capsys, bound, join):
+    monkeypatch.setattr("taplake.llm.tables._MOST_BROADCAST_IDS", bound)
+    docs = documents({1: "a", 2: "b", 3: "c"}).select("text", "doc_id")
+    kept = match_ids(docs, docs.where("doc_id > 1"), "left_anti")
+    kept.explain()
+    assert join in capsys.readouterr().out and tuples(kept) == [("a", 1)]
