@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taplake.llm.rule_ensemble import RuleEnsemble, fit_rules
 from taplake.llm.tables import document_texts
-from taplake.llm.texts import WHITE_SPACE, Columns, Runs, Texts, byte_class, count_between, map_batches, owners
+from taplake.llm.texts import WHITE_SPACE, Columns, Runs, Texts, byte_class, count_between, measure_text, owners
 from taplake.llm.training import labelled_sample, sample_matrix
 from taplake.storage.workspace import discarding_steps
 
@@ -47,7 +47,7 @@ _KIND_OF = sum(byte_class(members) * number for number, members in enumerate(_KI
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """The `doc_id` and the `STATISTICS` of each document. All are 0 for a null or empty text."""
-    return _with_statistics(document_texts(docs), "doc_id long")
+    return _with_statistics(document_texts(docs))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000) -> RuleEnsemble:
@@ -56,7 +56,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000) -
     Without examples of both labels, all texts get the smoothed rate of the labels.
     """
     with discarding_steps(docs.sparkSession):
-        sample = _with_statistics(labelled_sample(docs, labels, sample_rows), "doc_id long, label int")
+        sample = _with_statistics(labelled_sample(docs, labels, sample_rows))
         return fit_rules(*sample_matrix(sample, STATISTICS), STATISTICS)
 
 
@@ -68,13 +68,14 @@ def score_quality(docs: DataFrame, rules: RuleEnsemble) -> DataFrame:
     return text_statistics(docs).withColumn("score", F.when(F.col("n_words") > 0, rules.probability()).otherwise(0.0))
 
 
-def _with_statistics(texts: DataFrame, kept_columns: str) -> DataFrame:
-    columns = ", ".join([kept_columns, *(f"{name} double" for name in STATISTICS)])
-    return map_batches(texts, _measure, columns, "text")
+def _with_statistics(texts: DataFrame) -> DataFrame:
+    """The rows with their statistics in place of their text."""
+    statistics = measure_text(F.col("text"), _measure, ", ".join(f"{name} double" for name in STATISTICS))
+    return texts.withColumn("text", statistics).select("*", "text.*").drop("text")
 
 
-def _measure(batch: pa.RecordBatch) -> Columns:
-    texts = Texts.of(batch["text"])
+def _measure(batch: pa.Array) -> Columns:
+    texts = Texts.of(batch)
     data, kinds = texts.data, _KIND_OF[texts.data]
     words, lines = texts.runs(_IN_WORD[data]), texts.runs((data != ord("\n")) & (data != ord("\r")))
     n_bytes, n_words, n_lines = (np.diff(bounds).clip(1) for bounds in (texts.offsets, words.bounds, lines.bounds))
@@ -84,7 +85,6 @@ def _measure(batch: pa.RecordBatch) -> Columns:
     _, top_word = _variety(words, numbers)
     distinct_lines, _ = _variety(lines, texts.vocabulary(lines)[1])
     return {
-        **{name: batch[name] for name in batch.schema.names},
         "n_words": np.diff(words.bounds),
         "mean_word_bytes": np.bincount(words.texts(), lengths, len(batch)) / n_words,
         "words_per_line": np.diff(words.bounds) / n_lines,

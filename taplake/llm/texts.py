@@ -6,7 +6,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -122,10 +123,28 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            cuts = range(0, len(batch), slice_rows or len(batch))
-            if sliced_by:
-                _, cuts = np.unique(Texts.of(batch[sliced_by]).offsets[:-1] // slice_bytes, return_index=True)
+            cuts = _cuts(batch[sliced_by], slice_bytes) if sliced_by else range(0, len(batch), slice_rows or len(batch))
             for start, end in pairwise([*cuts, len(batch)]):
                 yield pa.RecordBatch.from_pydict(compute(batch.slice(start, end - start)), schema)
 
     return rows.mapInArrow(run, columns)
+
+
+def measure_text(
+    text: Column, compute: Callable[[pa.Array], Columns], fields: str, slice_bytes: int = _SLICE_BYTES
+) -> Column:
+    """A struct of the `fields` that `compute` gives for each of a slice of texts. Only the texts leave the JVM."""
+    schema = arrow_schema(fields)
+
+    @F.arrow_udf(fields)
+    def measure(texts: pa.Array) -> pa.Array:
+        slices = (texts[start:end] for start, end in pairwise([*_cuts(texts, slice_bytes), len(texts)]))
+        measured = [pa.RecordBatch.from_pydict(compute(part), schema).to_struct_array() for part in slices]
+        return pa.chunked_array(measured, pa.struct(schema)).combine_chunks()
+
+    return measure(text.cast("string"))
+
+
+def _cuts(texts: pa.Array, slice_bytes: int) -> np.ndarray:
+    """The first row of each slice."""
+    return np.unique(Texts.of(texts).offsets[:-1] // slice_bytes, return_index=True)[1]

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from taplake.llm.lexicon import LONGEST_TERM, MOST_EDITS, Lexicon, Term
 from taplake.llm.partenum import shingle_sets
-from taplake.llm.tables import document_texts, without_documents
-from taplake.llm.texts import Columns, Runs, Texts, byte_class, map_batches, owners
+from taplake.llm.tables import document_texts, one_row_per_id
+from taplake.llm.texts import Columns, Runs, Texts, byte_class, map_batches, measure_text, owners
 from taplake.llm.training import Logistic, fit_logistic, labelled_sample, sample_matrix
 from taplake.storage.workspace import discarding_steps, materialize
 
 TOXIC_FROM = 0.5
 
-_MEASURED = "doc_id long, n_words long, n_hits long, n_quoted long, abuse double, peak_abuse double"
+_MEASURES = "n_words long, n_hits long, n_quoted long, abuse double, peak_abuse double"
 
 # Words are matched once per slice of text, so large slices pay.
 _SLICE_BYTES = 6 * 2**20
@@ -75,11 +75,11 @@ class AbuseMeter:
     evidence: np.ndarray
     context: Context = Context()
 
-    def measure(self, texts: DataFrame) -> DataFrame:
-        """Per text its `n_words`, `n_hits`, `n_quoted`, their weighted sum `abuse`, and that of its worst passage."""
-        return map_batches(texts.select("doc_id", "text"), self._measure, _MEASURED, "text", _SLICE_BYTES)
+    def measure(self, text: Column) -> Column:
+        """A struct of `n_words`, `n_hits`, `n_quoted`, the hits' weighted sum `abuse`, and its peak in one passage."""
+        return measure_text(text, self._measure, _MEASURES, _SLICE_BYTES)
 
-    def _measure(self, batch: pa.RecordBatch) -> Columns:
+    def _measure(self, batch: pa.Array) -> Columns:
         texts, words, vocabulary, numbers = _read_words(batch)
         matches, word_evidence = self.lexicon.match(vocabulary), np.zeros(len(vocabulary))
         np.maximum.at(word_evidence, matches.word, self.evidence[matches.term, matches.edits])
@@ -104,7 +104,6 @@ class AbuseMeter:
         peaks = np.zeros(len(batch))
         np.maximum.at(peaks, text, (running[passage_ends] - running[:-1]) / 1000)
         return {
-            "doc_id": batch["doc_id"],
             "n_words": np.diff(words.bounds),
             "n_hits": np.bincount(text, minlength=len(batch)),
             "n_quoted": np.bincount(text[quoted], minlength=len(batch)),
@@ -133,8 +132,12 @@ class ToxicityModel:
         A null or empty text scores as one without hits. Rows without an id are left out, and a
         repeated id is one document.
         """
-        measured = self.meter.measure(document_texts(docs))
-        return measured.withColumn("score", self.calibration.probability(list(_inputs().values())))
+        measured = document_texts(docs).select("doc_id", self.meter.measure(F.col("text")).alias("measures"))
+        return measured.select("doc_id", "measures.*", self.probability(F.col("measures")).alias("score"))
+
+    def probability(self, measures: Column) -> Column:
+        """The score for a struct of the meter's measures."""
+        return self.calibration.probability(list(_inputs(measures).values()))
 
 
 def fit_toxicity(
@@ -153,28 +156,29 @@ def fit_toxicity(
         toxic, clean = counts.select(*_summed_counts()).first()
         exposure = toxic / clean if toxic and clean else None
         lexicon = Lexicon(_telling_terms(counts, exposure) if exposure else [])
-        meter, inputs = AbuseMeter(lexicon, _weigh_terms(counts, lexicon, exposure), context), _inputs()
-        measured = meter.measure(sample).withColumns(inputs).join(sample.select("doc_id", "label"), "doc_id")
+        meter = AbuseMeter(lexicon, _weigh_terms(counts, lexicon, exposure), context)
+        inputs = _inputs(F.col("measures"))
+        measured = sample.withColumn("measures", meter.measure(F.col("text"))).withColumns(inputs)
         return ToxicityModel(meter, fit_logistic(*sample_matrix(measured, tuple(inputs)), ridge=0.1))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The documents, with all their columns, that score below `threshold`."""
-    return without_documents(docs, materialize(model.score(docs).where(F.col("score") >= threshold).select("doc_id")))
+    """The documents, with all their columns, that score below `threshold`. They are read once and not shuffled."""
+    return one_row_per_id(docs).where(model.probability(model.meter.measure(F.col("text"))) < threshold)
 
 
-def _inputs() -> dict[str, Column]:
+def _inputs(measures: Column) -> dict[str, Column]:
     """The logarithms of the measures. Length only tempers hits, since long texts collect some by chance."""
     return {
-        "log_abuse": F.log1p("abuse"),
-        "log_peak": F.log1p("peak_abuse"),
-        "log_length": F.log1p("n_words") * F.least(F.col("abuse"), F.lit(1.0)),
+        "log_abuse": F.log1p(measures["abuse"]),
+        "log_peak": F.log1p(measures["peak_abuse"]),
+        "log_length": F.log1p(measures["n_words"]) * F.least(measures["abuse"], F.lit(1.0)),
     }
 
 
-def _read_words(batch: pa.RecordBatch) -> tuple[Texts, Runs, pa.Array, np.ndarray]:
+def _read_words(batch: pa.Array) -> tuple[Texts, Runs, pa.Array, np.ndarray]:
     """The texts with plain punctuation, their words, the distinct words in lower case, and each word's number."""
-    plain = pc.replace_substring_regex(batch["text"], _QUOTATION_MARKS, '"')
+    plain = pc.replace_substring_regex(batch, _QUOTATION_MARKS, '"')
     texts = Texts.of(pc.replace_substring_regex(plain, _OTHER_PUNCTUATION, " "))
     in_word = _IN_WORD[texts.data]
     enclosed = np.zeros(len(in_word) + 1, bool)
@@ -208,7 +212,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
     """In how many toxic and clean texts of the batch each word occurs."""
-    _, words, vocabulary, numbers = _read_words(batch)
+    _, words, vocabulary, numbers = _read_words(batch["text"])
     pairs = np.sort((words.texts() << 32) + numbers)
     text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
     is_toxic = batch["label"].to_numpy()[text] == 1

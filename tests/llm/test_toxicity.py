@@ -65,6 +65,12 @@ def test_context_separates_abuse_from_quotation(documents):
     assert sorted(row.text for row in kept.collect()) == sorted(harmless)
 
 
+def test_the_filter_measures_each_text_once_and_shuffles_nothing(documents, capsys):
+    drop_toxic(documents({1: "text"}), ToxicityModel.from_terms([Term("grawlix")])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("measure(") == 1 and "Exchange" not in plan
+
+
 def test_a_hit_at_the_end_of_a_very_long_text_counts(documents, prose):
     model = ToxicityModel.from_terms(list(map(Term, INSULTS)))
     scored = model.score(documents({1: f"{prose(2000)} " * 500 + "snufwit"})).first()
