@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from taplake.llm.prefix_free import fingerprints, parse, sort_suffixes, trigger_width
 from taplake.llm.tables import document_texts, one_row_per_id
 from taplake.llm.texts import Columns, Texts, map_batches
-from taplake.storage.workspace import materialize, pruning_steps, release_shuffles
+from taplake.storage.workspace import materialize_and_release, pruning_steps
 
 REPEAT_BYTES = 100
 
@@ -43,13 +43,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = REPEAT_BYTES) -> DataFrame:
     width, texts = trigger_width(min_bytes), document_texts(docs)
     phrases = map_batches(texts, partial(_parse, window=min_bytes), _PHRASES, "text", slice_bytes=2**19)
     phrases = _sorted(phrases, "trigger", "context", "doc_id", "start")
-    screened = materialize(map_batches(phrases, _screen, _SCREENED))
-    release_shuffles(docs.sparkSession)
+    screened = materialize_and_release(map_batches(phrases, _screen, _SCREENED))
 
     contexts = _fetch_contexts(texts, screened.where(F.col("lead").isNotNull()), width)
     contexts = _sorted(contexts, "trigger", "doc_id", "start")
-    compared = materialize(map_batches(contexts, partial(_compare, window=min_bytes), _COMPARED))
-    release_shuffles(docs.sparkSession)
+    compared = materialize_and_release(map_batches(contexts, partial(_compare, window=min_bytes), _COMPARED))
 
     # A window has at most one such row per batch.
     by_window = Window.partitionBy("trigger", "window").orderBy("doc_id", "start")
@@ -58,7 +56,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = REPEAT_BYTES) -> DataFrame:
         rows.select("doc_id", "start", "end")
         for rows in (screened.where("lead IS NULL"), compared.where("window IS NULL"), unsettled.where("turn > 1"))
     )
-    return materialize(_maximal_spans(copies.union(in_batch).union(across_batches)))
+    return materialize_and_release(_maximal_spans(copies.union(in_batch).union(across_batches)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = REPEAT_BYTES) -> DataFrame:
