@@ -108,14 +108,6 @@ def pruning_steps(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments,
     return run
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished jobs hold, before another large shuffle.
-
-    Spark drops shuffle files when their plan is garbage-collected, which by itself can take half an hour.
-    """
-    spark._jvm.java.lang.System.gc()
-
-
 def _names_of_scanned_folders(rows: DataFrame) -> set[str]:
     """The last part of each path that `rows` reads. Unlike `inputFiles`, this looks into subqueries too."""
 
