@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.llm.tables import document_texts
-from taplake.llm.words import WORD, word_positions, words_of
+from taplake.llm.words import split_words, word_positions, words_of
 
 _MOST_POSTINGS = 3
 
@@ -30,8 +30,8 @@ class Template:
 
     def words(self) -> list[tuple[str, bool]]:
         """Each word of the wording, and whether it is mandatory."""
-        stretches = re.split("[{}]", self.wording.encode().lower().decode())
-        words = [(word, index % 2 == 1) for index, part in enumerate(stretches) for word in re.findall(WORD, part)]
+        stretches = re.split("[{}]", self.wording)
+        words = [(word, index % 2 == 1) for index, part in enumerate(stretches) for word in split_words(part)]
         if not any(mandatory for _, mandatory in words):
             raise ValueError(f"The template {self.wording!r} needs a phrase in braces.")
         return words

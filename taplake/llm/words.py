@@ -5,14 +5,20 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# After A-Z are lower-cased: a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but its letters and digits stands between words. Any other character is part of one.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_FOLDING = (ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
 
 
 def words_of(text: Column | str) -> Column:
     """The words of a text, with only A-Z lower-cased. A null text has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    # A split at one plain character needs no regular expression, which would take most of a scan's time.
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), *_FOLDING), " "), "")
+
+
+def split_words(text: str) -> list[str]:
+    """`words_of` for a constant."""
+    return list(filter(None, text.translate(str.maketrans(*_FOLDING)).split(" ")))
 
 
 def word_positions(texts: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from taplake.llm.decontamination import find_contamination
-from tests.llm.brute_force import contamination
+from taplake.llm.words import split_words, words_of
+from tests.llm.brute_force import contamination, plain_words
 from tests.support import frame, tuples
 
 ITEM = "one two three four five six seven eight nine ten eleven"
@@ -16,6 +17,11 @@ def benchmark(spark):
     return lambda items: frame(spark, "item_id long, text string", items)
 
 
+def test_every_character_splits_or_joins_words_as_it_should(documents):
+    text = "x".join(map(chr, [*range(0x250), 0x2003, 0x3000, 0x1F37A]))
+    assert documents({1: text}).select(words_of("text")).first()[0] == split_words(text) == plain_words(text)
+
+
 def test_hand_worked_hits(documents, benchmark):
     texts = {
         1: f"zero {ITEM.upper()}",
