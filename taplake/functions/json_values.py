@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
+from taplake.functions.comparisons import quoted
+
 # JSON type names by the first three letters of the SQL type that VARIANT reports.
 _JSON_TYPES = {
     "STR": "string",
@@ -60,12 +62,15 @@ def parse_strictly(text: Column | str, data_type: DataType) -> Column:
     return _evaluate_once(F.from_json(envelope, schema, _STRICT_OPTIONS), only_value)
 
 
-def shield_numbers(text: Column) -> Column:
+def shield_numbers(text: Column, schema: StructType | None = None) -> Column:
     """JSON text whose numbers survive being parsed as strings, to be followed by `restore_numbers`.
 
     Spark would pass them through a double, which turns 12345678.9 into 1.23456789E7 and 1e400 into
-    a string. They are therefore wrapped in sealed strings. Invalid text stays invalid.
+    a string. They are therefore wrapped in sealed strings. Invalid text stays invalid. Text that
+    is meant for a `schema` with other fields than strings is left alone.
     """
+    if any(field.dataType != StringType() for field in schema or []):
+        return text
     shielded = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"<{_SEAL}$2:{_SEAL}>"')
     return F.when(text.rlike(_MAY_BE_RESPELLED), shielded).otherwise(text)
 
@@ -75,6 +80,12 @@ def restore_numbers(value: Column) -> Column:
     return F.when(value.contains(_SEAL), F.regexp_replace(value, f'"?<{_SEAL}|:{_SEAL}>"?', "")).otherwise(value)
 
 
+def restored_fields(schema: StructType) -> dict[str, Column]:
+    """`restore_numbers` for the string columns of records that were parsed with `schema`."""
+    names = (field.name for field in schema if field.dataType == StringType())
+    return {name: restore_numbers(F.col(quoted(name))) for name in names}
+
+
 def element_texts(text: Column) -> Column:
     """The elements of a JSON array as compact JSON text, with numbers as the source spelled them."""
     return F.transform(F.from_json(shield_numbers(text), "array<string>"), restore_numbers)

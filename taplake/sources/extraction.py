@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taplake.functions.json_values import array_elements
+from taplake.functions.json_values import array_elements, restored_fields, shield_numbers
 from taplake.operators.joins import lookup_join
 from taplake.schemas import SOURCE_SCHEMA
 from taplake.sources.paged_api import HIGHEST_PAGE, PAGE, TOO_MANY_PAGES, PagedSource, needed_pages
@@ -79,5 +79,6 @@ class Extraction:
         """Every element of the complete runs: `run_id`, `page`, `record_index` and the fields of `schema`."""
         complete = self.runs().where(F.col("problem").isNull()).select("run_id")
         pages = lookup_join(self.pages(), complete, ["run_id"], ["page"], rows_per_task=_PAGES_PER_TASK)
-        elements = F.posexplode(array_elements("body", schema)).alias("record_index", "record")
-        return pages.select(*PAGE, elements).select(*PAGE, "record_index", "record.*")
+        elements = F.posexplode(array_elements(shield_numbers(F.col("body"), schema), schema))
+        records = pages.select(*PAGE, elements.alias("record_index", "record"))
+        return records.select(*PAGE, "record_index", "record.*").withColumns(restored_fields(schema))

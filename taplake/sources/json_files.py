@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
 
-from taplake.functions.comparisons import quoted
 from taplake.functions.json_values import (
     document_type,
     element_texts,
@@ -17,6 +16,7 @@ from taplake.functions.json_values import (
     object_array,
     parse_strictly,
     restore_numbers,
+    restored_fields,
     shield_numbers,
     string_value,
 )
@@ -108,15 +108,13 @@ def typed_records(files: DataFrame, schema: StructType = SOURCE_SCHEMA, strict:
     downstream, or fails the job if `strict`.
     """
     file_columns, content = _file_columns(files), F.col("content")
-    is_all_text = all(field.dataType == StringType() for field in schema)
-    text = shield_numbers(content) if is_all_text else content
+    text = shield_numbers(content, schema)
     stand_in = parse_strictly(text, schema)
     if strict:
         label = F.to_json(F.struct(*file_columns)) if file_columns else content
         stand_in = F.coalesce(stand_in, F.raise_error(F.concat(F.lit("Not a JSON array of objects: "), label)))
     records = F.coalesce(object_array(text, schema), F.when(content.rlike(r"\S"), F.array(stand_in)))
-    restored = {name: restore_numbers(F.col(quoted(name))) for name in schema.names if is_all_text}
-    return _one_row_per_record(files, records).withColumns(restored)
+    return _one_row_per_record(files, records).withColumns(restored_fields(schema))
 
 
 def text_maps(files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark.sql.types import StructType
 
 from taplake.monitoring.task_monitor import TaskMonitor
 from taplake.plans.ingestion import run_ingestion
@@ -108,6 +109,14 @@ def test_resuming_requests_only_the_lacking_pages(spark, tmp_path):
     assert progress == [(1, 3, 3, 4, 5, None)]
 
 
+def test_extracted_numbers_keep_their_spelling_as_text_and_their_value_as_numbers(spark, tmp_path):
+    source = recorded_api(spark, (1, 7, day(1), 2, ['[{"id": 12345678.9, "latitude": 1.50e1}, 2.5]']))
+    extraction = Extraction(source, str(tmp_path))
+    extraction.fetch_lacking_pages()
+    assert tuples(extraction.records(), "id", "latitude") == [(None, None), ("12345678.9", "1.50e1")]
+    assert tuples(extraction.records(StructType().add("latitude", "double")), "latitude") == [(None,), (15.0,)]
+
+
 def test_pages_of_finished_tasks_outlive_a_start_that_dies(spark, tmp_path):
     stored_files = tmp_path / "responses"
 
