@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taplake.monitoring import durations, runs
 from taplake.sources.dataset import read_bronze, read_table
+from taplake.storage.workspace import pruning_steps
 
 
 def task_duration_daily(spark: SparkSession, dataset: str) -> DataFrame:
@@ -21,6 +22,7 @@ def slow_task_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     return durations.slow_executions(_entries(spark, dataset))
 
 
+@pruning_steps
 def run_reconstruction(spark: SparkSession, dataset: str) -> DataFrame:
     """The runs that the timing entries add up to, with length, slowest task and completeness."""
     return runs.reconstruct_runs(_entries(spark, dataset))

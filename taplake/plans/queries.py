@@ -20,9 +20,10 @@ from taplake.sources.fetchers import recorded_source
 from taplake.sources.json_files import named_json, read_folder
 from taplake.sources.landing import FEED_DAY, FILES_PER_TASK
 from taplake.storage.table import Table
-from taplake.storage.workspace import materialize, new_folder
+from taplake.storage.workspace import materialize, new_folder, pruning_steps
 
 
+@pruning_steps
 def api_to_bronze(spark: SparkSession, dataset: str) -> DataFrame:
     """Land the API's records as JSON files of 1000 per feed and day, and describe the files."""
     lake = new_lakehouse(spark)
@@ -91,6 +92,7 @@ def silver_country_read(
     return silver.read_countries(table, countries).select(*SILVER_FIELDS)
 
 
+@pruning_steps
 def silver_compaction(spark: SparkSession, dataset: str, rows_per_file: int = 10_000) -> DataFrame:
     """Load silver day by day, compact the small files that this leaves, and describe each country's files."""
     table = silver.silver_table(spark, new_folder(spark, "silver"), rows_per_file=rows_per_file)
@@ -128,6 +130,7 @@ def silver_current(spark: SparkSession, dataset: str) -> DataFrame:
     return _stored_current(spark, dataset).read()
 
 
+@pruning_steps
 def silver_upsert(spark: SparkSession, dataset: str) -> DataFrame:
     """Merge the validated landed records into the current table, and say what happened to each listing."""
     table = _stored_current(spark, dataset)
@@ -140,6 +143,7 @@ def silver_upsert(spark: SparkSession, dataset: str) -> DataFrame:
     return table.read().drop("record_id").join(actions, "id", "left").fillna({"action": "kept"})
 
 
+@pruning_steps
 def silver_prune_delisted(spark: SparkSession, dataset: str) -> DataFrame:
     """Delete the listings that no feed serves any more from the current table, and list them."""
     delisted = current.delisted_table(spark, new_folder(spark, "delisted"))

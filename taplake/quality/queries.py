@@ -22,7 +22,7 @@ from taplake.quality.remediation import readmit_records
 from taplake.quality.rules import read_rules
 from taplake.sources.dataset import read_bronze, read_landing_files, read_table
 from taplake.storage.table import Table
-from taplake.storage.workspace import new_folder
+from taplake.storage.workspace import new_folder, pruning_steps
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,7 @@ def ingestion_validation(spark: SparkSession, dataset: str) -> DataFrame:
     return validation.judge_runs(read_table(spark, dataset, "landing_runs"), checked)
 
 
+@pruning_steps
 def validation_gate(spark: SparkSession, dataset: str) -> DataFrame:
     """Send each run on to silver or into quarantine, and count what went which way."""
     runs, files_of = read_table(spark, dataset, "landing_runs"), files_in_table(read_landing_files(spark, dataset))
@@ -43,6 +44,7 @@ def validation_gate(spark: SparkSession, dataset: str) -> DataFrame:
     return gate_report(verdicts, lake.quarantine)
 
 
+@pruning_steps
 def record_quarantine(spark: SparkSession, dataset: str) -> DataFrame:
     """Split the landed records into an accepted and a quarantined table, and list where each went."""
     accepted, quarantine = _split_landed_records(spark, dataset)
@@ -52,6 +54,7 @@ def record_quarantine(spark: SparkSession, dataset: str) -> DataFrame:
     return kept.unionByName(held, allowMissingColumns=True)
 
 
+@pruning_steps
 def quarantine_repair(spark: SparkSession, dataset: str) -> DataFrame:
     """Mend the quarantined records where that takes no guess, and list where each of them is afterwards."""
     accepted, quarantine = _split_landed_records(spark, dataset)

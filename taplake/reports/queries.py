@@ -7,7 +7,7 @@ from taplake.plans.queries import brewery_counts
 from taplake.reports import gold_views, listings
 from taplake.schemas import GOLD_KEYS
 from taplake.sources.dataset import read_bronze
-from taplake.storage.workspace import materialize, new_folder
+from taplake.storage.workspace import materialize, new_folder, pruning_steps
 
 
 def gold_top_ten(spark: SparkSession, dataset: str) -> DataFrame:
@@ -15,6 +15,7 @@ def gold_top_ten(spark: SparkSession, dataset: str) -> DataFrame:
     return gold_views.largest_groups(_stored_counts(spark, dataset))
 
 
+@pruning_steps
 def gold_ranked_export(spark: SparkSession, dataset: str) -> DataFrame:
     """Export all gold groups as ordered files, largest first, with ranks and a running total."""
     return gold_views.export_ranking(_stored_counts(spark, dataset), new_folder(spark, "ranking"))

@@ -8,7 +8,7 @@ from taplake.sources.dataset import read_landing_files, read_table, unpack_landi
 from taplake.sources.extraction import Extraction
 from taplake.sources.fetchers import count_attempts, recorded_source, responses_in_order
 from taplake.sources.paged_api import PAGE, plan_pages
-from taplake.storage.workspace import new_folder
+from taplake.storage.workspace import new_folder, pruning_steps
 
 
 def page_plan(spark: SparkSession, dataset: str) -> DataFrame:
@@ -34,6 +34,7 @@ def extraction_failures(spark: SparkSession, dataset: str) -> DataFrame:
     return failed.select("run_id", "feed_id", "ingest_date", "problem", "pages", "pages_stored")
 
 
+@pruning_steps
 def extraction_resume(spark: SparkSession, dataset: str, starts: int = 3) -> DataFrame:
     """Start an extraction several times, each requesting only the lacking pages, and report each run's progress."""
     source, folder = recorded_source(spark, dataset, responses_in_order), new_folder(spark, "extraction")
