@@ -22,19 +22,33 @@ from taplake.session import create_session
 from taplake.storage.paths import StoragePath
 from taplake.storage.workspace import discarding_steps, new_folder
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "2m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches from now on, unless a size has been chosen for it.
+
+    Spark's default is 64 MB, of which the JVM and each worker keep several copies outside the heap.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the dataset's labelled documents finds toxic."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(read_documents(spark, sf_dir), training_labels(spark, sf_dir, "toxic")))
 
 
 def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose five-word shingles are 80 percent alike, and all blank ones."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all later occurrences of any 100 bytes, drop documents that consist of them, and update `n_chars`."""
+    use_small_batches(spark)
     cut = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -48,6 +62,7 @@ def filter_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of up to 4096 tokens and its token ids."""
+    use_small_batches(spark)
     packed = pack(training_pieces(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
