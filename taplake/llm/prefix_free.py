@@ -85,14 +85,14 @@ def sort_suffixes(contexts: Texts, leads: np.ndarray, window: int) -> SuffixOrde
     phrase_sizes = leads + width
 
     # The dictionary holds each phrase once; its suffix array ranks their suffixes.
-    entries, entry_of = _rank(_padded(contexts.data, starts, phrase_sizes, window))
+    entries, entry_of = _rank(padded(contexts.data, starts, phrase_sizes, window))
     suffix_counts = leads[entries] + 1
     suffix_starts = ranges(starts[entries], suffix_counts)
     suffix_sizes = np.repeat((starts + phrase_sizes)[entries], suffix_counts) - suffix_starts
-    _, dictionary_ranks = _rank(_padded(contexts.data, suffix_starts, suffix_sizes, window))
+    _, dictionary_ranks = _rank(padded(contexts.data, suffix_starts, suffix_sizes, window))
 
     # The suffix array of the parse ranks what follows each phrase, spelled out as far as a window reaches.
-    following = _padded(contexts.data, starts + phrase_sizes, sizes - phrase_sizes, window - width)
+    following = padded(contexts.data, starts + phrase_sizes, sizes - phrase_sizes, window - width)
     _, parse_ranks = _rank(following)
 
     window_counts = sizes - window + 1
@@ -103,13 +103,25 @@ def sort_suffixes(contexts: Texts, leads: np.ndarray, window: int) -> SuffixOrde
     context, offset, rank = context[order], offset[order], rank[order]
 
     tied = np.flatnonzero(rank[1:] == rank[:-1]) + 1
-    differs = following[context[tied]] != following[context[tied - 1]]
-    common = np.where(differs.any(axis=1), differs.argmax(axis=1), window - width)
+    common = common_prefix(following[context[tied]], following[context[tied - 1]])
     same_window = np.zeros(len(order), bool)
     same_window[tied] = phrase_sizes[context[tied]] - offset[tied] + common >= window
     return SuffixOrder(context, offset, same_window)
 
 
+def padded(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """Stretches as the rows of a matrix, filled up with zeros."""
+    rows = sliding_window_view(np.pad(data, (0, width)), width)[starts]
+    rows *= np.arange(width) < sizes[:, None]
+    return rows
+
+
+def common_prefix(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many leading bytes each of the `rows` shares with its counterpart."""
+    differs = rows != others
+    return np.where(differs.any(axis=1), differs.argmax(axis=1), differs.shape[1])
+
+
 def _eight_bytes_from(data: np.ndarray) -> np.ndarray:
     """For each place with eight bytes left, those bytes as one number."""
     return np.ndarray(max(len(data) - _HASHED_BYTES + 1, 0), "<u8", data, strides=(1,)).copy()
@@ -123,13 +135,6 @@ def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     return values
 
 
-def _padded(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
-    """Stretches as the rows of a matrix, filled up with zeros."""
-    rows = sliding_window_view(np.pad(data, (0, width)), width)[starts]
-    rows *= np.arange(width) < sizes[:, None]
-    return rows
-
-
 def _rank(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row of each kind in ascending order, and the rank of every row. Equal rows share a rank."""
     _, examples, ranks = np.unique(rows.view(f"S{rows.shape[1]}").ravel(), return_index=True, return_inverse=True)

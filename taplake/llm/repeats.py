@@ -8,8 +8,8 @@ apart into one order per trigger, and these are built side by side:
    cost one narrow row per phrase, however repetitive the corpus is.
 2. The distinct contexts of the remaining triggers are fetched, and the suffix arrays of their
    dictionary and parse give the order of their suffixes, in which equal windows are neighbours.
-3. Both sorts are cut into batches by range, so a frequent trigger spreads over many tasks. For a
-   trigger that may go on beyond its batch, the earliest windows of the batches are compared last.
+3. Both sorts are cut into batches by range, so a frequent trigger spreads over many tasks. Its
+   contexts are ordered by the bytes beside it, so few windows can recur in another batch. Those are compared last.
 """
 
 from functools import partial
@@ -19,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taplake.llm.prefix_free import fingerprints, parse, sort_suffixes, trigger_width
+from taplake.llm.prefix_free import common_prefix, fingerprints, padded, parse, sort_suffixes, trigger_width
 from taplake.llm.tables import document_texts, one_row_per_id
 from taplake.llm.texts import Columns, Texts, map_batches
+from taplake.operators.joins import lookup_join
 from taplake.storage.workspace import materialize_and_release, pruning_steps
 
 REPEAT_BYTES = 100
 
+# A trigger with no more contexts than this is seldom cut by the end of a batch, so their order hardly matters.
+_FEW_CONTEXTS = 50
+
 _PHRASES = "trigger long, context long, doc_id long, start int, end int, lead int"
 _SCREENED = "doc_id long, start int, end int, lead int"
 _COMPARED = "doc_id long, start int, end int, trigger long, window long"
@@ -46,7 +50,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = REPEAT_BYTES) -> DataFrame:
     screened = materialize_and_release(map_batches(phrases, _screen, _SCREENED))
 
     contexts = _fetch_contexts(texts, screened.where(F.col("lead").isNotNull()), width)
-    contexts = _sorted(contexts, "trigger", "doc_id", "start")
+    contexts = _sorted(_with_flanks(materialize_and_release(contexts), width), "trigger", "flank", "doc_id", "start")
     compared = materialize_and_release(map_batches(contexts, partial(_compare, window=min_bytes), _COMPARED))
 
     # A window has at most one such row per batch.
@@ -94,7 +98,7 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
     return F.transform(F.array(text.cast("binary")), remainder)[0]
 
 
-def _sorted(rows: DataFrame, *order: str) -> DataFrame:
+def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -137,10 +141,21 @@ def _fetch_contexts(texts: DataFrame, places: DataFrame, width: int) -> DataFram
     return fetched.select(trigger.alias("trigger"), "doc_id", "start", "lead", "context")
 
 
+def _with_flanks(contexts: DataFrame, width: int) -> DataFrame:
+    """Add the `flank`: the bytes after the trigger, or those before it, `backwards`, where they vary much more."""
+    before = F.substr("context", F.lit(1), F.col("lead"))
+    after = F.substr("context", F.col("lead") + width + 1)
+    varies_before = F.approx_count_distinct(before, 0.2) > 2 * F.approx_count_distinct(after, 0.2)
+    turned = contexts.groupBy("trigger").agg(varies_before.alias("backwards"), F.count("*").alias("contexts"))
+    turned = turned.where(F.col("backwards") & (F.col("contexts") > _FEW_CONTEXTS)).drop("contexts")
+    flank = F.when(F.col("backwards"), F.unhex(F.reverse(F.hex(before)))).otherwise(after)
+    return lookup_join(contexts, turned, ["trigger"], ["doc_id", "start"], "left").withColumn("flank", flank)
+
+
 def _compare(batch: pa.RecordBatch, window: int) -> Columns:
-    """Of contexts sorted by trigger: the repeated spans, with a null `window`, and the windows not yet settled."""
-    outermost = batch["trigger"].to_numpy()[[0, -1]]
-    batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    """Of sorted contexts: the repeated spans, with a null `window`, and the windows not yet settled."""
+    corpus_order = np.lexsort((batch["start"].to_numpy(), batch["doc_id"].to_numpy()))
+    reach, batch = _shared_with_edges(batch, window)[corpus_order], batch.take(corpus_order)
     trigger, doc_id, start, lead = (batch[name].to_numpy() for name in ("trigger", "doc_id", "start", "lead"))
     contexts = Texts.of(batch["context"])
     suffixes = sort_suffixes(contexts, lead, window)
@@ -151,7 +166,10 @@ def _compare(batch: pa.RecordBatch, window: int) -> Columns:
     doc_id, start = doc_id[suffixes.context], start[suffixes.context] + suffixes.offset
     spans = _merge_spans(doc_id[repeats], start[repeats], start[repeats] + window)
 
-    waits = ~repeats & np.isin(trigger, outermost)[suffixes.context]
+    backwards = batch["backwards"].is_valid().to_numpy(zero_copy_only=False)[suffixes.context]
+    before_trigger = lead[suffixes.context] - suffixes.offset
+    into_flank = np.where(backwards, before_trigger, window - trigger_width(window) - before_trigger)
+    waits = ~repeats & (into_flank <= reach[suffixes.context])
     in_batch = (contexts.offsets[suffixes.context] + suffixes.offset)[waits]
     unsettled = {
         "doc_id": doc_id[waits],
@@ -163,6 +181,17 @@ def _compare(batch: pa.RecordBatch, window: int) -> Columns:
     return _below(spans, unsettled)
 
 
+def _shared_with_edges(batch: pa.RecordBatch, window: int) -> np.ndarray:
+    """How many bytes of its flank each context shares with the first or last one; -1 for another trigger.
+
+    The contexts are sorted by their flanks, so none can share more with a context of another batch.
+    """
+    trigger, stored = batch["trigger"].to_numpy(), Texts.of(batch["flank"])
+    flanks = padded(stored.data, stored.offsets[:-1], np.diff(stored.offsets), window - trigger_width(window))
+    shared = (np.where(trigger == trigger[edge], common_prefix(flanks, flanks[edge]), -1) for edge in (0, -1))
+    return np.maximum(*shared)
+
+
 def _merge_spans(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> Columns:
     """Join the spans of a batch that overlap or touch, so that fewer are shuffled."""
     ids, documents = np.unique(doc_id, return_inverse=True)

@@ -54,6 +54,13 @@ def test_frequent_passages_that_span_many_batches_match_brute_force(
     assert spans_of(documents(corpus), min_bytes) == brute_force.repeated_spans(corpus, min_bytes)
 
 
+def test_a_passage_with_varied_beginnings_and_few_endings_matches_brute_force(documents, prose, small_batches):
+    chance, passages = random.Random(3), [prose(words) for words in (4, 5, 30)]
+    beginnings = ("".join(chance.choices("ab", k=12)) for _ in range(900))
+    corpus = {key: start + passages[key % 3] + chance.choice("..!") * 30 for key, start in enumerate(beginnings)}
+    assert spans_of(documents(corpus), 50) == brute_force.repeated_spans(corpus, 50)
+
+
 def test_removal_keeps_texts_valid_and_drops_only_what_is_wholly_repeated(documents):
     passage = "the same old passage"
     # The characters around the passage differ in just one of their bytes.
