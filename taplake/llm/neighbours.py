@@ -88,9 +88,11 @@ class MultiIndex:
         by default all are, which is exact. Queries that could not be indexed get no rows.
         """
         queries = materialize(_usable(queries).where(F.size("embedding") == self.dimensions))
-        wanted = max(k + 1, int(self.cell_sizes.sum()) if candidates is None else candidates)
-        layout, n_queries = _Layout(bounds_of(self.cell_sizes), block_entries), queries.count()
-        tasks = min(n_queries // _QUERIES_PER_SLICE + 1, full_parallelism(queries.sparkSession))
+        spark, n_entries, n_queries = queries.sparkSession, int(self.cell_sizes.sum()), queries.count()
+        wanted = max(k + 1, n_entries if candidates is None else candidates)
+        entries_per_core = n_entries // spark.sparkContext.defaultParallelism + 1
+        layout = _Layout(bounds_of(self.cell_sizes), min(block_entries, entries_per_core))
+        tasks = min(n_queries // _QUERIES_PER_SLICE + 1, full_parallelism(spark))
         plan = partial(_plan_visits, self.codebooks, layout, wanted)
         visits = map_batches(queries.repartition(tasks, "vec_id"), plan, _VISITS, slice_rows=_QUERIES_PER_SLICE)
         blocks = map_batches(self.entries, layout.place, f"block long, {_entry_columns(self.entries)}")
