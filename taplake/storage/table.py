@@ -126,7 +126,7 @@ class Table:
         staged beside it first, and are read from there until they have been copied.
         """
         self.recover()
-        if not self.is_finished() or not self._writing_jobs():
+        if not self.is_finished():
             self._replace(self._balanced(rows), _WHOLE_TABLE)
         elif self.partition_by:
             self.rewrite(rows)
@@ -235,7 +235,11 @@ class Table:
 
     def _replace_through_staging(self, rows: DataFrame, partitions: list | None = None) -> None:
         staged_at = f"{self._staging}/{uuid.uuid4().hex}"
-        self._declared_columns(rows).write.format(self.file_format).mode("errorifexists").save(staged_at)
+        try:
+            self._declared_columns(rows).write.format(self.file_format).mode("errorifexists").save(staged_at)
+        except Exception:
+            StoragePath(self.spark, staged_at).remove()
+            raise
         self._pending.write_text(json.dumps([staged_at, partitions], default=str))
         self.recover()
         StoragePath(self.spark, staged_at).remove()
