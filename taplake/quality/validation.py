@@ -53,24 +53,24 @@ def list_violations(checked_files: DataFrame) -> DataFrame:
     return listed.drop("readable", "records", "violations")
 
 
-def judge_runs(runs: DataFrame, checked_files: DataFrame) -> DataFrame:
-    """The `VERDICT_COLUMNS` of each run (`run_id`, `expected_total`), also of one without files.
+def judge_runs(runs: DataFrame, checked_files: DataFrame, key: str = "run_id") -> DataFrame:
+    """The `VERDICT_COLUMNS` of each run (its `key` and `expected_total`), also of one without files.
 
     `count_flag` is 1 unless the records match the total. `type_flag` is 1 for any breach or
     unreadable file. The verdict is their sum, and only 0 passes.
     """
     readable = F.col("readable")
-    tallies = checked_files.groupBy("run_id").agg(
+    tallies = checked_files.groupBy(key).agg(
         F.count("*").alias("files"),
         F.count_if(~readable).alias("unreadable_files"),
         F.sum("records").alias("records"),
         F.sum(F.when(readable, F.size("violations")).otherwise(0)).alias("violations"),
     )
     return (
-        runs.join(tallies, "run_id", "left")
+        runs.join(tallies, key, "left")
         .fillna(0, tallies.columns)
         .select(
-            "run_id",
+            key,
             "files",
             "unreadable_files",
             "records",

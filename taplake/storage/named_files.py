@@ -58,24 +58,42 @@ def read_named_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `relative_path` of every file below `folder` that is not hidden. Tasks list its subfolders side by side."""
-    uri = StoragePath(spark, folder).uri()
+    """The `relative_path` of every file below `folder` that is not hidden."""
+    if not StoragePath(spark, folder).exists():
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
+    return list_folders(top, folder).select(F.col("file_name").alias("relative_path"))
+
+
+def list_folders(folders: DataFrame, root: str) -> DataFrame:
+    """The `file_name` and `size_bytes` of the files below each `folder` of `root`, except hidden ones.
+
+    Names are relative to their folder, and a missing folder has none. Tasks list the folders side
+    by side, then their subfolders, and the files come out evenly spread however few folders hold them.
+    """
+    spark = folders.sparkSession
+    uri = StoragePath(spark, root).uri()
+
+    def dealt_out(entries: DataFrame) -> DataFrame:
+        return entries.repartition(full_parallelism(spark), "folder", "file_name")
 
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = _open_folder(uri)
+            file_system, top = _open_folder(uri)
             for batch in batches:
-                yield batch.filter(batch["is_file"])
-                for name in batch["relative_path"].filter(pyarrow.compute.invert(batch["is_file"])).to_pylist():
-                    found = file_system.get_file_info(pyarrow.fs.FileSelector(f"{root}/{name}", recursive=recursive))
-                    paths = [posixpath.relpath(entry.path, root) for entry in found]
-                    yield pa.record_batch([paths, [entry.is_file for entry in found]], batch.schema)
-
-        visible = entries.mapInArrow(expand, entries.schema).where(~F.col("relative_path").rlike(r"(^|/)\."))
-        return visible.repartition(full_parallelism(spark), "relative_path")
-
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("relative_path"), F.lit(False).alias("is_file"))
-    return open_folders(open_folders(top, recursive=False), recursive=True).where("is_file").drop("is_file")
+                is_folder = batch["size_bytes"].is_null()
+                yield batch.filter(pyarrow.compute.invert(is_folder))
+                for folder, name, _ in zip(*batch.filter(is_folder).to_pydict().values()):
+                    base = posixpath.normpath(f"{top}/{folder}")
+                    selector = pyarrow.fs.FileSelector(f"{base}/{name}", allow_not_found=True, recursive=recursive)
+                    found = file_system.get_file_info(selector)
+                    names, sizes = [posixpath.relpath(item.path, base) for item in found], [item.size for item in found]
+                    yield pa.record_batch([[folder] * len(found), names, sizes], batch.schema)
+
+        return dealt_out(entries).mapInArrow(expand, entries.schema).where(~F.col("file_name").rlike(r"(^|/)\."))
+
+    tops = folders.select("folder", F.lit("").alias("file_name"), F.lit(None).cast("long").alias("size_bytes"))
+    return dealt_out(open_folders(open_folders(tops, recursive=False), recursive=True).dropna(subset="size_bytes"))
 
 
 def _write_whole_files(pieces: DataFrame, folder: str) -> DataFrame:
