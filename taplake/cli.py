@@ -16,7 +16,9 @@ from taplake.plans.daily import DailyJob
 from taplake.plans.gold import backfill_gold_history, gold_history_table, run_silver_to_gold
 from taplake.plans.ingestion import run_ingestion
 from taplake.plans.lakehouse import Lakehouse
+from taplake.plans.retries import ESCALATED, RetryJob, in_waves
 from taplake.plans.silver import compact, run_bronze_to_silver
+from taplake.quality.folders import check_folders
 from taplake.quality.layers import layer_views, preview_layers, profile_layers
 from taplake.quality.quarantine import accepted_records_table, gate_runs, split_records
 from taplake.quality.remediation import readmit_records
@@ -58,6 +60,19 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if job.run() else VALIDATION_FAILED
 
 
+def _retry(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Pull feeds until they pass validation and add them to silver; store a message about those that never do."""
+    job = RetryJob(_lake(spark, options), _rules(spark, options), options.execution, options.attempts)
+    fresh_pulls = (_source(spark, options) for _ in range(options.tries))
+    job.run(in_waves(_source(spark, options)) if options.recorded else fresh_pulls)
+    outcomes = job.outcomes()
+    outcomes.groupBy("outcome").count().show()
+    if outcomes.where(outcomes.outcome == ESCALATED).isEmpty():
+        return 0
+    print("The messages for the ingestion team are in", job.lake.quarantine.messages.path)
+    return VALIDATION_FAILED
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Pull the API into the landing folder."""
     lake = _lake(spark, options)
@@ -88,6 +103,15 @@ def _check_folder(spark: SparkSession, options: argparse.Namespace) -> int:
     return VALIDATION_FAILED if verdict.first().verdict else 0
 
 
+def _check_folders(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check many folders at once, each against its own total, and store all that is wrong."""
+    folders = spark.read.csv(options.totals, "folder string, expected_total long", mode="FAILFAST")
+    failed = check_folders(options.root, folders, options.report, _rules(spark, options)).where("verdict > 0")
+    failed.orderBy(F.desc("report_rows"), "folder", "file_name").show(truncate=False)
+    print("All violations are in", options.report)
+    return 0 if failed.isEmpty() else VALIDATION_FAILED
+
+
 def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the valid and the mendable records of quarantined runs into a table of their own."""
     quarantine, rules = _lake(spark, options).quarantine, _rules(spark, options)
@@ -233,6 +257,8 @@ def _parser() -> argparse.ArgumentParser:
     daily = add("daily", _daily, lake, source, rules, days)
     daily.add_argument("--append", action="store_true", help="add new rows to silver instead of rebuilding it")
     daily.add_argument("--revalidate", action="store_true", help="also check the runs that have passed before")
+    retry = add("retry", _retry, lake, source, rules)
+    retry.add_argument("--tries", type=int, default=3, help="most pulls of a live feed; a recording brings its own")
     add("ingest", _ingest, lake, source)
     add("validate", _validate, lake, rules, days)
     add("salvage", _salvage, lake, rules, days).add_argument("output", help="location of the salvaged records")
@@ -249,6 +275,11 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("expected_total", type=int, help="number of records that the source declared")
     check.add_argument("--report", help="new folder for the violations, as CSV; by default a work folder")
 
+    checks = add("check-folders", _check_folders, rules)
+    checks.add_argument("root", help="folder that holds the folders to check")
+    checks.add_argument("totals", help="CSV file with one line `folder,expected_total` per folder, relative to ROOT")
+    checks.add_argument("report", help="new folder for the violations, as Parquet")
+
     backfill = add("backfill", _backfill)
     backfill.add_argument("archive", help="Parquet table of bronze records")
     backfill.add_argument("history", help="location of the gold history table")

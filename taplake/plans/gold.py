@@ -38,9 +38,21 @@ def run_silver_to_gold(
 ) -> None:
     """The timed task that overwrites gold from stored silver. It fails on a missing or unfinished silver."""
     with monitor.task(GOLD_TASK):
-        rows = gold_rows(silver.read(), loaded_at)
-        gold.create_if_absent()
-        gold.overwrite(rows)
+        publish_gold(silver.read(), gold, loaded_at)
+
+
+def publish_gold(silver: DataFrame, gold: DeclaredTable, loaded_at: datetime | None = None) -> None:
+    """Declare gold in the session's catalog, if it is not there yet, and overwrite it with the counts of `silver`."""
+    gold.create_if_absent()
+    gold.overwrite(gold_rows(silver, loaded_at))
+
+
+def read_published_gold(spark: SparkSession, database: str) -> DataFrame:
+    """The current gold rows, found by name alone from any session of the catalog. An unknown name is an error."""
+    name = f"{database}.{GOLD_TABLE_NAME}"
+    # A session remembers the files of a table that it has read, and another one may have replaced them since.
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def gold_history_table(spark: SparkSession, path: str) -> Table:

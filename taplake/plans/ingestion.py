@@ -36,20 +36,31 @@ def run_ingestion(
     A page is requested up to `attempts` times. A run that still lacks one lands nothing and is logged.
     """
     with monitor.task(INGESTION_TASK):
-        for _ in range(attempts):
-            extraction.fetch_lacking_pages()
-        runs = materialize(extraction.runs())
-        is_complete = F.col("problem").isNull()
-
-        landing_runs = materialize(_runs_to_land(runs.where(is_complete), landing, records_per_file))
-        landing.store(landing_runs, cut_into_files(extraction.pages(), landing_runs, records_per_file))
-
-        failed_runs = runs.where(~is_complete)
+        runs = land_complete_runs(extraction, landing, attempts, records_per_file)
+        failed_runs = runs.where(F.col("problem").isNotNull())
         landing.failed_runs.append_unseen(failed_runs, ["ingest_date", "run_id"])
         if failures := failed_runs.count():
             log.warning("%d runs landed nothing; %s says why.", failures, landing.failed_runs.path)
 
 
+def land_complete_runs(
+    extraction: Extraction, landing: LandingZone, attempts: int = 1, records_per_file: int = RECORDS_PER_FILE
+) -> DataFrame:
+    """Pull the pages, and land the newest complete run of each slot unless a newer one is there. Gives all runs."""
+    for _ in range(attempts):
+        extraction.fetch_lacking_pages()
+    runs = materialize(extraction.runs())
+    newest = latest_per_key(runs.where(F.col("problem").isNull()), landing.slot, ["run_id"]).select(
+        "run_id",
+        *FEED_DAY,
+        F.col("total").alias("expected_total"),
+        divide_up(F.col("records"), records_per_file).alias("parts"),
+    )
+    landing_runs = materialize(landing.not_overtaken(newest))
+    landing.store(landing_runs, cut_into_files(extraction.pages(), landing_runs, records_per_file))
+    return runs
+
+
 def cut_into_files(pages: DataFrame, runs: DataFrame, size: int) -> DataFrame:
     """The piece that each block of `runs` gives to each `part`, a file of `size` records. Most are whole files."""
     page_start, length, part = F.col("page_start"), F.col("records"), F.col("part")
@@ -74,6 +85,7 @@ def cut_into_files(pages: DataFrame, runs: DataFrame, size: int) -> DataFrame:
             F.bool_or(page_start + length >= file_end).alias("closes_file"),
         )
         .select(
+            "run_id",
             *FEED_DAY,
             part,
             F.col("block").alias("position"),
@@ -83,22 +95,6 @@ def cut_into_files(pages: DataFrame, runs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _runs_to_land(complete_runs: DataFrame, landing: LandingZone, records_per_file: int) -> DataFrame:
-    """The newest run of each feed and day, unless an even newer one has landed before."""
-    landed = landing.runs.read_or_empty().select(*FEED_DAY, F.col("run_id").alias("landed_run_id"))
-    return (
-        latest_per_key(complete_runs, FEED_DAY, ["run_id"])
-        .join(landed, FEED_DAY, "left")
-        .where(F.col("landed_run_id").isNull() | (F.col("run_id") >= F.col("landed_run_id")))
-        .select(
-            "run_id",
-            *FEED_DAY,
-            F.col("total").alias("expected_total"),
-            divide_up(F.col("records"), records_per_file).alias("parts"),
-        )
-    )
-
-
 def _place_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The non-empty pages of `runs`, each with the place of its first record, `page_start`, among the `run_records`.
 

@@ -1,5 +1,8 @@
 """The layer jobs as queries: each runs on a dataset in a new work folder and returns what it stored."""
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from taplake.plans.conform import silver_lineage, silver_rows
 from taplake.plans.daily import DailyJob
 from taplake.plans.incremental_gold import ListingCounts
 from taplake.plans.lakehouse import build_layers, new_lakehouse
+from taplake.plans.retries import RetryJob, in_waves
 from taplake.quality.quarantine import files_in_table
 from taplake.quality.rules import read_rules
 from taplake.schemas import GOLD_COLUMNS, SILVER_FIELDS
@@ -66,6 +70,35 @@ def daily_run(spark: SparkSession, dataset: str) -> DataFrame:
     return lake.gold.read() if published else spark.createDataFrame([], GOLD_COLUMNS)
 
 
+def remediation_retry(spark: SparkSession, dataset: str) -> DataFrame:
+    """Pull each feed and day again until a try passes, store a message if none does, and report the outcomes."""
+    job = RetryJob(new_lakehouse(spark), read_rules(spark, dataset))
+    job.run(in_waves(recorded_source(spark, dataset)))
+    return job.outcomes()
+
+
+def gold_catalog_lookup(
+    spark: SparkSession, dataset: str, database: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Publish gold in a database, refresh it and attach it to a second one; a new session reads each state by name."""
+    database, location = database or f"taplake_{uuid.uuid4().hex}", location or f"{new_folder(spark, 'catalog')}/gold"
+    bronze, table = read_bronze(spark, dataset), gold.gold_table(spark, location, database)
+    newest_day, states = bronze.agg(F.max("ingest_date")).first()[0], []
+
+    def look_up(stage: str, in_database: str) -> None:
+        found = gold.read_published_gold(spark.newSession(), in_database)
+        states.append(materialize(found.select(F.lit(stage).alias("stage"), "*"), spark))
+
+    gold.publish_gold(silver_rows(bronze.where(F.col("ingest_date") < newest_day)), table)
+    look_up("published", database)
+    gold.publish_gold(silver_rows(bronze), table)
+    look_up("refreshed", database)
+    reattached = gold.gold_table(spark, location, f"{database}_reattached")
+    reattached.create_if_absent()
+    look_up("reattached", reattached.database)
+    return reduce(DataFrame.union, states)
+
+
 def landing_to_archive(spark: SparkSession, dataset: str) -> DataFrame:
     """Store the landed files as daily snapshots in a bronze archive, and count each snapshot's records and ids."""
     feeds = read_table(spark, dataset, "landing_runs").select("run_id", "feed_id")

@@ -50,6 +50,17 @@ class Quarantine:
         """Single rejected records with the fields that break a rule."""
         return self._table("records", "record_index int, id string, broken_fields string, record_json string")
 
+    @property
+    def messages(self) -> Table:
+        """Messages to the ingestion team about the feeds and days of which no try passed, with the last run tried."""
+        columns = "ingest_date date, feed_id long, run_id long, message string"
+        return Table(self.spark, f"{self.folder}/messages", columns, "ingest_date")
+
+    def hold(self, files: DataFrame, checked_files: DataFrame) -> None:
+        """Keep rejected files, and the violations that `check_files` found. Nothing is added twice."""
+        self.files.append_unseen(files, FILE_KEY)
+        self.violations.append_unseen(list_violations(checked_files), [*RECORD_KEY, "field_name"])
+
     def _table(self, name: str, columns: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", f"{_FILE_COLUMNS}, {columns}", "ingest_date")
 
@@ -72,9 +83,8 @@ def gate_runs(runs: DataFrame, files_of: FileReader, rules: Sequence[FieldRule],
     checked = materialize(check_files(files_of(runs).select(*FILE_KEY, "content"), rules))
     branch = F.when(F.col("verdict") == 0, SILVER_TASK).otherwise(REMEDIATION)
     verdicts = materialize(judge_runs(runs, checked).withColumn("branch", branch))
-    quarantine.files.append_unseen(files_of(failing_runs(runs, verdicts)), FILE_KEY)
     # Any violation fails its run, so all of them belong in the quarantine.
-    quarantine.violations.append_unseen(list_violations(checked), [*RECORD_KEY, "field_name"])
+    quarantine.hold(files_of(failing_runs(runs, verdicts)), checked)
     return verdicts
 
 

@@ -8,6 +8,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,19 @@ _RUN_COLUMNS = "run_id long, feed_id long, ingest_date date"
 
 @dataclass(frozen=True)
 class LandingZone:
-    """Writes and reads a landing folder. Files are found through the log of runs, never by listing."""
+    """Writes and reads a landing folder. Files are found through the log of runs, never by listing.
+
+    With a `folder_per` run instead of per feed, the runs of one feed and day lie side by side.
+    """
 
     spark: SparkSession
     folder: str
+    folder_per: Literal["feed_id", "run_id"] = "feed_id"
+
+    @property
+    def slot(self) -> list[str]:
+        """The columns that a run shares with the one whose files it replaces."""
+        return [self.folder_per, "ingest_date"]
 
     @property
     def runs(self) -> Table:
@@ -54,16 +64,27 @@ class LandingZone:
         """The runs that the folder holds for `days`, by default for all days."""
         return self.runs.read() if days is None else self.runs.read_partitions(days)
 
+    def not_overtaken(self, runs: DataFrame) -> DataFrame:
+        """Those of `runs` that would replace no newer one."""
+        landed = self.runs.read_or_empty().select(*self.slot, F.col("run_id").alias("landed_run_id"))
+        is_current = F.col("run_id") >= F.coalesce("landed_run_id", "run_id")
+        return runs.join(landed, self.slot, "left").where(is_current).drop("landed_run_id")
+
     def store(self, runs: DataFrame, pieces: DataFrame) -> None:
-        """Write the files of `runs` from pieces (see `write_file_pieces`) with a `feed_id`, `ingest_date` and `part`.
+        """Write the files of `runs` from pieces (see `write_file_pieces`) with the `slot` columns and a `part`.
 
         Other days stay as they are. Nothing is ever deleted here: where an earlier run of the same
         day had more files, the surplus ones are overwritten with `SUPERSEDED_CONTENT`.
         """
         if self.runs.exists():
-            pieces = pieces.unionByName(self._surplus_parts(runs))
-        write_file_pieces(pieces.withColumn("relative_path", _relative_path()), self.folder)
-        self.runs.upsert(runs, FEED_DAY)
+            pieces = pieces.unionByName(self._surplus_parts(runs), allowMissingColumns=True)
+        write_file_pieces(pieces.withColumn("relative_path", self._relative_path()), self.folder)
+        self.runs.upsert(runs, self.slot)
+
+    def copy_from(self, other: "LandingZone", runs: DataFrame) -> None:
+        """`store` some of the runs that another landing folder holds."""
+        part = F.split_part("file_name", F.lit("_"), F.lit(2)).cast("long")
+        self.store(runs, _as_whole_pieces(other.files_of(runs).withColumn("part", part)))
 
     def files_of(self, runs: DataFrame) -> DataFrame:
         """The files of some `landed_runs`: `file_id`, `run_id`, `feed_id`, `ingest_date`, `file_name`, `content`.
@@ -83,23 +104,26 @@ class LandingZone:
             "run_id",
             *FEED_DAY,
             _file_name().alias("file_name"),
-            _relative_path().alias("relative_path"),
+            self._relative_path().alias("relative_path"),
         )
         # The names are tiny beside the files, and adaptive execution would give them all to one task.
         return read_named_files(names.repartition(full_parallelism(self.spark), "file_id"), self.folder)
 
     def _surplus_parts(self, runs: DataFrame) -> DataFrame:
         """Empty contents for the files by which the runs that `runs` replace were longer."""
-        earlier = self.runs.read().select(*FEED_DAY, F.col("parts").alias("earlier_parts"))
-        surplus = count_up(runs.join(earlier, FEED_DAY), "number", F.col("earlier_parts") - F.col("parts"), "run_id")
-        empty_file = {"position": F.lit(0), "content": F.lit(SUPERSEDED_CONTENT), "is_whole": F.lit(True)}
-        return surplus.select(*FEED_DAY, (F.col("parts") + F.col("number")).alias("part")).withColumns(empty_file)
+        earlier = self.runs.read().select(*self.slot, F.col("parts").alias("earlier_parts"))
+        surplus = count_up(runs.join(earlier, self.slot), "number", F.col("earlier_parts") - F.col("parts"), "run_id")
+        parts = surplus.select(*self.slot, (F.col("parts") + F.col("number")).alias("part"))
+        return _as_whole_pieces(parts.withColumn("content", F.lit(SUPERSEDED_CONTENT)))
+
+    def _relative_path(self) -> Column:
+        return F.format_string(f"{self.folder_per}=%d/%s", self.folder_per, _file_name())
+
+
+def _as_whole_pieces(files: DataFrame) -> DataFrame:
+    return files.withColumns({"position": F.lit(0), "is_whole": F.lit(True)})
 
 
 def _file_name() -> Column:
     day = F.translate(F.col("ingest_date").cast("string"), "-", "_")
     return F.format_string("PART_%d_AT_%s.json", "part", day)
-
-
-def _relative_path() -> Column:
-    return F.format_string("feed_id=%d/%s", "feed_id", _file_name())
