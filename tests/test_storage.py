@@ -91,6 +91,15 @@ def test_an_overwrite_whose_write_task_fails_changes_nothing(spark, tmp_path, pa
     assert tuples(table.read()) == [ROWS[2]]
 
 
+@pytest.mark.parametrize("partition_by", ["country", None])
+def test_an_empty_table_stays_readable_when_its_overwrite_fails(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, partition_by, rebalance=False)
+    table.create_if_absent()
+    with pytest.raises(Exception, match="disk full"):
+        table.overwrite(failing(materialize(frame(spark, SCHEMA, ROWS))))
+    assert table.read().isEmpty()
+
+
 def test_a_failed_overwrite_leaves_a_declared_table_as_it_was(spark, tmp_path, monkeypatch):
     def lose_the_files(*_):
         for path in data_files(declared.path):
