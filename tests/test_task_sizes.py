@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from taplake.operators.sizes import merge_small_splits
 from taplake.sources.json_files import read_folder
-from tests.support import array_of, record
+from taplake.sources.queries import landing_typed_read
+from tests.support import array_of, day, record, write_dataset
 
 SPLIT_BYTES = 2**20
 CONTENTS = [array_of(record(str(number), name="x" * (200_000 if number < 24 else 1))) for number in range(200)]
@@ -43,3 +44,9 @@ def test_only_the_splits_of_a_small_scan_are_merged(spark, folder):
     scan = spark.read.load(folder, "binaryFile")
     assert len(task_loads(merge_small_splits(scan), "content")) == spark.sparkContext.defaultParallelism
     assert max(load.size for load in task_loads(merge_small_splits(scan, 2 * SPLIT_BYTES), "content")) <= SPLIT_BYTES
+
+
+def test_the_typed_read_is_shared_out_by_bytes(spark, tmp_path):
+    files = [dict(file_id=number, ingest_date=day(1), content=content) for number, content in enumerate(CONTENTS)]
+    records = landing_typed_read(spark, write_dataset(tmp_path, landing_files=files))
+    assert_few_bounded_tasks(task_loads(records.where(F.col("id") == F.col("file_id").cast("string")), "name"))
