@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taplake.functions.comparisons import row_digest
-from taplake.operators.sizes import merge_small_splits
 from taplake.plans.conform import RECENCY, conform
 from taplake.plans.gold import count_breweries
 from taplake.plans.silver import add_to_silver
@@ -32,7 +31,7 @@ def start_silver_stream(files: DataFrame, silver: Table, checkpoint: str, every:
     """
 
     def add_files(batch: DataFrame) -> None:
-        add_to_silver(typed_records(merge_small_splits(batch)), silver)
+        add_to_silver(typed_records(batch), silver)
 
     return for_each_batch(files.select("content"), add_files, checkpoint, every)
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from taplake.operators.sizes import merge_small_splits
-from taplake.sources.json_files import read_folder
+from taplake.sources.json_files import read_folder, watch_folder
 from taplake.sources.queries import landing_typed_read
+from taplake.streaming import layers
 from tests.support import array_of, day, record, write_dataset
 
 SPLIT_BYTES = 2**20
@@ -50,3 +51,11 @@ def test_the_typed_read_is_shared_out_by_bytes(spark, tmp_path):
     files = [dict(file_id=number, ingest_date=day(1), content=content) for number, content in enumerate(CONTENTS)]
     records = landing_typed_read(spark, write_dataset(tmp_path, landing_files=files))
     assert_few_bounded_tasks(task_loads(records.where(F.col("id") == F.col("file_id").cast("string")), "name"))
+
+
+def test_a_batch_of_the_silver_stream_is_shared_out_by_bytes(spark, folder, lake, monkeypatch):
+    loads = []
+    monkeypatch.setattr(layers, "add_to_silver", lambda records, _: loads.extend(task_loads(records, "name")))
+    files = watch_folder(spark, folder)
+    layers.start_silver_stream(files, lake.silver, f"{lake.operations}/checkpoint").awaitTermination()
+    assert_few_bounded_tasks(loads)
