@@ -1,15 +1,16 @@
 """Exact density-based clustering (DBSCAN) on a grid, after Gan and Tao, SIGMOD 2015.
 
-Cells are so small that all points of a cell are neighbours. The points of a crowded cell are
-therefore core points of one cluster without any comparison. Only the few spots of a sparse cell
-search their surroundings, and two crowded cells are tested for contact through their bounding
+Cells are so small that all points of a cell are neighbours. The points of a *full* cell, which has
+enough of them, are therefore core points of one cluster and act as one *group*. In a *thin* cell
+each spot is a group of its own. Only the spots of sparse cells search their surroundings. Full
+cells with many spots are *crowded*, and two of them are tested for contact through their bounding
 boxes, so no step compares all pairs of a dense area.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.sphere import AXES, arc_metres, distance_metres, grid_cell, position
@@ -18,6 +19,8 @@ from taplake.operators.joins import lookup_join
 from taplake.operators.proximity import COORDINATES, pairs_within
 from taplake.storage.workspace import materialize
 
+_THIN, _FULL, _CROWDED = range(3)
+
 _BOX_SPLIT = 4
 
 # Boxes of this side are below the precision of the positions, and count as single points.
@@ -32,61 +35,77 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int, sparse
     `border` and takes the smallest such cluster id. The rest are `alone`.
     """
     side_m = 0.999 * radius_m / math.sqrt(3)
-    spots = _spots_in_cells(points, side_m, max(sparse_spots, min_points))
-    contacts = _contacts_of_sparse_spots(spots, radius_m)
+    spots = _spots_in_cells(points.dropna(subset=COORDINATES), side_m, min_points, sparse_spots)
+    contacts = _contacts_of_sparse_spots(spots, radius_m, min_points)
 
-    neighbours = contacts.groupBy("spot_id").agg(F.sum("points").alias("neighbours"))
-    is_core = F.col("crowded") | (F.col("neighbours") >= min_points)
-    spots = materialize(spots.join(neighbours, "spot_id", "left").withColumn("is_core", is_core))
-    cores = spots.where("is_core")
+    # The spot of a thin cell is among its own contacts.
+    kind, is_core, is_own = F.col("kind"), F.col("is_core"), F.col("group_id") == F.col("contact_id")
+    thin_cores = spots.where(kind == _THIN).join(contacts.where(is_core & is_own), "group_id", "left_semi")
+    core_spots = spots.where(kind != _THIN).unionByName(thin_cores)
+    cores = materialize(core_spots.groupBy("group_id", "cell_id").agg(F.min("first_id").alias("core_id")))
 
-    # Few sparse spots fit around any one spot, so none of the keys of these joins is hot.
+    # Few groups fit around any one group, so no key of this join is hot.
     core_contacts = materialize(
-        contacts.join(cores.select(F.col("spot_id").alias("contact_id")), "contact_id", "left_semi")
-        .join(spots.select("spot_id", "cell_id", "is_core"), "spot_id")
-        .select("spot_id", "cell_id", "is_core", "contact_cell_id")
+        contacts.where(F.when(is_core, F.col("leads")).otherwise(~is_own))
+        .select("group_id", "cell_id", "is_core", "contact_id", "contact_cell_id")
+        .join(cores.select(F.col("group_id").alias("contact_id")), "contact_id", "left_semi")
+        .drop("contact_id")
     )
-    links = core_contacts.where("is_core").select("cell_id", "contact_cell_id").toDF("source", "target")
-    links = reduce(DataFrame.unionByName, _crowded_cell_links(spots.where("crowded"), radius_m, side_m), links)
+    links = core_contacts.where(is_core).select("cell_id", "contact_cell_id").toDF("source", "target")
+    links = reduce(DataFrame.unionByName, _crowded_cell_links(spots.where(kind == _CROWDED), radius_m, side_m), links)
     clusters = _cluster_of_cells(cores, links)
 
-    borders = core_contacts.where(~F.col("is_core")).select("spot_id", F.col("contact_cell_id").alias("cell_id"))
+    borders = core_contacts.where(~is_core).select("group_id", "contact_cell_id", F.lit("border"))
+    members = cores.select("group_id", "cell_id", F.lit("core").alias("role")).union(borders)
     memberships = (
-        lookup_join(cores.select("spot_id", "cell_id").unionByName(borders), clusters, ["cell_id"], ["spot_id"])
-        .groupBy("spot_id")
+        lookup_join(members, clusters, ["cell_id"], ["group_id"])
+        .groupBy("group_id", "role")
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
-    role = F.when(F.col("is_core"), "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("alone")
-    labels = spots.join(memberships, "spot_id", "left").select(*COORDINATES, role.alias("role"), "cluster_id")
-    return lookup_join(points, labels, COORDINATES, ["id"]).select("id", "role", "cluster_id")
+    labels = lookup_join(spots.select(*COORDINATES, "group_id"), memberships, ["group_id"], COORDINATES)
+    labelled = lookup_join(points, labels.drop("group_id"), COORDINATES, ["id"], "left")
+    return labelled.select("id", F.coalesce("role", F.lit("alone")).alias("role"), "cluster_id")
+
 
+def _spots_in_cells(points: DataFrame, side_m: float, min_points: int, sparse_spots: int) -> DataFrame:
+    """The distinct positions, each with its `points`, their `first_id` and the `kind` of its cell.
 
-def _spots_in_cells(points: DataFrame, side_m: float, sparse_spots: int) -> DataFrame:
-    """The distinct positions. Spots and cells are named after the smallest id in them."""
+    Cells and groups get arbitrary numbers as they are stored, so that pairs of them carry no ids.
+    """
     spots = (
         points.groupBy(*COORDINATES)
-        .agg(F.min("id").alias("spot_id"), F.count("*").alias("points"))
-        .withColumn("position", position(*COORDINATES))
-        .withColumn("cell", grid_cell(F.col("position"), side_m))
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("points"))
+        .withColumn("cell", grid_cell(position(*COORDINATES), side_m))
     )
-    cells = spots.groupBy("cell").agg(
-        F.min("spot_id").alias("cell_id"), (F.count("*") > sparse_spots).alias("crowded")
-    )
-    return materialize(lookup_join(spots, cells, ["cell"], ["spot_id"]).drop("cell"))
+    kind = F.when(F.sum("points") < min_points, _THIN).when(F.count("*") <= sparse_spots, _FULL).otherwise(_CROWDED)
+    number = F.monotonically_increasing_id()
+    cells = materialize(spots.groupBy("cell").agg(kind.alias("kind")).withColumn("cell_id", number))
+    group_id = F.when(F.col("kind") == _THIN, -1 - number).otherwise(F.col("cell_id"))
+    numbered = lookup_join(spots, cells, ["cell"], COORDINATES).withColumn("group_id", group_id)
+    return materialize(numbered.drop("cell")).withColumn("position", position(*COORDINATES))
+
 
+def _contacts_of_sparse_spots(spots: DataFrame, radius_m: float, min_points: int) -> DataFrame:
+    """The groups that each group of a sparse cell reaches, and whether it `is_core`.
 
-def _contacts_of_sparse_spots(spots: DataFrame, radius_m: float) -> DataFrame:
-    """How many `points` each sparse spot reaches in each sparse spot and in each crowded cell."""
-    seekers = spots.where(~F.col("crowded")).select("spot_id", "position", F.lit(radius_m).alias("radius_m"))
-    targets = spots.select(
-        F.when(F.col("crowded"), F.col("cell_id")).otherwise(F.col("spot_id")).alias("contact_id"),
-        F.col("cell_id").alias("contact_cell_id"),
-        F.col("position").alias("target_position"),
-        "points",
+    Of two cells in contact, that of the thinner kind `leads`, or else that with the smaller number.
+    It alone has to report their link, so a full cell keeps only the contacts in which it leads.
+    """
+    group = ["group_id", "cell_id", "kind"]
+    seekers = spots.where(F.col("kind") != _CROWDED).select(*group, "position", F.lit(radius_m).alias("radius_m"))
+    targets = spots.select(*group, "position", "points").toDF(
+        "contact_id", "contact_cell_id", "contact_kind", "target_position", "points"
     )
-    pairs = pairs_within(seekers, targets, [2.0 * radius_m])
+    is_thin = F.col("kind") == _THIN
+    neighbours = F.sum("points").over(Window.partitionBy("group_id"))
     return materialize(
-        pairs.groupBy("spot_id", "contact_id", "contact_cell_id").agg(F.sum("points").alias("points"))
+        pairs_within(seekers, targets, [3.0 * radius_m])
+        .withColumn("leads", F.struct("kind", "cell_id") < F.struct("contact_kind", "contact_cell_id"))
+        .where(is_thin | F.col("leads"))
+        .groupBy(*group, "contact_id", "contact_cell_id", "leads")
+        .agg(F.sum("points").alias("points"))
+        .withColumn("is_core", ~is_thin | (neighbours >= min_points))
+        .drop("kind", "points")
     )
 
 
@@ -98,7 +117,7 @@ def _crowded_cell_links(spots: DataFrame, radius_m: float, side_m: float) -> lis
     """
     if spots.isEmpty():
         return []
-    anchors = spots.where(F.col("spot_id") == F.col("cell_id"))
+    anchors = spots.groupBy("cell_id").agg(F.min("position").alias("position"))
     anchors = anchors.select("cell_id", grid_cell(F.col("position"), side_m), "position")
     reach_m = 3.0 * radius_m
     pairs = pairs_within(
@@ -154,7 +173,7 @@ def _cluster_of_cells(cores: DataFrame, links: DataFrame) -> DataFrame:
     """For each cell with a core spot, the smallest core id among the cells linked with it."""
     cells = materialize(
         cores.groupBy("cell_id")
-        .agg(F.min("spot_id").alias("core_id"))
+        .agg(F.min("core_id").alias("core_id"))
         .join(connected_components(links).withColumnRenamed("node", "cell_id"), "cell_id", "left")
         .withColumn("component", F.coalesce("component", "cell_id"))
     )

@@ -6,6 +6,7 @@ import pytest
 
 from taplake.plans.lakehouse import Lakehouse
 from taplake.session import create_session
+from taplake.storage import workspace
 from tests.awkward import write_awkward_dataset
 
 
@@ -58,6 +59,14 @@ def many_tasks(settings):
     )
 
 
+@pytest.fixture
+def step_folder(spark, tmp_path, monkeypatch):
+    """A folder that receives the intermediate tables of one test."""
+    folder = tmp_path / "steps"
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A sample dataset; `TEST_DATASET` chooses another one of those in `TEST_DATA_DIR`."""

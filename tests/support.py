@@ -133,6 +133,10 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+def stored_rows(folder: Path | str) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in data_files(folder))
+
+
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     def comparable(value):
         return (0,) if value is None else (1, round(value, 6) if isinstance(value, float) else value)

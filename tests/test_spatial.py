@@ -9,7 +9,7 @@ from taplake.geo.maps import compact_regions, walkable_districts
 from taplake.geo.queries import brewery_districts, service_regions
 from taplake.operators.proximity import nearest_neighbours
 from taplake.sql_specs import spec
-from tests.support import frame, great_circle_m, smallest_connected, sql_dicts, tuples
+from tests.support import frame, great_circle_m, smallest_connected, sql_dicts, stored_rows, tuples
 
 METRE = 1 / 111_194.93
 
@@ -104,6 +104,13 @@ def test_districts_with_crowded_cells_that_barely_touch_or_miss(spark):
     assert tuples(walkable_districts(points_frame(spark, points))) == expected
 
 
+def test_districts_of_a_dense_town_store_no_row_per_pair_of_neighbours(spark, step_folder):
+    chance = random.Random(4)
+    points = named([*cloud(chance, 1, 1, 1200, 700), *cloud(chance, 1, 1, 4000, 200), *cloud(chance, 1, 1, 100, 60)])
+    assert tuples(walkable_districts(points_frame(spark, points))) == districts_by_brute_force(points)
+    assert stored_rows(step_folder) < 15 * len(points)
+
+
 def test_districts_of_a_dataset(spark, dataset):
     assert tuples(brewery_districts(spark, dataset)) == districts_by_brute_force(located(dataset))
 
