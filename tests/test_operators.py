@@ -14,7 +14,7 @@ from taplake.operators.joins import lookup_join, null_safe_join, salted_join
 from taplake.operators.ordering import lower_middle, running_totals, upper_middle, values_at_ranks, with_lookback
 from taplake.operators.rows import latest_per_key
 from taplake.storage.workspace import materialize
-from tests.support import frame, smallest_connected, tuples
+from tests.support import frame, smallest_connected, stored_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +130,16 @@ def test_similar_texts_finds_every_pair_within_two_edits(spark, bucket_rows):
         if abs(len(first) - len(second)) <= 2 and (edits := edit_distance(first, second)) <= 2
     ]
     assert tuples(similar_texts(rows, ["city"], "name", bucket_rows)) == expected
+
+
+def test_similar_texts_with_a_common_ending_are_stored_only_once(spark, step_folder):
+    chance = random.Random(4)
+    stems = sorted({"".join(chance.choices("abcdefgh?é화🍺", k=chance.randrange(5, 8))) for _ in range(300)})
+    rows = frame(spark, "city string, name string", [("here", f"{stem} brewing company") for stem in stems])
+    expected = [
+        ("here", f"{first} brewing company", f"{second} brewing company", edits)
+        for first, second in itertools.combinations(stems, 2)
+        if (edits := edit_distance(first, second)) <= 2
+    ]
+    assert expected and tuples(similar_texts(rows, ["city"], "name")) == expected
+    assert stored_rows(step_folder) <= len(stems) + len(expected)
