@@ -57,7 +57,7 @@ def land_complete_runs(
         divide_up(F.col("records"), records_per_file).alias("parts"),
     )
     landing_runs = materialize(landing.not_overtaken(newest))
-    landing.store(landing_runs, cut_into_files(extraction.pages(), landing_runs, records_per_file))
+    landing.store(landing_runs, _file_pieces(extraction.pages(), landing_runs, records_per_file))
     return runs
 
 
@@ -95,6 +95,24 @@ def cut_into_files(pages: DataFrame, runs: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _file_pieces(pages: DataFrame, runs: DataFrame, size: int) -> DataFrame:
+    """`cut_into_files`, except that a page that is a whole snapshot becomes its file without being shuffled."""
+    is_file = F.col("snapshot_date").isNotNull() & F.col("records").between(1, size)
+    # Such a page must not land if a newer run already has. Only the join with `runs` can then tell which may.
+    if not pages.where(is_file).select("run_id").exceptAll(runs.select("run_id")).isEmpty():
+        return cut_into_files(pages, runs, size)
+    files = pages.where(is_file).select(
+        "run_id",
+        "feed_id",
+        F.col("snapshot_date").alias("ingest_date"),
+        F.lit(1).alias("part"),
+        F.lit(1).alias("position"),
+        F.concat(F.lit("["), without_brackets(F.col("body")), F.lit("]\n")).alias("content"),
+        F.lit(True).alias("is_whole"),
+    )
+    return cut_into_files(pages.where(~is_file), runs, size).unionByName(files)
+
+
 def _place_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The non-empty pages of `runs`, each with the place of its first record, `page_start`, among the `run_records`.
 
@@ -102,7 +120,7 @@ def _place_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     out without the bodies, which are shuffled only once, to their block.
     """
     length = F.col("records")
-    pages = pages.where(length > 0).withColumn("block", divide_up(F.col("page"), PAGES_PER_BLOCK))
+    pages = pages.drop(*FEED_DAY).where(length > 0).withColumn("block", divide_up(F.col("page"), PAGES_PER_BLOCK))
     run = Window.partitionBy("run_id")
     blocks = (
         pages.groupBy(*_BLOCK)

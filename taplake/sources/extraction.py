@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from taplake.functions.json_values import array_elements, restored_fields, shield_numbers
 from taplake.operators.joins import lookup_join
+from taplake.operators.rows import latest_per_key
 from taplake.schemas import SOURCE_SCHEMA
+from taplake.sources.landing import FEED_DAY
 from taplake.sources.paged_api import HIGHEST_PAGE, PAGE, TOO_MANY_PAGES, PagedSource, needed_pages
 from taplake.storage.table import Table
 
@@ -16,7 +18,9 @@ from taplake.storage.table import Table
 _PAGES_PER_TASK = 1000
 
 _PLAN_COLUMNS = "run_id long, feed_id long, ingest_date date, problem string, total long, pages long"
-_RESPONSE_COLUMNS = "run_id long, page int, attempt long, reason string, records int, body string"
+_RESPONSE_COLUMNS = (
+    "run_id long, page int, attempt long, reason string, records int, body string, feed_id long, snapshot_date date"
+)
 
 
 @dataclass(frozen=True)
@@ -48,11 +52,13 @@ class Extraction:
         tried = self.responses.read_or_empty().groupBy(*PAGE).agg(
             F.count("*").alias("tries"), F.bool_or(is_good).alias("is_stored")
         )
+        plans = self.plans.read()
         lacking = (
-            needed_pages(self.plans.read())
+            needed_pages(plans)
             .join(tried, PAGE, "left")
             .where(~F.col("is_stored").eqNullSafe(True))
-            .select(*PAGE, "feed_id", (F.coalesce("tries", F.lit(0)) + 1).alias("attempt"))
+            .join(_one_page_snapshots(plans), PAGE, "left")
+            .select(*PAGE, "feed_id", "snapshot_date", (F.coalesce("tries", F.lit(0)) + 1).alias("attempt"))
         )
         outcomes = self.source.request(lacking).withColumn("body", F.when(is_good, F.col("body")))
         self.responses.append(outcomes, keep_finished_tasks=True)
@@ -72,8 +78,11 @@ class Extraction:
         return runs.withColumn("problem", F.coalesce("problem", shortfall))
 
     def pages(self) -> DataFrame:
-        """`run_id`, `page`, `records` and `body` of the stored pages, whether or not their run is complete."""
-        return self.responses.read().where(F.col("reason").isNull()).select(*PAGE, "records", "body")
+        """`run_id`, `page`, `records`, `body` and `feed_id` of the stored pages, whether or not their run is complete.
+
+        A page that is all of its feed's newest run of a day has that day as `snapshot_date`; the others have null.
+        """
+        return self.responses.read().where(F.col("reason").isNull()).drop("attempt", "reason")
 
     def records(self, schema: StructType = SOURCE_SCHEMA) -> DataFrame:
         """Every element of the complete runs: `run_id`, `page`, `record_index` and the fields of `schema`."""
@@ -82,3 +91,9 @@ class Extraction:
         elements = F.posexplode(array_elements(shield_numbers(F.col("body"), schema), schema))
         records = pages.select(*PAGE, elements.alias("record_index", "record"))
         return records.select(*PAGE, "record_index", "record.*").withColumns(restored_fields(schema))
+
+
+def _one_page_snapshots(plans: DataFrame) -> DataFrame:
+    """`run_id`, `page` and `snapshot_date` of the pages that are all of their feed's newest run of a day."""
+    runs = latest_per_key(plans, FEED_DAY, ["run_id"]).where(F.col("pages") == 1)
+    return runs.select("run_id", F.col("pages").cast("int").alias("page"), F.col("ingest_date").alias("snapshot_date"))

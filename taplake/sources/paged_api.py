@@ -27,7 +27,7 @@ HIGHEST_PAGE = 2**31 - 1
 TOO_MANY_PAGES = "too_many_pages"
 
 # Takes requests (`run_id`, `feed_id`, `page`, `page_size`, `attempt`) and returns each of them with
-# whether it was `answered`, and the answer's `status_code` and `body`.
+# whether it was `answered`, and the answer's `status_code` and `body`. Other columns pass through.
 PageFetcher = Callable[[DataFrame], DataFrame]
 
 

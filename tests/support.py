@@ -83,6 +83,23 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _ordered(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def shuffled(rows: DataFrame, column: str, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Compute `rows`, and give a metric of each of their shuffles that carries `column`, by default its rows."""
+    rows.collect()
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            found.append(node.metrics().apply(metric).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return found
+
+
 def run_sql(dataset: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a dataset."""
     with duckdb.connect() as connection:

@@ -12,13 +12,15 @@ import pytest
 from pyspark.sql.types import StructType
 
 from taplake.monitoring.task_monitor import TaskMonitor
+from taplake.plans.conform import silver_rows
 from taplake.plans.ingestion import run_ingestion
 from taplake.sources.extraction import Extraction
 from taplake.sources.fetchers import http_get, live_source
 from taplake.sources.json_files import read_every_file, read_folder, typed_records
+from taplake.sources.landing import LandingZone
 from taplake.sources.paged_api import plan_pages
 from taplake.storage.workspace import new_folder
-from tests.support import array_of, day, frame, recorded_api, tuples
+from tests.support import array_of, day, frame, recorded_api, shuffled, tuples
 
 
 def page(*ids):
@@ -88,6 +90,39 @@ def test_a_rerun_replaces_its_day_and_an_older_run_never_comes_back(lake):
     assert [read(lake.spark, lake.landing.folder).count() for read in (read_folder, read_every_file)] == [2, 2]
 
 
+def test_a_record_that_a_feed_repeats_daily_is_shuffled_once_on_its_way_to_silver(lake, many_tasks):
+    land(lake, *((number, 7, day(number), 4, [page("a", "b"), page("c", None)]) for number in range(1, 9)))
+    rows = silver_rows(typed_records(lake.landing.files_of(lake.landing.landed_runs()).select("content")))
+    assert shuffled(rows, "id") == [4]
+    assert tuples(rows, "id") == [(None,), ("a",), ("b",), ("c",)]
+
+
+def test_snapshots_of_one_page_land_without_being_shuffled(lake, many_tasks, monkeypatch):
+    stored = []
+    monkeypatch.setattr(LandingZone, "store", lambda zone, runs, pieces: stored.append(pieces))
+    small_feeds = [(feed, feed, day(1), 1, [page("a")]) for feed in range(5)]
+    land(lake, *small_feeds, (9, 9, day(1), 3, [page("a", "b"), page("c")]))
+    assert shuffled(stored[0], "body") == [2] and stored[0].count() == 6
+
+
+def test_a_single_page_lands_only_for_the_newest_complete_run_and_is_cut_if_too_long(lake):
+    replaced = [(1, 1, day(1), 1, [page("x")]), (2, 1, day(1), 1, [f" {page('a')}\r\n"])]
+    emptied = [(3, 2, day(1), 1, [page("x")]), (4, 2, day(1), 0, [])]
+    still_newest = [(5, 3, day(1), 1, [page("b")]), (6, 3, day(1), 1, [None])]
+    too_long, blank = (7, 4, day(1), 1, [page(*"cdef")]), (8, 5, day(1), 1, [page()])
+    without_feed = (9, None, day(1), 1, [page("g")])
+    land(lake, *replaced, *emptied, *still_newest, too_long, blank, without_feed)
+    expected = {(1, 1): "a", (3, 1): "b", (4, 1): "cde", (4, 2): "f", ("null", 1): "g"}
+    assert landed_ids(lake) == {"feed_id={}/PART_{}_AT_2025_04_01.json".format(*key): expected[key] for key in expected}
+    assert Path(lake.landing.folder, "feed_id=1/PART_1_AT_2025_04_01.json").read_text() == page("a") + "\n"
+
+
+def test_a_single_page_does_not_replace_a_newer_run_that_has_landed(lake):
+    land(lake, (2, 7, day(1), 1, [page("a")]))
+    land(lake, (1, 7, day(1), 1, [page("x")]), (3, 8, day(1), 1, [page("b")]))
+    assert sorted(landed_ids(lake).values()) == ["a", "b"]
+
+
 def test_the_guard_names_a_run_whose_pages_cannot_be_numbered(spark):
     source = recorded_api(spark, (1, 7, day(1), 999_999_999_999, [page("a")]), (2, 8, day(1), 1, [None]))
     assert tuples(source.bad_pages()) == [(1, None, "too_many_pages", None), (2, 1, "bad_status", None)]
