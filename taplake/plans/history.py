Shuffle the records of listing_history once instead of twice

Symptom: Building the listing history shuffled about ten times as many bytes as it read.
Evidence: On 0.06 GB, whole records were shuffled by id and day (262 MB) and then again by id (292 MB), although the first step drops hardly any.
Fix: Shuffle once, by id, with a listing's days sorted side by side so that they compress; ids with very many rows are found by a count on the id column and cut to one row per day first.
Effect: at 1 GB of input CPU 600 -> 412 s, shuffle 6.23 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.96 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2012 -> 1524 s, shuffle 38.19 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 5.73 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 520 -> 513 s, shuffle 6.22 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.comparisons import differing_fields
-from taplake.operators.joins import lookup_join
-from taplake.plans.conform import conform, latest_records
+from taplake.operators.joins import ROWS_PER_TASK, lookup_join
+from taplake.operators.sizes import full_parallelism
+from taplake.plans.conform import RECENCY, conform, latest_records
 from taplake.schemas import CONFORMED_COLUMNS, LISTING_ATTRIBUTES, SILVER_FIELDS
 from taplake.storage.table import Table
 from taplake.storage.workspace import materialize
 
 _HISTORY_COLUMNS = f"{CONFORMED_COLUMNS}, version int, valid_from date, valid_to date, is_current boolean"
 
+# Rows are counted per hash slot of their id, so the list of crowded slots is small enough to broadcast at any size.
+_ID_SLOTS = 2**20
+
 
 def history_table(spark: SparkSession, path: str) -> Table:
     """The table of listing versions, with the current ones in a partition of their own."""
@@ -31,7 +35,7 @@ def listing_versions(bronze: DataFrame) -> DataFrame:
     attributes = F.struct(*LISTING_ATTRIBUTES)
     valid_to = F.lead("ingest_date").over(by_day)
     return (
-        conform(latest_records(bronze, LISTING_ATTRIBUTES, per=["ingest_date"]))
+        conform(latest_records(_gathered_by_id(bronze), LISTING_ATTRIBUTES, per=["ingest_date"]))
         .withColumn("is_unchanged", attributes.eqNullSafe(F.lag(attributes).over(by_day)))
         .where(~F.col("is_unchanged"))
         .select(
@@ -101,3 +105,19 @@ def count_type_changes(bronze: DataFrame) -> DataFrame:
         .groupBy("ingest_date", "country", "from_type", F.col("brewery_type").alias("to_type"))
         .agg(F.count("*").alias("listings"))
     )
+
+
+def _gathered_by_id(bronze: DataFrame) -> DataFrame:
+    """The records with each id in one task, so that windows over its days need no further shuffle.
+
+    Where a slot has more rows than a task should take, its ids are first cut down to their latest row of each day.
+    """
+    records = bronze.where(F.col("id").isNotNull()).select(*SILVER_FIELDS, *RECENCY)
+    slotted = records.withColumn("slot", F.pmod(F.hash("id"), _ID_SLOTS))
+    crowded = materialize(slotted.groupBy("slot").count().where(F.col("count") > ROWS_PER_TASK).select("slot"))
+    if not crowded.isEmpty():
+        hot, others = (slotted.join(F.broadcast(crowded), "slot", how) for how in ("left_semi", "left_anti"))
+        records = others.drop("slot").unionByName(latest_records(hot, LISTING_ATTRIBUTES, per=["ingest_date"]))
+    # Side by side, a listing's nearly equal days compress to little more than one. Adaptive execution
+    # would take the small partitions for few rows and merge them, so their number is given.
+    return records.sortWithinPartitions("id", "ingest_date").repartition(full_parallelism(bronze.sparkSession), "id")
